@@ -1,0 +1,110 @@
+"""The inner loop of generation: extending all prompts of one Arrow batch in lockstep."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+
+
+def random_bits(seeds: np.ndarray, step: int) -> np.ndarray:
+    """Return 63 random bits per seed for one step (SplitMix64, Steele et al. 2014).
+
+    A draw depends only on its row's seed and the step, so batching and retries cannot change it.
+    """
+    bits = seeds.astype(np.uint64) + np.uint64((step + 1) * 0x9E3779B97F4A7C15 % 2**64)
+    bits = (bits ^ (bits >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    bits = (bits ^ (bits >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return ((bits ^ (bits >> np.uint64(31))) >> np.uint64(1)).astype(np.int64)
+
+
+def extend_windows(
+    windows: np.ndarray,
+    seeds: np.ndarray | None,
+    choose: Callable[[np.ndarray, np.ndarray | None], np.ndarray],
+    eos: int,
+    limit: int,
+) -> pa.ListArray:
+    """Return the new tokens for each row of ``windows``, the last tokens of the prompts.
+
+    ``choose`` gives the next token of each window, from random bits or, without them, greedily. Greedy
+    continuations of equal windows are equal and are made once.
+    """
+    copies = np.arange(len(windows))
+    if seeds is None:
+        windows, copies = np.unique(windows, axis=0, return_inverse=True)
+    tokens = np.empty((len(windows), limit), np.int32)
+    lengths = np.zeros(len(windows), np.int32)
+    running = np.arange(len(windows))
+    for step in range(limit):
+        if not len(running):
+            break
+        chosen = choose(windows, None if seeds is None else random_bits(seeds[running], step))
+        tokens[running, step] = chosen
+        lengths[running] += 1
+        goes_on = chosen != eos
+        running, windows = running[goes_on], np.column_stack([windows[:, 1:], chosen])[goes_on]
+    starts = np.concatenate([[0], np.cumsum(lengths)])
+    return pa.ListArray.from_arrays(starts, tokens[np.arange(limit) < lengths[:, None]]).take(copies.ravel())
+
+
+class ContextIndex:
+    """The weights of a next-token table as sorted arrays, in which many windows are looked up at once.
+
+    Tokens are coded by their place in the sorted vocabulary, from 1; code 0 marks the absence of a token.
+    """
+
+    def __init__(self, contexts: np.ndarray, next_ids: np.ndarray, weights: np.ndarray, token_ids: np.ndarray):
+        self.ids = np.concatenate([[-1], token_ids])
+        self.vocabulary_size = len(token_ids)
+        order = np.lexsort([next_ids, *contexts.T])
+        contexts, weights = self.codes(contexts[order]), weights[order]
+        self.followers = self.codes(next_ids[order])
+        is_first = np.concatenate([[True], (contexts[1:] != contexts[:-1]).any(axis=1)])
+        first_rows = np.flatnonzero(is_first)
+
+        self.weight_through = np.cumsum(weights)
+        self.weight_before = (self.weight_through - weights)[first_rows]
+        self.totals = np.add.reduceat(weights, first_rows)
+        self.favourites = self.followers[np.lexsort([-weights, np.cumsum(is_first)])[first_rows]]
+
+        # A trie from the latest token backwards: each level's sorted edges, and the context that ends there.
+        contexts = contexts[first_rows]
+        lengths = (contexts > 0).sum(axis=1)
+        nodes = np.zeros(len(contexts), np.int64)
+        self.levels = []
+        for length in range(1, contexts.shape[1] + 1):
+            edges, nodes = np.unique(nodes * len(self.ids) + contexts[:, -length], return_inverse=True)
+            listed = np.full(len(edges), -1)
+            listed[nodes[lengths == length]] = np.flatnonzero(lengths == length)
+            self.levels.append((edges, listed))
+
+    def codes(self, token_ids: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.ids, token_ids)
+
+    def generate(self, windows: np.ndarray, seeds: np.ndarray | None, eos_id: int, limit: int) -> pa.ListArray:
+        new = extend_windows(self.codes(windows), seeds, self._choose, self.codes(eos_id), limit)
+        return pa.ListArray.from_arrays(new.offsets, self.ids[new.values.to_numpy()])
+
+    def _longest_contexts(self, windows: np.ndarray) -> np.ndarray:
+        """The number of each window's longest listed context. The empty context sorts first and is 0."""
+        found = np.zeros(len(windows), np.int64)
+        nodes = np.zeros(len(windows), np.int64)
+        for length, (edges, listed) in enumerate(self.levels, start=1):
+            wanted = nodes * len(self.ids) + windows[:, -length]
+            places = np.minimum(np.searchsorted(edges, wanted), len(edges) - 1)
+            nodes = np.where(edges[places] == wanted, places, -1)
+            found = np.where((nodes >= 0) & (listed[places] >= 0), listed[places], found)
+        return found
+
+    def _choose(self, windows: np.ndarray, bits: np.ndarray | None) -> np.ndarray:
+        """Take the favourite, or draw a ticket: one per unit of weight, then one per vocabulary token."""
+        contexts = self._longest_contexts(windows)
+        if bits is None:
+            return self.favourites[contexts]
+        totals = self.totals[contexts]
+        tickets = bits % (totals + self.vocabulary_size)
+        weight_at = self.weight_before[contexts] + np.minimum(tickets, totals - 1)
+        listed = self.followers[np.searchsorted(self.weight_through, weight_at, side="right")]
+        return np.where(tickets < totals, listed, tickets - totals + 1)
