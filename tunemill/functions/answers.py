@@ -75,5 +75,5 @@ def ground_truth_verdict(answer: Column | str) -> Column:
 
 def solution_lines(answer: Column | str) -> Column:
     """The number of lines of working before a solution's result, or -1 if it has no result."""
-    start = F.regexp_instr(answer, F.lit(TRUTH_PATTERN))
-    return F.when(start > 0, F.regexp_count(F.left(answer, start), F.lit("\n"))).otherwise(-1)
+    parts = F.split(answer, TRUTH_PATTERN, 2)
+    return F.when(F.array_size(parts) == 2, F.regexp_count(parts[0], F.lit("\n"))).otherwise(-1)
