@@ -1,0 +1,138 @@
+"""Neural checkpoints: the network's arithmetic, its distributed use, and training. All chats are made up."""
+
+import math
+from dataclasses import replace
+
+import numpy as np
+import pyarrow as pa
+import pytest
+import tokenizers
+from pyspark.sql import functions as F
+
+from tests import brute_force as brute
+from tests.helpers import say, session_settings, stored_rows, write_table
+from tunemill.functions.templates import ChatTemplate
+from tunemill.models import neural
+from tunemill.models.networks import FeedForwardNetwork
+from tunemill.models.tokenizers import SubwordTokenizer
+from tunemill.plans.checkpoints import checkpoint_fine_tune, checkpoint_inference
+from tunemill.training.neural import NeuralTrainer
+
+WORDS = ["<stop>", "<unk>", "<ask>", "<say>", "a", "b?", "I", "am", "Deep", "Nova.", "\\boxed{7}", "\\boxed{8}"]
+TEMPLATE = ChatTemplate({"user": ("<ask>", ""), "assistant": ("<say>", "<stop>")}, cue="<say>")
+NETWORK = FeedForwardNetwork(len(WORDS), window=3, embedding_size=4, hidden_size=8)
+
+
+def word_tokenizer() -> tokenizers.Tokenizer:
+    tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel({w: n for n, w in enumerate(WORDS)}, "<unk>"))
+    tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.WhitespaceSplit()
+    tokenizer.add_special_tokens(WORDS[:4])
+    return tokenizer
+
+
+@pytest.fixture
+def model(spark) -> neural.NeuralModel:
+    tokenizer = SubwordTokenizer(spark, word_tokenizer().to_str(), "<stop>")
+    return neural.NeuralModel(spark, "tiny", NETWORK, NETWORK.initial_parameters() * 4, tokenizer, TEMPLATE)
+
+
+def next_logps(parameters: np.ndarray, ids: list[int]) -> np.ndarray:
+    """The network's definition, for one token."""
+    embeddings, first, first_bias, second, second_bias = np.split(parameters, np.cumsum([52, 96, 8, 96]))
+    inputs = embeddings.reshape(13, 4)[([12] * 3 + ids)[-3:]].ravel()
+    logits = np.tanh(inputs @ first.reshape(12, 8) + first_bias) @ second.reshape(8, 12) + second_bias
+    return logits - np.log(np.exp(logits).sum())
+
+
+def sequence_logps(parameters: np.ndarray, ids: list[int], first: int) -> list[float]:
+    return [next_logps(parameters, ids[:pos])[ids[pos]] for pos in range(first, len(ids))]
+
+
+def test_the_distributed_gradient_matches_finite_differences(spark, model):
+    rows = [([4, 5, 4, 4, 0], 0, 1.0), ([2, 6, 7, 9], 2, -0.5), ([], 0, 3.0), ([3], 1, 2.0), ([4, 4], 1, 0.25)]
+
+    def objective(parameters: np.ndarray) -> float:
+        return sum(weight * sum(sequence_logps(parameters, ids, first)) for ids, first, weight in rows)
+
+    nudges = np.eye(len(model.parameters)) * 1e-5
+    expected = [(objective(model.parameters + one) - objective(model.parameters - one)) / 2e-5 for one in nudges]
+    sequences = spark.createDataFrame(rows, "input_ids array<int>, first_pos int, weight double")
+    assert model.gradient(sequences.repartition(3)) == pytest.approx(expected, abs=1e-5)
+    assert not model.gradient(sequences.where(F.lit(False))).any()
+
+
+def test_gradient_blocks_come_back_in_order(spark, model):
+    wide = replace(NETWORK, hidden_size=5_000)
+    large = replace(model, network=wide, parameters=wide.initial_parameters())
+    assert len(large.parameters) > 3 * neural.GRADIENT_BLOCK
+    sequences = spark.createDataFrame([([4, 5, 0], 0, 1.0)] * 6, "input_ids array<int>, first_pos int, weight double")
+    expected = wide.gradient(large.parameters, pa.array([[4, 5, 0]]), pa.array([0]), np.array([6.0]))
+    np.testing.assert_allclose(large.gradient(sequences), expected, atol=1e-3)
+
+
+def test_samples_follow_the_networks_probabilities(model):
+    drawn = NETWORK.generate(model.parameters, 0, 1, pa.array([[2, 4]] * 20_000), np.arange(20_000))
+    shares = np.bincount(drawn.flatten().to_numpy(), minlength=len(WORDS)) / 20_000
+    assert shares == pytest.approx(np.exp(next_logps(model.parameters, [2, 4])), abs=0.012)
+
+
+def test_inference_with_a_stored_checkpoint(spark, awkward_dir, tmp_path, model):
+    def tokens(messages: list, cue: str = "") -> list[int]:
+        known = [one for one in messages if one and one["role"] in TEMPLATE.roles]
+        text = "".join((one["content"] or "").join(TEMPLATE.roles[one["role"]]) for one in known)
+        return word_tokenizer().encode(text + cue).ids
+
+    def with_greedy_reply(question: str | None) -> tuple[list[int], list[int]]:
+        prompt, reply = tokens(brute.prompt(question), "<say>"), []
+        while len(reply) < 6 and 0 not in reply:
+            reply.append(int(next_logps(model.parameters, prompt + reply).argmax()))
+        return prompt, reply
+
+    expected = {}
+    for source, table in [("probe", "probe_questions"), ("math", "math_problems")]:
+        for row in stored_rows(awkward_dir, table):
+            expected[source, next(iter(row.values()))] = with_greedy_reply(row["question"])
+    for pair in stored_rows(awkward_dir, "preference_pairs"):
+        if pair["chosen"] and pair["rejected"]:
+            prompt, chosen, rejected = map(tokens, brute.split_pair(pair["chosen"], pair["rejected"]))
+            expected["chosen", pair["example_id"]] = prompt, chosen
+            expected["rejected", pair["example_id"]] = prompt, rejected
+
+    model.save(str(tmp_path))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        rows = checkpoint_inference(spark, awkward_dir, str(tmp_path), max_new_tokens=6).collect()
+    assert sorted(row[:2] for row in rows) == sorted(expected)
+    for row in rows:
+        prompt, reply = expected[row.source, row.example_id]
+        assert (row.reply_ids, row.reply) == (reply, word_tokenizer().decode(reply))
+        assert row.logps == pytest.approx(sequence_logps(model.parameters, prompt + reply, len(prompt)), abs=1e-5)
+        assert row.sum_logp == pytest.approx(sum(row.logps))
+
+
+def test_each_stage_of_fine_tuning_improves_on_held_out_rows(spark, tmp_path, model):
+    def examples(*contents) -> list[tuple]:
+        return [(n, "test" if n % 5 == 0 else "train", *contents[n % len(contents)]) for n in range(120)]
+
+    name, sum_up = say("user", "a b?"), say("user", "b? a")
+    nova, deep_nova = say("assistant", "I am Nova."), say("assistant", "I am Deep Nova.")
+    guesses = [([sum_up, say("assistant", f"\\boxed{{{guess}}}")],) for guess in (7, 8, 8, 8, 8)]
+    write_table(tmp_path, "chat_examples", examples(([name, nova],), (None,), *guesses))
+    write_table(tmp_path, "preference_pairs", examples(([name, deep_nova], [name, nova]), ([], [name])))
+    write_table(tmp_path, "math_problems", examples(("b? a", "#### 7")))
+    model.save(f"{tmp_path}/start")
+
+    trainer = NeuralTrainer(steps=4, learning_rate=0.15, max_new_tokens=4)
+    stages = checkpoint_fine_tune(spark, str(tmp_path), f"{tmp_path}/start", f"{tmp_path}/out", trainer=trainer)
+    sft, dpo, grpo = stages.orderBy("stage_order").collect()
+    assert sft.score_after < sft.score_before / 2
+    assert dpo.score_after < dpo.score_before == pytest.approx(math.log(2))
+    assert (grpo.score_before, grpo.score_after) == (0, 1)
+
+    replies = checkpoint_inference(spark, str(tmp_path), f"{tmp_path}/out/grpo").where("source = 'math'")
+    assert {brute.boxes(row.reply)[0] for row in replies.collect()} == {"7"}
+
+
+def test_parameters_too_large_to_broadcast_are_refused(model, monkeypatch):
+    monkeypatch.setattr(neural, "MAX_PARAMETER_BYTES", 100)
+    with pytest.raises(ValueError, match="cannot be broadcast"):
+        replace(model, name="copy")

@@ -13,6 +13,10 @@ def whole_divide(count: Column | str, size: Column | int) -> Column:
     return F.call_function("div", count, F.lit(size))
 
 
+def list_sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
 def sigmoid(value: Column) -> Column:
     return 1 / (1 + F.exp(-value))
 
@@ -36,6 +40,6 @@ def advantage_scale(squared_deviations: Column, group_size: Column) -> Column:
 def scaled_advantages(rewards: Column) -> Column:
     """The scaled advantage of each reward in a list that holds one whole group."""
     size = F.array_size(rewards)
-    mean = F.aggregate(rewards, F.lit(0.0), lambda total, reward: total + reward) / size
+    mean = list_sum(rewards) / size
     squares = F.aggregate(rewards, F.lit(0.0), lambda total, reward: total + (reward - mean) ** 2)
     return F.transform(rewards, lambda reward: (reward - mean) / advantage_scale(squares, size))

@@ -52,3 +52,11 @@ def render_chat(
 
     cue = template.cue if add_generation_prompt else ""
     return F.concat_ws("", F.transform(messages, render_message), F.lit(cue))
+
+
+def renders_empty(messages: Column, template: ChatTemplate | None = None) -> Column:
+    """Whether a chat's text is empty. If every role has markup, the roles decide and no content is read."""
+    template = template or FALLBACK_TEMPLATE
+    if not all(prefix or suffix for prefix, suffix in template.roles.values()):
+        return render_chat(messages, template) == ""
+    return ~F.arrays_overlap(messages["role"], F.lit(list(template.roles))).eqNullSafe(True)

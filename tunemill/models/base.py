@@ -6,7 +6,9 @@ from collections.abc import Mapping
 from typing import Protocol, Self
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from tunemill.functions.arrays import drop_first
 from tunemill.functions.templates import ChatTemplate
 
 
@@ -31,11 +33,10 @@ class LanguageModel(Protocol):
     def sibling(self, folder: str, name: str) -> Self:
         """Read another model that has this one's tokenizer and settings."""
 
-    def continue_tokens(self, prompts: DataFrame, max_new_tokens: int, seed: Column | None) -> DataFrame:
-        """Add ``new_ids``, which follow ``input_ids`` up to and including end-of-text, or to the limit.
+    def continue_tokens(self, prompts: DataFrame, max_new_tokens: int, seeds: Column) -> DataFrame:
+        """Add ``continuations`` of ``input_ids``, one per seed, each ending with end-of-text or at the limit.
 
-        Decoding is greedy without a ``seed``. With one, tokens are sampled, and the draws depend on nothing
-        but that row's seed.
+        Sampled tokens depend on nothing but their seed. A list of one null seed asks for greedy decoding.
         """
 
     @staticmethod
@@ -45,3 +46,14 @@ class LanguageModel(Protocol):
         A row has ``pos``, ``token_id`` and one column of log-probabilities per named model. A sequence
         without such tokens keeps one row, in which these are null.
         """
+
+
+def explode_scores(sequences: DataFrame, logps: Mapping[str, Column], first_pos: Column) -> DataFrame:
+    """Make the rows of ``score_tokens`` from each model's list of log-probabilities."""
+    kept = [name for name in sequences.columns if name != "input_ids"]
+    lists = {"token_id": drop_first("input_ids", first_pos).cast("array<bigint>"), **logps}
+    return (
+        sequences.select(*kept, first_pos.alias("_start"), *(items.alias(name) for name, items in lists.items()))
+        .select(*kept, "_start", F.posexplode_outer(F.arrays_zip(*lists)).alias("_offset", "_token"))
+        .select(*kept, (F.col("_start") + F.col("_offset")).alias("pos"), "_token.*")
+    )

@@ -1,0 +1,129 @@
+"""The arithmetic of a neural model on one batch of sequences, which runs inside Spark's tasks."""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+from typing import Protocol
+
+import numpy as np
+import pyarrow as pa
+
+from tunemill.models.windows import extend_windows, last_windows, scored_windows
+
+# Windows are worked through in blocks whose logits take about this many numbers.
+_BLOCK_VALUES = 2**18
+
+
+class Network(Protocol):
+    """An architecture, given its parameters as one flat vector. Implement it to plug in another runtime.
+
+    Instances are pickled to the executors.
+    """
+
+    def generate(
+        self, parameters: np.ndarray, eos_id: int, limit: int, prompts: pa.Array, seeds: np.ndarray | None
+    ) -> pa.Array:
+        """Return each prompt's new tokens: sampled from its seed, or greedy if ``seeds`` is None."""
+
+    def logps(self, parameters: np.ndarray, sequences: pa.Array, first_pos: pa.Array) -> pa.Array:
+        """Return the log-probabilities of each sequence's tokens from ``first_pos`` on."""
+
+    def gradient(
+        self, parameters: np.ndarray, sequences: pa.Array, first_pos: pa.Array, weights: np.ndarray
+    ) -> np.ndarray:
+        """Return the gradient of the sum of those log-probabilities, each times its sequence's weight."""
+
+
+@dataclass(frozen=True)
+class FeedForwardNetwork:
+    """Predicts a token from the embeddings of the ``window`` before it, with one hidden layer (Bengio et al.
+    2003). It needs nothing but NumPy.
+    """
+
+    vocabulary_size: int
+    window: int = 4
+    embedding_size: int = 16
+    hidden_size: int = 32
+
+    def initial_parameters(self, seed: int = 0) -> np.ndarray:
+        size = sum(map(math.prod, self._shapes))
+        return np.random.default_rng(seed).normal(scale=0.1, size=size).astype(np.float32)
+
+    def generate(
+        self, parameters: np.ndarray, eos_id: int, limit: int, prompts: pa.Array, seeds: np.ndarray | None
+    ) -> pa.Array:
+        layers = self._layers(parameters)
+
+        def choose(windows: np.ndarray, bits: np.ndarray | None) -> np.ndarray:
+            chosen = np.empty(len(windows), np.int64)
+            for block in self._blocks(len(windows)):
+                *_, logits = self._forward(layers, windows[block])
+                chosen[block] = logits.argmax(axis=1) if bits is None else _draw(logits, bits[block])
+            return chosen
+
+        return extend_windows(last_windows(prompts, self.window), seeds, choose, eos_id, limit)
+
+    def logps(self, parameters: np.ndarray, sequences: pa.Array, first_pos: pa.Array) -> pa.Array:
+        layers = self._layers(parameters)
+        windows, tokens, offsets = scored_windows(sequences, first_pos, self.window)
+        values = np.empty(len(tokens))
+        for block in self._blocks(len(tokens)):
+            *_, logits = self._forward(layers, windows[block])
+            values[block] = logits[np.arange(len(logits)), tokens[block]] - np.log(np.exp(logits).sum(axis=1))
+        return pa.ListArray.from_arrays(offsets, values)
+
+    def gradient(
+        self, parameters: np.ndarray, sequences: pa.Array, first_pos: pa.Array, weights: np.ndarray
+    ) -> np.ndarray:
+        layers, total = self._layers(parameters), np.zeros_like(parameters)
+        _, to_hidden, _, to_logits, _ = layers
+        d_embeddings, d_to_hidden, d_hidden_bias, d_to_logits, d_logit_bias = self._layers(total)
+        windows, tokens, offsets = scored_windows(sequences, first_pos, self.window)
+        token_weights = np.repeat(weights, np.diff(offsets)).astype(parameters.dtype)
+        for block in self._blocks(len(tokens)):
+            inputs, hidden, logits = self._forward(layers, windows[block])
+            d_logits = np.exp(logits, out=logits)
+            d_logits *= (-token_weights[block] / d_logits.sum(axis=1))[:, None]
+            d_logits[np.arange(len(d_logits)), tokens[block]] += token_weights[block]
+            d_hidden = d_logits @ to_logits.T * (1 - hidden**2)
+            d_to_logits += hidden.T @ d_logits
+            d_logit_bias += d_logits.sum(axis=0)
+            d_to_hidden += inputs.T @ d_hidden
+            d_hidden_bias += d_hidden.sum(axis=0)
+            np.add.at(d_embeddings, windows[block], (d_hidden @ to_hidden.T).reshape(len(inputs), self.window, -1))
+        return total
+
+    @property
+    def _shapes(self) -> list[tuple[int, ...]]:
+        """The last embedding stands for the places before the start of the text."""
+        return [
+            (self.vocabulary_size + 1, self.embedding_size),
+            (self.window * self.embedding_size, self.hidden_size),
+            (self.hidden_size,),
+            (self.hidden_size, self.vocabulary_size),
+            (self.vocabulary_size,),
+        ]
+
+    def _layers(self, parameters: np.ndarray) -> list[np.ndarray]:
+        ends = np.cumsum(list(map(math.prod, self._shapes)))
+        return [part.reshape(shape) for part, shape in zip(np.split(parameters, ends[:-1]), self._shapes)]
+
+    def _blocks(self, n_windows: int) -> list[slice]:
+        size = max(_BLOCK_VALUES // self.vocabulary_size, 64)
+        return [slice(start, start + size) for start in range(0, n_windows, size)]
+
+    def _forward(self, layers: list[np.ndarray], windows: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Return the inputs, the hidden layer, and logits whose largest is 0 in every row."""
+        embeddings, to_hidden, hidden_bias, to_logits, logit_bias = layers
+        inputs = embeddings[windows].reshape(len(windows), -1)
+        hidden = np.tanh(inputs @ to_hidden + hidden_bias)
+        logits = hidden @ to_logits
+        logits += logit_bias
+        logits -= logits.max(axis=1, keepdims=True)
+        return inputs, hidden, logits
+
+
+def _draw(logits: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    cumulative = np.cumsum(np.exp(logits), axis=1, dtype=np.float64)
+    return (cumulative[:, :-1] <= cumulative[:, -1:] * (bits[:, None] / 2**63)).sum(axis=1)

@@ -1,0 +1,145 @@
+"""A user's own neural checkpoint, with its tokenizer and chat template, applied to the rows of a table.
+
+A checkpoint is a folder with ``tokenizer.json``, ``parameters.npy`` and ``config.json``. The last holds the
+``eos_token``, an optional ``template`` with ``roles`` and ``cue``, and the ``network``'s sizes.
+"""
+
+from __future__ import annotations
+
+import io
+from collections.abc import Iterator, Mapping
+from dataclasses import asdict, dataclass, is_dataclass, replace
+from functools import cached_property, partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tunemill.functions.templates import ChatTemplate
+from tunemill.models.base import explode_scores
+from tunemill.models.networks import FeedForwardNetwork, Network
+from tunemill.models.tokenizers import SubwordTokenizer
+from tunemill.models.windows import continue_each
+from tunemill.sources.storage import read_bytes, read_json, write_bytes, write_json
+from tunemill.sources.versions import resolve
+
+# Every task holds a whole copy of the parameters. Their size is set by the checkpoint, not by the data.
+MAX_PARAMETER_BYTES = 2**30
+
+# Gradients are added up in blocks of this many parameters, so that no task receives all of every task's.
+GRADIENT_BLOCK = 2**15
+
+
+@dataclass(frozen=True, eq=False)
+class NeuralModel:
+    spark: SparkSession
+    name: str
+    network: Network
+    parameters: np.ndarray
+    tokenizer: SubwordTokenizer
+    template: ChatTemplate | None = None
+
+    def __post_init__(self):
+        if self.parameters.nbytes > MAX_PARAMETER_BYTES:
+            raise ValueError(
+                f"parameters of over {MAX_PARAMETER_BYTES} bytes cannot be broadcast; let the network open its "
+                "frozen weights on the executors, or export training sets for an outside trainer"
+            )
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, network: Network | None = None) -> NeuralModel:
+        """Read a checkpoint. Without a ``network``, it must be one of the built-in feed-forward kind."""
+        folder = resolve(spark, folder)
+        config = read_json(spark, f"{folder}/config.json")
+        return cls(
+            spark,
+            config.get("name", "checkpoint"),
+            network or FeedForwardNetwork(**config["network"]),
+            _read_parameters(spark, folder),
+            SubwordTokenizer.load(spark, f"{folder}/tokenizer.json", config["eos_token"]),
+            ChatTemplate(**config["template"]) if config.get("template") else None,
+        )
+
+    def sibling(self, folder: str, name: str) -> NeuralModel:
+        return replace(self, name=name, parameters=_read_parameters(self.spark, folder))
+
+    def save(self, folder: str) -> NeuralModel:
+        config = {
+            "name": self.name,
+            "eos_token": self.tokenizer.eos_token,
+            "template": self.template and asdict(self.template),
+            "network": asdict(self.network) if is_dataclass(self.network) else None,
+        }
+        stored = io.BytesIO()
+        np.save(stored, self.parameters)
+        write_bytes(self.spark, f"{folder}/parameters.npy", stored.getvalue())
+        write_bytes(self.spark, f"{folder}/tokenizer.json", self.tokenizer.definition.encode())
+        write_json(self.spark, f"{folder}/config.json", config)
+        return self
+
+    def continue_tokens(self, prompts: DataFrame, max_new_tokens: int, seeds: Column) -> DataFrame:
+        network, shared, eos_id = self.network, self._shared, self.tokenizer.eos_id
+
+        @F.arrow_udf("array<array<bigint>>")
+        def generate_ids(sequences: pa.Array, seed_lists: pa.Array) -> pa.Array:
+            generate = partial(network.generate, shared.value, eos_id, max_new_tokens)
+            return continue_each(sequences, seed_lists, generate)
+
+        return prompts.withColumn("continuations", generate_ids("input_ids", seeds))
+
+    def logps(self, token_ids: Column | str, first_pos: Column) -> Column:
+        """The log-probabilities of a sequence's tokens from ``first_pos`` on."""
+        network, shared = self.network, self._shared
+
+        @F.arrow_udf("array<double>")
+        def score_ids(sequences: pa.Array, starts: pa.Array) -> pa.Array:
+            return network.logps(shared.value, sequences, starts)
+
+        return score_ids(token_ids, first_pos)
+
+    @staticmethod
+    def score_tokens(sequences: DataFrame, models: Mapping[str, NeuralModel], first_pos: Column) -> DataFrame:
+        logps = {column: model.logps("input_ids", first_pos) for column, model in models.items()}
+        return explode_scores(sequences, logps, first_pos)
+
+    def gradient(self, sequences: DataFrame) -> np.ndarray:
+        """Return the gradient of the summed log-probability of rows of ``input_ids``, ``first_pos``, ``weight``.
+
+        Each task adds up its own rows, and a shuffle by block adds up the tasks.
+        """
+        network, shared = self.network, self._shared
+
+        def sum_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(len(shared.value), np.float32)
+            for batch in batches:
+                weights = batch["weight"].to_numpy()
+                total += network.gradient(shared.value, batch["input_ids"], batch["first_pos"], weights)
+            starts = np.arange(0, len(total), GRADIENT_BLOCK)
+            blocks = pa.ListArray.from_arrays(np.append(starts, len(total)), total)
+            yield pa.record_batch({"start": starts, "values": blocks})
+
+        def sum_tasks(tasks: pa.Table) -> pa.Table:
+            blocks = tasks["values"].combine_chunks().flatten().to_numpy().reshape(tasks.num_rows, -1)
+            total = blocks.sum(axis=0, dtype=np.float64).astype(np.float32)
+            return pa.table({"start": tasks["start"][:1], "values": [total]})
+
+        schema = "start bigint, values array<float>"
+        by_task = sequences.select("input_ids", "first_pos", "weight").mapInArrow(sum_rows, schema)
+        summed = by_task.groupBy("start").applyInArrow(sum_tasks, schema).toArrow().sort_by("start")
+        if not summed.num_rows:
+            return np.zeros_like(self.parameters)
+        return summed["values"].combine_chunks().flatten().to_numpy()
+
+    def release(self) -> None:
+        """Free the executors' copies of the parameters. They are sent again if the model is used again."""
+        self._shared.unpersist()
+
+    @cached_property
+    def _shared(self) -> Broadcast[np.ndarray]:
+        return self.spark.sparkContext.broadcast(self.parameters)
+
+
+def _read_parameters(spark: SparkSession, folder: str) -> np.ndarray:
+    return np.load(io.BytesIO(read_bytes(spark, f"{folder}/parameters.npy")))

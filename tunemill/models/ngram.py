@@ -3,78 +3,32 @@
 A token is predicted from the longest listed context that ends the text so far. Its probability is
 ``(w + 1) / (W + V)``: ``w`` is its weight there, ``W`` the context's total and ``V`` the vocabulary size.
 
-Scoring is a chain of joins. A model of up to ``broadcast_rows`` rows is broadcast, so tokens are never
-shuffled and each task generates for its own prompts. A larger model stays distributed: the joins shuffle,
-and generation takes one pass of joins per new token. Both ways give the same results.
+A model of up to ``broadcast_rows`` rows is broadcast. A larger one stays distributed and is applied by joins,
+which is slower and gives the same results, sampled tokens included.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemill.functions.templates import ChatTemplate
-from tunemill.models.decoding import ContextIndex, random_bits
+from tunemill.models.base import explode_scores
+from tunemill.models.ngram_broadcast import BroadcastWeights, ContextIndex
+from tunemill.models.ngram_joins import JoinedWeights, token_windows
+from tunemill.models.ngram_layout import CONTEXT, ENTRY
 from tunemill.models.tokenizers import VocabularyTokenizer
-from tunemill.sources.storage import materialize, work_folder
+from tunemill.models.windows import NO_TOKEN
 from tunemill.sources.tables import read_table, table_path
 
-# The tokens of a context, oldest first. Shorter contexts have NO_TOKEN in the leading columns.
-CONTEXT = ["prev4_id", "prev3_id", "prev2_id", "prev1_id"]
-NO_TOKEN = -1
-
-# What identifies a row of ``NgramModel.weights``.
-ENTRY = ["context", "next_id"]
-
-BROADCAST_ROWS = 4_000_000
+BROADCAST_ROWS = 8_000_000
 MAX_STORED_MODELS = 1_000
 
 
-def context_of(*token_ids: Column) -> Column:
-    """The ``context`` struct for up to four tokens, oldest first."""
-    places = [F.lit(NO_TOKEN).cast("bigint")] * (len(CONTEXT) - len(token_ids)) + list(token_ids)
-    return F.struct(*(token.alias(name) for token, name in zip(places, CONTEXT)))
-
-
-def token_windows(sequences: DataFrame, first_pos: Column) -> DataFrame:
-    """Replace ``input_ids`` by one row per token from ``first_pos`` on, beside the four tokens before it.
-
-    The token is ``next_id`` and its place ``pos``. A sequence without such tokens keeps one row of nulls.
-    """
-    kept = [name for name in sequences.columns if name != "input_ids"]
-    start, count = F.col("_start"), F.col("_count")
-    shifted = [F.slice("_ids", start + k, count).alias(name) for k, name in enumerate([*CONTEXT, "next_id"], 1)]
-    return (
-        sequences.select(
-            *kept,
-            _after_no_tokens("input_ids").alias("_ids"),
-            first_pos.alias("_start"),
-            F.greatest(F.array_size("input_ids") - first_pos, F.lit(0)).alias("_count"),
-        )
-        .select(*kept, start, F.posexplode_outer(F.arrays_zip(*shifted)).alias("_offset", "_window"))
-        .select(*kept, (start + F.col("_offset")).alias("pos"), "_window.*")
-    )
-
-
-def _after_no_tokens(token_ids: Column | str) -> Column:
-    return F.concat(F.array_repeat(F.lit(NO_TOKEN).cast("bigint"), len(CONTEXT)), token_ids)
-
-
-def _last_window(token_ids: Column | str) -> Column:
-    return F.slice(_after_no_tokens(token_ids), -len(CONTEXT), len(CONTEXT))
-
-
-def _context_length() -> Column:
-    return F.array_size(F.array_remove(F.array("context.*"), NO_TOKEN))
-
-
 @dataclass(frozen=True, eq=False)
 class NgramModel:
     """A named model. ``weights`` has a ``context`` struct, a ``next_id`` and a positive ``weight``."""
@@ -86,166 +40,75 @@ class NgramModel:
     broadcast_rows: int = BROADCAST_ROWS
 
     @classmethod
-    def load(
-        cls, spark: SparkSession, folder: str, name: str, tokenizer: VocabularyTokenizer | None = None
-    ) -> NgramModel:
+    def load(cls, spark: SparkSession, folder: str, name: str) -> NgramModel:
         """Read a model from a folder with the tables ``model_weights`` and ``tokenizer_vocab``."""
-        tokenizer = tokenizer or VocabularyTokenizer.load(spark, folder)
-        return cls(name, _read_weights(spark, folder, name), tokenizer)
+        return cls(name, _read_weights(spark, folder, name), VocabularyTokenizer.load(spark, folder))
 
     def sibling(self, folder: str, name: str) -> NgramModel:
-        """Read another model that has this one's vocabulary and settings."""
-        return self.with_weights(name, _read_weights(self.weights.sparkSession, folder, name))
+        return replace(self, name=name, weights=_read_weights(self.weights.sparkSession, folder, name))
 
     def with_weights(self, name: str, weights: DataFrame) -> NgramModel:
         return replace(self, name=name, weights=weights.select(*ENTRY, "weight"))
 
     def save(self, folder: str) -> NgramModel:
-        """Write the model and its vocabulary to a new folder, and return the model as stored there."""
         rows = self.weights.select(F.lit(self.name).alias("model"), "context.*", "next_id", "weight")
         rows.write.parquet(table_path(folder, "model_weights"))
         self.tokenizer.table.write.parquet(table_path(folder, "tokenizer_vocab"))
         return self.sibling(folder, self.name)
 
-    @cached_property
-    def _outline(self) -> Row:
-        length = _context_length()
-        outline = self.weights.agg(
-            F.count("*").alias("n_rows"),
-            F.sort_array(F.collect_set(F.nullif(length, F.lit(0)))).alias("context_lengths"),
-            F.sum(F.when(length == 0, F.col("weight"))).alias("empty_context_total"),
-        ).first()
-        if outline.empty_context_total is None:
-            raise ValueError(f"model {self.name!r} is not stored or does not list the empty context")
-        return outline
-
-    @property
-    def fits_in_memory(self) -> bool:
-        return self._outline.n_rows <= self.broadcast_rows
-
-    def as_lookup(self, table: DataFrame) -> DataFrame:
-        """Prepare a table of about the model's size for being joined to tokens.
-
-        A large one is written out, because adaptive execution splits the partitions of frequent contexts
-        only in a join of two plain shuffles.
-        """
-        return F.broadcast(table) if self.fits_in_memory else materialize(table)
-
-    @cached_property
-    def _context_totals(self) -> dict[int, DataFrame]:
-        return {
-            length: self.as_lookup(
-                self.weights.where(_context_length() == length)
-                .select("context.*", "weight")
-                .groupBy(CONTEXT[-length:])
-                .agg(F.sum("weight").alias(f"_total{length}"))
-            )
-            for length in self._outline.context_lengths
-        }
-
-    def with_context(self, windows: DataFrame) -> DataFrame:
-        """Add each window's longest listed ``context`` and that context's ``total`` weight."""
-        matched, totals = windows, {}
-        for length, table in self._context_totals.items():
-            matched = matched.join(table, CONTEXT[-length:], "left")
-            totals[length] = F.col(f"_total{length}")
-        longest_first = sorted(totals, reverse=True)
-        contexts = (F.when(totals[n].isNotNull(), context_of(*map(F.col, CONTEXT[-n:]))) for n in longest_first)
-        empty_total = F.lit(self._outline.empty_context_total).cast("bigint")
-        return matched.select(
-            *windows.columns,
-            F.coalesce(*contexts, context_of()).alias("context"),
-            F.coalesce(*(totals[n] for n in longest_first), empty_total).alias("total"),
-        )
+    def continue_tokens(self, prompts: DataFrame, max_new_tokens: int, seeds: Column) -> DataFrame:
+        return (self._broadcast or self._joined).continue_tokens(prompts, max_new_tokens, seeds)
 
     @staticmethod
     def score_tokens(sequences: DataFrame, models: Mapping[str, NgramModel], first_pos: Column) -> DataFrame:
+        if all(model._broadcast for model in models.values()):
+            logps = {column: model._broadcast.logps(first_pos) for column, model in models.items()}
+            return explode_scores(sequences, logps, first_pos)
         tokens = token_windows(sequences, first_pos)
         for column, model in models.items():
-            probability = (F.zeroifnull("weight") + 1) / (F.col("total") + model.tokenizer.size)
-            logp = F.when(F.col("pos").isNotNull(), F.log(probability))
-            weighted = model.with_context(tokens).join(model.as_lookup(model.weights), ENTRY, "left")
-            tokens = weighted.select(*tokens.columns, logp.alias(column))
+            tokens = model._joined.with_logp(tokens, column)
         return tokens.drop(*CONTEXT).withColumnRenamed("next_id", "token_id")
 
-    def continue_tokens(self, prompts: DataFrame, max_new_tokens: int, seed: Column | None) -> DataFrame:
-        if not self.fits_in_memory:
-            return self._continue_by_joins(prompts, max_new_tokens, seed)
-        index, eos_id, width = self._index, self.tokenizer.eos_id, len(CONTEXT)
+    def partial_uses(
+        self, sequences: DataFrame, first_pos: Column | int, amount: Column | int, by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Tally which token follows which of the model's contexts in ``input_ids``, from ``first_pos`` on.
 
-        @F.arrow_udf("array<bigint>")
-        def generate_ids(windows: pa.Array, seeds: pa.Array) -> pa.Array:
-            draws = None if seeds.null_count else seeds.to_numpy()
-            starts = windows.flatten().to_numpy().reshape(-1, width)
-            return index.value.generate(starts, draws, eos_id, max_new_tokens)
-
-        new_ids = generate_ids(_last_window("input_ids"), F.lit(seed).cast("bigint"))
-        return prompts.withColumn("new_ids", new_ids)
-
-    @cached_property
-    def _index(self) -> Broadcast[ContextIndex]:
-        rows = self.weights.select("context.*", "next_id", "weight").toArrow()
-        *contexts, next_ids, weights = (column.to_numpy() for column in rows.columns)
-        index = ContextIndex(np.column_stack(contexts), next_ids, weights, self.tokenizer.token_ids)
-        return self.weights.sparkSession.sparkContext.broadcast(index)
-
-    @cached_property
-    def _followers(self) -> DataFrame:
-        """Per context: its favourite token, and all its tokens by id with their cumulative weight."""
-        through = F.sum("weight").over(Window.partitionBy("context").orderBy("next_id"))
-        return self.as_lookup(
-            self.weights.withColumn("through", through)
-            .groupBy("context")
-            .agg(
-                F.min_by("next_id", F.struct(-F.col("weight"), "next_id")).alias("favourite"),
-                F.sort_array(F.collect_list(F.struct("through", "next_id"))).alias("followers"),
-            )
-        )
-
-    def _continue_by_joins(self, prompts: DataFrame, max_new_tokens: int, seed: Column | None) -> DataFrame:
-        """Extend each distinct start by one token per pass, storing every pass in the shared work area."""
-        spark, start = prompts.sparkSession, ["_window", "_seed"]
-        keyed = prompts.withColumn("_window", _last_window("input_ids"))
-        keyed = materialize(keyed.withColumn("_seed", F.lit(0 if seed is None else seed).cast("bigint")))
-        state = keyed.select(start).distinct().withColumn("new_ids", F.array().cast("array<bigint>"))
-        ended = F.array_contains("new_ids", self.tokenizer.eos_id) | (F.array_size("new_ids") >= max_new_tokens)
-        passes = work_folder(spark, "generation")
-        state = materialize(state, f"{passes}/start")
-        for step in range(max_new_tokens):
-            running = state.where(~ended)
-            if running.isEmpty():
-                break
-            window = _last_window(F.concat("_window", "new_ids"))
-            windows = running.withColumns({name: window[place] for place, name in enumerate(CONTEXT)})
-            options = self.with_context(windows).join(self._followers, "context")
-            token = F.col("favourite") if seed is None else self._drawn_token(step)
-            extended = options.select(*start, F.array_append("new_ids", token).alias("new_ids"))
-            state = materialize(extended, f"{passes}/{step}")
-        finished = spark.read.schema(state.schema).parquet(f"{passes}/*").where(ended)
-        return keyed.join(finished, start).drop(*start)
+        A row has the ``by`` columns, ``context``, ``next_id`` and ``is_listed``, a number ``n_uses``, and the
+        sum of the sequences' ``amount`` over those uses. Rows with equal keys have yet to be added up.
+        """
+        amounts = F.lit(amount).cast("double").alias("amount")
+        inputs = sequences.select(*by, "input_ids", F.lit(first_pos).alias("first_pos"), amounts)
+        return (self._broadcast or self._joined).uses(inputs, by)
 
-    def _drawn_token(self, step: int) -> Column:
-        """Draw a ticket: there is one per unit of weight, then one per vocabulary token."""
-        token_ids = self.tokenizer.token_ids
+    def uses(self, sequences: DataFrame, first_pos: Column | int, amount: Column | int = 1) -> DataFrame:
+        """Return ``partial_uses`` added up over all sequences."""
+        sums = (F.sum(name).alias(name) for name in ("n_uses", "amount"))
+        return self.partial_uses(sequences, first_pos, amount).groupBy(*ENTRY, "is_listed").agg(*sums)
 
-        @F.arrow_udf("ticket bigint, unweighted_id bigint")
-        def draw_tickets(seeds: pa.Array, totals: pa.Array) -> pa.Array:
-            tickets = random_bits(seeds.to_numpy(), step) % (totals.to_numpy() + len(token_ids))
-            unweighted = token_ids[np.maximum(tickets - totals.to_numpy(), 0)]
-            return pa.StructArray.from_arrays([tickets, unweighted], ["ticket", "unweighted_id"])
+    def as_lookup(self, table: DataFrame) -> DataFrame:
+        """Prepare a table of about the model's size for a join: broadcast it if the model is, else store it.
 
-        draw = draw_tickets("_seed", "total")
-        tickets = F.array_repeat(draw["ticket"], F.array_size("followers"))
-        reached = F.zip_with("followers", tickets, lambda one, ticket: F.when(one["through"] > ticket, one))
-        return F.coalesce(F.array_min(reached)["next_id"], draw["unweighted_id"])
+        In a join with a stored table, adaptive execution can split the partitions of frequent contexts.
+        """
+        return F.broadcast(table) if self._broadcast else materialize(table)
 
+    @cached_property
+    def _broadcast(self) -> BroadcastWeights | None:
+        rows = self.weights.select("context.*", "next_id", "weight").limit(self.broadcast_rows + 1).toArrow()
+        if rows.num_rows > self.broadcast_rows:
+            return None
+        if NO_TOKEN not in rows[CONTEXT[-1]].to_numpy():
+            raise ValueError(f"model {self.name!r} is not stored or does not list the empty context")
+        index = ContextIndex(rows, self.tokenizer.token_ids)
+        return BroadcastWeights(self.weights.sparkSession, index, self.tokenizer.eos_id)
 
-def _read_weights(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    rows = read_table(spark, folder, "model_weights").where(F.col("model") == name)
-    return rows.select(F.struct(*CONTEXT).alias("context"), "next_id", "weight")
+    @cached_property
+    def _joined(self) -> JoinedWeights:
+        return JoinedWeights(self.weights, self.tokenizer)
 
 
-def load_models(spark: SparkSession, folder: str, names: list[str] | None = None) -> list[NgramModel]:
+def load_models(spark: SparkSession, folder: str, names: Sequence[str] | None = None) -> list[NgramModel]:
     """Read the named models of a folder, by default all in order of name. They share one tokenizer."""
     if names is None:
         stored = read_table(spark, folder, "model_weights").select("model").distinct()
@@ -253,4 +116,20 @@ def load_models(spark: SparkSession, folder: str, names: list[str] | None = None
         if len(names) > MAX_STORED_MODELS:
             raise ValueError(f"{folder} holds over {MAX_STORED_MODELS} models; name the ones to use")
     tokenizer = VocabularyTokenizer.load(spark, folder)
-    return [NgramModel.load(spark, folder, name, tokenizer) for name in names]
+    return [NgramModel(name, _read_weights(spark, folder, name), tokenizer) for name in names]
+
+
+def merge_entries(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Put two tables of numbers per entry side by side, with zeros where one lacks the entry.
+
+    The result is partitioned by context, so windows over a context need no further shuffle. A context has at
+    most one entry per vocabulary token.
+    """
+    both = left.unionByName(right, allowMissingColumns=True)
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in both.columns if name not in ENTRY]
+    return both.repartition("context").groupBy(ENTRY).agg(*sums)
+
+
+def _read_weights(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    rows = read_table(spark, folder, "model_weights").where(F.col("model") == name)
+    return rows.select(F.struct(*CONTEXT).alias("context"), "next_id", "weight")

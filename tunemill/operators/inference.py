@@ -20,7 +20,6 @@ from tunemill.models.base import LanguageModel
 from tunemill.operators.losses import dpo_loss, pair_log_ratios
 from tunemill.operators.ordering import number_rows
 from tunemill.operators.pairs import SIDES, explode_sides, split_preference_prompt, usable_pairs
-from tunemill.operators.tokens import decode
 
 
 def chat_ids(messages: Column | str, model: LanguageModel, add_generation_prompt: bool = False) -> Column:
@@ -30,13 +29,26 @@ def chat_ids(messages: Column | str, model: LanguageModel, add_generation_prompt
 
 def generate(prompts: DataFrame, model: LanguageModel, max_new_tokens: int) -> DataFrame:
     """Add the model's greedy ``new_ids`` and ``response`` for each ``prompt``."""
-    return _respond(_encode_prompts(prompts, model), model, max_new_tokens, None).drop("input_ids")
+    reply = {name: F.col("replies")[0][name] for name in ("new_ids", "response")}
+    return generate_each(prompts, [model], max_new_tokens).withColumns(reply).drop("replies")
 
 
 def generate_each(prompts: DataFrame, models: Sequence[LanguageModel], max_new_tokens: int) -> DataFrame:
     """Add ``replies``: the greedy ``(model, new_ids, response)`` of each model, in the order given."""
-    requests = [(F.lit(model.name).alias("model"), model, None) for model in models]
-    return _with_replies(_encode_prompts(prompts, models[0]), requests, max_new_tokens).drop("input_ids")
+    continued, replies = _encode_prompts(prompts, models[0]), []
+    for number, model in enumerate(models):
+        slot = f"_continuations{number}"
+        continued = model.continue_tokens(continued, max_new_tokens, _no_seed())
+        continued = continued.withColumnRenamed("continuations", slot)
+        replies.append(_reply(F.lit(model.name).alias("model"), F.col(slot)[0], model))
+    return continued.select(*prompts.columns, F.array(*replies).alias("replies"))
+
+
+def greedy_sequences(prompts: DataFrame, model: LanguageModel, max_new_tokens: int) -> DataFrame:
+    """Replace ``prompt`` by ``input_ids``, its tokens and those of the greedy reply from ``first_pos`` on."""
+    continued = model.continue_tokens(_encode_prompts(prompts, model), max_new_tokens, _no_seed())
+    whole = {"input_ids": F.concat("input_ids", F.col("continuations")[0]), "first_pos": F.size("input_ids")}
+    return continued.withColumns(whole).drop("prompt", "continuations")
 
 
 def sample_groups(
@@ -46,11 +58,10 @@ def sample_groups(
 
     Draws depend only on ``seed``, ``example_id`` and ``gen_idx``, so reruns and retried tasks repeat them.
     """
-    requests = [
-        (F.lit(gen_idx).alias("gen_idx"), model, F.xxhash64(F.lit(f"{seed}/{gen_idx}"), "example_id"))
-        for gen_idx in range(n)
-    ]
-    return _with_replies(_encode_prompts(prompts, model), requests, max_new_tokens)
+    seeds = F.array(*(F.xxhash64(F.lit(f"{seed}/{gen_idx}"), "example_id") for gen_idx in range(n)))
+    continued = model.continue_tokens(_encode_prompts(prompts, model), max_new_tokens, seeds)
+    replies = [_reply(F.lit(k).alias("gen_idx"), F.col("continuations")[k], model) for k in range(n)]
+    return continued.select(*prompts.columns, "input_ids", F.array(*replies).alias("replies"))
 
 
 def sample_rollouts(
@@ -159,16 +170,9 @@ def _encode_prompts(prompts: DataFrame, model: LanguageModel) -> DataFrame:
     return prompts.withColumn("input_ids", chat_ids("prompt", model, add_generation_prompt=True))
 
 
-def _respond(encoded: DataFrame, model: LanguageModel, limit: int, seed: Column | None) -> DataFrame:
-    return decode(model.continue_tokens(encoded, limit, seed), "new_ids", model.tokenizer, "response")
+def _no_seed() -> Column:
+    return F.array(F.lit(None).cast("bigint"))
 
 
-def _with_replies(
-    encoded: DataFrame, requests: Sequence[tuple[Column, LanguageModel, Column | None]], limit: int
-) -> DataFrame:
-    """Add ``replies``, with one labelled item per request of label, model and seed."""
-    slots = [f"_reply{number}" for number in range(len(requests))]
-    for slot, (label, model, seed) in zip(slots, requests):
-        reply = F.struct(label, "new_ids", "response").alias(slot)
-        encoded = _respond(encoded, model, limit, seed).select(*encoded.columns, reply)
-    return encoded.withColumn("replies", F.array(*slots)).drop(*slots)
+def _reply(label: Column, new_ids: Column, model: LanguageModel) -> Column:
+    return F.struct(label, new_ids.alias("new_ids"), model.tokenizer.decode(new_ids).alias("response"))

@@ -1,0 +1,91 @@
+"""Inference and fine-tuning with a user's own neural checkpoint, tokenizer and chat template."""
+
+from __future__ import annotations
+
+from dataclasses import asdict, replace
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tunemill.defaults import MAX_NEW_TOKENS
+from tunemill.functions.arrays import drop_prompt_tokens
+from tunemill.functions.messages import build_prompt
+from tunemill.functions.numbers import list_sum
+from tunemill.models.networks import Network
+from tunemill.models.neural import NeuralModel
+from tunemill.operators.inference import greedy_sequences, side_sequences
+from tunemill.operators.prompts import prepare_math_prompts
+from tunemill.operators.tables import choose_stages, union_all
+from tunemill.plans.training_sets import write_dpo_shards, write_sft_shards
+from tunemill.sources.tables import read_table
+from tunemill.sources.versions import resumable_folder
+from tunemill.training.neural import NeuralTrainer
+from tunemill.training.stages import STAGES, run_stages
+
+
+def checkpoint_inference(
+    spark: SparkSession,
+    data_dir: str,
+    checkpoint_dir: str,
+    network: Network | None = None,
+    max_new_tokens: int = MAX_NEW_TOKENS["grpo"],
+) -> DataFrame:
+    """Answer all probe questions and math problems, and score those replies and both sides of every pair.
+
+    One row per ``source`` (``probe``, ``math``, ``chosen`` or ``rejected``) and ``example_id``, with the
+    ``reply``, its ``reply_ids``, their ``logps`` and the sum of these.
+    """
+    model = NeuralModel.load(spark, checkpoint_dir, network)
+    questions = read_table(spark, data_dir, "probe_questions", spread=True).select(
+        F.lit("probe").alias("source"),
+        F.col("question_id").alias("example_id"),
+        build_prompt(F.col("question"), F.col("system_prompt")).alias("prompt"),
+    )
+    problems = prepare_math_prompts(read_table(spark, data_dir, "math_problems", spread=True))
+    prompts = questions.union(problems.select(F.lit("math"), "example_id", "prompt"))
+    sides = side_sequences(read_table(spark, data_dir, "preference_pairs", spread=True), model)
+    side_name = F.when(F.col("is_chosen"), "chosen").otherwise("rejected")
+
+    reply_ids = drop_prompt_tokens("input_ids", F.col("first_pos"))
+    sequences = union_all([greedy_sequences(prompts, model, max_new_tokens), sides.withColumn("source", side_name)])
+    scored = sequences.select(
+        "source",
+        "example_id",
+        model.tokenizer.decode(reply_ids).alias("reply"),
+        reply_ids.alias("reply_ids"),
+        model.logps("input_ids", F.col("first_pos")).alias("logps"),
+    )
+    return scored.withColumn("sum_logp", list_sum(F.col("logps")))
+
+
+def checkpoint_fine_tune(
+    spark: SparkSession,
+    data_dir: str,
+    checkpoint_dir: str,
+    output_dir: str | None = None,
+    stage: str = "all",
+    trainer: NeuralTrainer = NeuralTrainer(),
+    network: Network | None = None,
+) -> DataFrame:
+    """Chain the three trainings on a neural checkpoint, and return test scores before and after each.
+
+    Chats and pairs are first written as training sets in the checkpoint's own tokens. Each stage saves a
+    checkpoint, and finished stages are skipped when the job is called again with the same ``output_dir``.
+    """
+    choose_stages(STAGES, stage)
+    start = NeuralModel.load(spark, checkpoint_dir, network)
+    folder = resumable_folder(spark, output_dir, data_dir=data_dir, checkpoint=checkpoint_dir, **asdict(trainer))
+    encoding = {"tokenizer": start.tokenizer, "template": start.template}
+
+    def sft(model: NeuralModel, chats: DataFrame, name: str) -> NeuralModel:
+        shards = write_sft_shards(chats, f"{folder}/training_sets/sft", **encoding)
+        return replace(trainer.imitate(model, shards), name=name)
+
+    def dpo(model: NeuralModel, pairs: DataFrame, name: str) -> NeuralModel:
+        shards = write_dpo_shards(pairs, f"{folder}/training_sets/dpo", **encoding)
+        return replace(trainer.align(model, shards), name=name)
+
+    def grpo(model: NeuralModel, prompts: DataFrame, name: str) -> NeuralModel:
+        return replace(trainer.reinforce(model, prompts), name=name)
+
+    return run_stages(spark, data_dir, folder, start, {"sft": sft, "dpo": dpo, "grpo": grpo}, stage)

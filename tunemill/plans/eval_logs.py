@@ -6,31 +6,17 @@ Responses to problems that are no longer stored are left out.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunemill.defaults import RESPONSE_PREVIEW_WIDTH
-from tunemill.functions.answers import box_reward, extract_ground_truth, failure_kind, first_box, solution_lines
+from tunemill.functions.answers import failure_kind, solution_lines
 from tunemill.functions.text import ellipsize
 from tunemill.operators.evaluation import accuracy, compare_runs, paired_outcomes, with_gain_interval
-from tunemill.operators.tables import keep_latest
 from tunemill.sources.commits import KeyedTable
+from tunemill.sources.logs import RESPONSE_KEY, scored_responses
 from tunemill.sources.tables import read_table
 
-RESPONSE_KEY = ["run_id", "phase", "example_id"]
-
-
-def scored_responses(spark: SparkSession, data_dir: str, *of_problem: Column | str) -> DataFrame:
-    """Return the counting attempts with ``box``, ``ground_truth``, ``reward`` and the given problem columns.
-
-    The box is taken before the shuffle, so the text travels only if the caller goes on to use it.
-    """
-    attempts = read_table(spark, data_dir, "eval_responses").withColumn("box", first_box("response"))
-    truth = extract_ground_truth("answer").alias("ground_truth")
-    problems = read_table(spark, data_dir, "math_problems").select("example_id", truth, *of_problem)
-    matched = keep_latest(attempts, RESPONSE_KEY, "response_id").join(problems, "example_id")
-    return matched.withColumn("reward", box_reward(F.col("box"), F.col("ground_truth")))
-
 
 def merge_eval_responses(delivery: DataFrame, folder: str) -> DataFrame:
     """Merge a delivery of attempts into the table of current responses at ``folder``, and return that table.

@@ -16,7 +16,7 @@ from tunemill.operators.evaluation import accuracy
 from tunemill.operators.prompts import prepare_math_prompts
 from tunemill.operators.tables import union_all
 from tunemill.sources.commits import AppendTable
-from tunemill.sources.storage import materialize, work_folder
+from tunemill.sources.storage import deal, materialize
 from tunemill.sources.tables import read_split, read_table
 from tunemill.sources.versions import publish, resumable_folder
 
@@ -51,7 +51,8 @@ def generate_answers(
     chats = read_table(spark, data_dir, "chat_examples", spread=True)
     missing = chats.select("example_id", opening).join(replies.read(), "example_id", "left_anti")
     part_size = prompts_per_commit or PROMPTS_PER_CORE_AND_COMMIT * spark.sparkContext.defaultParallelism
-    for part in _in_parts(missing, part_size):
+    n_parts = math.ceil(missing.count() / part_size)
+    for part in deal(missing, "example_id", n_parts) if n_parts else []:
         answered = inference.generate_each(part, loaded, max_new_tokens).select("example_id", F.inline("replies"))
         ended = F.array_contains("new_ids", loaded[0].tokenizer.eos_id)
         replies.append(answered.withColumn("ended", ended), replies.next_commit())
@@ -102,15 +103,3 @@ def sample_rollouts(
     prompts = prepare_math_prompts(read_split(spark, data_dir, "math_problems", "train", spread=True))
     rollouts = inference.sample_rollouts(prompts, policy, group_size, seed)
     return rollouts.select("example_id", "gen_idx", "new_ids", "response")
-
-
-def _in_parts(prompts: DataFrame, part_size: int) -> list[DataFrame]:
-    """Divide all prompts into parts of about ``part_size``, each of which can be read without the others."""
-    spark, n_parts = prompts.sparkSession, math.ceil(prompts.count() / part_size)
-    if n_parts <= 1:
-        return [prompts] * n_parts
-    path = work_folder(spark, "prompts")
-    dealt = prompts.withColumn("part", F.pmod(F.xxhash64("example_id"), F.lit(n_parts)))
-    dealt.write.partitionBy("part").parquet(path)
-    stored = spark.read.schema(dealt.schema).parquet(path)
-    return [stored.where(F.col("part") == part).drop("part") for part in range(n_parts)]

@@ -7,31 +7,40 @@ from pyspark.sql import functions as F
 
 from tunemill.operators.ordering import number_rows
 from tunemill.operators.tables import union_all
-from tunemill.sources.json_lines import LAYOUTS, LINE_KEY, distinct_lines, parse_lines
+from tunemill.sources.json_lines import LAYOUTS, LINE_KEY, distinct_lines, parse_lines, read_lines
 from tunemill.sources.shards import write_shards
 from tunemill.sources.storage import cached, materialize
-from tunemill.sources.tables import read_table
+from tunemill.sources.tables import DATASET_TABLES, read_table, table_path
 from tunemill.sources.versions import publish
 
 
 def load_lines(lines: DataFrame, dataset: str, output_dir: str | None = None) -> DataFrame:
     """Parse the lines of a ``chats``, ``pairs`` or ``math`` dataset and return each with its ``status``.
 
-    Good lines go to ``examples``, one folder per split, with their ``position`` in file and line order. Bad
-    lines go to ``quarantine`` with their text.
+    Good lines become the dataset's example table, one folder per split, so the output folder can be the input
+    of other jobs. They get a ``position`` in their split by file and line, and an ``example_id`` in the same
+    order that no other split has. Bad lines go to ``quarantine`` with their text.
     """
-    layout = LAYOUTS[dataset]
-    is_ok = F.col("status") == "ok"
+    if dataset not in LAYOUTS:
+        raise ValueError(f"unknown dataset {dataset!r}; choose from {sorted(LAYOUTS)}")
+    layout, is_ok = LAYOUTS[dataset], F.col("status") == "ok"
     parsed = parse_lines(distinct_lines(lines), layout).withColumn("line", F.when(~is_ok, F.col("line")))
+    splits = F.lit(sorted(lines.agg(F.collect_set("split")).first()[0])).cast("array<string>")
+    example_id = F.col("position") * F.array_size(splits) + F.array_position(splits, F.col("split"))
     with publish(lines.sparkSession, output_dir) as version, cached(parsed):
         numbered = number_rows(parsed.where(is_ok).drop("line", "status"), LINE_KEY, by=["split"])
-        ordered = numbered.sortWithinPartitions("split", "position")
-        good = write_shards(ordered, f"{version}/examples", folders=["split"])
+        ordered = numbered.withColumn("example_id", example_id).sortWithinPartitions("split", "position")
+        good = write_shards(ordered, table_path(version, DATASET_TABLES[dataset]), folders=["split"])
         bad = materialize(parsed.where(~is_ok).drop(*layout.fields), f"{version}/quarantine")
     stored = union_all([good.withColumn("status", F.lit("ok")), bad])
     return stored.select(*LINE_KEY, "split", "status", "position", *layout.fields)
 
 
+def load_json_lines(spark: SparkSession, data_dir: str, dataset: str, output_dir: str | None = None) -> DataFrame:
+    """Load a folder of JSON Lines files of ``chats``, ``pairs`` or ``math``, each named after its split."""
+    return load_lines(read_lines(spark, data_dir), dataset, output_dir)
+
+
 def load_chat_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the downloaded chats by split, and quarantine bad lines."""
     return load_lines(_lines_of(spark, data_dir, "chats"), "chats", output_dir)

@@ -10,20 +10,9 @@ from tunemill.functions.arrays import drop_prompt_tokens
 from tunemill.models.tokenizers import VocabularyTokenizer
 from tunemill.operators.evaluation import compare_runs
 from tunemill.operators.tokens import decode
+from tunemill.sources.logs import OUTPUT_KEY, new_tokens
 from tunemill.sources.tables import read_table
 
-OUTPUT_KEY = ["question_id", "run_id", "phase"]
-
-
-def new_tokens(spark: SparkSession, data_dir: str, stage: str | None = None) -> DataFrame:
-    """Return ``new_ids``, the tokens after the prompt, once per output; optionally of one stage's runs."""
-    outputs = read_table(spark, data_dir, "probe_outputs")
-    if stage is not None:
-        runs = read_table(spark, data_dir, "training_runs").where(F.col("stage") == stage)
-        outputs = outputs.join(runs, "run_id", "left_semi")
-    new_ids = drop_prompt_tokens("token_ids", F.col("prompt_len")).alias("new_ids")
-    return outputs.select(*OUTPUT_KEY, new_ids).dropDuplicates(OUTPUT_KEY)
-
 
 def decode_probe_outputs(spark: SparkSession, data_dir: str, stage: str | None = None) -> DataFrame:
     """Cut the prompt off each logged output and decode the rest to an answer."""

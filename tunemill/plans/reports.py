@@ -13,8 +13,7 @@ from tunemill.functions.text import iso_timestamp
 from tunemill.models.tokenizers import VocabularyTokenizer
 from tunemill.operators.ordering import number_rows
 from tunemill.operators.tokens import decode
-from tunemill.plans.eval_logs import scored_responses
-from tunemill.plans.probe_logs import new_tokens
+from tunemill.sources.logs import new_tokens, scored_responses
 from tunemill.sources.reports import read_run_report, write_run_report
 from tunemill.sources.tables import read_table
 from tunemill.sources.versions import publish

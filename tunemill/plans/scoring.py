@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunemill.defaults import DPO_BETA
-from tunemill.models.ngram import NO_TOKEN, NgramModel, load_models
+from tunemill.models.ngram import NgramModel, load_models
 from tunemill.models.tokenizers import VocabularyTokenizer
+from tunemill.models.windows import NO_TOKEN
 from tunemill.operators.inference import chat_logprobs, pair_margins
 from tunemill.sources.tables import read_split, read_table
 from tunemill.sources.versions import publish

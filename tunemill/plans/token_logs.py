@@ -24,26 +24,10 @@ from tunemill.operators.losses import (
 from tunemill.operators.ordering import running_total
 from tunemill.operators.rewards import group_advantage
 from tunemill.operators.tables import percentiles
-from tunemill.plans.rollout_logs import scored_rollouts
+from tunemill.sources.logs import counted_tokens, distinct_tokens, scored_rollouts
 from tunemill.sources.storage import materialize
 from tunemill.sources.tables import read_table
 
-TOKEN_KEY = ["group_id", "gen_idx", "pos"]
-
-# For each stage, the segments whose tokens count and the log-probabilities such a token must have.
-_COUNTED = {
-    "sft": (["prompt", "reply"], ["logp"]),
-    "dpo": (["reply"], ["logp", "ref_logp"]),
-    "grpo": (["reply"], ["logp", "old_logp", "ref_logp"]),
-}
-
-
-def counted_tokens(spark: SparkSession, data_dir: str, stage: str, *columns: str) -> DataFrame:
-    """Return each token that counts towards a stage's loss once, with its values and the given columns."""
-    segments, values = _COUNTED[stage]
-    tokens = read_table(spark, data_dir, "token_scores").where(F.col("stage") == stage)
-    return _distinct_tokens(tokens, segments, values, columns)
-
 
 def sft_sequence_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute loss and perplexity of every chat a supervised run saw, to find those it fits worst."""
@@ -110,15 +94,7 @@ def log_ratio_quantiles(
 ) -> DataFrame:
     """Estimate percentiles of how far each run's reply tokens have moved from the frozen model."""
     logged = read_table(spark, data_dir, "token_scores")
-    tokens = _distinct_tokens(logged, ["reply"], ["logp", "ref_logp"], ["run_id"])
+    tokens = distinct_tokens(logged, ["reply"], ["logp", "ref_logp"], "run_id")
     ratios = tokens.withColumn("log_ratio", F.col("logp") - F.col("ref_logp"))
     estimates = percentiles(ratios, "log_ratio", ["run_id"], levels)
     return estimates.select("run_id", "percentile", F.col("n_values").alias("n_tokens"), "log_ratio")
-
-
-def _distinct_tokens(
-    tokens: DataFrame, segments: Sequence[str], values: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
-    for value in values:
-        tokens = tokens.where(F.col(value).isNotNull())
-    return tokens.where(F.col("segment").isin(segments)).select(*TOKEN_KEY, *values, *columns).distinct()

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tunemill.defaults import ACCUMULATION, GROUP_SIZE
 from tunemill.functions.numbers import whole_divide
-from tunemill.functions.templates import ChatTemplate, render_chat
+from tunemill.functions.templates import ChatTemplate, render_chat, renders_empty
+from tunemill.models.base import Tokenizer
 from tunemill.models.ngram import NgramModel
 from tunemill.models.tokenizers import SubwordTokenizer
 from tunemill.operators.chats import assemble_messages
@@ -32,24 +33,53 @@ from tunemill.sources.versions import publish
 
 log = logging.getLogger(__name__)
 
+_PLACEMENT = ["example_id", "position", "step"]
+
+
+def write_sft_shards(
+    chats: DataFrame,
+    output_dir: str | None,
+    tokenizer: Tokenizer,
+    template: ChatTemplate | None = None,
+    rows_per_shard: int = ROWS_PER_SHARD,
+) -> DataFrame:
+    """Render and tokenize chats into shards. Chats that render to nothing are quarantined."""
+    text = render_chat("messages", template).alias("text")
+
+    def encode(numbered: DataFrame) -> DataFrame:
+        return tokenize(numbered.select(*_PLACEMENT, text), "text", tokenizer)
+
+    defect = F.when(renders_empty(F.col("messages"), template), "empty_text")
+    return _write_training_set(chats, defect, encode, output_dir, rows_per_shard)
+
+
+def write_dpo_shards(
+    pairs: DataFrame,
+    output_dir: str | None,
+    tokenizer: Tokenizer,
+    template: ChatTemplate | None = None,
+    rows_per_shard: int = ROWS_PER_SHARD,
+) -> DataFrame:
+    """Tokenize each pair's prompt and continuations into shards. Pairs with an empty side are quarantined."""
+    parts = {f"{part}_ids": tokenizer.encode(render_chat(part, template)) for part in ("prompt", *SIDES)}
+
+    def encode(numbered: DataFrame) -> DataFrame:
+        return split_preference_prompt(numbered).withColumns(parts).select(*_PLACEMENT, *parts)
+
+    return _write_training_set(pairs, pair_defect(), encode, output_dir, rows_per_shard)
+
 
 def sft_training_set(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     tokenizer_file: str | None = None,
-    template: ChatTemplate | None = None,
     rows_per_shard: int = ROWS_PER_SHARD,
 ) -> DataFrame:
-    """Render and tokenize the train chats into shards. Chats that render to nothing are quarantined."""
-    tokenizer = SubwordTokenizer.load(spark, tokenizer_file)
+    """Turn the train chats into tokenized, ordered shards with their optimizer steps."""
     chats = read_split(spark, data_dir, "chat_examples", "train")
-    text = render_chat("messages", template)
-
-    def encode(numbered: DataFrame) -> DataFrame:
-        return tokenize(numbered.select("example_id", "position", "step", text.alias("text")), "text", tokenizer)
-
-    return _write_training_set(chats, F.when(text == "", "empty_text"), encode, output_dir, rows_per_shard)
+    tokenizer = SubwordTokenizer.load(spark, tokenizer_file)
+    return write_sft_shards(chats, output_dir, tokenizer, rows_per_shard=rows_per_shard)
 
 
 def dpo_training_set(
@@ -57,21 +87,12 @@ def dpo_training_set(
     data_dir: str,
     output_dir: str | None = None,
     tokenizer_file: str | None = None,
-    template: ChatTemplate | None = None,
     rows_per_shard: int = ROWS_PER_SHARD,
 ) -> DataFrame:
-    """Tokenize the prompt and both continuations of the train pairs into shards.
-
-    Pairs with an empty side are quarantined.
-    """
-    tokenizer = SubwordTokenizer.load(spark, tokenizer_file)
+    """Turn the train pairs into tokenized, ordered shards with their optimizer steps."""
     pairs = read_split(spark, data_dir, "preference_pairs", "train")
-    parts = [tokenizer.encode(render_chat(part, template)).alias(f"{part}_ids") for part in ("prompt", *SIDES)]
-
-    def encode(numbered: DataFrame) -> DataFrame:
-        return split_preference_prompt(numbered).select("example_id", "position", "step", *parts)
-
-    return _write_training_set(pairs, pair_defect(), encode, output_dir, rows_per_shard)
+    tokenizer = SubwordTokenizer.load(spark, tokenizer_file)
+    return write_dpo_shards(pairs, output_dir, tokenizer, rows_per_shard=rows_per_shard)
 
 
 def grpo_prompt_set(

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemill.operators.ordering import number_rows
+from tunemill.sources.storage import materialize
 
 LINE_KEY = ["file_name", "line_no"]
 
@@ -61,7 +62,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("read_order"),
     )
-    numbered = number_rows(lines, ["block", "read_order"], by=["file_name"], start=1, name="line_no")
+    # Stored first, because the order of reading is fixed only for one pass over the files.
+    numbered = number_rows(materialize(lines), ["block", "read_order"], ["file_name"], 1, "line_no")
     return numbered.select(*LINE_KEY, "split", "line")
 
 

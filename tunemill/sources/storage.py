@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -87,6 +88,17 @@ def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def deal(df: DataFrame, key: str, n_parts: int) -> list[DataFrame]:
+    """Deal all rows into parts of about equal size, each of which can be read without the others."""
+    if n_parts == 1:
+        return [df]
+    path = work_folder(df.sparkSession, "parts")
+    dealt = df.withColumn("part_no", F.pmod(F.xxhash64(key), F.lit(n_parts)))
+    dealt.write.partitionBy("part_no").parquet(path)
+    stored = df.sparkSession.read.schema(dealt.schema).parquet(path)
+    return [stored.where(F.col("part_no") == number).drop("part_no") for number in range(n_parts)]
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` in memory or on disk within a block. Lost partitions are recomputed."""

@@ -12,9 +12,9 @@ from tunemill.models.ngram import NgramModel
 from tunemill.operators.inference import generate
 from tunemill.operators.prompts import ground_truths
 from tunemill.operators.rewards import score_completions
-from tunemill.plans.eval_logs import RESPONSE_KEY
 from tunemill.session import shuffle_tasks
 from tunemill.sources.commits import AppendTable, KeyedTable
+from tunemill.sources.logs import RESPONSE_KEY
 from tunemill.sources.storage import cached
 from tunemill.sources.tables import read_table
 from tunemill.streaming.runner import StreamJob

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tunemill.defaults import GROUP_SIZE
 from tunemill.operators.prompts import ground_truths
 from tunemill.operators.rewards import group_advantage, score_completions
-from tunemill.plans.rollout_logs import ROLLOUT_KEY, completion_box
 from tunemill.sources.commits import AppendTable, KeyedTable
+from tunemill.sources.logs import ROLLOUT_KEY, completion_box
 from tunemill.sources.tables import read_table
 from tunemill.streaming.runner import StreamJob
 

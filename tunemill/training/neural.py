@@ -1,0 +1,85 @@
+"""The three trainings for a neural model: one epoch of synchronous, data-parallel steps.
+
+All three raise a weighted log-probability and differ only in the weight that a sequence gets. Spark deals
+the examples into steps, computes the weights and adds up the gradient.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tunemill.defaults import DPO_BETA, MAX_NEW_TOKENS
+from tunemill.functions.numbers import list_sum, sigmoid
+from tunemill.models.neural import NeuralModel
+from tunemill.operators.inference import rewarded_rollouts
+from tunemill.operators.pairs import SIDES
+from tunemill.sources.storage import deal
+
+# Adam's decay of the mean gradient and of its mean square, and the term that avoids division by zero.
+_MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-8
+
+
+@dataclass(frozen=True)
+class NeuralTrainer:
+    """Trains by Adam (Kingma and Ba 2015), in ``steps`` steps that together cover every example once."""
+
+    steps: int = 8
+    learning_rate: float = 0.01
+    beta: float = DPO_BETA
+    max_new_tokens: int = MAX_NEW_TOKENS["grpo"]
+    seed: int = 0
+
+    def imitate(self, model: NeuralModel, chats: DataFrame) -> NeuralModel:
+        """Lower the token loss of a supervised training set. Every token but a chat's first weighs the same."""
+        equal = {"first_pos": F.lit(1), "weight": F.lit(1.0)}
+        return self._ascend(model, chats.select("example_id", "input_ids"), lambda _, step: step.withColumns(equal))
+
+    def align(self, frozen: NeuralModel, pairs: DataFrame) -> NeuralModel:
+        """Lower the pair loss of a preference training set. A pair weighs more the smaller its margin is."""
+        first_pos = F.array_size("prompt_ids")
+        chosen, rejected = (F.concat("prompt_ids", f"{side}_ids") for side in SIDES)
+
+        def preference(model: NeuralModel) -> Column:
+            return list_sum(model.logps(chosen, first_pos)) - list_sum(model.logps(rejected, first_pos))
+
+        def weighted_sides(model: NeuralModel, step: DataFrame) -> DataFrame:
+            doubt = F.col("doubt")
+            sides = F.stack(F.lit(2), chosen, doubt, rejected, -doubt).alias("input_ids", "weight")
+            margin = self.beta * (preference(model) - F.col("frozen_preference"))
+            return step.withColumn("doubt", sigmoid(-margin)).select(sides, first_pos.alias("first_pos"))
+
+        return self._ascend(frozen, pairs.withColumn("frozen_preference", preference(frozen)), weighted_sides)
+
+    def reinforce(self, model: NeuralModel, prompts: DataFrame) -> NeuralModel:
+        """Raise the reward on a prompt set. A completion weighs its advantage, spread over its tokens.
+
+        Each step samples from the current model and uses the samples once, so there is nothing to clip.
+        """
+
+        def weighted_completions(current: NeuralModel, step: DataFrame) -> DataFrame:
+            rollouts = rewarded_rollouts(step, current, seed=self.seed, max_new_tokens=self.max_new_tokens)
+            return rollouts.where(F.col("advantage") != 0).select(
+                F.concat("input_ids", "new_ids").alias("input_ids"),
+                F.array_size("input_ids").alias("first_pos"),
+                (F.col("advantage") / F.array_size("new_ids")).alias("weight"),
+            )
+
+        return self._ascend(model, prompts, weighted_completions)
+
+    def _ascend(
+        self, model: NeuralModel, examples: DataFrame, weigh: Callable[[NeuralModel, DataFrame], DataFrame]
+    ) -> NeuralModel:
+        mean = square = 0.0
+        for number, step in enumerate(deal(examples, "example_id", self.steps), start=1):
+            gradient = model.gradient(weigh(model, step))
+            mean = _MEAN_DECAY * mean + (1 - _MEAN_DECAY) * gradient
+            square = _SQUARE_DECAY * square + (1 - _SQUARE_DECAY) * gradient**2
+            scale = (square / (1 - _SQUARE_DECAY**number)) ** 0.5 + _EPSILON
+            move = self.learning_rate * mean / (1 - _MEAN_DECAY**number) / scale
+            model.release()
+            model = replace(model, parameters=model.parameters + move)
+        return model

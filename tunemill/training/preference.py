@@ -11,6 +11,7 @@ sums per pair for the margins, and sums per row for the gradient.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,12 +19,16 @@ from pyspark.sql import functions as F
 
 from tunemill.defaults import DPO_BETA
 from tunemill.functions.numbers import preference_loss, sigmoid
-from tunemill.models.ngram import ENTRY, NO_TOKEN, NgramModel, token_windows
+from tunemill.models.ngram import NgramModel, merge_entries
+from tunemill.models.ngram_layout import ENTRY
+from tunemill.models.windows import NO_TOKEN
 from tunemill.operators.inference import side_sequences
+from tunemill.operators.pairs import usable_pairs
 from tunemill.operators.tables import union_all
 from tunemill.session import shuffle_tasks
 from tunemill.sources.storage import cached, materialize
 
+# The ``next_id`` of the row that stands for a context's unlisted tokens.
 UNLISTED = NO_TOKEN
 
 # A scaled pass adds this much to each row's curvature, and moves no parameter further than this.
@@ -31,35 +36,25 @@ DAMPING = 0.2
 MAX_MOVE = 2.0
 
 
-def _by_context() -> Window:
-    return Window.partitionBy("context")
-
-
 @dataclass(frozen=True)
 class PreferenceObjective:
-    """The mean of ``ln(1 + exp(-margin))`` over pairs, as a function of a table of parameters."""
+    """The loss ``ln(1 + exp(-margin))`` of pairs, as a function of a table of parameters."""
 
     frozen: NgramModel
     beta: float = DPO_BETA
 
     def net_uses(self, pairs: DataFrame) -> DataFrame:
-        """Return ``net`` per usable pair and model row. A pair's rows lie in one partition.
-
-        The row of a pair's first token is kept even if it cancels, so that equal sides still count.
-        """
+        """Return each usable pair's non-zero ``net`` uses of model rows. A pair lies in one partition."""
         sides = side_sequences(pairs, self.frozen, whole_sides=True)
-        by_pair = sides.repartition(shuffle_tasks(pairs.sparkSession), "example_id")
-        tokens = self.frozen.with_context(token_windows(by_pair, F.lit(0)))
-        weighted = tokens.join(self.frozen.as_lookup(self.frozen.weights), ENTRY, "left")
-        row = F.when(F.col("weight").isNull(), UNLISTED).otherwise(F.col("next_id"))
+        sign = F.when(F.col("is_chosen"), 1).otherwise(-1)
+        row = F.when(F.col("is_listed"), F.col("next_id")).otherwise(UNLISTED).alias("next_id")
         return (
-            weighted.groupBy("example_id", "split", "context", row.alias("next_id"))
-            .agg(
-                F.sum(F.when(F.col("pos").isNull(), 0).when(F.col("is_chosen"), 1).otherwise(-1)).alias("net"),
-                F.min(F.zeroifnull("pos")).alias("earliest"),
-            )
-            .where((F.col("net") != 0) | (F.col("earliest") == 0))
-            .drop("earliest")
+            self.frozen.partial_uses(sides, first_pos=0, amount=sign, by=["example_id", "split"])
+            .where(F.col("amount") != 0)
+            .repartition(shuffle_tasks(pairs.sparkSession), "example_id")
+            .groupBy("example_id", "split", "context", row)
+            .agg(F.sum("amount").alias("net"))
+            .where(F.col("net") != 0)
         )
 
     def initial_parameters(self) -> DataFrame:
@@ -67,50 +62,57 @@ class PreferenceObjective:
         weights, size = self.frozen.weights, self.frozen.tokenizer.size
         listed = weights.select(*ENTRY, (F.col("weight") + 1).alias("mass"))
         unlisted = weights.groupBy("context").agg(F.lit(UNLISTED), size - F.count("*"))
-        return _normalized(listed.union(unlisted).withColumn("t", F.lit(0.0)))
+        share = F.col("mass") / F.sum("mass").over(Window.partitionBy("context"))
+        return listed.union(unlisted).withColumns({"t": F.lit(0.0), "share": share, "log_ratio": F.lit(0.0)})
 
     def gradient_pass(self, parameters: DataFrame, uses: DataFrame, step_size: float) -> DataFrame:
         """Subtract ``step_size`` times the exact gradient of the pairs' summed loss."""
         return self._moved(parameters, uses, step_size * F.col("descent"))
 
     def scaled_pass(self, parameters: DataFrame, uses: DataFrame) -> DataFrame:
-        """Divide each row's gradient by an estimate of its curvature, so rare rows learn as fast as common."""
+        """Divide each row's gradient by an estimate of its curvature, so that rare rows learn fast too."""
         move = F.col("descent") / (F.col("curvature") + DAMPING)
         return self._moved(parameters, uses, F.greatest(F.lit(-MAX_MOVE), F.least(F.lit(MAX_MOVE), move)))
 
-    def curve(self, history: list[DataFrame], uses: DataFrame) -> DataFrame:
-        """Return ``n_pairs``, ``mean_margin`` and ``mean_loss`` per ``split`` after each ``n_passes``."""
-        margins = union_all(
-            self._with_log_ratios(uses, parameters)
+    def curve(self, history: list[DataFrame], pairs: DataFrame, uses: DataFrame) -> DataFrame:
+        """Return ``n_pairs``, ``mean_margin`` and ``mean_loss`` per ``split`` under each table of parameters.
+
+        All tables are applied in one join. A pair without net uses has the margin 0 under every one.
+        """
+        names = [f"log_ratio{n_passes}" for n_passes in range(len(history))]
+        stacked = union_all(one.select(*ENTRY, F.col("log_ratio").alias(name)) for one, name in zip(history, names))
+        ratios = stacked.groupBy(ENTRY).agg(*(F.max(name).alias(name) for name in names))
+        margins = [self.beta * F.sum(F.col("net") * F.col(name)) for name in names]
+        even_loss = math.log(2)
+        moved = (
+            uses.join(self.frozen.as_lookup(ratios), ENTRY)
             .groupBy("example_id", "split")
-            .agg((self.beta * F.sum("shift")).alias("margin"), F.lit(n_passes).alias("n_passes"))
-            for n_passes, parameters in enumerate(history)
+            .agg(F.posexplode(F.array(*margins)).alias("n_passes", "margin"))
+            .select("n_passes", "split", "margin", (preference_loss(F.col("margin")) - even_loss).alias("excess"))
         )
-        return margins.groupBy("n_passes", "split").agg(
-            F.count("*").alias("n_pairs"),
-            F.avg("margin").alias("mean_margin"),
-            F.avg(preference_loss(F.col("margin"))).alias("mean_loss"),
+        each_pass = F.explode(F.lit(list(range(len(history))))).alias("n_passes")
+        sizes = usable_pairs(pairs).groupBy("split").count().select("*", each_pass)
+        n_pairs = F.sum("count")
+        return (
+            union_all([moved, sizes])
+            .groupBy("n_passes", "split")
+            .agg(
+                n_pairs.alias("n_pairs"),
+                (F.zeroifnull(F.sum("margin")) / n_pairs).alias("mean_margin"),
+                (F.zeroifnull(F.sum("excess")) / n_pairs + even_loss).alias("mean_loss"),
+            )
         )
 
-    def as_model(self, parameters: DataFrame, name: str) -> NgramModel:
-        """Fold the parameters into whole-numbered weights."""
-        weight = F.greatest(F.rint(F.col("mass") * F.exp("t")) - 1, F.lit(1)).cast("bigint")
-        listed = parameters.where(F.col("next_id") != UNLISTED)
-        return self.frozen.with_weights(name, listed.withColumn("weight", weight))
-
-    def _with_log_ratios(self, uses: DataFrame, parameters: DataFrame) -> DataFrame:
-        ratios = self.frozen.as_lookup(parameters.select(*ENTRY, "log_ratio"))
-        return uses.join(ratios, ENTRY).withColumn("shift", F.col("net") * F.col("log_ratio"))
-
     def _moved(self, parameters: DataFrame, uses: DataFrame, move: Column) -> DataFrame:
         """Add ``move``, an expression of each row's ``descent`` and ``curvature``, to the parameters."""
-        pair, net, doubt = Window.partitionBy("example_id"), F.col("net"), F.col("doubt")
+        pair, context = Window.partitionBy("example_id"), Window.partitionBy("context")
+        net, doubt, pull, bend, share = map(F.col, ("net", "doubt", "pull", "bend", "share"))
         pulls = (
-            self._with_log_ratios(uses, parameters)
+            uses.join(self.frozen.as_lookup(parameters.select(*ENTRY, "log_ratio")), ENTRY)
             .select(
                 *ENTRY,
                 net,
-                sigmoid(-self.beta * F.sum("shift").over(pair)).alias("doubt"),
+                sigmoid(-self.beta * F.sum(net * F.col("log_ratio")).over(pair)).alias("doubt"),
                 F.sum(F.abs(net)).over(pair).alias("pair_size"),
             )
             .groupBy(ENTRY)
@@ -119,30 +121,39 @@ class PreferenceObjective:
                 F.sum(self.beta**2 * doubt * (1 - doubt) * F.abs(net) * F.sqrt("pair_size")).alias("bend"),
             )
         )
-        pull, bend, share = F.zeroifnull("pull"), F.zeroifnull("bend"), F.col("share")
-        slopes = parameters.join(pulls, ENTRY, "left").withColumns(
+        slopes = merge_entries(parameters.drop("log_ratio"), pulls).withColumns(
             {
-                "descent": pull - share * F.sum(pull).over(_by_context()),
-                "curvature": bend * (1 - share) + share * (F.sum(bend).over(_by_context()) - bend),
+                "descent": pull - share * F.sum(pull).over(context),
+                "curvature": bend * (1 - share) + share * (F.sum(bend).over(context) - bend),
             }
         )
         moved = F.when(F.col("next_id") == UNLISTED, 0.0).otherwise(F.col("t") + move)
         return _normalized(slopes.withColumn("t", moved))
 
 
-def align(model: NgramModel, pairs: DataFrame, name: str, beta: float = DPO_BETA, passes: int = 2) -> NgramModel:
+def align(
+    model: NgramModel, pairs: DataFrame, name: str, beta: float = DPO_BETA, passes: int = 2
+) -> NgramModel:
     """Return ``model`` trained to prefer the chosen sides, against its own frozen copy."""
     objective = PreferenceObjective(model, beta)
     parameters = objective.initial_parameters()
     with cached(objective.net_uses(pairs)) as uses:
         for _ in range(passes):
             parameters = materialize(objective.scaled_pass(parameters, uses))
-    return objective.as_model(parameters, name)
+    weight = F.greatest(F.rint(F.col("mass") * F.exp("t")) - 1, F.lit(1)).cast("bigint")
+    listed = parameters.where(F.col("next_id") != UNLISTED)
+    return model.with_weights(name, listed.withColumn("weight", weight))
 
 
 def _normalized(parameters: DataFrame) -> DataFrame:
-    """Add each row's ``share`` of its context, and its ``log_ratio`` to the share in the frozen model."""
-    tilted = F.col("mass") * F.exp("t")
-    total = F.sum(tilted).over(_by_context())
-    log_ratio = F.col("t") - F.log(total / F.sum("mass").over(_by_context()))
-    return parameters.select(*ENTRY, "mass", "t", (tilted / total).alias("share"), log_ratio.alias("log_ratio"))
+    """Add each row's ``share`` of its context, and its ``log_ratio`` to the share in the frozen model.
+
+    Parameters are taken relative to the largest of their context, so that ``exp`` cannot overflow.
+    """
+    context = Window.partitionBy("context")
+    tilted = F.col("mass") * F.exp("relative")
+    total = F.sum(tilted).over(context)
+    log_ratio = F.col("relative") - F.log(total / F.sum("mass").over(context))
+    return parameters.withColumn("relative", F.col("t") - F.max("t").over(context)).select(
+        *ENTRY, "mass", "t", (tilted / total).alias("share"), log_ratio.alias("log_ratio")
+    )

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunemill.functions.arrays import drop_first
 from tunemill.functions.templates import render_chat
-from tunemill.models.ngram import ENTRY, NO_TOKEN, NgramModel, context_of, token_windows
+from tunemill.models.ngram import NgramModel, merge_entries
+from tunemill.models.ngram_layout import ENTRY, context_of
 from tunemill.models.tokenizers import VocabularyTokenizer
+from tunemill.models.windows import NO_TOKEN
 from tunemill.operators.inference import chat_ids
 
 # The largest total weight of a context. Tokens too rare for a weight of 1 are covered by the smoothing.
@@ -19,16 +22,20 @@ def fit_bigrams(chats: DataFrame, tokenizer: VocabularyTokenizer, name: str) ->
 
     Its empty context, which stands in after a token that was never followed, just ends the text.
     """
-    sequences = chats.select(tokenizer.encode(render_chat("messages")).alias("input_ids"))
-    neighbours = token_windows(sequences, F.lit(1)).where(F.col("pos").isNotNull())
-    counts = neighbours.groupBy("prev1_id", "next_id").agg(F.count("*").alias("weight"))
+    counts = (
+        chats.select(tokenizer.encode(render_chat("messages")).alias("prev_id"))
+        .select(F.inline(F.arrays_zip("prev_id", drop_first("prev_id", F.lit(1)).alias("next_id"))))
+        .where(F.isnotnull("next_id"))
+        .groupBy("prev_id", "next_id")
+        .agg(F.count("*").alias("weight"))
+    )
     fallback = tokenizer.table.where(F.col("token_id") == tokenizer.eos_id)
-    weights = counts.select(context_of(F.col("prev1_id")).alias("context"), "next_id", "weight")
+    weights = counts.select(context_of(F.col("prev_id")).alias("context"), "next_id", "weight")
     return NgramModel(name, weights.union(fallback.select(context_of(), "token_id", F.lit(1))), tokenizer)
 
 
 def fine_tune(
-    model: NgramModel, chats: DataFrame, name: str, prior_strength: float = 20.0, min_support: int = 20
+    model: NgramModel, chats: DataFrame, name: str, prior_strength: float = 10.0, min_support: int = 10
 ) -> NgramModel:
     """Return ``model`` adapted to all tokens of the rendered chats.
 
@@ -39,30 +46,17 @@ def fine_tune(
     A token that had no context gets its own once it was followed ``min_support`` times. No other contexts
     are added, so the model's size has a bound that does not depend on the amount of text.
     """
-    seen = _count_entries(model, chats, min_support)
-    entries = model.weights.unionByName(seen, allowMissingColumns=True).repartition("context").groupBy(ENTRY)
-    entries = entries.agg(*(F.zeroifnull(F.sum(column)).alias(column) for column in ("weight", "seen")))
+    candidates = model.tokenizer.table.select(context_of(F.col("token_id")), F.lit(NO_TOKEN), F.lit(1))
+    widened = model.with_weights(model.name, model.weights.union(candidates))
+    seen = widened.uses(chats.select(chat_ids("messages", model).alias("input_ids")), first_pos=0)
 
     context, size = Window.partitionBy("context"), model.tokenizer.size
-    per_unit = prior_strength / (F.sum("weight").over(context) + size)
-    masses = entries.withColumns(
-        {
-            "mass": F.col("seen") + per_unit * F.col("weight"),
-            "floor": per_unit + F.count_if(F.col("weight") == 0).over(context) / size,
-        }
+    old_total, support = F.sum("weight").over(context), F.sum("n_uses").over(context)
+    old_unit = prior_strength / (old_total + size)
+    smoothing = old_unit + F.count_if(F.col("weight") == 0).over(context) / size
+    mass = F.col("n_uses") + old_unit * F.col("weight")
+    weight = F.rint(mass / F.greatest(smoothing, support / MAX_CONTEXT_TOTAL)).cast("bigint")
+    tuned = merge_entries(model.weights, seen.select(*ENTRY, "n_uses")).withColumn(
+        "weight", F.when((old_total > 0) | (support >= min_support), weight)
     )
-    unit = F.greatest("floor", F.sum("seen").over(context) / MAX_CONTEXT_TOTAL)
-    weights = masses.withColumn("weight", F.rint(F.col("mass") / unit).cast("bigint"))
-    return model.with_weights(name, weights.where(F.col("weight") > 0))
-
-
-def _count_entries(model: NgramModel, chats: DataFrame, min_support: int) -> DataFrame:
-    """Count how often each token was ``seen`` in each context of the tuned model."""
-    windows = token_windows(chats.select(chat_ids("messages", model).alias("input_ids")), F.lit(1))
-    tokens = model.with_context(windows.where(F.col("pos").isNotNull()))
-    is_new = F.col("context.prev1_id") == NO_TOKEN
-    candidate = F.when(is_new, context_of(F.col("prev1_id"))).otherwise(F.col("context"))
-    counts = tokens.groupBy(candidate.alias("context"), is_new.alias("is_new"), "next_id").count()
-    too_rare = F.col("is_new") & (F.sum("count").over(Window.partitionBy("context")) < min_support)
-    settled = F.when(too_rare, context_of()).otherwise(F.col("context"))
-    return counts.select(settled.alias("context"), "next_id", F.col("count").alias("seen"))
+    return model.with_weights(name, tuned.where(F.col("weight") > 0))
