@@ -119,6 +119,7 @@ def test_each_stage_of_fine_tuning_improves_on_held_out_rows(spark, tmp_path, mo
     write_table(tmp_path, "chat_examples", examples(([name, nova],), (None,), *guesses))
     write_table(tmp_path, "preference_pairs", examples(([name, deep_nova], [name, nova]), ([], [name])))
     write_table(tmp_path, "math_problems", examples(("b? a", "#### 7")))
+    write_table(tmp_path, "probe_questions", [])
     model.save(f"{tmp_path}/start")
 
     trainer = NeuralTrainer(steps=4, learning_rate=0.15, max_new_tokens=4)

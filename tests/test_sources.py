@@ -148,6 +148,6 @@ def test_real_files_are_numbered_across_blocks_and_feed_other_jobs(spark, tmp_pa
     train = loaded.where((F.col("split") == "train") & (F.col("status") == "ok")).orderBy("position")
     assert [(row.position, row.question) for row in train.collect()] == [(n, f"q{n + 1}") for n in range(280)]
     (bad,) = pq.read_table(f"{output}/v000001/quarantine").to_pylist()
-    assert (bad["line_no"], bad["line"], bad["status"]) == (152, "{cut", "malformed")
+    assert (bad["line_no"], bad["line"], bad["status"]) == (152, "{cut\r", "malformed")
     previews = shaping.prompt_previews(spark, output).collect()
     assert len({row.example_id for row in previews}) == len({row.ground_truth for row in previews}) == 300
