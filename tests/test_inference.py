@@ -210,4 +210,5 @@ def test_fit_next_token_model(spark, data_dir, tmp_path):
     assert_same_rows(scoring.fit_next_token_model(spark, data_dir, str(tmp_path)), expected)
     saved = brute.Model(tmp_path / "v000001", "bigram")
     for row in scoring.model_perplexity(spark, data_dir, model_dir=str(tmp_path)).collect():
-        assert row.loss == pytest.approx(brute.token_loss(saved, stored_rows(data_dir, "chat_examples", split=row.split)))
+        chats = stored_rows(data_dir, "chat_examples", split=row.split)
+        assert row.loss == pytest.approx(brute.token_loss(saved, chats))

@@ -1,7 +1,9 @@
 """Neural checkpoints: the network's arithmetic, its distributed use, and training. All chats are made up."""
 
+import json
 import math
-from dataclasses import replace
+from dataclasses import asdict, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -76,7 +78,9 @@ def test_samples_follow_the_networks_probabilities(model):
     assert shares == pytest.approx(np.exp(next_logps(model.parameters, [2, 4])), abs=0.012)
 
 
-def test_inference_with_a_stored_checkpoint(spark, awkward_dir, tmp_path, model):
+def assert_inference_follows(predict, spark, data_dir: str, checkpoint_dir, empty_prompt: list[int]) -> None:
+    """Check a checkpoint's replies and scores against ``predict``, which gives the next token's logps."""
+
     def tokens(messages: list, cue: str = "") -> list[int]:
         known = [one for one in messages if one and one["role"] in TEMPLATE.roles]
         text = "".join((one["content"] or "").join(TEMPLATE.roles[one["role"]]) for one in known)
@@ -85,30 +89,36 @@ def test_inference_with_a_stored_checkpoint(spark, awkward_dir, tmp_path, model)
     def with_greedy_reply(question: str | None) -> tuple[list[int], list[int]]:
         prompt, reply = tokens(brute.prompt(question), "<say>"), []
         while len(reply) < 6 and 0 not in reply:
-            reply.append(int(next_logps(model.parameters, prompt + reply).argmax()))
+            reply.append(int(predict(prompt + reply).argmax()))
         return prompt, reply
 
     expected = {}
     for source, table in [("probe", "probe_questions"), ("math", "math_problems")]:
-        for row in stored_rows(awkward_dir, table):
+        for row in stored_rows(data_dir, table):
             expected[source, next(iter(row.values()))] = with_greedy_reply(row["question"])
-    for pair in stored_rows(awkward_dir, "preference_pairs"):
+    for pair in stored_rows(data_dir, "preference_pairs"):
         if pair["chosen"] and pair["rejected"]:
             prompt, chosen, rejected = map(tokens, brute.split_pair(pair["chosen"], pair["rejected"]))
             expected["chosen", pair["example_id"]] = prompt, chosen
             expected["rejected", pair["example_id"]] = prompt, rejected
 
-    model.save(str(tmp_path))
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
-        rows = checkpoint_inference(spark, awkward_dir, str(tmp_path), max_new_tokens=6).collect()
+        rows = checkpoint_inference(spark, data_dir, str(checkpoint_dir), max_new_tokens=6).collect()
     assert sorted(row[:2] for row in rows) == sorted(expected)
     for row in rows:
         prompt, reply = expected[row.source, row.example_id]
+        prompt = prompt or empty_prompt
         assert (row.reply_ids, row.reply) == (reply, word_tokenizer().decode(reply))
-        assert row.logps == pytest.approx(sequence_logps(model.parameters, prompt + reply, len(prompt)), abs=1e-5)
+        logps = [predict(prompt + reply[:pos])[token] for pos, token in enumerate(reply)]
+        assert row.logps == pytest.approx(logps, rel=1e-6, abs=1e-5)
         assert row.sum_logp == pytest.approx(sum(row.logps))
 
 
+def test_inference_with_a_stored_checkpoint(spark, awkward_dir, tmp_path, model):
+    model.save(str(tmp_path))
+    assert_inference_follows(partial(next_logps, model.parameters), spark, awkward_dir, tmp_path, [])
+
+
 def test_each_stage_of_fine_tuning_improves_on_held_out_rows(spark, tmp_path, model):
     def examples(*contents) -> list[tuple]:
         return [(n, "test" if n % 5 == 0 else "train", *contents[n % len(contents)]) for n in range(120)]
@@ -137,3 +147,46 @@ def test_parameters_too_large_to_broadcast_are_refused(model, monkeypatch):
     monkeypatch.setattr(neural, "MAX_PARAMETER_BYTES", 100)
     with pytest.raises(ValueError, match="cannot be broadcast"):
         replace(model, name="copy")
+
+
+def onnx_lookup_graph(table: np.ndarray) -> bytes:
+    """An ONNX file, encoded by hand, whose logits are the sum of the table's rows for all tokens so far."""
+
+    def varint(number: int) -> bytes:
+        return bytes([number]) if number < 128 else bytes([number % 128 + 128]) + varint(number // 128)
+
+    def record(*fields: tuple[int, int | bytes]) -> bytes:
+        return b"".join(
+            varint(tag * 8) + varint(value)
+            if isinstance(value, int)
+            else varint(tag * 8 + 2) + varint(len(value)) + value
+            for tag, value in fields
+        )
+
+    def tensor_named(name: bytes, element_type: int) -> bytes:
+        return record((1, name), (2, record((1, record((1, element_type))))))
+
+    float32, int64 = 1, 7
+    graph = record(
+        (1, record((1, b"table"), (1, b"input_ids"), (2, b"rows"), (4, b"Gather"))),
+        (1, record((1, b"rows"), (1, b"axis"), (2, b"logits"), (4, b"CumSum"))),
+        (5, record((1, len(table)), (1, len(table)), (2, float32), (8, b"table"), (9, table.tobytes()))),
+        (5, record((2, int64), (7, 1), (8, b"axis"))),
+        (11, tensor_named(b"input_ids", int64)),
+        (11, tensor_named(b"attention_mask", int64)),
+        (12, tensor_named(b"logits", float32)),
+    )
+    return record((1, 8), (7, graph), (8, record((2, 14))))
+
+
+def test_inference_with_an_onnx_checkpoint(spark, awkward_dir, tmp_path):
+    table = np.random.default_rng(5).normal(size=(len(WORDS), len(WORDS))).astype(np.float32)
+    (tmp_path / "model.onnx").write_bytes(onnx_lookup_graph(table))
+    (tmp_path / "tokenizer.json").write_text(word_tokenizer().to_str())
+    (tmp_path / "checkpoint.json").write_text(json.dumps({"eos_token": "<stop>", "template": asdict(TEMPLATE)}))
+
+    def predict(ids: list[int]) -> np.ndarray:
+        logits = table[ids].sum(axis=0).astype(float)
+        return logits - np.logaddexp.reduce(logits)
+
+    assert_inference_follows(predict, spark, awkward_dir, tmp_path, [WORDS.index("<stop>")])

@@ -69,7 +69,8 @@ def test_accuracy_of_no_rows_is_null(spark):
 
 def test_advantages_of_a_group_that_spans_many_slices(spark):
     rewards = np.sort(np.random.default_rng(1).normal(1e6, 2, 20_000)).tolist()
-    rollouts = spark.createDataFrame([(1, *pair) for pair in enumerate(rewards)], "group_id int, gen_idx int, reward double")
+    members = [(1, gen_idx, reward) for gen_idx, reward in enumerate(rewards)]
+    rollouts = spark.createDataFrame(members, "group_id int, gen_idx int, reward double")
     rows = group_advantage(rollouts).orderBy("gen_idx").toArrow()
     expected = (np.array(rewards) - statistics.fmean(rewards)) / (statistics.stdev(rewards) + 1e-4)
     assert rows["scaled_advantage"].to_numpy() == pytest.approx(expected, abs=1e-6)
@@ -81,7 +82,8 @@ def test_reward_functions_get_message_lists_and_named_columns(spark):
         assert set(others) == {"tags"} and all(type(tags) is list for tags in others["tags"])
         return np.array([one == [say("assistant", text)] for one, text in zip(completions, wanted)], float)
 
-    rows = spark.createDataFrame([("a", "a", ["x"]), ("b", None, [])], "reply string, wanted string, tags array<string>")
+    schema = "reply string, wanted string, tags array<string>"
+    rows = spark.createDataFrame([("a", "a", ["x"]), ("b", None, [])], schema)
     scored = apply_reward_fn(rows, {"reward": matches}, completion="reply")
     assert scored.collect() == [("a", "a", ["x"], 1.0), ("b", None, [], 0.0)]
 

@@ -88,7 +88,8 @@ def test_reports_keep_their_key_order_nulls_and_empty_lists(spark, awkward_dir,
 def test_a_long_report_is_written_in_pages_and_loses_nothing(spark, tmp_path):
     rows = [(7, phase, n + 1, f"q{n}", None) for phase, size in [("before", 25), ("after", 12)] for n in range(size)]
     entries = spark.createDataFrame(rows, "run_id long, phase string, position long, question string, answer string")
-    run = spark.createDataFrame([(7, "m", None, 3)], "run_id long, model string, timestamp string, num_training_samples long")
+    header = "run_id long, model string, timestamp string, num_training_samples long"
+    run = spark.createDataFrame([(7, "m", None, 3)], header)
     write_run_report(entries, run, "sft", str(tmp_path / "report"), page_size=10)
 
     pages = [json.loads(page.read_text()) for page in sorted(tmp_path.glob("report/run_id=7/*/*.json"))]
@@ -97,7 +98,7 @@ def test_a_long_report_is_written_in_pages_and_loses_nothing(spark, tmp_path):
     assert_same_rows(read_run_report(spark, str(tmp_path / "report"), "sft").select(entries.columns), entries)
 
 
-def judge_line(line: str) -> tuple[str, list | None]:
+def strict_parse(line: str) -> tuple[str, list | None]:
     def refuse(constant: str):
         raise ValueError(constant)
 
@@ -117,9 +118,10 @@ def judge_line(line: str) -> tuple[str, list | None]:
 
 
 SOUND_LINE = '{"n": [1.5e3, true], "messages": [null, {"role": "user", "content": "a\\n\\u00e9"}, {"role": null}]}'
+DOUBTFUL_VALUES = ["NaN", "-Infinity", "01", "1.", "+1", '"\t"', '"\\x"', "1e999"]
 NEARLY_JSON = [
     *DAMAGED_LINES,
-    *(f'{{"messages": [], "n": {value}}}' for value in ["NaN", "-Infinity", "01", "1.", "+1", '"\t"', '"\\x"', "1e999"]),
+    *(f'{{"messages": [], "n": {value}}}' for value in DOUBTFUL_VALUES),
     *(f'{{"messages": []{end}' for end in [",}", "} x", "},", "} /* note */", '}, {"seal": "1"}]', "}\x0b", "}\x00"]),
     '{"messages": [{"role": "a", "role": "b"}], "n": 1, "n": 2}',
     '\ufeff{"messages": []}',
@@ -128,11 +130,11 @@ EDITS = st.tuples(st.integers(0, len(SOUND_LINE)), st.integers(0, 6), st.text('{
 
 
 @given(edits=st.lists(EDITS, min_size=200))
-def test_lines_are_judged_as_a_strict_json_parser_would(spark, edits):
+def test_lines_are_sorted_as_a_strict_json_parser_would(spark, edits):
     lines = NEARLY_JSON + [SOUND_LINE[:at] + new + SOUND_LINE[at + cut :] for at, cut, new in edits]
     parsed = parse_lines(spark.createDataFrame([(line,) for line in lines], "line string"), LAYOUTS["chats"])
     for row in rows_of(parsed):
-        assert (row["status"], row["messages"]) == judge_line(row["line"]), row["line"]
+        assert (row["status"], row["messages"]) == strict_parse(row["line"]), row["line"]
 
 
 def test_real_files_are_numbered_across_blocks_and_feed_other_jobs(spark, tmp_path):

@@ -37,9 +37,7 @@ class Network(Protocol):
 
 @dataclass(frozen=True)
 class FeedForwardNetwork:
-    """Predicts a token from the embeddings of the ``window`` before it, with one hidden layer (Bengio et al.
-    2003). It needs nothing but NumPy.
-    """
+    """Predicts a token from the ``window`` before it, through one hidden layer (Bengio et al. 2003)."""
 
     vocabulary_size: int
     window: int = 4
@@ -59,7 +57,7 @@ class FeedForwardNetwork:
             chosen = np.empty(len(windows), np.int64)
             for block in self._blocks(len(windows)):
                 *_, logits = self._forward(layers, windows[block])
-                chosen[block] = logits.argmax(axis=1) if bits is None else _draw(logits, bits[block])
+                chosen[block] = choose_tokens(logits, None if bits is None else bits[block])
             return chosen
 
         return extend_windows(last_windows(prompts, self.window), seeds, choose, eos_id, limit)
@@ -70,7 +68,7 @@ class FeedForwardNetwork:
         values = np.empty(len(tokens))
         for block in self._blocks(len(tokens)):
             *_, logits = self._forward(layers, windows[block])
-            values[block] = logits[np.arange(len(logits)), tokens[block]] - np.log(np.exp(logits).sum(axis=1))
+            values[block] = token_logps(logits, tokens[block])
         return pa.ListArray.from_arrays(offsets, values)
 
     def gradient(
@@ -91,7 +89,8 @@ class FeedForwardNetwork:
             d_logit_bias += d_logits.sum(axis=0)
             d_to_hidden += inputs.T @ d_hidden
             d_hidden_bias += d_hidden.sum(axis=0)
-            np.add.at(d_embeddings, windows[block], (d_hidden @ to_hidden.T).reshape(len(inputs), self.window, -1))
+            d_inputs = d_hidden @ to_hidden.T
+            np.add.at(d_embeddings, windows[block], d_inputs.reshape(len(inputs), self.window, -1))
         return total
 
     @property
@@ -124,6 +123,14 @@ class FeedForwardNetwork:
         return inputs, hidden, logits
 
 
-def _draw(logits: np.ndarray, bits: np.ndarray) -> np.ndarray:
+def choose_tokens(logits: np.ndarray, bits: np.ndarray | None) -> np.ndarray:
+    """Draw one token per row of logits from its 63 random bits, or take the most probable without any."""
+    if bits is None:
+        return logits.argmax(axis=1)
     cumulative = np.cumsum(np.exp(logits), axis=1, dtype=np.float64)
     return (cumulative[:, :-1] <= cumulative[:, -1:] * (bits[:, None] / 2**63)).sum(axis=1)
+
+
+def token_logps(logits: np.ndarray, tokens: np.ndarray | list[int]) -> np.ndarray:
+    """The log-probability of one token per row of logits."""
+    return logits[np.arange(len(logits)), tokens] - np.log(np.exp(logits).sum(axis=1))

@@ -1,7 +1,9 @@
 """A user's own neural checkpoint, with its tokenizer and chat template, applied to the rows of a table.
 
-A checkpoint is a folder with ``tokenizer.json``, ``parameters.npy`` and ``config.json``. The last holds the
-``eos_token``, an optional ``template`` with ``roles`` and ``cue``, and the ``network``'s sizes.
+A checkpoint is a folder with ``tokenizer.json``, ``checkpoint.json`` and the weights. ``checkpoint.json``
+holds the ``eos_token`` and optionally a ``name`` and a ``template`` with ``roles`` and ``cue``. The weights
+are either ``model.onnx``, or ``parameters.npy`` for a ``Network``: the caller's own, or the built-in one with
+the sizes given under ``network``.
 """
 
 from __future__ import annotations
@@ -20,9 +22,10 @@ from pyspark.sql import functions as F
 from tunemill.functions.templates import ChatTemplate
 from tunemill.models.base import explode_scores
 from tunemill.models.networks import FeedForwardNetwork, Network
+from tunemill.models.onnx_network import GRAPH_FILE, OnnxNetwork
 from tunemill.models.tokenizers import SubwordTokenizer
 from tunemill.models.windows import continue_each
-from tunemill.sources.storage import read_bytes, read_json, write_bytes, write_json
+from tunemill.sources.storage import exists, read_bytes, read_json, write_bytes, write_json
 from tunemill.sources.versions import resolve
 
 # Every task holds a whole copy of the parameters. Their size is set by the checkpoint, not by the data.
@@ -50,17 +53,16 @@ class NeuralModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, network: Network | None = None) -> NeuralModel:
-        """Read a checkpoint. Without a ``network``, it must be one of the built-in feed-forward kind."""
         folder = resolve(spark, folder)
-        config = read_json(spark, f"{folder}/config.json")
-        return cls(
-            spark,
-            config.get("name", "checkpoint"),
-            network or FeedForwardNetwork(**config["network"]),
-            _read_parameters(spark, folder),
-            SubwordTokenizer.load(spark, f"{folder}/tokenizer.json", config["eos_token"]),
-            ChatTemplate(**config["template"]) if config.get("template") else None,
-        )
+        config = read_json(spark, f"{folder}/checkpoint.json")
+        tokenizer = SubwordTokenizer.load(spark, f"{folder}/tokenizer.json", config["eos_token"])
+        template = ChatTemplate(**config["template"]) if config.get("template") else None
+        if network is None and exists(spark, f"{folder}/{GRAPH_FILE}"):
+            network, parameters = OnnxNetwork.ship(spark, folder, tokenizer.eos_id), np.empty(0, np.float32)
+        else:
+            network = network or FeedForwardNetwork(**config["network"])
+            parameters = _read_parameters(spark, folder)
+        return cls(spark, config.get("name", "checkpoint"), network, parameters, tokenizer, template)
 
     def sibling(self, folder: str, name: str) -> NeuralModel:
         return replace(self, name=name, parameters=_read_parameters(self.spark, folder))
@@ -76,7 +78,7 @@ class NeuralModel:
         np.save(stored, self.parameters)
         write_bytes(self.spark, f"{folder}/parameters.npy", stored.getvalue())
         write_bytes(self.spark, f"{folder}/tokenizer.json", self.tokenizer.definition.encode())
-        write_json(self.spark, f"{folder}/config.json", config)
+        write_json(self.spark, f"{folder}/checkpoint.json", config)
         return self
 
     def continue_tokens(self, prompts: DataFrame, max_new_tokens: int, seeds: Column) -> DataFrame:

@@ -1,0 +1,83 @@
+"""Inference with a causal language model that was exported to ONNX."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from functools import lru_cache
+from uuid import uuid4
+
+import numpy as np
+import pyarrow as pa
+from pyspark import SparkFiles
+from pyspark.sql import SparkSession
+
+from tunemill.models.networks import choose_tokens, token_logps
+from tunemill.models.windows import random_bits
+from tunemill.sources.storage import copy_files, work_folder
+
+GRAPH_FILE = "model.onnx"
+
+
+@dataclass(frozen=True)
+class OnnxNetwork:
+    """A graph from ``input_ids`` to ``logits``, which may also take ``attention_mask`` and ``position_ids``.
+
+    The weights are part of the graph. Executors fetch it from shared storage, so it may be of any size that
+    fits in a task, and the ``parameters`` that other networks are given are not used. It cannot be trained.
+    """
+
+    shipped_as: str
+    start_id: int
+
+    @classmethod
+    def ship(cls, spark: SparkSession, folder: str, start_id: int) -> OnnxNetwork:
+        """Make a folder's graph and its data files known to the executors.
+
+        A text with no token to predict from is given ``start_id`` as its first.
+        """
+        name = f"onnx-{uuid4().hex}"
+        copy = f"{work_folder(spark, 'graph')}/{name}"
+        copy_files(spark, f"{folder}/{GRAPH_FILE}*", copy)
+        spark.sparkContext.addFile(copy, recursive=True)
+        return cls(name, start_id)
+
+    def generate(
+        self, parameters: np.ndarray, eos_id: int, limit: int, prompts: pa.Array, seeds: np.ndarray | None
+    ) -> pa.Array:
+        replies = []
+        for row, prompt in enumerate(prompts.to_pylist()):
+            prompt, reply = prompt or [self.start_id], []
+            while len(reply) < limit and reply[-1:] != [eos_id]:
+                bits = None if seeds is None else random_bits(seeds[row : row + 1], len(reply))
+                reply += choose_tokens(self._logits(prompt + reply, last=1), bits).tolist()
+            replies.append(reply)
+        return pa.array(replies, pa.list_(pa.int64()))
+
+    def logps(self, parameters: np.ndarray, sequences: pa.Array, first_pos: pa.Array) -> pa.Array:
+        values = []
+        for ids, first in zip(sequences.to_pylist(), first_pos.to_pylist()):
+            given, scored = ids[:first] or [self.start_id], ids[first:]
+            values.append(token_logps(self._logits(given + scored[:-1], len(scored)), scored) if scored else [])
+        return pa.array([np.asarray(one, np.float64) for one in values], pa.list_(pa.float64()))
+
+    def gradient(
+        self, parameters: np.ndarray, sequences: pa.Array, first_pos: pa.Array, weights: np.ndarray
+    ) -> np.ndarray:
+        raise TypeError("an ONNX checkpoint can be used for inference only")
+
+    def _logits(self, ids: list[int], last: int) -> np.ndarray:
+        """The logits after each of the ``last`` tokens, shifted so that the largest of a row is 0."""
+        session = _open_graph(SparkFiles.get(f"{self.shipped_as}/{GRAPH_FILE}"))
+        offered = {"input_ids": ids, "attention_mask": [1] * len(ids), "position_ids": range(len(ids))}
+        inputs = {one.name: np.array([offered[one.name]], np.int64) for one in session.get_inputs()}
+        logits = session.run(["logits"], inputs)[0][0, -last:]
+        return logits - logits.max(axis=1, keepdims=True)
+
+
+@lru_cache(maxsize=2)
+def _open_graph(path: str):
+    import onnxruntime
+
+    options = onnxruntime.SessionOptions()
+    options.intra_op_num_threads = 1
+    return onnxruntime.InferenceSession(path, options, providers=["CPUExecutionProvider"])

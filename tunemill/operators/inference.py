@@ -44,6 +44,14 @@ def generate_each(prompts: DataFrame, models: Sequence[LanguageModel], max_new_t
     return continued.select(*prompts.columns, F.array(*replies).alias("replies"))
 
 
+def each_reply() -> Column:
+    """One row per item of ``replies``.
+
+    For the plain ``inline``, Spark would add a filter for non-empty lists, and generate twice to apply it.
+    """
+    return F.inline_outer("replies")
+
+
 def greedy_sequences(prompts: DataFrame, model: LanguageModel, max_new_tokens: int) -> DataFrame:
     """Replace ``prompt`` by ``input_ids``, its tokens and those of the greedy reply from ``first_pos`` on."""
     continued = model.continue_tokens(_encode_prompts(prompts, model), max_new_tokens, _no_seed())
@@ -73,7 +81,7 @@ def sample_rollouts(
 ) -> DataFrame:
     """Return ``sample_groups`` as one row per completion."""
     groups = sample_groups(prompts, model, n, seed, max_new_tokens)
-    return groups.select(*prompts.columns, "input_ids", F.inline("replies"))
+    return groups.select(*prompts.columns, "input_ids", each_reply())
 
 
 def rewarded_rollouts(
@@ -115,7 +123,7 @@ def evaluate(
     kept = [name for name in prompts.columns if name != "prompt"]
     return (
         generate_each(prompts, models, max_new_tokens)
-        .select(*kept, message_at("prompt", -1).alias("question"), F.inline("replies"))
+        .select(*kept, message_at("prompt", -1).alias("question"), each_reply())
         .withColumn("box", first_box("response"))
         .withColumn("reward", box_reward(F.col("box"), F.col("ground_truth")))
         .drop("new_ids")

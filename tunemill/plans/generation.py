@@ -53,9 +53,10 @@ def generate_answers(
     part_size = prompts_per_commit or PROMPTS_PER_CORE_AND_COMMIT * spark.sparkContext.defaultParallelism
     n_parts = math.ceil(missing.count() / part_size)
     for part in deal(missing, "example_id", n_parts) if n_parts else []:
-        answered = inference.generate_each(part, loaded, max_new_tokens).select("example_id", F.inline("replies"))
+        answered = inference.generate_each(part, loaded, max_new_tokens)
+        rows = answered.select("example_id", inference.each_reply())
         ended = F.array_contains("new_ids", loaded[0].tokenizer.eos_id)
-        replies.append(answered.withColumn("ended", ended), replies.next_commit())
+        replies.append(rows.withColumn("ended", ended), replies.next_commit())
     return replies.read()
 
 

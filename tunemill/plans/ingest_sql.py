@@ -21,14 +21,14 @@ def _parsed_lines(wanted: str, fits: str, **fields: str) -> str:
     WITH records AS (
         SELECT *, CASE WHEN json_valid(line) THEN line::JSON END AS record
         FROM (SELECT DISTINCT * FROM dataset_lines WHERE {wanted} AND regexp_matches(line, '[^ \t\r]'))
-    ), judged AS (
+    ), checked AS (
         SELECT *, CASE WHEN json_type(record) IS DISTINCT FROM 'OBJECT' THEN 'malformed'
             WHEN {fits} THEN 'ok' ELSE 'bad_schema' END AS status
         FROM records
     )
     SELECT file_name, line_no, split, status,
         CASE status WHEN 'ok' THEN row_number() OVER in_order - 1 END AS position, {values}
-    FROM judged WINDOW in_order AS (PARTITION BY split, status ORDER BY file_name, line_no)
+    FROM checked WINDOW in_order AS (PARTITION BY split, status ORDER BY file_name, line_no)
     """
 
 

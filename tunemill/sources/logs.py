@@ -20,10 +20,12 @@ from tunemill.operators.tables import keep_latest
 from tunemill.sources.tables import read_table
 
 ROLLOUT_KEY = ["group_id", "gen_idx"]
-TOKEN_KEY = ["group_id", "gen_idx", "pos"]
 RESPONSE_KEY = ["run_id", "phase", "example_id"]
 OUTPUT_KEY = ["question_id", "run_id", "phase"]
 
+# A stretch is 2 ** _STRETCH_BITS consecutive places of a sequence, so its set of tokens has at most that many.
+_STRETCH_BITS = 9
+
 # For each stage, the segments whose tokens count and the log-probabilities such a token must have.
 _COUNTED = {
     "sft": (["prompt", "reply"], ["logp"]),
@@ -69,11 +71,22 @@ def new_tokens(spark: SparkSession, data_dir: str, stage: str | None = None) ->
     return outputs.select(*OUTPUT_KEY, new_ids).dropDuplicates(OUTPUT_KEY)
 
 
-def distinct_tokens(tokens: DataFrame, segments: Sequence[str], values: Sequence[str], *columns: str) -> DataFrame:
-    """Return each token of these segments that has all the ``values`` once, with the given columns."""
+def distinct_tokens(
+    tokens: DataFrame, segments: Sequence[str], values: Sequence[str], *columns: str
+) -> DataFrame:
+    """Return each token of these segments that has all the ``values`` once, with the given columns.
+
+    Tokens are shuffled as sets, one per short stretch of a sequence. Unlike with a plain ``distinct``, the
+    other columns travel once per stretch, and neighbours stay together so that a later sum can combine them.
+    """
     for value in values:
         tokens = tokens.where(F.col(value).isNotNull())
-    return tokens.where(F.col("segment").isin(segments)).select(*TOKEN_KEY, *values, *columns).distinct()
+    return (
+        tokens.where(F.col("segment").isin(segments))
+        .groupBy(*ROLLOUT_KEY, F.shiftright("pos", _STRETCH_BITS), *columns)
+        .agg(F.collect_set(F.struct("pos", *values)).alias("stretch"))
+        .select(*ROLLOUT_KEY, *columns, F.inline("stretch"))
+    )
 
 
 def counted_tokens(spark: SparkSession, data_dir: str, stage: str, *columns: str) -> DataFrame:
