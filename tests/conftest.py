@@ -19,10 +19,12 @@ settings.load_profile("spark")
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
-        "local[*]",
+        "local[4]",
         {
-            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "8g",
+            # The tables are so small that the JVM's optimizing compiler would only cost time.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.log.level": "OFF",
             # A zone in which some local times do not exist, to catch any conversion of zoneless times.
             "spark.sql.session.timeZone": "America/New_York",

@@ -34,7 +34,7 @@ def test_a_large_group_is_numbered_by_many_tasks(spark):
     rows = spark.range(90_000).select(
         (F.col("id") ** 3).cast("long").alias("example_id"), F.greatest(F.col("id") % 9, F.lit(6)).alias("g")
     )
-    numbered = ordering.number_rows(rows, by=["g"], start=1).withColumn("task", F.spark_partition_id())
+    numbered = ordering.number_rows(rows, by=["g"], start=1, ranges=8).withColumn("task", F.spark_partition_id())
     table = numbered.toArrow()
     assert table["position"].to_pylist() == [*range(1, 70_001), *range(1, 10_001), *range(1, 10_001)]
     assert max(Counter(table["task"].to_pylist()).values()) < 90_000 / 4

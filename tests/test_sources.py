@@ -137,6 +137,12 @@ def test_lines_are_sorted_as_a_strict_json_parser_would(spark, edits):
         assert (row["status"], row["messages"]) == strict_parse(row["line"]), row["line"]
 
 
+def test_a_very_long_text_is_parsed_whole(spark):
+    line = F.concat(F.lit('{"answer": "", "question": "'), F.repeat(F.col("id"), 21_000_000), F.lit('"}'))
+    parsed = parse_lines(spark.range(1).select(line.alias("line")), LAYOUTS["math"])
+    assert parsed.select("status", F.length("question")).first() == ("ok", 21_000_000)
+
+
 def test_real_files_are_numbered_across_blocks_and_feed_other_jobs(spark, tmp_path):
     files, output = tmp_path / "files", str(tmp_path / "loaded")
     files.mkdir()

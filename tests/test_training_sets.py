@@ -13,6 +13,7 @@ from tests import brute_force as brute
 from tests.helpers import assert_same_rows, rows_of, session_settings, sql_rows, stored_rows
 from tunemill.plans import datasets, training_sets
 from tunemill.plans.shaping_sql import ASSEMBLED_CHATS
+from tunemill.session import shuffle_tasks
 from tunemill.sources.shards import export_training_set, list_splits, load_split, shard_tasks
 from tunemill.sources.tables import SCHEMAS, read_table
 
@@ -131,14 +132,15 @@ def test_exported_chats_survive_both_formats(spark, data_dir, tmp_path):
 
 
 def test_splits_are_loaded_by_name(spark, awkward_dir, tmp_path):
-    odd_name = F.when(F.col("split") == "test", "a/b=1%").otherwise(F.col("split"))
+    odd_name = F.when(F.col("split") == "test", "a/b=1%").when(F.col("split") == "Train", "").otherwise(F.col("split"))
     chats = read_table(spark, awkward_dir, "chat_examples").withColumn("split", odd_name)
     path, schema = str(tmp_path / "shards"), SCHEMAS["chat_examples"]
     export_training_set(chats, path, "jsonl")
 
-    assert sorted(list_splits(spark, path)) == ["Train", "a/b=1%", "train"]
-    loaded = load_split(spark, path, "a/b=1%", schema, "jsonl").select(chats.columns)
-    assert_same_rows(loaded, chats.where(F.col("split") == "a/b=1%"))
+    assert sorted(list_splits(spark, path)) == ["", "a/b=1%", "train"]
+    for name in ("", "a/b=1%"):
+        loaded = load_split(spark, path, name, schema, "jsonl").select(chats.columns)
+        assert_same_rows(loaded, chats.where(F.col("split") == name))
     with pytest.raises(ValueError, match="unknown split"):
         load_split(spark, path, "validation", schema, "jsonl")
     with pytest.raises(ValueError, match="unknown format"):
@@ -148,7 +150,7 @@ def test_splits_are_loaded_by_name(spark, awkward_dir, tmp_path):
 
 
 def test_tasks_are_planned_so_that_shard_names_stay_sortable(spark):
-    assert shard_tasks(spark, 10, 2_000) == 8
+    assert shard_tasks(spark, 10, 2_000) == shuffle_tasks(spark)
     assert 10**10 / shard_tasks(spark, 10**10, 2_000) / 2_000 < 1_000
     with pytest.raises(ValueError, match="larger shards"):
         shard_tasks(spark, 10**12, 2_000)

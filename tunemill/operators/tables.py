@@ -12,7 +12,7 @@ from tunemill.defaults import ACCUMULATION
 from tunemill.functions.numbers import whole_divide
 
 # A percentile's rank is off by at most one part in this many.
-PERCENTILE_ACCURACY = 5_000
+PERCENTILE_ACCURACY = 2_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -30,7 +30,7 @@ def load_lines(lines: DataFrame, dataset: str, output_dir: str | None = None) ->
     with publish(lines.sparkSession, output_dir) as version, cached(parsed):
         numbered = number_rows(parsed.where(is_ok).drop("line", "status"), LINE_KEY, by=["split"])
         ordered = numbered.withColumn("example_id", example_id).sortWithinPartitions("split", "position")
-        good = write_shards(ordered, table_path(version, DATASET_TABLES[dataset]), folders=["split"])
+        good = write_shards(ordered, table_path(version, DATASET_TABLES[dataset]), by_split=True)
         bad = materialize(parsed.where(~is_ok).drop(*layout.fields), f"{version}/quarantine")
     stored = union_all([good.withColumn("status", F.lit("ok")), bad])
     return stored.select(*LINE_KEY, "split", "status", "position", *layout.fields)

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-from posixpath import dirname
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tunemill.operators.tables import keep_latest
 from tunemill.sources.storage import glob
-from tunemill.sources.versions import COMPLETE_MARKER, VERSION_PATTERN, publish_once
+from tunemill.sources.versions import COMPLETE_MARKER, VERSION_PATTERN, current_version, publish_once
 
 
 class AppendTable:
@@ -21,25 +19,29 @@ class AppendTable:
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         self.spark, self.folder, self.schema = spark, folder, schema
 
-    def commits(self, before: float = math.inf) -> dict[int, str]:
-        """Return the path of each complete commit numbered below ``before``."""
+    def next_commit(self) -> int:
         markers = glob(self.spark, f"{self.folder}/[0-9]*/{VERSION_PATTERN}/{COMPLETE_MARKER}")
-        paths = {int(marker.split("/")[-3]): dirname(marker) for marker in markers}
-        return {number: path for number, path in paths.items() if number < before}
+        return int(markers[-1].split("/")[-3]) + 1 if markers else 0
 
-    def next_commit(self) -> int:
-        return max(self.commits(), default=-1) + 1
+    def path_of(self, commit: int) -> str | None:
+        """Return where a commit's rows are, or None if it is not complete."""
+        return current_version(self.spark, self._folder_of(commit))
 
     def append(self, rows: DataFrame, commit: int) -> None:
         """Store ``rows`` as commit number ``commit``, unless that commit is already there."""
-        publish_once(self.spark, f"{self.folder}/{commit:09d}", rows.write.parquet)
+        publish_once(self.spark, self._folder_of(commit), rows.write.parquet)
+
+    def read(self) -> DataFrame:
+        return self.read_paths(map(self.path_of, range(self.next_commit())))
+
+    def read_paths(self, paths: Iterable[str | None]) -> DataFrame:
+        if complete := list(filter(None, paths)):
+            return self.spark.read.schema(self.schema).parquet(*complete)
+        # The limit tells the optimizer that the table is empty, so joins with it disappear.
+        return self.spark.createDataFrame([], self.schema).limit(0)
 
-    def read(self, paths: Sequence[str] | None = None) -> DataFrame:
-        """Return the rows of the commits at ``paths``, by default all."""
-        paths = list(self.commits().values()) if paths is None else paths
-        if not paths:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+    def _folder_of(self, commit: int) -> str:
+        return f"{self.folder}/{commit:09d}"
 
 
 class KeyedTable:
@@ -49,9 +51,7 @@ class KeyedTable:
     whole, which bounds the number of commits that a read has to combine.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], snapshot_every: int = 16
-    ):
+    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], snapshot_every: int = 16):
         self.keys, self.snapshot_every = list(keys), snapshot_every
         self.columns = StructType.fromDDL(schema).fieldNames()
         self._changes = AppendTable(spark, f"{folder}/changes", f"{schema}, commit_no bigint")
@@ -60,15 +60,17 @@ class KeyedTable:
     def next_commit(self) -> int:
         return self._changes.next_commit()
 
-    def read(self, matching: DataFrame | None = None, before: float = math.inf) -> DataFrame:
-        """Return the rows as they stood before a commit, optionally only those with a key in ``matching``."""
-        snapshots = self._snapshots.commits(before)
-        base = max(snapshots, default=-1)
-        paths = [snapshots[base]] if snapshots else []
-        paths += [path for number, path in self._changes.commits(before).items() if number > base]
-        rows = self._changes.read(paths)
+    def read(self, matching: DataFrame | None = None, before: int | None = None) -> DataFrame:
+        """Return the current rows or those ``before`` a commit, optionally only with a key in ``matching``."""
+        paths = []
+        for commit in reversed(range(self.next_commit() if before is None else before)):
+            if snapshot := self._snapshots.path_of(commit):
+                paths.append(snapshot)
+                break
+            paths.append(self._changes.path_of(commit))
+        rows = self._changes.read_paths(paths)
         if matching is not None:
-            rows = rows.join(matching.select(self.keys), self.keys, "left_semi")
+            rows = rows.join(matching.select(self.keys).distinct(), self.keys, "left_semi")
         if len(paths) > 1:
             rows = keep_latest(rows, self.keys, "commit_no")
         return rows.select(self.columns)
@@ -88,7 +90,7 @@ class KeyedTable:
         stored = self.read(matching=arrived, before=commit)
         self.upsert(arrived.unionByName(stored).groupBy(self.keys).agg(*sums), commit)
 
-    def newer_rows(self, delivery: DataFrame, revision: str, before: float = math.inf) -> DataFrame:
+    def newer_rows(self, delivery: DataFrame, revision: str, before: int) -> DataFrame:
         """Return the rows of ``delivery`` that are new or have a higher ``revision`` than the stored row.
 
         The struct column ``replaced`` holds that stored row, and is null for a new key.
@@ -103,4 +105,5 @@ class KeyedTable:
 
     def merge(self, delivery: DataFrame, revision: str) -> None:
         """Keep the highest ``revision`` of each key, whatever the order of deliveries and their repeats."""
-        self.upsert(self.newer_rows(delivery, revision).drop("replaced"), self.next_commit())
+        commit = self.next_commit()
+        self.upsert(self.newer_rows(delivery, revision, before=commit).drop("replaced"), commit)

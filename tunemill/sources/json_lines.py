@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemill.operators.ordering import number_rows
-from tunemill.sources.storage import materialize
+from tunemill.sources.storage import ANY_STRING_LENGTH, materialize
 
 LINE_KEY = ["file_name", "line_no"]
 
-_STANDARD_JSON = {
+_STANDARD_JSON = ANY_STRING_LENGTH | {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_mismatch",

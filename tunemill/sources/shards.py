@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tunemill.session import shuffle_tasks
-from tunemill.sources.storage import glob
+from tunemill.sources.storage import ANY_STRING_LENGTH, glob
 
 ROWS_PER_SHARD = 500_000
 
@@ -24,6 +24,9 @@ FORMATS = {"parquet": "parquet", "jsonl": "json"}
 _MAX_TASKS = 100_000
 _FILES_PER_TASK = 400
 
+# Spark's folder name for a split whose name is empty. It reads that back as null.
+_UNNAMED_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 def _spark_format(file_format: str) -> str:
     if file_format not in FORMATS:
@@ -44,16 +47,15 @@ def write_shards(
     path: str,
     file_format: str = "parquet",
     rows_per_file: int = ROWS_PER_SHARD,
-    folders: Sequence[str] = (),
+    by_split: bool = False,
 ) -> DataFrame:
     """Write rows that are already in order, as ``number_rows`` leaves them, and return them as read back.
 
-    With ``folders``, the order must begin with those columns.
+    With ``by_split``, each split gets a folder, and the rows must be sorted by ``split`` first.
     """
-    source = _spark_format(file_format)
-    writer = ordered.write.format(source).options(maxRecordsPerFile=rows_per_file, ignoreNullFields=False)
-    writer.partitionBy(*folders).save(path)
-    return ordered.sparkSession.read.format(source).schema(ordered.schema).load(path).select(ordered.columns)
+    writer = ordered.write.format(_spark_format(file_format)).partitionBy(["split"] if by_split else [])
+    writer.options(maxRecordsPerFile=rows_per_file, ignoreNullFields=False).save(path)
+    return read_shards(ordered.sparkSession, path, ordered.schema, file_format).select(ordered.columns)
 
 
 def export_training_set(
@@ -64,15 +66,21 @@ def export_training_set(
     order_by: str = "example_id",
 ) -> DataFrame:
     """Write ``examples`` as ordered shards, one folder per split, and return them as read back."""
-    _spark_format(file_format)
     tasks = shard_tasks(examples.sparkSession, examples.count(), rows_per_file)
     ordered = examples.repartitionByRange(tasks, "split", order_by).sortWithinPartitions("split", order_by)
-    return write_shards(ordered, path, file_format, rows_per_file, folders=["split"])
+    return write_shards(ordered, path, file_format, rows_per_file, by_split=True)
+
+
+def read_shards(spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet") -> DataFrame:
+    """Read all shards of a folder with a declared schema."""
+    shards = spark.read.format(_spark_format(file_format)).schema(schema).options(**ANY_STRING_LENGTH).load(path)
+    return shards.fillna("", ["split"]) if "split" in shards.columns else shards
 
 
 def list_splits(spark: SparkSession, path: str) -> list[str]:
     """Return the names of the splits that a folder of shards holds."""
-    return [unquote(basename(folder).removeprefix("split=")) for folder in glob(spark, f"{path}/split=*")]
+    names = [unquote(basename(folder).removeprefix("split=")) for folder in glob(spark, f"{path}/split=*")]
+    return ["" if name == _UNNAMED_FOLDER else name for name in names]
 
 
 def load_split(
@@ -83,9 +91,8 @@ def load_split(
     file_format: str = "parquet",
 ) -> DataFrame:
     """Read one or several named splits of a folder of shards. The files of other splits are not opened."""
-    source = _spark_format(file_format)
     wanted = [split] if isinstance(split, str) else list(split)
     stored = list_splits(spark, path)
     if unknown := sorted(set(wanted) - set(stored)):
         raise ValueError(f"unknown split {', '.join(unknown)}; {path} holds {stored}")
-    return spark.read.format(source).schema(schema).load(path).where(F.col("split").isin(wanted))
+    return read_shards(spark, path, schema, file_format).where(F.col("split").isin(wanted))

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Without this option, Spark's JSON parser gives up on a string of over twenty million characters.
+ANY_STRING_LENGTH = {"maxStringLen": str(2**31 - 1)}
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep stored results current while input files arrive.
 
 Each job works through the files that are there, then returns its stored result. Called again with the same
-``output_dir``, it carries on where it stopped.
+``output_dir``, it carries on where it stopped. With ``poll_seconds`` it keeps running instead, and looks for
+new files that often.
 """

@@ -10,6 +10,7 @@ from tunemill.operators.chats import assemble_messages
 from tunemill.operators.prompts import prepare_math_prompts
 from tunemill.sources.commits import KeyedTable
 from tunemill.sources.json_lines import LAYOUTS, LINE_KEY, distinct_lines, parse_lines
+from tunemill.sources.shards import read_shards
 from tunemill.sources.tables import MESSAGES
 from tunemill.streaming.runner import StreamJob
 
@@ -19,6 +20,7 @@ def stream_prepare_prompts(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
     config: str = "main",
 ) -> DataFrame:
     """Turn downloaded math lines into prompts as their files arrive.
@@ -26,22 +28,26 @@ def stream_prepare_prompts(
     Prompts are appended under ``lines/status=ok``, one folder per split. Bad lines are quarantined with their
     text under the other statuses, in the same commit.
     """
-    job = StreamJob.open(spark, data_dir, output_dir, files_per_batch)
+    job = StreamJob(spark, data_dir, output_dir, files_per_batch, poll_seconds)
     path, is_ok = f"{job.folder}/lines", F.col("status") == "ok"
     lines = job.read("dataset_lines").where((F.col("dataset") == "math") & (F.col("config") == config))
     prepared = prepare_math_prompts(parse_lines(distinct_lines(lines), LAYOUTS["math"])).withColumns(
         {"prompt": F.when(is_ok, F.col("prompt")), "line": F.when(~is_ok, F.col("line"))}
     )
     job.run(prepared.writeStream.format("parquet").partitionBy("status", "split").option("path", path))
-    stored = spark.read.schema(prepared.schema).parquet(path)
+    stored = read_shards(spark, path, prepared.schema)
     return stored.where(is_ok).select(*LINE_KEY, "split", "prompt", "ground_truth")
 
 
 def stream_assemble_chats(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep a table of whole chats current while turns arrive in any order. Only changed chats are written."""
-    job = StreamJob.open(spark, data_dir, output_dir, files_per_batch)
+    job = StreamJob(spark, data_dir, output_dir, files_per_batch, poll_seconds)
     chats = KeyedTable(spark, f"{job.folder}/chats", f"example_id bigint, messages {MESSAGES}", ["example_id"])
     job.for_each_batch(assemble_messages(job.read("conversations")), chats.upsert)
     return chats.read().withColumn("has_reply", first_index(F.col("messages"), "assistant").isNotNull())

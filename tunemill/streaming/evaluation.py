@@ -25,10 +25,14 @@ ANSWER_SCHEMA = "question_id bigint, answer string, n_new_tokens int"
 
 
 def stream_eval_accuracy(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep each run's accuracy per phase current. A retry takes back what the earlier attempt counted."""
-    job = StreamJob.open(spark, data_dir, output_dir, files_per_batch)
+    job = StreamJob(spark, data_dir, output_dir, files_per_batch, poll_seconds)
     attempts = KeyedTable(spark, f"{job.folder}/attempts", ATTEMPT_SCHEMA, RESPONSE_KEY)
     summary = KeyedTable(spark, f"{job.folder}/summary", SUMMARY_SCHEMA, ["run_id", "phase"])
     truths = ground_truths(read_table(spark, data_dir, "math_problems"))
@@ -53,12 +57,13 @@ def stream_generate_answers(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
     model: str = "instruct",
     model_dir: str | None = None,
     max_new_tokens: int = MAX_NEW_TOKENS["dpo"],
 ) -> DataFrame:
     """Answer probe questions as they arrive, and store each answer exactly once."""
-    job = StreamJob.open(spark, data_dir, output_dir, files_per_batch)
+    job = StreamJob(spark, data_dir, output_dir, files_per_batch, poll_seconds)
     answers = AppendTable(spark, f"{job.folder}/answers", ANSWER_SCHEMA)
     answerer = NgramModel.load(spark, model_dir or data_dir, model)
 

@@ -22,10 +22,14 @@ HOUR_SCHEMA = "run_id bigint, hour_start timestamp_ntz, n_rollouts bigint, n_cor
 
 
 def stream_rollout_rewards(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Store each rollout's reward exactly once. Rollouts of unknown problems are set aside."""
-    job = StreamJob.open(spark, data_dir, output_dir, files_per_batch)
+    job = StreamJob(spark, data_dir, output_dir, files_per_batch, poll_seconds)
     rewards = AppendTable(spark, f"{job.folder}/rewards", f"{ROLLOUT_SCHEMA}, reward double")
     set_aside = AppendTable(spark, f"{job.folder}/unknown_problems", f"{ROLLOUT_SCHEMA}, box string")
     truths = _truths(job)
@@ -44,10 +48,11 @@ def stream_group_advantages(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
     group_size: int = GROUP_SIZE,
 ) -> DataFrame:
     """Store a group's advantages once, in the batch that brings its last completion."""
-    job = StreamJob.open(spark, data_dir, output_dir, files_per_batch)
+    job = StreamJob(spark, data_dir, output_dir, files_per_batch, poll_seconds)
     advantages = AppendTable(spark, f"{job.folder}/advantages", ADVANTAGE_SCHEMA)
     truths = _truths(job)
 
@@ -71,10 +76,14 @@ def stream_group_advantages(
 
 
 def stream_hourly_reward(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep each run's rollout count and mean reward per hour current. A late rollout updates its own hour."""
-    job = StreamJob.open(spark, data_dir, output_dir, files_per_batch)
+    job = StreamJob(spark, data_dir, output_dir, files_per_batch, poll_seconds)
     hours = KeyedTable(spark, f"{job.folder}/hours", HOUR_SCHEMA, ["run_id", "hour_start"])
     truths = _truths(job)
     parts = [part("generated_at") for part in (F.year, F.month, F.day, F.hour)]

@@ -1,9 +1,8 @@
-"""Reading a table as a stream, and running a streaming query until it has caught up."""
+"""Reading a table as a stream, and running a streaming query from its checkpoint."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,20 +23,20 @@ _STATE_SETTINGS = {
 }
 
 
-@dataclass(frozen=True)
 class StreamJob:
-    """Where a streaming job reads, and the folder that holds its results and its checkpoint."""
-
-    spark: SparkSession
-    data_dir: str
-    folder: str
-    files_per_batch: int | None = None
-
-    @classmethod
-    def open(
-        cls, spark: SparkSession, data_dir: str, output_dir: str | None, files_per_batch: int | None
-    ) -> StreamJob:
-        return cls(spark, data_dir, output_dir or work_folder(spark, "stream"), files_per_batch)
+    """Where a streaming job reads, the ``folder`` that holds its results and checkpoint, and its pace."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        output_dir: str | None,
+        files_per_batch: int | None,
+        poll_seconds: int | None,
+    ):
+        self.spark, self.data_dir, self.files_per_batch = spark, data_dir, files_per_batch
+        self.folder = output_dir or work_folder(spark, "stream")
+        self.trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
 
     def read(self, table: str) -> DataFrame:
         """Stream the files of a table, in batches bounded by their number or else by their size."""
@@ -50,13 +49,13 @@ class StreamJob:
         return reader.parquet(f"{self.data_dir}/{{{table}.parquet}}")
 
     def run(self, writer: DataStreamWriter) -> None:
-        """Run a query from its checkpoint until it has processed all the input that is there now."""
+        """Run a query from its checkpoint until it has caught up or, if it polls, until it is stopped."""
         conf = self.spark.conf
         added = {key: value for key, value in _STATE_SETTINGS.items() if conf.get(key, None) is None}
         try:
             for key, value in added.items():
                 conf.set(key, value)
-            query = writer.trigger(availableNow=True).start(checkpointLocation=f"{self.folder}/checkpoint")
+            query = writer.trigger(**self.trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
         finally:
             for key in added:
                 conf.unset(key)
