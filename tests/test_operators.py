@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, rows_of, say
+from tests.helpers import assert_same_rows, rows_of, say, session_settings
 from tunemill.operators import losses, ordering, tables
 from tunemill.operators.evaluation import accuracy
 from tunemill.operators.rewards import apply_reward_fn, group_advantage
@@ -40,6 +40,14 @@ def test_a_large_group_is_numbered_by_many_tasks(spark):
     assert max(Counter(table["task"].to_pylist()).values()) < 90_000 / 4
 
 
+def test_few_rows_are_not_spread_over_many_tasks(spark):
+    rows = spark.range(500).select(F.col("id").alias("example_id"), F.floor(F.col("id") / 300).alias("g"))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "100"}):
+        numbered = ordering.number_rows(rows, by=["g"]).withColumn("task", F.spark_partition_id()).toArrow()
+    assert numbered["position"].to_pylist() == [*range(300), *range(200)]
+    assert len(numbered["task"].unique()) == spark.sparkContext.defaultParallelism
+
+
 @pytest.mark.parametrize("top_k_limit", [5, 100])
 def test_take_first(spark, monkeypatch, top_k_limit):
     monkeypatch.setattr(ordering, "TOP_K_LIMIT", top_k_limit)

@@ -47,7 +47,7 @@ class ContextIndex:
             self.levels.append((pd.Index(edges), listed))
 
     def codes(self, token_ids: np.ndarray) -> np.ndarray:
-        return self.ids.get_indexer(token_ids.ravel("F")).reshape(token_ids.shape, order="F")
+        return self.ids.get_indexer(token_ids.ravel()).reshape(token_ids.shape)
 
     def longest_contexts(self, windows: np.ndarray) -> np.ndarray:
         """Follow coded windows down the trie. One that leaves it is at node -1, which lists nothing."""
@@ -60,8 +60,8 @@ class ContextIndex:
 
     def locate(self, sequences: pa.ListArray, first_pos: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return a key of context and token for each scored token, and each sequence's offset among them."""
-        windows, tokens, offsets = scored_windows(sequences, first_pos, len(CONTEXT))
-        return self.longest_contexts(self.codes(windows)) * len(self.ids) + self.codes(tokens), offsets
+        windows, tokens, offsets = scored_windows(sequences, first_pos, len(CONTEXT), self.codes)
+        return self.longest_contexts(windows) * len(self.ids) + tokens, offsets
 
     def generate(self, eos_id: int, limit: int, prompts: pa.ListArray, seeds: np.ndarray | None) -> pa.Array:
         windows = self.codes(last_windows(prompts, len(CONTEXT)))
@@ -81,6 +81,8 @@ class ContextIndex:
 
 
 class BroadcastWeights:
+    """Generating, scoring and tallying for ``NgramModel``, one Arrow batch at a time."""
+
     def __init__(self, spark: SparkSession, index: ContextIndex, eos_id: int):
         self._shared = spark.sparkContext.broadcast(index)
         self._eos_id = eos_id

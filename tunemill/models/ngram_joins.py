@@ -43,6 +43,8 @@ def token_windows(sequences: DataFrame, first_pos: Column) -> DataFrame:
 
 
 class JoinedWeights:
+    """Generating, scoring and tallying for ``NgramModel``, with the weights left as a table."""
+
     def __init__(self, weights: DataFrame, tokenizer: VocabularyTokenizer):
         self._weights, self._tokenizer = weights, tokenizer
         length = F.array_size(F.array_remove(F.array("context.*"), NO_TOKEN)).alias("length")

@@ -26,7 +26,7 @@ class OnnxNetwork:
     fits in a task, and the ``parameters`` that other networks are given are not used. It cannot be trained.
     """
 
-    shipped_as: str
+    folder_on_executors: str
     start_id: int
 
     @classmethod
@@ -38,6 +38,9 @@ class OnnxNetwork:
         name = f"onnx-{uuid4().hex}"
         copy = f"{work_folder(spark, 'graph')}/{name}"
         copy_files(spark, f"{folder}/{GRAPH_FILE}*", copy)
+        if copy.startswith("file:"):
+            # A mounted shared folder can be opened in place.
+            return cls(copy.removeprefix("file:"), start_id)
         spark.sparkContext.addFile(copy, recursive=True)
         return cls(name, start_id)
 
@@ -67,7 +70,7 @@ class OnnxNetwork:
 
     def _logits(self, ids: list[int], last: int) -> np.ndarray:
         """The logits after each of the ``last`` tokens, shifted so that the largest of a row is 0."""
-        session = _open_graph(SparkFiles.get(f"{self.shipped_as}/{GRAPH_FILE}"))
+        session = _open_graph(SparkFiles.get(f"{self.folder_on_executors}/{GRAPH_FILE}"))
         offered = {"input_ids": ids, "attention_mask": [1] * len(ids), "position_ids": range(len(ids))}
         inputs = {one.name: np.array([offered[one.name]], np.int64) for one in session.get_inputs()}
         logits = session.run(["logits"], inputs)[0][0, -last:]

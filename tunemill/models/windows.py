@@ -72,17 +72,18 @@ def extend_windows(
 
 
 def scored_windows(
-    sequences: pa.ListArray, first_pos: pa.Array, width: int
+    sequences: pa.ListArray, first_pos: pa.Array, width: int, recode: Callable = np.asarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Lay out the tokens from ``first_pos`` on of all sequences, each beside the ``width`` tokens before it.
 
-    Returns the windows, the tokens, and the offset at which each sequence's rows start.
+    Returns the windows and the tokens, both passed through ``recode``, and each sequence's offset among them.
     """
     lengths = sequences.value_lengths().to_numpy().astype(np.int64)
-    ends = np.cumsum(lengths)
-    padded = np.insert(sequences.flatten().to_numpy(), np.repeat(ends - lengths, width), NO_TOKEN)
+    bounds = np.concatenate([[0], np.cumsum(lengths)])
+    padded = recode(np.insert(sequences.flatten().to_numpy(), np.repeat(bounds, width), NO_TOKEN))
     counts = np.maximum(lengths - first_pos.to_numpy(), 0)
     offsets = np.concatenate([[0], np.cumsum(counts)])
-    padded_ends = ends + width * np.arange(1, len(ends) + 1)
-    places = np.arange(offsets[-1]) + np.repeat(padded_ends - offsets[1:], counts)
-    return padded[places + np.arange(-width, 0)[:, None]].T, padded[places], offsets
+    first_windows = bounds[1:] - counts + width * np.arange(len(lengths))
+    starts = np.arange(offsets[-1]) + np.repeat(first_windows - offsets[:-1], counts)
+    rows = np.lib.stride_tricks.sliding_window_view(padded, width + 1)[starts]
+    return rows[:, :-1], rows[:, -1], offsets

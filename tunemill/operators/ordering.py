@@ -11,13 +11,14 @@ so it must be deterministic. Rows come back in key order: sorted within partitio
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
-from tunemill.session import shuffle_tasks
+from tunemill.session import shuffle_tasks, tasks_for
 
 # Up to this many rows, a top-k that ends in one task is cheaper than numbering every row.
 TOP_K_LIMIT = 100_000
@@ -34,7 +35,6 @@ def running_total(
     """Add the sum of the integer ``amount`` up to and including each row, within each ``by`` group."""
     order = [order_by] if isinstance(order_by, str) else list(order_by)
     keys = [*by, *order]
-    ranges = ranges or shuffle_tasks(df.sparkSession)
     starts = _range_starts(df.select(*keys, amount.alias("_amount")), list(by), keys, ranges)
 
     key_type = StructType([df.schema[key] for key in keys])
@@ -76,26 +76,32 @@ def take_first(df: DataFrame, n: int, order_by: str = "example_id") -> DataFrame
     return df.orderBy(order_by).limit(n).withColumn("position", position)
 
 
-def _range_starts(amounts: DataFrame, by: list[str], keys: list[str], ranges: int) -> list[dict]:
+def _range_starts(amounts: DataFrame, by: list[str], keys: list[str], ranges: int | None) -> list[dict]:
     """Return each range's first key and its carry: the total of that key's group in all earlier ranges.
 
-    Only a range's last group can run on into the next, so one row per range is all that is collected.
+    Only a range's last group can run on into the next, so one row per range is all that is collected. Unless
+    the caller fixed their number, ranges that turn out very small are merged.
     """
+    spark = amounts.sparkSession
     summaries = (
-        amounts.repartitionByRange(ranges, *keys)
-        .groupBy(F.spark_partition_id().alias("_range"), *by)
-        .agg(F.min(F.struct(*keys)).alias("_first"), F.sum("_amount").alias("_total"))
-        .groupBy("_range")
-        .agg(F.min("_first"), F.max("_first"), F.max_by("_total", "_first"))
+        amounts.repartitionByRange(ranges or shuffle_tasks(spark), *keys)
+        .groupBy(F.spark_partition_id().alias("number"), F.struct(*by).alias("group"))
+        .agg(F.min(F.struct(*keys)).alias("first"), F.sum("_amount").alias("total"), F.count("*").alias("size"))
+        .groupBy("number")
+        .agg(
+            F.min("first").alias("first_key"),
+            F.min("group").alias("first_group"),
+            F.max(F.struct("group", "total")).alias("last"),
+            F.sum("size").alias("size"),
+        )
         .collect()
     )
-    starts, open_group, open_total = [], None, 0
-    for _, first, last, last_total in sorted(summaries, key=lambda summary: summary[0]):
-        starts.append({"key": first.asDict(), "carry": open_total if first[: len(by)] == open_group else 0})
-        if last[: len(by)] != open_group:
-            open_group, open_total = last[: len(by)], 0
-        open_total += last_total
-    return starts
+    starts, earlier = [], Counter()
+    for summary in sorted(summaries, key=lambda summary: summary.number):
+        starts.append({"key": summary.first_key.asDict(), "carry": earlier[summary.first_group]})
+        earlier[summary.last.group] += summary.last.total
+    wanted = ranges or tasks_for(spark, sum(summary.size for summary in summaries))
+    return starts[:: max(len(starts) // wanted, 1)]
 
 
 def _last_at_most(ascending: Column, length: int, key: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tunemill.operators.ordering import number_rows
 from tunemill.operators.tables import union_all
-from tunemill.sources.json_lines import LAYOUTS, LINE_KEY, distinct_lines, parse_lines, read_lines
+from tunemill.sources.json_lines import LAYOUTS, LINE_KEY, filled_lines, parse_lines, read_lines
 from tunemill.sources.shards import write_shards
 from tunemill.sources.storage import cached, materialize
 from tunemill.sources.tables import DATASET_TABLES, read_table, table_path
@@ -19,12 +19,14 @@ def load_lines(lines: DataFrame, dataset: str, output_dir: str | None = None) ->
 
     Good lines become the dataset's example table, one folder per split, so the output folder can be the input
     of other jobs. They get a ``position`` in their split by file and line, and an ``example_id`` in the same
-    order that no other split has. Bad lines go to ``quarantine`` with their text.
+    order that no other split has. Bad lines go to ``quarantine`` with their text. Blank lines, and the repeats
+    that a restarted download leaves, are skipped.
     """
     if dataset not in LAYOUTS:
         raise ValueError(f"unknown dataset {dataset!r}; choose from {sorted(LAYOUTS)}")
     layout, is_ok = LAYOUTS[dataset], F.col("status") == "ok"
-    parsed = parse_lines(distinct_lines(lines), layout).withColumn("line", F.when(~is_ok, F.col("line")))
+    distinct = filled_lines(lines).dropDuplicates(LINE_KEY)
+    parsed = parse_lines(distinct, layout).withColumn("line", F.when(~is_ok, F.col("line")))
     splits = F.lit(sorted(lines.agg(F.collect_set("split")).first()[0])).cast("array<string>")
     example_id = F.col("position") * F.array_size(splits) + F.array_position(splits, F.col("split"))
     with publish(lines.sparkSession, output_dir) as version, cached(parsed):

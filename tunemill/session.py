@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 
 from tunemill.sources.storage import work_folder, write_bytes
 
+MIN_ROWS_PER_TASK = 10_000
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Return a session for this library's jobs. ``settings`` take precedence over its defaults."""
@@ -34,6 +36,11 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """Return ``shuffle_tasks``, or as few as one per core if there are not enough rows to keep that many busy."""
+    return min(shuffle_tasks(spark), max(spark.sparkContext.defaultParallelism, n_rows // MIN_ROWS_PER_TASK))
+
+
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the Python workers, once per application."""
     _ship_to(spark.sparkContext)

@@ -67,10 +67,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select(*LINE_KEY, "split", "line")
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Drop blank lines and the repeats that a restarted download leaves. Also works on a stream."""
-    filled = lines.where(F.col("line").rlike(r"[^ \t\r]"))
-    return filled.select(*LINE_KEY, "split", "line").dropDuplicates(LINE_KEY)
+def filled_lines(lines: DataFrame) -> DataFrame:
+    """Return the key, ``split`` and text of the lines that are not blank."""
+    return lines.where(F.col("line").rlike(r"[^ \t\r]")).select(*LINE_KEY, "split", "line")
 
 
 def parse_lines(lines: DataFrame, layout: RecordLayout) -> DataFrame:

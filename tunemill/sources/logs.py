@@ -63,12 +63,12 @@ def scored_responses(spark: SparkSession, data_dir: str, *of_problem: Column | s
 
 def new_tokens(spark: SparkSession, data_dir: str, stage: str | None = None) -> DataFrame:
     """Return ``new_ids``, the tokens after the prompt, once per probe output; optionally of one stage."""
-    outputs = read_table(spark, data_dir, "probe_outputs")
-    if stage is not None:
-        runs = read_table(spark, data_dir, "training_runs").where(F.col("stage") == stage)
-        outputs = outputs.join(runs, "run_id", "left_semi")
     new_ids = drop_prompt_tokens("token_ids", F.col("prompt_len")).alias("new_ids")
-    return outputs.select(*OUTPUT_KEY, new_ids).dropDuplicates(OUTPUT_KEY)
+    outputs = read_table(spark, data_dir, "probe_outputs").select(*OUTPUT_KEY, new_ids).dropDuplicates(OUTPUT_KEY)
+    if stage is None:
+        return outputs
+    runs = read_table(spark, data_dir, "training_runs").where(F.col("stage") == stage)
+    return outputs.join(runs, "run_id", "left_semi")
 
 
 def distinct_tokens(

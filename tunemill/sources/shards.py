@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tunemill.session import shuffle_tasks
+from tunemill.session import tasks_for
 from tunemill.sources.storage import ANY_STRING_LENGTH, glob
 
 ROWS_PER_SHARD = 500_000
@@ -39,7 +39,7 @@ def shard_tasks(spark: SparkSession, n_rows: int, rows_per_file: int) -> int:
     needed = math.ceil(n_rows / (rows_per_file * _FILES_PER_TASK))
     if needed > _MAX_TASKS:
         raise ValueError(f"{n_rows} rows need too many files of {rows_per_file} rows; use larger shards")
-    return max(needed, min(shuffle_tasks(spark), _MAX_TASKS))
+    return max(needed, min(tasks_for(spark, n_rows), _MAX_TASKS))
 
 
 def write_shards(

@@ -9,10 +9,10 @@ from tunemill.functions.messages import first_index
 from tunemill.operators.chats import assemble_messages
 from tunemill.operators.prompts import prepare_math_prompts
 from tunemill.sources.commits import KeyedTable
-from tunemill.sources.json_lines import LAYOUTS, LINE_KEY, distinct_lines, parse_lines
+from tunemill.sources.json_lines import LAYOUTS, LINE_KEY, filled_lines, parse_lines
 from tunemill.sources.shards import read_shards
 from tunemill.sources.tables import MESSAGES
-from tunemill.streaming.runner import StreamJob
+from tunemill.streaming.runner import StreamJob, first_arrivals
 
 
 def stream_prepare_prompts(
@@ -31,7 +31,8 @@ def stream_prepare_prompts(
     job = StreamJob(spark, data_dir, output_dir, files_per_batch, poll_seconds)
     path, is_ok = f"{job.folder}/lines", F.col("status") == "ok"
     lines = job.read("dataset_lines").where((F.col("dataset") == "math") & (F.col("config") == config))
-    prepared = prepare_math_prompts(parse_lines(distinct_lines(lines), LAYOUTS["math"])).withColumns(
+    parsed = parse_lines(first_arrivals(filled_lines(lines), LINE_KEY), LAYOUTS["math"])
+    prepared = prepare_math_prompts(parsed).withColumns(
         {"prompt": F.when(is_ok, F.col("prompt")), "line": F.when(~is_ok, F.col("line"))}
     )
     job.run(prepared.writeStream.format("parquet").partitionBy("status", "split").option("path", path))

@@ -12,7 +12,7 @@ from tunemill.models.ngram import NgramModel
 from tunemill.operators.inference import generate
 from tunemill.operators.prompts import ground_truths
 from tunemill.operators.rewards import score_completions
-from tunemill.session import shuffle_tasks
+from tunemill.operators.tables import keep_latest
 from tunemill.sources.commits import AppendTable, KeyedTable
 from tunemill.sources.logs import RESPONSE_KEY
 from tunemill.sources.storage import cached
@@ -38,7 +38,8 @@ def stream_eval_accuracy(
     truths = ground_truths(read_table(spark, data_dir, "math_problems"))
 
     def store(responses: DataFrame, batch: int) -> None:
-        scored = score_completions(responses, truths).select(*RESPONSE_KEY, "response_id", "reward")
+        latest = keep_latest(responses, RESPONSE_KEY, "response_id")
+        scored = score_completions(latest, truths).select(*RESPONSE_KEY, "response_id", "reward")
         with cached(attempts.newer_rows(scored, "response_id", before=batch)) as newer:
             attempts.upsert(newer.drop("replaced"), batch)
             changes = {
@@ -75,5 +76,5 @@ def stream_generate_answers(
 
     prompt = build_prompt(F.col("question"), F.col("system_prompt")).alias("prompt")
     prompts = job.read("probe_questions").select("question_id", prompt)
-    job.for_each_batch(prompts.repartition(shuffle_tasks(spark), "question_id"), store)
+    job.for_each_batch(prompts.repartition(spark.sparkContext.defaultParallelism, "question_id"), store)
     return answers.read()

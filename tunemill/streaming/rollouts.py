@@ -14,7 +14,7 @@ from tunemill.operators.rewards import group_advantage, score_completions
 from tunemill.sources.commits import AppendTable, KeyedTable
 from tunemill.sources.logs import ROLLOUT_KEY, completion_box
 from tunemill.sources.tables import read_table
-from tunemill.streaming.runner import StreamJob
+from tunemill.streaming.runner import StreamJob, first_arrivals
 
 ROLLOUT_SCHEMA = "group_id bigint, gen_idx int, run_id bigint, step bigint, example_id bigint"
 ADVANTAGE_SCHEMA = "group_id bigint, gen_idx int, reward double, advantage double"
@@ -39,7 +39,7 @@ def stream_rollout_rewards(
         set_aside.append(rollouts.join(truths, "example_id", "left_anti"), batch)
         rewards.append(score_completions(rollouts, truths).select(*columns, "reward"), batch)
 
-    job.for_each_batch(_new_rollouts(job).select(*columns, "box"), store)
+    job.for_each_batch(_new_rollouts(job, "run_id", "step"), store)
     return rewards.read()
 
 
@@ -95,12 +95,13 @@ def stream_hourly_reward(
         )
         hours.add(arrived, batch)
 
-    job.for_each_batch(_new_rollouts(job).where(F.col("generated_at").isNotNull()), store)
+    job.for_each_batch(_new_rollouts(job, "run_id", "generated_at").dropna(subset="generated_at"), store)
     return hours.read().withColumn("mean_reward", F.col("n_correct") / F.col("n_rollouts"))
 
 
-def _new_rollouts(job: StreamJob) -> DataFrame:
-    return job.read("rollouts").select("*", completion_box()).drop("completion").dropDuplicates(ROLLOUT_KEY)
+def _new_rollouts(job: StreamJob, *columns: str) -> DataFrame:
+    rollouts = job.read("rollouts").select(*ROLLOUT_KEY, *columns, "example_id", completion_box())
+    return first_arrivals(rollouts, ROLLOUT_KEY)
 
 
 def _truths(job: StreamJob) -> DataFrame:

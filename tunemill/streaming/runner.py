@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -23,6 +24,20 @@ _STATE_SETTINGS = {
 }
 
 
+def first_arrivals(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Pass on each key's first row and drop its repeats, however late they come.
+
+    On a stream, ``dropDuplicates`` sends every copy of a row to the same task. Copies are therefore thinned
+    out before the shuffle, to one per Arrow batch.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(keys).to_pandas().duplicated().to_numpy())
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(keys)
+
+
 class StreamJob:
     """Where a streaming job reads, the ``folder`` that holds its results and checkpoint, and its pace."""
 
