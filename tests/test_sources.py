@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from tests.awkward_tables import DAMAGED_LINES
 from tests.helpers import assert_same_rows, rows_of, say, session_settings, stopped_before_publishing
 from tunemill.plans import datasets, ingest, reports, shaping
+from tunemill.plans.eval_logs import merge_eval_responses
 from tunemill.sources.commits import KeyedTable
 from tunemill.sources.json_lines import LAYOUTS, parse_lines
 from tunemill.sources.reports import read_run_report, write_run_report
 from tunemill.sources.storage import work_folder
-from tunemill.sources.tables import read_table
+from tunemill.sources.tables import SCHEMAS, read_table
 
 
 def test_a_rerun_replaces_the_output_and_a_stopped_one_does_not(spark, awkward_dir, tmp_path):
@@ -74,6 +75,16 @@ def test_keyed_table_keeps_the_highest_revision_through_snapshots_and_stops(spar
     assert {path.split("/")[-3] for path in table.read().inputFiles()} <= {"000000003", "000000004"}
 
 
+def test_a_retry_replaces_a_stored_response_and_a_late_attempt_does_not(spark, tmp_path):
+    def deliver(*attempts):
+        rows = [(response_id, 5, "after", example_id, text, None) for response_id, example_id, text in attempts]
+        stored = merge_eval_responses(spark.createDataFrame(rows, SCHEMAS["eval_responses"]), str(tmp_path))
+        return sorted(stored.select("example_id", "response").collect())
+
+    assert deliver((2, 1, "first"), (5, 2, "retry")) == [(1, "first"), (2, "retry")]
+    assert deliver((3, 1, None), (4, 2, "late")) == [(1, None), (2, "retry")]
+
+
 def test_reports_keep_their_key_order_nulls_and_empty_lists(spark, awkward_dir, tmp_path):
     reports.sft_run_report(spark, awkward_dir, str(tmp_path))
     (page,) = tmp_path.glob("v000001/reports/run_id=2/*/*.json")

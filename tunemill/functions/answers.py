@@ -45,16 +45,26 @@ def exact_match_reward(response: Column | str, truth: Column) -> Column:
     return box_reward(first_box(response), truth)
 
 
-def failure_kind(response: Column, truth: Column) -> Column:
+def answer_clues(response: Column) -> Column:
+    """The little of a response that ``failure_kind`` needs."""
+    numbers = F.regexp_extract_all(response, F.lit("(-?[0-9]+)"))
+    return F.struct(
+        (response.isNull() | (response == "")).alias("is_empty"),
+        all_boxes(response).alias("boxes"),
+        F.try_element_at(numbers, F.lit(-1)).alias("last_number"),
+    )
+
+
+def failure_kind(clues: Column, truth: Column) -> Column:
     """Why a response did or did not earn the reward, telling format slips from wrong arithmetic."""
-    last_number = F.try_element_at(F.regexp_extract_all(response, F.lit("(-?[0-9]+)")), F.lit(-1))
+    boxes = clues["boxes"]
     return (
         F.when(truth.isNull(), "no_truth")
-        .when(response.isNull() | (response == ""), "no_response")
-        .when(first_box(response) == truth, "correct")
-        .when(F.exists(all_boxes(response), lambda box: strip(box) == truth), "box_format")
-        .when(response.rlike(BOX_PATTERN), "wrong_box")
-        .when(last_number == truth, "unboxed_right")
+        .when(clues["is_empty"], "no_response")
+        .when(F.get(boxes, 0) == truth, "correct")
+        .when(F.exists(boxes, lambda box: strip(box) == truth), "box_format")
+        .when(F.array_size(boxes) > 0, "wrong_box")
+        .when(clues["last_number"] == truth, "unboxed_right")
         .otherwise("unboxed_wrong")
     )
 

@@ -49,7 +49,7 @@ def accuracy_by_solution_length(spark: SparkSession, data_dir: str) -> DataFrame
 
 def answer_failure_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort each run's responses into kinds of success and failure, before and after training."""
-    kind = failure_kind(F.col("response"), F.col("ground_truth")).alias("kind")
+    kind = failure_kind(F.col("clues"), F.col("ground_truth")).alias("kind")
     in_phase = F.sum("n_responses").over(Window.partitionBy("run_id", "phase"))
     return (
         scored_responses(spark, data_dir)

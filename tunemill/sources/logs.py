@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemill.functions.answers import box_reward, extract_ground_truth, first_box
+from tunemill.functions.answers import answer_clues, box_reward, extract_ground_truth, first_box
 from tunemill.functions.arrays import drop_prompt_tokens
 from tunemill.functions.messages import message_at
 from tunemill.operators.prompts import ground_truths
@@ -52,9 +52,10 @@ def scored_rollouts(spark: SparkSession, data_dir: str, *columns: Column | str)
 def scored_responses(spark: SparkSession, data_dir: str, *of_problem: Column | str) -> DataFrame:
     """Return the last attempts at known problems, with ``box``, ``reward`` and the given problem columns.
 
-    The box is taken before the shuffle, so the text travels only if the caller goes on to use it.
+    The box and the ``clues`` are taken before the shuffle, so the text travels only if the caller uses it.
     """
-    attempts = read_table(spark, data_dir, "eval_responses").withColumn("box", first_box("response"))
+    extracts = {"box": first_box("response"), "clues": answer_clues(F.col("response"))}
+    attempts = read_table(spark, data_dir, "eval_responses").withColumns(extracts)
     truth = extract_ground_truth("answer").alias("ground_truth")
     problems = read_table(spark, data_dir, "math_problems").select("example_id", truth, *of_problem)
     matched = keep_latest(attempts, RESPONSE_KEY, "response_id").join(problems, "example_id")

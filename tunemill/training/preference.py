@@ -11,7 +11,6 @@ sums per pair for the margins, and sums per row for the gradient.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -67,44 +66,45 @@ class PreferenceObjective:
 
     def gradient_pass(self, parameters: DataFrame, uses: DataFrame, step_size: float) -> DataFrame:
         """Subtract ``step_size`` times the exact gradient of the pairs' summed loss."""
-        return self._moved(parameters, uses, step_size * F.col("descent"))
+        return _moved(self._slopes(parameters, uses), step_size * F.col("descent"))
 
     def scaled_pass(self, parameters: DataFrame, uses: DataFrame) -> DataFrame:
         """Divide each row's gradient by an estimate of its curvature, so that rare rows learn fast too."""
         move = F.col("descent") / (F.col("curvature") + DAMPING)
-        return self._moved(parameters, uses, F.greatest(F.lit(-MAX_MOVE), F.least(F.lit(MAX_MOVE), move)))
+        return _moved(self._slopes(parameters, uses), F.greatest(F.lit(-MAX_MOVE), F.least(F.lit(MAX_MOVE), move)))
 
     def curve(self, history: list[DataFrame], pairs: DataFrame, uses: DataFrame) -> DataFrame:
         """Return ``n_pairs``, ``mean_margin`` and ``mean_loss`` per ``split`` under each table of parameters.
 
         All tables are applied in one join. A pair without net uses has the margin 0 under every one.
         """
-        names = [f"log_ratio{n_passes}" for n_passes in range(len(history))]
+        names = [f"pass{n_passes}" for n_passes in range(len(history))]
         stacked = union_all(one.select(*ENTRY, F.col("log_ratio").alias(name)) for one, name in zip(history, names))
-        ratios = stacked.groupBy(ENTRY).agg(*(F.max(name).alias(name) for name in names))
-        margins = [self.beta * F.sum(F.col("net") * F.col(name)) for name in names]
-        even_loss = math.log(2)
-        moved = (
-            uses.join(self.frozen.as_lookup(ratios), ENTRY)
-            .groupBy("example_id", "split")
-            .agg(F.posexplode(F.array(*margins)).alias("n_passes", "margin"))
-            .select("n_passes", "split", "margin", (preference_loss(F.col("margin")) - even_loss).alias("excess"))
+        log_ratios = stacked.groupBy(ENTRY).agg(*(F.max(name).alias(name) for name in names))
+        margins = (
+            uses.join(self.frozen.as_lookup(log_ratios), ENTRY)
+            .groupBy("example_id")
+            .agg(*((self.beta * F.sum(F.col("net") * F.col(name))).alias(name) for name in names))
         )
-        each_pass = F.explode(F.lit(list(range(len(history))))).alias("n_passes")
-        sizes = usable_pairs(pairs).groupBy("split").count().select("*", each_pass)
-        n_pairs = F.sum("count")
         return (
-            union_all([moved, sizes])
+            usable_pairs(pairs)
+            .join(margins, "example_id", "left")
+            .select("split", F.posexplode(F.array(*map(F.zeroifnull, names))).alias("n_passes", "margin"))
             .groupBy("n_passes", "split")
             .agg(
-                n_pairs.alias("n_pairs"),
-                (F.zeroifnull(F.sum("margin")) / n_pairs).alias("mean_margin"),
-                (F.zeroifnull(F.sum("excess")) / n_pairs + even_loss).alias("mean_loss"),
+                F.count("*").alias("n_pairs"),
+                F.avg("margin").alias("mean_margin"),
+                F.avg(preference_loss(F.col("margin"))).alias("mean_loss"),
             )
         )
 
-    def _moved(self, parameters: DataFrame, uses: DataFrame, move: Column) -> DataFrame:
-        """Add ``move``, an expression of each row's ``descent`` and ``curvature``, to the parameters."""
+    def _slopes(self, parameters: DataFrame, uses: DataFrame) -> DataFrame:
+        """Add each row's ``descent``, which is minus the gradient, and a rough ``curvature``.
+
+        A pair's ``doubt`` is the probability that it is ordered wrongly. ``pull`` and ``bend`` are the first
+        and second derivative for the row's own log-probability. Raising one row lowers the others of its
+        context by its ``share``, which the last step accounts for.
+        """
         pair, context = Window.partitionBy("example_id"), Window.partitionBy("context")
         net, doubt, pull, bend, share = map(F.col, ("net", "doubt", "pull", "bend", "share"))
         pulls = (
@@ -113,22 +113,21 @@ class PreferenceObjective:
                 *ENTRY,
                 net,
                 sigmoid(-self.beta * F.sum(net * F.col("log_ratio")).over(pair)).alias("doubt"),
-                F.sum(F.abs(net)).over(pair).alias("pair_size"),
+                # All rows of a pair move at once, so each of many should move less.
+                F.sqrt(F.sum(F.abs(net)).over(pair)).alias("crowding"),
             )
             .groupBy(ENTRY)
             .agg(
                 F.sum(self.beta * doubt * net).alias("pull"),
-                F.sum(self.beta**2 * doubt * (1 - doubt) * F.abs(net) * F.sqrt("pair_size")).alias("bend"),
+                F.sum(self.beta**2 * doubt * (1 - doubt) * F.abs(net) * F.col("crowding")).alias("bend"),
             )
         )
-        slopes = merge_entries(parameters.drop("log_ratio"), pulls).withColumns(
+        return merge_entries(parameters.drop("log_ratio"), pulls).withColumns(
             {
                 "descent": pull - share * F.sum(pull).over(context),
                 "curvature": bend * (1 - share) + share * (F.sum(bend).over(context) - bend),
             }
         )
-        moved = F.when(F.col("next_id") == UNLISTED, 0.0).otherwise(F.col("t") + move)
-        return _normalized(slopes.withColumn("t", moved))
 
 
 def align(
@@ -145,8 +144,9 @@ def align(
     return model.with_weights(name, listed.withColumn("weight", weight))
 
 
-def _normalized(parameters: DataFrame) -> DataFrame:
-    """Add each row's ``share`` of its context, and its ``log_ratio`` to the share in the frozen model.
+def _moved(parameters: DataFrame, move: Column) -> DataFrame:
+    """Add ``move`` to the listed rows' ``t``, and renew each row's ``share`` of its context and its
+    ``log_ratio`` to the share in the frozen model.
 
     Parameters are taken relative to the largest of their context, so that ``exp`` cannot overflow.
     """
@@ -154,6 +154,8 @@ def _normalized(parameters: DataFrame) -> DataFrame:
     tilted = F.col("mass") * F.exp("relative")
     total = F.sum(tilted).over(context)
     log_ratio = F.col("relative") - F.log(total / F.sum("mass").over(context))
-    return parameters.withColumn("relative", F.col("t") - F.max("t").over(context)).select(
-        *ENTRY, "mass", "t", (tilted / total).alias("share"), log_ratio.alias("log_ratio")
+    return (
+        parameters.withColumn("t", F.when(F.col("next_id") == UNLISTED, 0.0).otherwise(F.col("t") + move))
+        .withColumn("relative", F.col("t") - F.max("t").over(context))
+        .select(*ENTRY, "mass", "t", (tilted / total).alias("share"), log_ratio.alias("log_ratio"))
     )

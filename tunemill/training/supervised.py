@@ -35,7 +35,7 @@ def fit_bigrams(chats: DataFrame, tokenizer: VocabularyTokenizer, name: str) ->
 
 
 def fine_tune(
-    model: NgramModel, chats: DataFrame, name: str, prior_strength: float = 10.0, min_support: int = 10
+    model: NgramModel, chats: DataFrame, name: str, prior_strength: float = 3.0, min_support: int = 10
 ) -> NgramModel:
     """Return ``model`` adapted to all tokens of the rendered chats.
 
