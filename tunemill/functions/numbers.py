@@ -38,8 +38,16 @@ def advantage_scale(squared_deviations: Column, group_size: Column) -> Column:
 
 
 def scaled_advantages(rewards: Column) -> Column:
-    """The scaled advantage of each reward in a list that holds one whole group."""
+    """The scaled advantage of each reward in a list that holds one whole group.
+
+    Each sum is handed on by its aggregate's last step, so it is computed once and not once per reward.
+    """
     size = F.array_size(rewards)
-    mean = list_sum(rewards) / size
-    squares = F.aggregate(rewards, F.lit(0.0), lambda total, reward: total + (reward - mean) ** 2)
-    return F.transform(rewards, lambda reward: (reward - mean) / advantage_scale(squares, size))
+
+    def centred(total: Column) -> Column:
+        def scaled(squares: Column) -> Column:
+            return F.transform(rewards, lambda reward: (reward - total / size) / advantage_scale(squares, size))
+
+        return F.aggregate(rewards, F.lit(0.0), lambda so_far, reward: so_far + (reward - total / size) ** 2, scaled)
+
+    return F.aggregate(rewards, F.lit(0.0), lambda so_far, reward: so_far + reward, centred)
