@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import Protocol, Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ from tunemill.functions.templates import ChatTemplate
 class Tokenizer(Protocol):
     eos_id: int
 
+    # For use inside a task: the unstripped texts of a batch of id lists.
+    decode_batch: Callable[[pa.ListArray], pa.Array]
+
     def encode(self, text: Column | str) -> Column:
         """The token ids of a text, with nothing added or cut; null for null."""
 
@@ -34,9 +39,10 @@ class LanguageModel(Protocol):
         """Read another model that has this one's tokenizer and settings."""
 
     def continue_tokens(self, prompts: DataFrame, max_new_tokens: int, seeds: Column) -> DataFrame:
-        """Add ``continuations`` of ``input_ids``, one per seed, each ending with end-of-text or at the limit.
+        """Add ``continuations`` of ``input_ids``: for each seed, the ``new_ids`` and their unstripped ``text``.
 
-        Sampled tokens depend on nothing but their seed. A list of one null seed asks for greedy decoding.
+        A continuation ends with end-of-text or at the limit. Sampled tokens depend on nothing but their seed. A
+        list of one null seed asks for greedy decoding.
         """
 
     @staticmethod
@@ -48,6 +54,29 @@ class LanguageModel(Protocol):
         """
 
 
+def continuations(
+    generate: Callable[[pa.ListArray, np.ndarray | None], pa.ListArray],
+    tokenizer: Tokenizer,
+    prompt_ids: Column | str,
+    seeds: Column,
+) -> Column:
+    """Make the column of ``continue_tokens`` from a function that continues a batch of prompts once each.
+
+    The new tokens are decoded in the same call, which saves sending them to a second Python worker.
+    """
+    decode_batch = tokenizer.decode_batch
+
+    @F.arrow_udf("array<struct<new_ids:array<bigint>,text:string>>")
+    def generate_ids(prompts: pa.Array, seed_lists: pa.Array) -> pa.Array:
+        counts, all_seeds = seed_lists.value_lengths().to_numpy(), seed_lists.flatten()
+        copies = prompts.take(np.repeat(np.arange(len(prompts)), counts))
+        new_ids = generate(copies, None if all_seeds.null_count else all_seeds.to_numpy()).cast(pa.list_(pa.int64()))
+        items = pa.StructArray.from_arrays([new_ids, decode_batch(new_ids)], ["new_ids", "text"])
+        return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]), items)
+
+    return generate_ids(prompt_ids, seeds)
+
+
 def explode_scores(sequences: DataFrame, logps: Mapping[str, Column], first_pos: Column) -> DataFrame:
     """Make the rows of ``score_tokens`` from each model's list of log-probabilities."""
     kept = [name for name in sequences.columns if name != "input_ids"]

@@ -11,7 +11,7 @@ from __future__ import annotations
 import io
 from collections.abc import Iterator, Mapping
 from dataclasses import asdict, dataclass, is_dataclass, replace
-from functools import cached_property, partial
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +20,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemill.functions.templates import ChatTemplate
-from tunemill.models.base import explode_scores
+from tunemill.models.base import continuations, explode_scores
 from tunemill.models.networks import FeedForwardNetwork, Network
 from tunemill.models.onnx_network import GRAPH_FILE, OnnxNetwork
 from tunemill.models.tokenizers import SubwordTokenizer
-from tunemill.models.windows import continue_each
 from tunemill.sources.storage import exists, read_bytes, read_json, write_bytes, write_json
 from tunemill.sources.versions import resolve
 
@@ -84,12 +83,10 @@ class NeuralModel:
     def continue_tokens(self, prompts: DataFrame, max_new_tokens: int, seeds: Column) -> DataFrame:
         network, shared, eos_id = self.network, self._shared, self.tokenizer.eos_id
 
-        @F.arrow_udf("array<array<bigint>>")
-        def generate_ids(sequences: pa.Array, seed_lists: pa.Array) -> pa.Array:
-            generate = partial(network.generate, shared.value, eos_id, max_new_tokens)
-            return continue_each(sequences, seed_lists, generate)
+        def generate(sequences: pa.Array, draws: np.ndarray | None) -> pa.Array:
+            return network.generate(shared.value, eos_id, max_new_tokens, sequences, draws)
 
-        return prompts.withColumn("continuations", generate_ids("input_ids", seeds))
+        return prompts.withColumn("continuations", continuations(generate, self.tokenizer, "input_ids", seeds))
 
     def logps(self, token_ids: Column | str, first_pos: Column) -> Column:
         """The log-probabilities of a sequence's tokens from ``first_pos`` on."""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tunemill.functions.templates import ChatTemplate
 from tunemill.models.base import explode_scores
-from tunemill.models.ngram_broadcast import BroadcastWeights, ContextIndex
+from tunemill.models.ngram_broadcast import BroadcastWeights
 from tunemill.models.ngram_joins import JoinedWeights, token_windows
 from tunemill.models.ngram_layout import CONTEXT, ENTRY
 from tunemill.models.tokenizers import VocabularyTokenizer
@@ -101,8 +101,7 @@ class NgramModel:
             return None
         if NO_TOKEN not in rows[CONTEXT[-1]].to_numpy():
             raise ValueError(f"model {self.name!r} is not stored or does not list the empty context")
-        index = ContextIndex(rows, self.tokenizer.token_ids)
-        return BroadcastWeights(self.weights.sparkSession, index, self.tokenizer.eos_id)
+        return BroadcastWeights(self.weights.sparkSession, rows, self.tokenizer)
 
     @cached_property
     def _joined(self) -> JoinedWeights:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -11,8 +10,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunemill.models.base import continuations
 from tunemill.models.ngram_layout import CONTEXT, USES_SCHEMA, last_window
-from tunemill.models.windows import NO_TOKEN, continue_each, extend_windows, last_windows, scored_windows
+from tunemill.models.tokenizers import VocabularyTokenizer
+from tunemill.models.windows import NO_TOKEN, extend_windows, last_windows, scored_windows
 
 
 class ContextIndex:
@@ -83,18 +84,18 @@ class ContextIndex:
 class BroadcastWeights:
     """Generating, scoring and tallying for ``NgramModel``, one Arrow batch at a time."""
 
-    def __init__(self, spark: SparkSession, index: ContextIndex, eos_id: int):
-        self._shared = spark.sparkContext.broadcast(index)
-        self._eos_id = eos_id
+    def __init__(self, spark: SparkSession, rows: pa.Table, tokenizer: VocabularyTokenizer):
+        self._shared = spark.sparkContext.broadcast(ContextIndex(rows, tokenizer.token_ids))
+        self._tokenizer = tokenizer
 
     def continue_tokens(self, prompts: DataFrame, max_new_tokens: int, seeds: Column) -> DataFrame:
-        shared, eos_id = self._shared, self._eos_id
+        shared, eos_id = self._shared, self._tokenizer.eos_id
 
-        @F.arrow_udf("array<array<bigint>>")
-        def generate_ids(endings: pa.Array, seed_lists: pa.Array) -> pa.Array:
-            return continue_each(endings, seed_lists, partial(shared.value.generate, eos_id, max_new_tokens))
+        def generate(endings: pa.Array, draws: np.ndarray | None) -> pa.Array:
+            return shared.value.generate(eos_id, max_new_tokens, endings, draws)
 
-        return prompts.withColumn("continuations", generate_ids(last_window("input_ids"), seeds))
+        continued = continuations(generate, self._tokenizer, last_window("input_ids"), seeds)
+        return prompts.withColumn("continuations", continued)
 
     def logps(self, first_pos: Column) -> Column:
         """The log-probabilities of ``input_ids`` from ``first_pos`` on."""

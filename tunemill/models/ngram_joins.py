@@ -103,8 +103,9 @@ class JoinedWeights:
             state = materialize(extended, f"{passes}/{step}")
 
         finished = spark.read.schema(state.schema).parquet(f"{passes}/*").where(ended)
-        in_order = F.sort_array(F.collect_list(F.struct("place", "new_ids")))["new_ids"]
-        continued = materialize(finished.groupBy(*start).agg(in_order.alias("continuations")))
+        decoded = finished.withColumn("item", F.struct("new_ids", self._tokenizer.decode("new_ids").alias("text")))
+        in_order = F.sort_array(F.collect_list(F.struct("place", "item")))["item"]
+        continued = materialize(decoded.groupBy(*start).agg(in_order.alias("continuations")))
         return keyed.join(continued, list(start)).drop(*start)
 
     @cached_property

@@ -59,6 +59,7 @@ class VocabularyTokenizer:
 
         self._encode_texts = F.arrow_udf(encode_texts, ArrayType(LongType()))
         self._decode_ids = F.arrow_udf(decode_ids, StringType())
+        self.decode_batch = decode_ids
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> VocabularyTokenizer:
@@ -91,6 +92,7 @@ class SubwordTokenizer:
 
         self._encode_texts = F.arrow_udf(encode_texts, ArrayType(IntegerType()))
         self._decode_ids = F.arrow_udf(decode_ids, StringType())
+        self.decode_batch = decode_ids
 
     @classmethod
     def load(

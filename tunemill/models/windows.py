@@ -22,18 +22,6 @@ def random_bits(seeds: np.ndarray, step: int) -> np.ndarray:
     return ((bits ^ (bits >> np.uint64(31))) >> np.uint64(1)).astype(np.int64)
 
 
-def continue_each(
-    prompts: pa.ListArray,
-    seed_lists: pa.ListArray,
-    generate: Callable[[pa.ListArray, np.ndarray | None], pa.ListArray],
-) -> pa.ListArray:
-    """Continue each prompt once per seed in one call of ``generate``, which gets None for null seeds."""
-    counts, seeds = seed_lists.value_lengths().to_numpy(), seed_lists.flatten()
-    copies = prompts.take(np.repeat(np.arange(len(prompts)), counts))
-    new_ids = generate(copies, None if seeds.null_count else seeds.to_numpy())
-    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]), new_ids.cast(pa.list_(pa.int64())))
-
-
 def last_windows(sequences: pa.ListArray, width: int) -> np.ndarray:
     """Return the last ``width`` tokens of each sequence."""
     lengths = sequences.value_lengths().to_numpy()[:, None]

@@ -16,6 +16,7 @@ from tunemill.functions.answers import box_reward, exact_match_reward, first_box
 from tunemill.functions.messages import build_prompt, message_at
 from tunemill.functions.numbers import scaled_advantages
 from tunemill.functions.templates import render_chat
+from tunemill.functions.text import strip
 from tunemill.models.base import LanguageModel
 from tunemill.operators.losses import dpo_loss, pair_log_ratios
 from tunemill.operators.ordering import number_rows
@@ -40,7 +41,7 @@ def generate_each(prompts: DataFrame, models: Sequence[LanguageModel], max_new_t
         slot = f"_continuations{number}"
         continued = model.continue_tokens(continued, max_new_tokens, _no_seed())
         continued = continued.withColumnRenamed("continuations", slot)
-        replies.append(_reply(F.lit(model.name).alias("model"), F.col(slot)[0], model))
+        replies.append(_reply(F.lit(model.name).alias("model"), F.col(slot)[0]))
     return continued.select(*prompts.columns, F.array(*replies).alias("replies"))
 
 
@@ -55,7 +56,8 @@ def each_reply() -> Column:
 def greedy_sequences(prompts: DataFrame, model: LanguageModel, max_new_tokens: int) -> DataFrame:
     """Replace ``prompt`` by ``input_ids``, its tokens and those of the greedy reply from ``first_pos`` on."""
     continued = model.continue_tokens(_encode_prompts(prompts, model), max_new_tokens, _no_seed())
-    whole = {"input_ids": F.concat("input_ids", F.col("continuations")[0]), "first_pos": F.size("input_ids")}
+    reply_ids = F.col("continuations")[0]["new_ids"]
+    whole = {"input_ids": F.concat("input_ids", reply_ids), "first_pos": F.array_size("input_ids")}
     return continued.withColumns(whole).drop("prompt", "continuations")
 
 
@@ -68,8 +70,8 @@ def sample_groups(
     """
     seeds = F.array(*(F.xxhash64(F.lit(f"{seed}/{gen_idx}"), "example_id") for gen_idx in range(n)))
     continued = model.continue_tokens(_encode_prompts(prompts, model), max_new_tokens, seeds)
-    replies = [_reply(F.lit(k).alias("gen_idx"), F.col("continuations")[k], model) for k in range(n)]
-    return continued.select(*prompts.columns, "input_ids", F.array(*replies).alias("replies"))
+    replies = F.transform("continuations", lambda one, gen_idx: _reply(gen_idx.alias("gen_idx"), one))
+    return continued.select(*prompts.columns, "input_ids", replies.alias("replies"))
 
 
 def sample_rollouts(
@@ -182,5 +184,5 @@ def _no_seed() -> Column:
     return F.array(F.lit(None).cast("bigint"))
 
 
-def _reply(label: Column, new_ids: Column, model: LanguageModel) -> Column:
-    return F.struct(label, new_ids.alias("new_ids"), model.tokenizer.decode(new_ids).alias("response"))
+def _reply(label: Column, continuation: Column) -> Column:
+    return F.struct(label, continuation["new_ids"].alias("new_ids"), strip(continuation["text"]).alias("response"))
