@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tests import brute_force as brute
 from tests.helpers import assert_same_rows, rows_of, session_settings, sql_rows, stored_rows
+from tunemill.functions.templates import TURN_TEMPLATE
 from tunemill.plans import datasets, training_sets
-from tunemill.plans.shaping_sql import ASSEMBLED_CHATS
+from tunemill.plans.shaping_sql import ASSEMBLED_CHATS, TURN_TEMPLATE_TEXTS
 from tunemill.session import shuffle_tasks
 from tunemill.sources.shards import export_training_set, list_splits, load_split, shard_tasks
 from tunemill.sources.tables import SCHEMAS, read_table
@@ -70,6 +71,13 @@ def test_dpo_training_set(spark, data_dir, tmp_path):
     assert set(reasons) <= {"empty_chosen", "empty_rejected"}
 
 
+def test_a_training_set_in_the_models_own_template(spark, awkward_dir):
+    rendered = {row["example_id"]: row["training_text"] for row in sql_rows(awkward_dir, TURN_TEMPLATE_TEXTS)}
+    texts = [rendered[chat["example_id"]] for chat in stored_rows(awkward_dir, "chat_examples", split="train")]
+    shards = training_sets.sft_training_set(spark, awkward_dir, template=TURN_TEMPLATE)
+    assert [row.text for row in shards.orderBy("position").collect()] == list(filter(None, texts))
+
+
 def test_a_training_set_that_loses_rows_is_not_published(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(training_sets, "tokenize", lambda rows, *_: rows.where(F.col("position") > 0))
     with pytest.raises(RuntimeError, match="do not add up"):

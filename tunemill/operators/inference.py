@@ -135,8 +135,10 @@ def evaluate(
 def token_logprobs(
     sequences: DataFrame, models: Mapping[str, LanguageModel], first_pos: Column | int = 1
 ) -> DataFrame:
-    """Return one row per token of ``input_ids`` from ``first_pos`` on: ``pos``, ``token_id``, and each
-    model's log-probability in the column it is named by. A sequence without any keeps one row of nulls.
+    """Return one row per token of ``input_ids`` from ``first_pos`` on.
+
+    A row has ``pos``, ``token_id``, and each model's log-probability in the column it is named by. A sequence
+    without such tokens keeps one row of nulls.
     """
     any_model = next(iter(models.values()))
     return any_model.score_tokens(sequences, models, F.lit(first_pos))

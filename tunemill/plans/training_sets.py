@@ -74,12 +74,13 @@ def sft_training_set(
     data_dir: str,
     output_dir: str | None = None,
     tokenizer_file: str | None = None,
+    template: ChatTemplate | None = None,
     rows_per_shard: int = ROWS_PER_SHARD,
 ) -> DataFrame:
     """Turn the train chats into tokenized, ordered shards with their optimizer steps."""
     chats = read_split(spark, data_dir, "chat_examples", "train")
     tokenizer = SubwordTokenizer.load(spark, tokenizer_file)
-    return write_sft_shards(chats, output_dir, tokenizer, rows_per_shard=rows_per_shard)
+    return write_sft_shards(chats, output_dir, tokenizer, template, rows_per_shard)
 
 
 def dpo_training_set(
@@ -87,12 +88,13 @@ def dpo_training_set(
     data_dir: str,
     output_dir: str | None = None,
     tokenizer_file: str | None = None,
+    template: ChatTemplate | None = None,
     rows_per_shard: int = ROWS_PER_SHARD,
 ) -> DataFrame:
     """Turn the train pairs into tokenized, ordered shards with their optimizer steps."""
     pairs = read_split(spark, data_dir, "preference_pairs", "train")
     tokenizer = SubwordTokenizer.load(spark, tokenizer_file)
-    return write_dpo_shards(pairs, output_dir, tokenizer, rows_per_shard=rows_per_shard)
+    return write_dpo_shards(pairs, output_dir, tokenizer, template, rows_per_shard)
 
 
 def grpo_prompt_set(

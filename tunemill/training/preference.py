@@ -57,7 +57,10 @@ class PreferenceObjective:
         )
 
     def initial_parameters(self) -> DataFrame:
-        """Return the frozen model's rows with their ``mass``, ``t``, ``share`` and ``log_ratio``."""
+        """Return the frozen model's rows with their ``mass``, ``t``, ``share`` and ``log_ratio``.
+
+        The share is the row's probability in its context, and the log ratio compares it with the frozen one.
+        """
         weights, size = self.frozen.weights, self.frozen.tokenizer.size
         listed = weights.select(*ENTRY, (F.col("weight") + 1).alias("mass"))
         unlisted = weights.groupBy("context").agg(F.lit(UNLISTED), size - F.count("*"))
@@ -145,8 +148,7 @@ def align(
 
 
 def _moved(parameters: DataFrame, move: Column) -> DataFrame:
-    """Add ``move`` to the listed rows' ``t``, and renew each row's ``share`` of its context and its
-    ``log_ratio`` to the share in the frozen model.
+    """Add ``move`` to the listed rows' ``t``, and renew every ``share`` and ``log_ratio``.
 
     Parameters are taken relative to the largest of their context, so that ``exp`` cannot overflow.
     """
