@@ -7,6 +7,8 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
 from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +19,21 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Without this option, Spark's JSON parser gives up on a string of over twenty million characters.
 ANY_STRING_LENGTH = {"maxStringLen": str(2**31 - 1)}
 
+# The intermediate tables made so far within the innermost ``scratch_tables`` block.
+_scratch_paths: ContextVar[list[str] | None] = ContextVar("scratch_paths", default=None)
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """Return ``path`` with its file system named, so that it means the same on every machine."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     files, location = _locate(spark, path)
     return files.exists(location)
@@ -87,15 +98,44 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     if not shared:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        shared = tempfile.mkdtemp(prefix="tunemill-")
-        spark.sparkContext.setCheckpointDir(shared)
-    files, location = _locate(spark, f"{shared}/tunemill/{purpose}-{uuid.uuid4().hex}")
-    return files.makeQualified(location).toString()
+        shared = _local_work_area()
+    return qualified(spark, f"{shared}/tunemill/{purpose}-{uuid.uuid4().hex}")
+
+
+@cache
+def _local_work_area() -> str:
+    return tempfile.mkdtemp(prefix="tunemill-")
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Return a new ``work_folder`` that the enclosing ``scratch_tables`` block, if any, will remove."""
+    path = work_folder(spark, purpose)
+    if (made := _scratch_paths.get()) is not None:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables made within the block when it ends.
+
+    Only folders that ``scratch_folder`` named are removed. Write whatever must outlive the block to a path of
+    its own.
+    """
+    made: list[str] = []
+    outer = _scratch_paths.set(made)
+    try:
+        yield
+    finally:
+        _scratch_paths.reset(outer)
+        for path in made:
+            files, location = _locate(spark, path)
+            files.delete(location, True)
 
 
 def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``df`` to a new table and read it back, which cuts its lineage and survives lost executors."""
-    path = path or work_folder(df.sparkSession, "table")
+    path = path or scratch_folder(df.sparkSession, "table")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -104,7 +144,7 @@ def deal(df: DataFrame, key: str, n_parts: int) -> list[DataFrame]:
     """Deal all rows into parts of about equal size, each of which can be read without the others."""
     if n_parts == 1:
         return [df]
-    path = work_folder(df.sparkSession, "parts")
+    path = scratch_folder(df.sparkSession, "parts")
     dealt = df.withColumn("part_no", F.pmod(F.xxhash64(key), F.lit(n_parts)))
     dealt.write.partitionBy("part_no").parquet(path)
     stored = df.sparkSession.read.schema(dealt.schema).parquet(path)

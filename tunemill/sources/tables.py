@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import islice
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,16 +61,21 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
     """Read a table with its declared schema, from a plain folder or from the output folder of a job.
 
-    Ask for ``spread`` before costly per-row work. A table too small to give every core a file or a row
-    group is then dealt out by its first column; a larger one is never shuffled for this.
+    Ask for ``spread`` before costly per-row work; see ``spread_if_small``.
     """
-    path = table_path(resolve(spark, data_dir), name)
-    table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        sizes = list(islice(filter(None, file_sizes(spark, path)), cores))
-        if len(sizes) < cores and sum(sizes) < cores * _ROW_GROUP_BYTES:
-            return table.repartition(cores, table.columns[0])
+    table = spark.read.schema(SCHEMAS[name]).parquet(table_path(resolve(spark, data_dir), name))
+    return spread_if_small(table) if spread else table
+
+
+def spread_if_small(table: DataFrame) -> DataFrame:
+    """Deal out a stored table by its first column if it is too small to give every core a file or a row group.
+
+    A larger table is never shuffled for this.
+    """
+    spark, files = table.sparkSession, table.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if 0 < len(files) < cores and sum(sum(file_sizes(spark, unquote(f))) for f in files) < cores * _ROW_GROUP_BYTES:
+        return table.repartition(cores, table.columns[0])
     return table
 
 
