@@ -52,7 +52,7 @@ def generate_answers(
     missing = chats.select("example_id", opening).join(replies.read(), "example_id", "left_anti")
     part_size = prompts_per_commit or PROMPTS_PER_CORE_AND_COMMIT * spark.sparkContext.defaultParallelism
     n_parts = math.ceil(missing.count() / part_size)
-    for part in deal(missing, "example_id", n_parts) if n_parts else []:
+    for part in deal(missing, ["example_id"], n_parts) if n_parts else []:
         answered = inference.generate_each(part, loaded, max_new_tokens)
         rows = answered.select("example_id", inference.each_reply())
         ended = F.array_contains("new_ids", loaded[0].tokenizer.eos_id)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -140,12 +140,12 @@ def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def deal(df: DataFrame, key: str, n_parts: int) -> list[DataFrame]:
+def deal(df: DataFrame, keys: Sequence[str], n_parts: int) -> list[DataFrame]:
     """Deal all rows into parts of about equal size, each of which can be read without the others."""
     if n_parts == 1:
         return [df]
     path = scratch_folder(df.sparkSession, "parts")
-    dealt = df.withColumn("part_no", F.pmod(F.xxhash64(key), F.lit(n_parts)))
+    dealt = df.withColumn("part_no", F.pmod(F.xxhash64(*keys), F.lit(n_parts)))
     dealt.write.partitionBy("part_no").parquet(path)
     stored = df.sparkSession.read.schema(dealt.schema).parquet(path)
     return [stored.where(F.col("part_no") == number).drop("part_no") for number in range(n_parts)]

@@ -74,7 +74,7 @@ class NeuralTrainer:
         self, model: NeuralModel, examples: DataFrame, weigh: Callable[[NeuralModel, DataFrame], DataFrame]
     ) -> NeuralModel:
         mean = square = 0.0
-        for number, step in enumerate(deal(examples, "example_id", self.steps), start=1):
+        for number, step in enumerate(deal(examples, ["example_id"], self.steps), start=1):
             gradient = model.gradient(weigh(model, step))
             mean = _MEAN_DECAY * mean + (1 - _MEAN_DECAY) * gradient
             square = _SQUARE_DECAY * square + (1 - _SQUARE_DECAY) * gradient**2
