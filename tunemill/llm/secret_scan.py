@@ -29,6 +29,9 @@ MIN_LOG_RATIO_PER_CHAR = 0.2
 PHRASES_PER_TEXT = 4
 PHRASE_WORDS = 3
 
+# What ruled lines and table borders repeat.
+LINE_ORNAMENTS = ["-", "=", "_", "/", "+", "+-", "-="]
+
 # Spans that start together are listed in this order.
 RULE_KINDS = ["assign", "access", "hex"]
 KINDS = [*RULE_KINDS, "random"]
@@ -120,8 +123,9 @@ def _spread_phrases(words: Column) -> Column:
 
 
 def _identifiers(phrase: Column) -> list[Column]:
-    """``two_words``, ``two/words/57``, ``TWO-WORDS``, ``TwoWords`` and ``twoWords57``."""
+    """Words and numbers in the styles of names, paths, queries and dates, and a ruled line."""
     number = F.pmod(F.xxhash64(phrase), F.pow(10, 1 + F.length(phrase) % 4).cast("bigint")).cast("string")
+    date = F.date_from_unix_date(F.pmod(F.hash(phrase), F.lit(25_000))).cast("string")
     capitalized = F.translate(F.initcap(phrase), " ", "")
     return [
         F.translate(phrase, " ", "_"),
@@ -129,6 +133,9 @@ def _identifiers(phrase: Column) -> list[Column]:
         F.upper(F.translate(phrase, " ", "-")),
         capitalized,
         F.concat(F.overlay(capitalized, F.substring(phrase, 1, 1), 1), number),
+        F.concat_ws("=", F.substring_index(phrase, " ", -1), F.translate(phrase, " ", "+")),
+        F.concat_ws("-", date, number),
+        F.repeat(F.lit(LINE_ORNAMENTS)[F.length(phrase) % len(LINE_ORNAMENTS)], 8),
     ]
 
 
