@@ -20,4 +20,4 @@ def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
     listed = capsys.readouterr().out.split()
-    assert {"sft_run", "stream_hourly_reward", "checkpoint_inference"} < set(cli.find_jobs()) < set(listed)
+    assert {"sft_run", "stream_hourly_reward", "generate_answers"} < set(cli.find_jobs()) < set(listed)

@@ -53,14 +53,6 @@ def each_reply() -> Column:
     return F.inline_outer("replies")
 
 
-def greedy_sequences(prompts: DataFrame, model: LanguageModel, max_new_tokens: int) -> DataFrame:
-    """Replace ``prompt`` by ``input_ids``, its tokens and those of the greedy reply from ``first_pos`` on."""
-    continued = model.continue_tokens(_encode_prompts(prompts, model), max_new_tokens, _no_seed())
-    reply_ids = F.col("continuations")[0]["new_ids"]
-    whole = {"input_ids": F.concat("input_ids", reply_ids), "first_pos": F.array_size("input_ids")}
-    return continued.withColumns(whole).drop("prompt", "continuations")
-
-
 def sample_groups(
     prompts: DataFrame, model: LanguageModel, n: int, seed: int | str, max_new_tokens: int
 ) -> DataFrame:

@@ -9,7 +9,6 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
-from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,14 +71,6 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
-def copy_files(spark: SparkSession, pattern: str, folder: str) -> None:
-    """Copy the files that match ``pattern`` into a new folder."""
-    copy, configuration = spark._jvm.org.apache.hadoop.fs.FileUtil.copy, spark._jsc.hadoopConfiguration()
-    delete_source = False
-    for path in glob(spark, pattern):
-        copy(*_locate(spark, path), *_locate(spark, f"{folder}/{basename(path)}"), delete_source, configuration)
-
-
 def write_json(spark: SparkSession, path: str, value: dict) -> None:
     write_bytes(spark, path, json.dumps(value, indent=2).encode())
 
