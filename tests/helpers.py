@@ -11,7 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -77,6 +77,32 @@ def executed_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+@contextmanager
+def recorded_plans(spark):
+    """Yield a list that gets the physical plan and the input files of each query that the block runs."""
+    plans = []
+
+    def recording(action):
+        def run(subject, *arguments, **options):
+            df = subject._df if isinstance(subject, DataFrameWriter) else subject
+            plans.append(f"{df._jdf.queryExecution().executedPlan().toString()}\nFiles: {df.inputFiles()}")
+            return action(subject, *arguments, **options)
+
+        return run
+
+    actions = {DataFrameWriter: "parquet json save", type(spark.range(0)): "collect count isEmpty toArrow"}
+    with pytest.MonkeyPatch.context() as patch:
+        for owner, names in actions.items():
+            for name in names.split():
+                patch.setattr(owner, name, recording(getattr(owner, name)))
+        yield plans
+
+
+def n_reads(plans: list[str], table: str) -> int:
+    """How many of the ``recorded_plans`` read the files of a table."""
+    return sum(f"/{table}.parquet" in plan.rpartition("Files: ")[2] for plan in plans)
+
+
 @contextmanager
 def session_settings(spark, settings: dict[str, str]):
     earlier = {key: spark.conf.get(key, None) for key in settings}
@@ -97,10 +123,10 @@ def stopped_before_publishing(part_of_path: str):
     """Expect the block's job to be stopped after writing a matching version but before marking it complete."""
     write_bytes = versions.write_bytes
 
-    def write_or_stop(spark, path: str, content: bytes) -> None:
+    def write_or_stop(spark, path: str, content: bytes, **options) -> None:
         if part_of_path in path:
             raise RuntimeError("stopped for the test")
-        write_bytes(spark, path, content)
+        write_bytes(spark, path, content, **options)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
         patch.setattr(versions, "write_bytes", write_or_stop)

@@ -27,6 +27,10 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.sql.adaptive.skewJoin.enabled": "true",
         # Recording the Python call site of every column expression makes plans much slower to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Large Arrow batches reach Python workers without loopback TCP, which has been seen to stall on them.
+        # The folder holds only the sockets, whose paths must be short.
+        "spark.python.unix.domain.socket.enabled": "true",
+        "spark.python.unix.domain.socket.dir": "/tmp",
     }
     return builder.config(map=defaults | (settings or {})).getOrCreate()
 

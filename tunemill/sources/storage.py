@@ -9,7 +9,9 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toString()
 
 
+def open_in_task(path: str) -> tuple[FileSystem, str]:
+    """Return the file system through which a Python task reaches a ``qualified`` path, and the path within it."""
+    return FileSystem.from_uri(path if path.startswith("/") else quote(path, "/:@"))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     files, location = _locate(spark, path)
     return files.exists(location)
@@ -52,10 +59,10 @@ def file_sizes(spark: SparkSession, path: str) -> Iterator[int]:
         yield listing.next().getLen()
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a file, failing if it exists."""
+def write_bytes(spark: SparkSession, path: str, content: bytes, overwrite: bool = False) -> None:
+    """Create a file. By default that fails if it exists."""
     files, location = _locate(spark, path)
-    stream = files.create(location, False)
+    stream = files.create(location, overwrite)
     try:
         stream.write(content)
     finally:
@@ -71,6 +78,21 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    files, location = _locate(spark, path)
+    files.mkdirs(location)
+
+
+def move_files(spark: SparkSession, source: str, pattern: str, target: str) -> None:
+    """Move the files that match ``pattern`` within ``source`` to the same places within ``target``."""
+    depth = pattern.count("/") + 1
+    for path in glob(spark, f"{source}/{pattern}"):
+        files, location = _locate(spark, path)
+        _, destination = _locate(spark, "/".join([target, *path.split("/")[-depth:]]))
+        if not (files.mkdirs(destination.getParent()) and files.rename(location, destination)):
+            raise OSError(f"cannot move {path} to {target}")
+
+
 def write_json(spark: SparkSession, path: str, value: dict) -> None:
     write_bytes(spark, path, json.dumps(value, indent=2).encode())
 
@@ -133,12 +155,15 @@ def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
 
 def deal(df: DataFrame, keys: Sequence[str], n_parts: int) -> list[DataFrame]:
     """Deal all rows into parts of about equal size, each of which can be read without the others."""
-    if n_parts == 1:
-        return [df]
+    return [df] if n_parts == 1 else store_parts(df, F.pmod(F.xxhash64(*keys), F.lit(n_parts)), n_parts)
+
+
+def store_parts(df: DataFrame, part_no: Column, n_parts: int) -> list[DataFrame]:
+    """Store ``df`` once, and return the rows of each ``part_no`` from 0 as a table of their own."""
     path = scratch_folder(df.sparkSession, "parts")
-    dealt = df.withColumn("part_no", F.pmod(F.xxhash64(*keys), F.lit(n_parts)))
-    dealt.write.partitionBy("part_no").parquet(path)
-    stored = df.sparkSession.read.schema(dealt.schema).parquet(path)
+    numbered = df.withColumn("part_no", part_no)
+    numbered.write.partitionBy("part_no").parquet(path)
+    stored = df.sparkSession.read.schema(numbered.schema).parquet(path)
     return [stored.where(F.col("part_no") == number).drop("part_no") for number in range(n_parts)]
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tunemill.sources.storage import file_sizes
+from tunemill.sources.storage import exists, file_sizes, qualified, read_json, write_json
 from tunemill.sources.versions import resolve
 
 MESSAGES = "array<struct<role:string,content:string>>"
@@ -51,6 +51,9 @@ SCHEMAS = {
 # The table that holds each kind of training example.
 DATASET_TABLES = {"chats": "chat_examples", "pairs": "preference_pairs", "math": "math_problems"}
 
+# Says where the tables are that a job's output refers to without holding a copy.
+LINKS_FILE = "linked_tables.json"
+
 _ROW_GROUP_BYTES = 128 * 2**20
 
 
@@ -58,12 +61,25 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def find_table(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Return where a table of a plain folder, or of the output folder of a job, is stored."""
+    folder = resolve(spark, data_dir)
+    links = read_json(spark, f"{folder}/{LINKS_FILE}") if exists(spark, f"{folder}/{LINKS_FILE}") else {}
+    return links.get(name, table_path(folder, name))
+
+
+def link_tables(spark: SparkSession, folder: str, data_dir: str, *names: str) -> None:
+    """Make tables of ``data_dir`` readable as tables of ``folder`` too."""
+    links = {name: qualified(spark, find_table(spark, data_dir, name)) for name in names}
+    write_json(spark, f"{folder}/{LINKS_FILE}", links)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
     """Read a table with its declared schema, from a plain folder or from the output folder of a job.
 
     Ask for ``spread`` before costly per-row work; see ``spread_if_small``.
     """
-    table = spark.read.schema(SCHEMAS[name]).parquet(table_path(resolve(spark, data_dir), name))
+    table = spark.read.schema(SCHEMAS[name]).parquet(find_table(spark, data_dir, name))
     return spread_if_small(table) if spread else table
 
 
@@ -88,7 +104,7 @@ def read_split(
 
 def read_checked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table, failing with a list of all columns that are missing or of the wrong type."""
-    stored = dict(spark.read.parquet(table_path(resolve(spark, data_dir), name)).dtypes)
+    stored = dict(spark.read.parquet(find_table(spark, data_dir, name)).dtypes)
     faults = []
     for field in StructType.fromDDL(SCHEMAS[name]):
         expected = field.dataType.simpleString()

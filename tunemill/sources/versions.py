@@ -3,6 +3,8 @@
 Every run writes a new numbered folder (``v000001``, ``v000002``, ...) and marks it complete as its last act.
 Readers take the newest complete one. A rerun therefore replaces the earlier output in one step, and a run
 that stops halfway changes nothing. Old versions are left for the owner's retention policy to remove.
+
+For programs outside this library, a text file ``CURRENT`` beside the versions names the one to read.
 """
 
 from __future__ import annotations
@@ -13,10 +15,11 @@ from posixpath import basename, dirname
 
 from pyspark.sql import SparkSession
 
-from tunemill.sources.storage import glob, read_json, work_folder, write_bytes, write_json
+from tunemill.sources.storage import glob, qualified, read_json, scratch_tables, work_folder, write_bytes, write_json
 
 VERSION_PATTERN = "v" + "[0-9]" * 6
 COMPLETE_MARKER = "_COMPLETE"
+POINTER_FILE = "CURRENT"
 
 
 def version_number(version: str) -> int:
@@ -34,29 +37,42 @@ def resolve(spark: SparkSession, folder: str) -> str:
     return current_version(spark, folder) or folder
 
 
+def identify(spark: SparkSession, folder: str) -> str:
+    """Return a name for an input that stays the same however its path is spelled, and changes with its version."""
+    return qualified(spark, resolve(spark, folder))
+
+
 @contextmanager
 def publish(spark: SparkSession, folder: str | None) -> Iterator[str]:
     """Yield the path of a new version, which becomes current if the block ends without an error.
 
-    Without a ``folder``, the version goes to a new one in the shared work area. A folder has one writer at a
-    time.
+    Intermediate tables made within the block are then removed. Without a ``folder``, the version goes to a new
+    one in the shared work area. A folder has one writer at a time.
     """
     folder = folder or work_folder(spark, "output")
-    earlier = glob(spark, f"{folder}/{VERSION_PATTERN}")
-    version = f"{folder}/v{version_number(earlier[-1]) + 1 if earlier else 1:06d}"
-    yield version
-    write_bytes(spark, f"{version}/{COMPLETE_MARKER}", b"")
+    with _new_version(spark, folder) as version:
+        yield version
+    write_bytes(spark, f"{folder}/{POINTER_FILE}", f"{basename(version)}\n".encode(), overwrite=True)
 
 
 def publish_once(spark: SparkSession, folder: str, write: Callable[[str], object]) -> str:
-    """Return the current version of ``folder``, first calling ``write`` to make one if there is none."""
+    """Return the current version of one piece of a job, first calling ``write`` to make it if there is none."""
     version = current_version(spark, folder)
     if version is None:
-        with publish(spark, folder) as version:
+        with _new_version(spark, folder) as version:
             write(version)
     return version
 
 
+@contextmanager
+def _new_version(spark: SparkSession, folder: str) -> Iterator[str]:
+    earlier = glob(spark, f"{folder}/{VERSION_PATTERN}")
+    version = f"{folder}/v{version_number(earlier[-1]) + 1 if earlier else 1:06d}"
+    with scratch_tables(spark):
+        yield version
+    write_bytes(spark, f"{version}/{COMPLETE_MARKER}", b"")
+
+
 def resumable_folder(spark: SparkSession, folder: str | None, **settings: object) -> str:
     """Return the folder for a job that can be resumed, refusing one that was begun with other settings."""
     folder = folder or work_folder(spark, "output")
