@@ -9,12 +9,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force as brute
-from tests.helpers import assert_same_rows, rows_of, session_settings, stopped_before_publishing, stored_rows
-from tunemill.models.ngram import NgramModel
+from tests.helpers import (
+    assert_same_rows,
+    recorded_plans,
+    rows_of,
+    session_settings,
+    stopped_before_publishing,
+    stored_rows,
+)
+from tunemill.models.ngram import ROW_BYTES, NgramModel, in_groups
 from tunemill.operators import inference
 from tunemill.operators.prompts import prepare_math_prompts
 from tunemill.plans import generation, scoring
 from tunemill.sources.tables import read_table
+from tunemill.sources.versions import publish
 
 also_on_empty_tables = pytest.mark.parametrize(
     "data_dir", ["sample_dir", "awkward_dir", "empty_dir"], indirect=True
@@ -50,8 +58,8 @@ def test_generation_resumes_without_redoing_or_repeating_replies(spark, awkward_
         return generation.generate_answers(spark, awkward_dir, str(tmp_path), **options)
 
     with stopped_before_publishing("replies/000000002"):
-        run(max_new_tokens=9, prompts_per_commit=12)
-    finished = {path: path.stat().st_mtime_ns for path in tmp_path.glob("replies/00000000[01]/*/part-*")}
+        run(max_new_tokens=9)
+    finished = {path: path.stat().st_mtime_ns for path in tmp_path.glob("replies/00000000[01]/**/part-*")}
     assert finished
 
     assert_same_rows(run(max_new_tokens=9, prompts_per_commit=20), expected_replies(awkward_dir, 9))
@@ -63,6 +71,25 @@ def test_generation_resumes_without_redoing_or_repeating_replies(spark, awkward_
         run(max_new_tokens=10)
 
 
+def test_generation_does_not_resume_with_other_chats_or_another_checkpoint(spark, empty_dir, awkward_dir, tmp_path):
+    checkpoints, model = f"{tmp_path}/checkpoints", NgramModel.load(spark, awkward_dir, "base")
+
+    def run(data_dir, model_dir):
+        generation.generate_answers(spark, data_dir, f"{tmp_path}/replies", ["base"], model_dir)
+
+    with publish(spark, checkpoints) as version:
+        model.save(version)
+    run(empty_dir, checkpoints)
+    run(f"file://{empty_dir}/", checkpoints)
+    for data_dir, model_dir in [(awkward_dir, checkpoints), (empty_dir, awkward_dir)]:
+        with pytest.raises(ValueError, match="was begun with"):
+            run(data_dir, model_dir)
+    with publish(spark, checkpoints) as version:
+        model.save(version)
+    with pytest.raises(ValueError, match="was begun with"):
+        run(empty_dir, checkpoints)
+
+
 @also_on_empty_tables
 def test_probe_models(spark, data_dir):
     models, expected = stored_models(data_dir), []
@@ -136,7 +163,7 @@ def test_samples_depend_on_the_seed_and_not_on_how_work_is_divided(spark, small_
 
 def test_a_model_too_large_to_broadcast_gives_the_same_results(spark, awkward_dir):
     small = NgramModel.load(spark, awkward_dir, "instruct")
-    large = replace(small, broadcast_rows=10)
+    large = replace(small, broadcast_bytes=10 * ROW_BYTES)
     prompts = prepare_math_prompts(read_table(spark, awkward_dir, "math_problems"))
     chats = read_table(spark, awkward_dir, "chat_examples")
     uses = [
@@ -148,6 +175,42 @@ def test_a_model_too_large_to_broadcast_gives_the_same_results(spark, awkward_di
         assert_same_rows(use(large), use(small))
 
 
+def test_a_large_model_generates_in_as_many_queries_whatever_the_token_limit(spark, small_dir):
+    small = NgramModel.load(spark, small_dir, "base")
+    prompts = prepare_math_prompts(read_table(spark, small_dir, "math_problems"))
+    n_queries = []
+    for limit in (3, 300):
+        large = replace(small, broadcast_bytes=1_000 * ROW_BYTES)
+        with recorded_plans(spark) as plans:
+            rows = rows_of(inference.sample_rollouts(prompts, large, max_new_tokens=limit))
+        n_queries.append(len(plans))
+        assert max(len(row["new_ids"]) for row in rows) == limit
+        assert_same_rows(rows, inference.sample_rollouts(prompts, small, max_new_tokens=limit))
+    assert n_queries == [4, 4]
+    assert_same_rows(inference.generate(prompts, large, 300), inference.generate(prompts, small, 300))
+
+
+@pytest.mark.parametrize("broadcast_bytes", [10 * ROW_BYTES, 10**8])
+def test_a_model_without_the_empty_context_is_refused_at_any_size(spark, awkward_dir, broadcast_bytes):
+    model = NgramModel.load(spark, awkward_dir, "instruct")
+    broken = replace(model, weights=model.weights.where("context.prev1_id >= 0"), broadcast_bytes=broadcast_bytes)
+    chats = read_table(spark, awkward_dir, "chat_examples")
+    with pytest.raises(ValueError, match="does not list the empty context"):
+        inference.generate(chats.withColumnRenamed("messages", "prompt"), broken, 5)
+    with pytest.raises(ValueError, match="does not list the empty context"):
+        inference.chat_logprobs(chats, {"logp": broken})
+
+
+def test_all_models_are_compared_within_a_small_budget(spark, small_dir):
+    sizes = Counter(pq.read_table(f"{small_dir}/model_weights.parquet")["model"].to_pylist())
+    most_rows = sizes["base"] + sizes["dpo"]
+    groups = [[model.name for model in group] for group in in_groups(spark, small_dir, most_rows * ROW_BYTES)]
+    assert groups[0] == ["base", "dpo"] and sum(groups, []) == sorted(sizes)
+    assert all(sum(sizes[name] for name in group) <= most_rows for group in groups)
+    for job in (generation.evaluate_models, scoring.model_perplexity):
+        assert_same_rows(job(spark, small_dir, broadcast_bytes=most_rows * ROW_BYTES), job(spark, small_dir))
+
+
 def test_an_unknown_model_is_reported(spark, awkward_dir):
     with pytest.raises(ValueError, match="'missing' is not stored"):
         scoring.token_logprobs(spark, awkward_dir, model="missing")

@@ -40,7 +40,8 @@ def advantage_scale(squared_deviations: Column, group_size: Column) -> Column:
 def scaled_advantages(rewards: Column) -> Column:
     """The scaled advantage of each reward in a list that holds one whole group.
 
-    Each sum is handed on by its aggregate's last step, so it is computed once and not once per reward.
+    Each sum is handed on by its aggregate's last step, so it is computed once and not once per reward. Equal
+    rewards give exactly 0, even where their mean would be rounded.
     """
     size = F.array_size(rewards)
 
@@ -50,4 +51,5 @@ def scaled_advantages(rewards: Column) -> Column:
 
         return F.aggregate(rewards, F.lit(0.0), lambda so_far, reward: so_far + (reward - total / size) ** 2, scaled)
 
-    return F.aggregate(rewards, F.lit(0.0), lambda so_far, reward: so_far + reward, centred)
+    advantages = F.aggregate(rewards, F.lit(0.0), lambda so_far, reward: so_far + reward, centred)
+    return F.when(F.array_min(rewards) == F.array_max(rewards), F.array_repeat(F.lit(0.0), size)).otherwise(advantages)

@@ -18,15 +18,23 @@ class ChatTemplate:
     roles: Mapping[str, tuple[str, str]]
     cue: str = ""
 
+    @classmethod
+    def from_dict(cls, stored: Mapping) -> ChatTemplate:
+        return cls({role: tuple(markup) for role, markup in stored["roles"].items()}, stored.get("cue", ""))
 
-# The template for models that bring none. It has no cue.
-FALLBACK_TEMPLATE = ChatTemplate(
-    {
-        "system": ("System: ", "\n"),
-        "user": ("User: ", "\n"),
-        "assistant": ("Assistant: ", f" {END_OF_TEXT}"),
-    }
-)
+
+def fallback_template(eos_token: str = END_OF_TEXT) -> ChatTemplate:
+    """The template for models that bring none. It has no cue, and closes a reply with the model's end token."""
+    return ChatTemplate(
+        {
+            "system": ("System: ", "\n"),
+            "user": ("User: ", "\n"),
+            "assistant": ("Assistant: ", f" {eos_token}"),
+        }
+    )
+
+
+FALLBACK_TEMPLATE = fallback_template()
 
 # A template that marks the start and end of every turn.
 TURN_TEMPLATE = ChatTemplate(

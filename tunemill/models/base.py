@@ -15,6 +15,7 @@ from tunemill.functions.templates import ChatTemplate
 
 
 class Tokenizer(Protocol):
+    eos_token: str
     eos_id: int
 
     # For use inside a task: the unstripped texts of a batch of id lists.
@@ -28,6 +29,8 @@ class Tokenizer(Protocol):
 
 
 class LanguageModel(Protocol):
+    """Implement this to use another model runtime with the operators of ``tunemill.operators.inference``."""
+
     name: str
     tokenizer: Tokenizer
     template: ChatTemplate | None
@@ -53,6 +56,15 @@ class LanguageModel(Protocol):
         without such tokens keeps one row, in which these are null.
         """
 
+    @staticmethod
+    def partial_scores(sequences: DataFrame, models: Mapping[str, Self], first_pos: Column) -> DataFrame:
+        """Like ``score_tokens``, for a caller that only sums: a row may stand for any number of a sequence's tokens."""
+
+
+def read_alike(one: LanguageModel, other: LanguageModel) -> bool:
+    """Whether two models turn the same messages into the same tokens."""
+    return one.tokenizer is other.tokenizer and one.template == other.template
+
 
 def continuations(
     generate: Callable[[pa.ListArray, np.ndarray | None], pa.ListArray],

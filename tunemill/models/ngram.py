@@ -3,32 +3,41 @@
 A token is predicted from the longest listed context that ends the text so far. Its probability is
 ``(w + 1) / (W + V)``: ``w`` is its weight there, ``W`` the context's total and ``V`` the vocabulary size.
 
-A model of up to ``broadcast_rows`` rows is broadcast. A larger one stays distributed and is applied by joins,
-which is slower and gives the same results, sampled tokens included.
+A model that fits in ``broadcast_bytes`` is broadcast. A larger one scores by joins and generates from
+memory-mapped shards, which is slower and gives the same results, sampled tokens included.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
-from functools import cached_property
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
+from functools import cache, cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunemill.defaults import END_OF_TEXT
+from tunemill.functions.numbers import list_sum
 from tunemill.functions.templates import ChatTemplate
-from tunemill.models.base import explode_scores
+from tunemill.models.base import explode_scores, read_alike
 from tunemill.models.ngram_broadcast import BroadcastWeights
 from tunemill.models.ngram_joins import JoinedWeights, token_windows
-from tunemill.models.ngram_layout import CONTEXT, ENTRY
+from tunemill.models.ngram_layout import CONTEXT, ENTRY, context_of
+from tunemill.models.ngram_shards import ShardedWeights
 from tunemill.models.tokenizers import VocabularyTokenizer
-from tunemill.models.windows import NO_TOKEN
-from tunemill.sources.storage import materialize
+from tunemill.sources.storage import exists, materialize, read_json, write_json
 from tunemill.sources.tables import read_table, table_path
+from tunemill.sources.versions import resolve
+
+# What one model, or one group of ``in_groups``, may take in each worker, and about what one of its rows takes.
+BROADCAST_BYTES = 512 * 2**20
+ROW_BYTES = 128
 
-BROADCAST_ROWS = 4_000_000
 MAX_STORED_MODELS = 1_000
 
+# Holds the template and end token of each model in a folder. Without it, models have neither of their own.
+SETTINGS_FILE = "model_settings.json"
+
 
 @dataclass(frozen=True, eq=False)
 class NgramModel:
@@ -38,12 +47,12 @@ class NgramModel:
     weights: DataFrame
     tokenizer: VocabularyTokenizer
     template: ChatTemplate | None = None
-    broadcast_rows: int = BROADCAST_ROWS
+    broadcast_bytes: int = BROADCAST_BYTES
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, name: str) -> NgramModel:
         """Read a model from a folder with the tables ``model_weights`` and ``tokenizer_vocab``."""
-        return cls(name, _read_weights(spark, folder, name), VocabularyTokenizer.load(spark, folder))
+        return load_models(spark, folder, [name])[0]
 
     def sibling(self, folder: str, name: str) -> NgramModel:
         return replace(self, name=name, weights=_read_weights(self.weights.sparkSession, folder, name))
@@ -52,24 +61,32 @@ class NgramModel:
         return replace(self, name=name, weights=weights.select(*ENTRY, "weight"))
 
     def save(self, folder: str) -> NgramModel:
-        rows = self.weights.select(F.lit(self.name).alias("model"), "context.*", "next_id", "weight")
-        rows.write.parquet(table_path(folder, "model_weights"))
-        self.tokenizer.table.write.parquet(table_path(folder, "tokenizer_vocab"))
+        save_models([self], folder)
         return self.sibling(folder, self.name)
 
+    def release(self) -> None:
+        """Free the executors' copies of the model. Results that are computed later fetch it again."""
+        if broadcast := vars(self).pop("_broadcast", None):
+            broadcast.release()
+
     def continue_tokens(self, prompts: DataFrame, max_new_tokens: int, seeds: Column) -> DataFrame:
-        return (self._broadcast or self._joined).continue_tokens(prompts, max_new_tokens, seeds)
+        return (self._broadcast or self._shards).continue_tokens(prompts, max_new_tokens, seeds)
 
     @staticmethod
     def score_tokens(sequences: DataFrame, models: Mapping[str, NgramModel], first_pos: Column) -> DataFrame:
-        if all(model._broadcast for model in models.values()):
-            logps = {column: model._broadcast.logps(first_pos) for column, model in models.items()}
+        if logps := _broadcast_logps(models, first_pos):
             return explode_scores(sequences, logps, first_pos)
         tokens = token_windows(sequences, first_pos)
         for column, model in models.items():
-            tokens = model._joined.with_logp(tokens, column)
+            tokens = model._joined().with_logp(tokens, column)
         return tokens.drop(*CONTEXT).withColumnRenamed("next_id", "token_id")
 
+    @staticmethod
+    def partial_scores(sequences: DataFrame, models: Mapping[str, NgramModel], first_pos: Column) -> DataFrame:
+        if logps := _broadcast_logps(models, first_pos):
+            return sequences.withColumns({column: list_sum(own) for column, own in logps.items()}).drop("input_ids")
+        return NgramModel.score_tokens(sequences, models, first_pos).drop("pos", "token_id")
+
     def partial_uses(
         self, sequences: DataFrame, first_pos: Column | int, amount: Column | int, by: Sequence[str] = ()
     ) -> DataFrame:
@@ -80,7 +97,7 @@ class NgramModel:
         """
         amounts = F.lit(amount).cast("double").alias("amount")
         inputs = sequences.select(*by, "input_ids", F.lit(first_pos).alias("first_pos"), amounts)
-        return (self._broadcast or self._joined).uses(inputs, by)
+        return (self._broadcast or self._joined()).uses(inputs, by)
 
     def uses(self, sequences: DataFrame, first_pos: Column | int, amount: Column | int = 1) -> DataFrame:
         """Return ``partial_uses`` added up over all sequences."""
@@ -88,35 +105,84 @@ class NgramModel:
         return self.partial_uses(sequences, first_pos, amount).groupBy(*ENTRY, "is_listed").agg(*sums)
 
     def as_lookup(self, table: DataFrame) -> DataFrame:
-        """Prepare a table of about the model's size for a join: broadcast it if the model is, else store it.
+        """Prepare a table of numbers for a join: broadcast it if it is sure to fit the budget, else store it.
 
-        In a join with a stored table, adaptive execution can split the partitions of frequent contexts.
+        The table may have a row for each entry of the model and one more for each context. In a join with a
+        stored table, adaptive execution can split the partitions of frequent contexts.
         """
-        return F.broadcast(table) if self._broadcast else materialize(table)
+        row_bytes = ROW_BYTES + 8 * len(table.columns)
+        fits = self._broadcast and 2 * self._broadcast.n_rows * row_bytes <= self.broadcast_bytes
+        return F.broadcast(table) if fits else materialize(table)
 
     @cached_property
     def _broadcast(self) -> BroadcastWeights | None:
-        rows = self.weights.select("context.*", "next_id", "weight").limit(self.broadcast_rows + 1).toArrow()
-        if rows.num_rows > self.broadcast_rows:
-            return None
-        if NO_TOKEN not in rows[CONTEXT[-1]].to_numpy():
+        """The model on every executor, or None if it is too large. Every use asks this first, so it also validates."""
+        most_rows = self.broadcast_bytes // ROW_BYTES
+        flat = self.weights.select("context.*", "next_id", "weight", (F.col("context") == context_of()).alias("empty"))
+        rows = flat.limit(most_rows + 1).toArrow()
+        if not rows["empty"].to_numpy().any() and flat.where("empty").isEmpty():
             raise ValueError(f"model {self.name!r} is not stored or does not list the empty context")
-        return BroadcastWeights(self.weights.sparkSession, rows, self.tokenizer)
+        return BroadcastWeights(self.weights.sparkSession, rows, self.tokenizer) if rows.num_rows <= most_rows else None
 
     @cached_property
+    def _shards(self) -> ShardedWeights:
+        return ShardedWeights(self.weights, self.tokenizer, max(self.broadcast_bytes // ROW_BYTES, 1))
+
     def _joined(self) -> JoinedWeights:
         return JoinedWeights(self.weights, self.tokenizer)
 
 
-def load_models(spark: SparkSession, folder: str, names: Sequence[str] | None = None) -> list[NgramModel]:
-    """Read the named models of a folder, by default all in order of name. They share one tokenizer."""
-    if names is None:
-        stored = read_table(spark, folder, "model_weights").select("model").distinct()
-        names = sorted(row.model for row in stored.take(MAX_STORED_MODELS + 1))
-        if len(names) > MAX_STORED_MODELS:
-            raise ValueError(f"{folder} holds over {MAX_STORED_MODELS} models; name the ones to use")
-    tokenizer = VocabularyTokenizer.load(spark, folder)
-    return [NgramModel(name, _read_weights(spark, folder, name), tokenizer) for name in names]
+def load_models(spark: SparkSession, folder: str, names: Sequence[str]) -> list[NgramModel]:
+    """Read the named models of a folder, each with its own template and end token if it has them."""
+    settings_path = f"{resolve(spark, folder)}/{SETTINGS_FILE}"
+    settings = read_json(spark, settings_path) if exists(spark, settings_path) else {}
+
+    @cache
+    def tokenizer(eos_token: str) -> VocabularyTokenizer:
+        return VocabularyTokenizer.load(spark, folder, eos_token)
+
+    def load(name: str, template: dict | None = None, eos_token: str = END_OF_TEXT) -> NgramModel:
+        own_template = template and ChatTemplate.from_dict(template)
+        return NgramModel(name, _read_weights(spark, folder, name), tokenizer(eos_token), own_template)
+
+    return [load(name, **settings.get(name, {})) for name in names]
+
+
+def save_models(models: Sequence[NgramModel], folder: str) -> None:
+    """Write models that share a vocabulary to a new folder, with that vocabulary, their templates and end tokens."""
+    rows = (one.weights.select(F.lit(one.name).alias("model"), "context.*", "next_id", "weight") for one in models)
+    reduce(DataFrame.union, rows).write.parquet(table_path(folder, "model_weights"))
+    vocabulary = models[0].tokenizer.table
+    vocabulary.write.parquet(table_path(folder, "tokenizer_vocab"))
+    settings = {
+        one.name: {"template": one.template and asdict(one.template), "eos_token": one.tokenizer.eos_token}
+        for one in models
+    }
+    write_json(vocabulary.sparkSession, f"{folder}/{SETTINGS_FILE}", settings)
+
+
+def in_groups(spark: SparkSession, folder: str, broadcast_bytes: int = BROADCAST_BYTES) -> Iterator[list[NgramModel]]:
+    """Yield all models of a folder by name, in groups that read text alike and fit the budget together.
+
+    A group is released when the next is asked for, so its results must be stored by then. A model that exceeds
+    the budget alone is a group of its own, and is not broadcast.
+    """
+    sizes = dict(read_table(spark, folder, "model_weights").groupBy("model").count().take(MAX_STORED_MODELS + 1))
+    if not 0 < len(sizes) <= MAX_STORED_MODELS:
+        raise ValueError(f"{folder} must hold from 1 to {MAX_STORED_MODELS} models")
+    groups: list[list[NgramModel]] = []
+    for model in load_models(spark, folder, sorted(sizes)):
+        joined = [*groups[-1], model] if groups else []
+        fits = sum(sizes[one.name] for one in joined) * ROW_BYTES <= broadcast_bytes
+        if not joined or not fits or not read_alike(joined[0], model):
+            groups.append([])
+        groups[-1].append(replace(model, broadcast_bytes=broadcast_bytes))
+    for group in groups:
+        try:
+            yield group
+        finally:
+            for model in group:
+                model.release()
 
 
 def merge_entries(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -130,6 +196,12 @@ def merge_entries(left: DataFrame, right: DataFrame) -> DataFrame:
     return both.repartition("context").groupBy(ENTRY).agg(*sums)
 
 
+def _broadcast_logps(models: Mapping[str, NgramModel], first_pos: Column) -> dict[str, Column] | None:
+    """Each model's list of log-probabilities, unless one of them is too large to broadcast."""
+    broadcasts = {column: model._broadcast for column, model in models.items()}
+    return {column: one.logps(first_pos) for column, one in broadcasts.items()} if all(broadcasts.values()) else None
+
+
 def _read_weights(spark: SparkSession, folder: str, name: str) -> DataFrame:
     rows = read_table(spark, folder, "model_weights").where(F.col("model") == name)
     return rows.select(F.struct(*CONTEXT).alias("context"), "next_id", "weight")

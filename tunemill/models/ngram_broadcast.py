@@ -86,7 +86,10 @@ class BroadcastWeights:
 
     def __init__(self, spark: SparkSession, rows: pa.Table, tokenizer: VocabularyTokenizer):
         self._shared = spark.sparkContext.broadcast(ContextIndex(rows, tokenizer.token_ids))
-        self._tokenizer = tokenizer
+        self._tokenizer, self.n_rows = tokenizer, rows.num_rows
+
+    def release(self) -> None:
+        self._shared.unpersist()
 
     def continue_tokens(self, prompts: DataFrame, max_new_tokens: int, seeds: Column) -> DataFrame:
         shared, eos_id = self._shared, self._tokenizer.eos_id

@@ -1,24 +1,21 @@
 """A next-token table that is too large to broadcast, applied by joins.
 
-Tokens are joined once per context length and once for their weight. Generation takes one such pass per new
-token. The tables on the model's side are written out first, because adaptive execution splits the partitions
-of frequent contexts only in a join of two plain shuffles.
+Tokens are joined once per context length and once for their weight. The tables on the model's side are written
+out first, because adaptive execution splits the partitions of frequent contexts only in a join of two plain
+shuffles.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunemill.models.ngram_layout import CONTEXT, ENTRY, after_empty_context, context_of, last_window
+from tunemill.models.ngram_layout import CONTEXT, ENTRY, after_empty_context, context_of
 from tunemill.models.tokenizers import VocabularyTokenizer
-from tunemill.models.windows import NO_TOKEN, random_bits
-from tunemill.sources.storage import materialize, work_folder
+from tunemill.models.windows import NO_TOKEN
+from tunemill.sources.storage import materialize
 
 
 def token_windows(sequences: DataFrame, first_pos: Column) -> DataFrame:
@@ -43,7 +40,7 @@ def token_windows(sequences: DataFrame, first_pos: Column) -> DataFrame:
 
 
 class JoinedWeights:
-    """Generating, scoring and tallying for ``NgramModel``, with the weights left as a table."""
+    """Scoring and tallying for ``NgramModel``, with the weights left as a table."""
 
     def __init__(self, weights: DataFrame, tokenizer: VocabularyTokenizer):
         self._weights, self._tokenizer = weights, tokenizer
@@ -80,58 +77,3 @@ class JoinedWeights:
         weighted = self.with_context(tokens).join(self._weights, ENTRY, "left")
         is_listed = F.isnotnull("weight").alias("is_listed")
         return weighted.select(*kept, *ENTRY, is_listed, F.lit(1).cast("bigint").alias("n_uses"), "amount")
-
-    def continue_tokens(self, prompts: DataFrame, max_new_tokens: int, seeds: Column) -> DataFrame:
-        """Extend each distinct start by one token per pass, storing every pass in the shared work area."""
-        spark = prompts.sparkSession
-        start = {"_window": last_window("input_ids"), "_seeds": seeds}
-        keyed, passes = materialize(prompts.withColumns(start)), work_folder(spark, "generation")
-        requests = keyed.select(*start).distinct().select("*", F.posexplode("_seeds").alias("place", "seed"))
-        state = materialize(requests.withColumn("new_ids", F.array().cast("array<bigint>")), f"{passes}/start")
-
-        window = last_window(F.concat("_window", "new_ids"))
-        latest = {name: window[place] for place, name in enumerate(CONTEXT)}
-        is_full = F.array_size("new_ids") >= max_new_tokens
-        ended = is_full | F.array_contains("new_ids", self._tokenizer.eos_id)
-        for step in range(max_new_tokens):
-            running = state.where(~ended)
-            if running.isEmpty():
-                break
-            options = self.with_context(running.withColumns(latest)).join(self._followers, "context")
-            token = F.when(F.isnull("seed"), F.col("favourite")).otherwise(self._drawn_token(step))
-            extended = options.select(*requests.columns, F.array_append("new_ids", token).alias("new_ids"))
-            state = materialize(extended, f"{passes}/{step}")
-
-        finished = spark.read.schema(state.schema).parquet(f"{passes}/*").where(ended)
-        decoded = finished.withColumn("item", F.struct("new_ids", self._tokenizer.decode("new_ids").alias("text")))
-        in_order = F.sort_array(F.collect_list(F.struct("place", "item")))["item"]
-        continued = materialize(decoded.groupBy(*start).agg(in_order.alias("continuations")))
-        return keyed.join(continued, list(start)).drop(*start)
-
-    @cached_property
-    def _followers(self) -> DataFrame:
-        """Per context: its favourite token, and all its tokens by id with their cumulative weight."""
-        through = F.sum("weight").over(Window.partitionBy("context").orderBy("next_id"))
-        return materialize(
-            self._weights.withColumn("through", through)
-            .groupBy("context")
-            .agg(
-                F.min_by("next_id", F.struct(-F.col("weight"), "next_id")).alias("favourite"),
-                F.sort_array(F.collect_list(F.struct("through", "next_id"))).alias("followers"),
-            )
-        )
-
-    def _drawn_token(self, step: int) -> Column:
-        """Draw a ticket: there is one per unit of weight, then one per vocabulary token."""
-        token_ids = self._tokenizer.token_ids
-
-        @F.arrow_udf("ticket bigint, unweighted_id bigint")
-        def draw_tickets(seeds: pa.Array, totals: pa.Array) -> pa.Array:
-            tickets = random_bits(seeds.to_numpy(), step) % (totals.to_numpy() + len(token_ids))
-            unweighted = token_ids[np.maximum(tickets - totals.to_numpy(), 0)]
-            return pa.StructArray.from_arrays([tickets, unweighted], ["ticket", "unweighted_id"])
-
-        draw = draw_tickets(F.zeroifnull("seed"), "total")
-        tickets = F.array_repeat(draw["ticket"], F.array_size("followers"))
-        reached = F.zip_with("followers", tickets, lambda one, ticket: F.when(one["through"] > ticket, one))
-        return F.coalesce(F.array_min(reached)["next_id"], draw["unweighted_id"])

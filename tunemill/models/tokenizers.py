@@ -30,19 +30,19 @@ MAX_VOCABULARY_SIZE = 2_000_000
 class VocabularyTokenizer:
     """Cuts text from left to right into the longest tokens of a ``(token_id, token, is_special)`` table."""
 
-    def __init__(self, table: DataFrame):
+    def __init__(self, table: DataFrame, eos_token: str = END_OF_TEXT):
         spark = table.sparkSession
         ship_package(spark)
         rows = table.limit(MAX_VOCABULARY_SIZE + 1).toArrow().sort_by("token_id")
         if rows.num_rows > MAX_VOCABULARY_SIZE:
             raise ValueError(f"a vocabulary may have at most {MAX_VOCABULARY_SIZE} tokens")
         ids = dict(zip(rows["token"].to_pylist(), rows["token_id"].to_pylist()))
-        if missing := {END_OF_TEXT, UNKNOWN} - ids.keys():
+        if missing := {eos_token, UNKNOWN} - ids.keys():
             raise ValueError(f"the vocabulary lacks {sorted(missing)}")
 
-        self.table = table
+        self.table, self.eos_token = table, eos_token
         self.token_ids = rows["token_id"].to_numpy()
-        self.size, self.eos_id, self.unknown_id = len(ids), ids[END_OF_TEXT], ids[UNKNOWN]
+        self.size, self.eos_id, self.unknown_id = len(ids), ids[eos_token], ids[UNKNOWN]
         by_word = not any(" " in token.lstrip(" ") for token in ids)
         prefixes = {token[:end]: None for token in ids for end in range(1, len(token))} | ids
         shared = spark.sparkContext.broadcast((prefixes, rows.filter(pc.invert(rows["is_special"]))))
@@ -62,8 +62,8 @@ class VocabularyTokenizer:
         self.decode_batch = decode_ids
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> VocabularyTokenizer:
-        return cls(read_table(spark, folder, "tokenizer_vocab"))
+    def load(cls, spark: SparkSession, folder: str, eos_token: str = END_OF_TEXT) -> VocabularyTokenizer:
+        return cls(read_table(spark, folder, "tokenizer_vocab"), eos_token)
 
     def encode(self, text: Column | str) -> Column:
         return self._encode_texts(text)
@@ -77,7 +77,7 @@ class SubwordTokenizer:
 
     def __init__(self, spark: SparkSession, definition: str, eos_token: str = END_OF_TEXT):
         ship_package(spark)
-        self.definition, self.eos_token = definition, eos_token
+        self.eos_token = eos_token
         self.eos_id = _open_tokenizer(definition).token_to_id(eos_token)
         if self.eos_id is None:
             raise ValueError(f"the tokenizer has no token {eos_token!r}")

@@ -44,7 +44,7 @@ def extend_windows(
     copies = np.arange(len(windows))
     if seeds is None:
         windows, copies = np.unique(windows, axis=0, return_inverse=True)
-    tokens = np.empty((len(windows), limit), np.int32)
+    tokens = np.empty((len(windows), limit), windows.dtype)
     lengths = np.zeros(len(windows), np.int32)
     running = np.arange(len(windows))
     for step in range(limit):

@@ -1,7 +1,7 @@
 """Applying language models to tables: generating, sampling, scoring, probing and evaluating.
 
-Where an operator takes several models, they are of one kind and share a tokenizer and template, so that
-the text is rendered and tokenized once.
+Where an operator takes several models, they are of one kind. Text is rendered and tokenized once for those that
+share a tokenizer and template, as models that score side by side must.
 """
 
 from __future__ import annotations
@@ -15,17 +15,24 @@ from tunemill.defaults import DPO_BETA, GROUP_SIZE, MAX_NEW_TOKENS
 from tunemill.functions.answers import box_reward, exact_match_reward, first_box
 from tunemill.functions.messages import build_prompt, message_at
 from tunemill.functions.numbers import scaled_advantages
-from tunemill.functions.templates import render_chat
+from tunemill.functions.templates import fallback_template, render_chat
 from tunemill.functions.text import strip
-from tunemill.models.base import LanguageModel
+from tunemill.models.base import LanguageModel, read_alike
 from tunemill.operators.losses import dpo_loss, pair_log_ratios
 from tunemill.operators.ordering import number_rows
 from tunemill.operators.pairs import SIDES, explode_sides, split_preference_prompt, usable_pairs
+from tunemill.operators.rewards import RewardFunction, group_rewards
 
 
 def chat_ids(messages: Column | str, model: LanguageModel, add_generation_prompt: bool = False) -> Column:
     """The tokens of messages as the model's template renders them."""
-    return model.tokenizer.encode(render_chat(messages, model.template, add_generation_prompt))
+    template = model.template or fallback_template(model.tokenizer.eos_token)
+    return model.tokenizer.encode(render_chat(messages, template, add_generation_prompt))
+
+
+def encode_prompts(prompts: DataFrame, model: LanguageModel) -> DataFrame:
+    """Add ``input_ids``, the tokens of each ``prompt`` and of the model's cue for a reply."""
+    return prompts.withColumn("input_ids", chat_ids("prompt", model, add_generation_prompt=True))
 
 
 def generate(prompts: DataFrame, model: LanguageModel, max_new_tokens: int) -> DataFrame:
@@ -36,8 +43,10 @@ def generate(prompts: DataFrame, model: LanguageModel, max_new_tokens: int) -> D
 
 def generate_each(prompts: DataFrame, models: Sequence[LanguageModel], max_new_tokens: int) -> DataFrame:
     """Add ``replies``: the greedy ``(model, new_ids, response)`` of each model, in the order given."""
-    continued, replies = _encode_prompts(prompts, models[0]), []
+    continued, replies = prompts, []
     for number, model in enumerate(models):
+        if number == 0 or not read_alike(model, models[number - 1]):
+            continued = encode_prompts(continued, model)
         slot = f"_continuations{number}"
         continued = model.continue_tokens(continued, max_new_tokens, _no_seed())
         continued = continued.withColumnRenamed("continuations", slot)
@@ -54,16 +63,16 @@ def each_reply() -> Column:
 
 
 def sample_groups(
-    prompts: DataFrame, model: LanguageModel, n: int, seed: int | str, max_new_tokens: int
+    prompts: DataFrame, model: LanguageModel, n: int, seed: int | str, max_new_tokens: int, key: str = "example_id"
 ) -> DataFrame:
-    """Add the prompt's ``input_ids``, and ``replies``: ``n`` sampled ``(gen_idx, new_ids, response)``.
+    """Add ``replies``: ``n`` sampled ``(gen_idx, new_ids, response)``. Prompts without ``input_ids`` get them.
 
-    Draws depend only on ``seed``, ``example_id`` and ``gen_idx``, so reruns and retried tasks repeat them.
+    Draws depend only on ``seed``, the ``key`` column and ``gen_idx``, so reruns and retried tasks repeat them.
     """
-    seeds = F.array(*(F.xxhash64(F.lit(f"{seed}/{gen_idx}"), "example_id") for gen_idx in range(n)))
-    continued = model.continue_tokens(_encode_prompts(prompts, model), max_new_tokens, seeds)
+    encoded = prompts if "input_ids" in prompts.columns else encode_prompts(prompts, model)
+    seeds = F.array(*(F.xxhash64(F.lit(f"{seed}/{gen_idx}"), key) for gen_idx in range(n)))
     replies = F.transform("continuations", lambda one, gen_idx: _reply(gen_idx.alias("gen_idx"), one))
-    return continued.select(*prompts.columns, "input_ids", replies.alias("replies"))
+    return model.continue_tokens(encoded, max_new_tokens, seeds).select(*encoded.columns, replies.alias("replies"))
 
 
 def sample_rollouts(
@@ -74,8 +83,7 @@ def sample_rollouts(
     max_new_tokens: int = MAX_NEW_TOKENS["grpo"],
 ) -> DataFrame:
     """Return ``sample_groups`` as one row per completion."""
-    groups = sample_groups(prompts, model, n, seed, max_new_tokens)
-    return groups.select(*prompts.columns, "input_ids", each_reply())
+    return sample_groups(prompts, model, n, seed, max_new_tokens).select("*", each_reply()).drop("replies")
 
 
 def rewarded_rollouts(
@@ -84,16 +92,22 @@ def rewarded_rollouts(
     n: int = GROUP_SIZE,
     seed: int | str = 0,
     max_new_tokens: int = MAX_NEW_TOKENS["grpo"],
+    reward_fn: RewardFunction | None = None,
+    key: str = "example_id",
 ) -> DataFrame:
     """Return ``sample_rollouts`` with each completion's ``reward`` and scaled ``advantage``.
 
-    A group is scored while it is still one row, so nothing is shuffled and the prompts' order is kept.
+    The reward is the exact match with ``ground_truth``, or what ``reward_fn`` makes of the completion and the
+    prompt's columns. A group is scored while it is still one row, so nothing is shuffled and order is kept.
     """
-    rewards = F.transform("replies", lambda one: exact_match_reward(one["response"], F.col("ground_truth")))
-    kept = [*prompts.columns, "input_ids"]
+    if reward_fn is None:
+        rewards = F.transform("replies", lambda one: exact_match_reward(one["response"], F.col("ground_truth")))
+    else:
+        rewards = group_rewards(reward_fn, F.col("replies.response"), prompts.drop("input_ids").columns)
+    groups = sample_groups(prompts, model, n, seed, max_new_tokens, key)
+    kept = groups.drop("replies").columns
     return (
-        sample_groups(prompts, model, n, seed, max_new_tokens)
-        .withColumn("reward", rewards)
+        groups.withColumn("reward", rewards)
         .withColumn("advantage", scaled_advantages(F.col("reward")))
         .select(*kept, F.inline(F.arrays_zip("replies", "reward", "advantage")))
         .select(*kept, "replies.*", "reward", "advantage")
@@ -166,12 +180,8 @@ def pair_margins(
 ) -> DataFrame:
     """Return each usable pair's implicit rewards, ``margin`` and ``loss`` against the frozen model."""
     sides = side_sequences(pairs, model, whole_sides)
-    tokens = token_logprobs(sides, {"logp": model, "ref_logp": frozen}, F.col("first_pos"))
-    return dpo_loss(pair_log_ratios(tokens, ["example_id"]), beta)
-
-
-def _encode_prompts(prompts: DataFrame, model: LanguageModel) -> DataFrame:
-    return prompts.withColumn("input_ids", chat_ids("prompt", model, add_generation_prompt=True))
+    scores = model.partial_scores(sides, {"logp": model, "ref_logp": frozen}, F.col("first_pos"))
+    return dpo_loss(pair_log_ratios(scores, ["example_id"]), beta)
 
 
 def _no_seed() -> Column:

@@ -10,19 +10,21 @@ from pyspark.sql import functions as F
 
 from tunemill.defaults import GROUP_SIZE, MAX_NEW_TOKENS, PROBE_SYSTEM_PROMPTS
 from tunemill.functions.messages import first_index, messages_before
-from tunemill.models.ngram import NgramModel, load_models
+from tunemill.models.ngram import BROADCAST_BYTES, NgramModel, in_groups, load_models
 from tunemill.operators import inference
 from tunemill.operators.evaluation import accuracy
 from tunemill.operators.prompts import prepare_math_prompts
 from tunemill.operators.tables import union_all
 from tunemill.sources.commits import AppendTable
-from tunemill.sources.storage import deal, materialize
+from tunemill.sources.storage import deal, scratch_tables
 from tunemill.sources.tables import read_split, read_table
-from tunemill.sources.versions import publish, resumable_folder
+from tunemill.sources.versions import identify, publish, resumable_folder
 
 REPLY_SCHEMA = "example_id bigint, model string, new_ids array<bigint>, response string, ended boolean"
+RESULT_SCHEMA = "model string, ground_truth string, box string, reward double"
 
-# By default, replies are stored whenever each core has answered about this many prompts.
+# By default, replies are stored in at least so many parts, and whenever each core has answered so many prompts.
+MIN_COMMITS = 4
 PROMPTS_PER_CORE_AND_COMMIT = 200_000
 
 # The stored models that stand before and after each stage.
@@ -40,26 +42,36 @@ def generate_answers(
 ) -> DataFrame:
     """Give each model's greedy reply to the opening of every chat, storing replies as the work proceeds.
 
-    Called again with the same ``output_dir``, it answers only the chats that have no stored replies.
+    Called again with the same ``output_dir``, it answers only the chats that have no stored replies. A folder that
+    was begun with other chats, other models or another limit is refused.
     """
-    loaded = load_models(spark, model_dir or data_dir, list(models))
-    folder = resumable_folder(spark, output_dir, models=list(models), max_new_tokens=max_new_tokens)
+    model_dir = identify(spark, model_dir or data_dir)
+    loaded = load_models(spark, model_dir, models)
+    inputs = {"data_dir": identify(spark, data_dir), "model_dir": model_dir, "models": list(models)}
+    folder = resumable_folder(spark, output_dir, **inputs, max_new_tokens=max_new_tokens)
     replies = AppendTable(spark, f"{folder}/replies", REPLY_SCHEMA)
 
     messages = F.col("messages")
     opening = messages_before(messages, first_index(messages, "assistant")).alias("prompt")
     chats = read_table(spark, data_dir, "chat_examples", spread=True)
     missing = chats.select("example_id", opening).join(replies.read(), "example_id", "left_anti")
-    part_size = prompts_per_commit or PROMPTS_PER_CORE_AND_COMMIT * spark.sparkContext.defaultParallelism
-    n_parts = math.ceil(missing.count() / part_size)
-    for part in deal(missing, ["example_id"], n_parts) if n_parts else []:
-        answered = inference.generate_each(part, loaded, max_new_tokens)
-        rows = answered.select("example_id", inference.each_reply())
-        ended = F.array_contains("new_ids", loaded[0].tokenizer.eos_id)
-        replies.append(rows.withColumn("ended", ended), replies.next_commit())
+    eos_ids = F.create_map(*(F.lit(part) for model in loaded for part in (model.name, model.tokenizer.eos_id)))
+    ended = F.array_contains("new_ids", eos_ids[F.col("model")])
+    n_parts = _n_commits(spark, missing.count(), prompts_per_commit)
+    with scratch_tables(spark):
+        for part in deal(missing, ["example_id"], n_parts) if n_parts else []:
+            rows = inference.generate_each(part, loaded, max_new_tokens).select("example_id", inference.each_reply())
+            replies.append(rows.withColumn("ended", ended), replies.next_commit())
     return replies.read()
 
 
+def _n_commits(spark: SparkSession, n_prompts: int, prompts_per_commit: int | None) -> int:
+    if prompts_per_commit:
+        return math.ceil(n_prompts / prompts_per_commit)
+    most_prompts = PROMPTS_PER_CORE_AND_COMMIT * spark.sparkContext.defaultParallelism
+    return max(math.ceil(n_prompts / most_prompts), min(n_prompts, MIN_COMMITS))
+
+
 def probe_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Ask the models from before and after each stage that stage's probe questions."""
     names = sorted({name for pair in STAGE_MODELS.values() for name in pair})
@@ -79,13 +91,21 @@ def probe_models(spark: SparkSession, data_dir: str, model_dir: str | None = Non
 
 
 def evaluate_models(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """Measure every stored model's accuracy on the test problems, and store each scored response."""
-    models = load_models(spark, model_dir or data_dir)
+    """Measure every stored model's accuracy on the test problems, and store each scored response.
+
+    The problems are read once for each group of models that fits in ``broadcast_bytes``.
+    """
     prompts = prepare_math_prompts(read_split(spark, data_dir, "math_problems", "test", spread=True))
     with publish(spark, output_dir) as version:
-        results = materialize(inference.evaluate(prompts.drop("split"), models), f"{version}/results")
+        for models in in_groups(spark, model_dir or data_dir, broadcast_bytes):
+            inference.evaluate(prompts.drop("split"), models).write.parquet(f"{version}/results", mode="append")
+    results = spark.read.schema(RESULT_SCHEMA).parquet(f"{version}/results")
     names = read_table(spark, model_dir or data_dir, "model_weights").select("model").distinct()
     summary = names.join(accuracy(results, ["model"]), "model", "left")
     return summary.fillna(0, ["n_total", "n_correct", "n_boxed", "n_no_truth"])

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunemill.defaults import DPO_BETA
-from tunemill.models.ngram import NgramModel, load_models
+from tunemill.models.ngram import BROADCAST_BYTES, NgramModel, in_groups, load_models
 from tunemill.models.tokenizers import VocabularyTokenizer
 from tunemill.models.windows import NO_TOKEN
 from tunemill.operators.inference import chat_logprobs, pair_margins
+from tunemill.operators.tables import union_all
+from tunemill.sources.storage import materialize
 from tunemill.sources.tables import read_split, read_table
 from tunemill.sources.versions import publish
 from tunemill.training.supervised import fit_bigrams
@@ -24,10 +28,22 @@ def token_logprobs(
     return tokens.where(F.col("pos").isNotNull()).select("example_id", "pos", "token_id", "logp")
 
 
-def model_perplexity(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Compare all stored models by token loss and perplexity on each split of the chats, in one scan."""
-    models = {f"logp{number}": model for number, model in enumerate(load_models(spark, model_dir or data_dir))}
-    tokens = chat_logprobs(read_table(spark, data_dir, "chat_examples", spread=True), models)
+def model_perplexity(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """Compare all stored models by token loss and perplexity on each split of the chats.
+
+    The chats are read once for each group of models that fits in ``broadcast_bytes``.
+    """
+    chats = read_table(spark, data_dir, "chat_examples", spread=True)
+    groups = in_groups(spark, model_dir or data_dir, broadcast_bytes)
+    return union_all(materialize(split_perplexities(chats, group)) for group in groups)
+
+
+def split_perplexities(chats: DataFrame, group: Sequence[NgramModel]) -> DataFrame:
+    """The rows of ``model_perplexity`` for models that read text alike, in one scan."""
+    models = {f"logp{number}": model for number, model in enumerate(group)}
+    tokens = chat_logprobs(chats, models)
     losses = [
         F.struct(F.lit(model.name).alias("model"), (-F.avg(column)).alias("loss"))
         for column, model in models.items()
