@@ -7,19 +7,29 @@ from pyspark.sql import functions as F
 
 
 def assemble_messages(turns: DataFrame) -> DataFrame:
-    """Return ``example_id`` and ordered ``messages`` for each ``conv_id``. Also works on a stream.
+    """Return ``example_id`` and ordered ``messages`` for each ``conv_id``.
 
     Repeated rows count once and collapse before the shuffle. Messages are ordered by turn, role and text,
     each with nulls last. A group is one chat, which is also one row of the result.
     """
+    return assemble_numbered(turns).drop("turns")
+
+
+def assemble_numbered(turns: DataFrame) -> DataFrame:
+    """Like ``assemble_messages``, but with the number of each message in ``turns``."""
     sort_key = []
     for name in ("turn", "role", "text"):
         sort_key += [F.col(name).isNull().alias(f"no_{name}"), F.col(name)]
-    messages = F.transform(
-        F.sort_array(F.collect_set(F.struct(*sort_key))),
-        lambda turn: F.struct(turn["role"].alias("role"), turn["text"].alias("content")),
-    )
-    return turns.groupBy(F.col("conv_id").alias("example_id")).agg(messages.alias("messages"))
+    ordered = F.sort_array(F.collect_set(F.struct(*sort_key))).alias("ordered")
+    messages = F.transform("ordered", lambda turn: F.struct(turn["role"].alias("role"), turn["text"].alias("content")))
+    chats = turns.groupBy(F.col("conv_id").alias("example_id")).agg(ordered)
+    return chats.select("example_id", messages.alias("messages"), F.col("ordered.turn").alias("turns"))
+
+
+def split_numbered(chats: DataFrame) -> DataFrame:
+    """The reverse of ``assemble_numbered``."""
+    items = chats.select("example_id", F.inline(F.arrays_zip("turns", "messages")))
+    return items.select("example_id", "turns", "messages.*").toDF("conv_id", "turn", "role", "text")
 
 
 def explode_messages(chats: DataFrame) -> DataFrame:

@@ -1,86 +1,138 @@
-"""Parquet tables that grow by numbered commits, so that repeating a write changes nothing."""
+"""Parquet tables that grow by commits numbered from 0, so that repeating a write changes nothing.
+
+Each commit has a manifest that lists, bucket by bucket, the runs of files that make up the table after it. When a
+bucket has gathered ``fan_in`` runs of one level, the commit merges them into one run of the next level. A read
+therefore opens one manifest and a logarithmic number of runs, and a row is rewritten a logarithmic number of times.
+"""
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterable, Sequence
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StringType, StructType
 
 from tunemill.operators.tables import keep_latest
-from tunemill.sources.storage import glob
-from tunemill.sources.versions import COMPLETE_MARKER, VERSION_PATTERN, current_version, publish_once
+from tunemill.sources.storage import glob, qualified, read_json, write_json
+from tunemill.sources.versions import current_version, publish_once, resumable_folder
+
+FAN_IN = 8
+N_BUCKETS = 256
+
+# So many consecutive ids share a bucket. Ids that arrive together tend to be close, and then touch few buckets.
+_NEIGHBOUR_BITS = 16
+
+# For each bucket, its runs from the oldest on: a path within the table's folder, and a level.
+Manifest = dict[str, list[tuple[str, int]]]
 
 
 class AppendTable:
     """A table made of commits. A commit is visible whole or not at all, and each number is written once."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str):
-        self.spark, self.folder, self.schema = spark, folder, schema
+    def __init__(self, spark: SparkSession, folder: str, schema: str, fan_in: int = FAN_IN):
+        if fan_in < 2:
+            raise ValueError("at least two runs are needed for a merge")
+        self.spark, self.folder, self.schema, self.fan_in = spark, qualified(spark, folder), schema, fan_in
 
     def next_commit(self) -> int:
-        markers = glob(self.spark, f"{self.folder}/[0-9]*/{VERSION_PATTERN}/{COMPLETE_MARKER}")
-        return int(markers[-1].split("/")[-3]) + 1 if markers else 0
-
-    def path_of(self, commit: int) -> str | None:
-        """Return where a commit's rows are, or None if it is not complete."""
-        return current_version(self.spark, self._folder_of(commit))
+        """Return the first unused number, by doubling and bisection instead of listing all commits."""
+        beyond = next(2**power for power in count() if self._version_of(2**power - 1) is None)
+        return bisect_left(range(beyond - 1), True, beyond // 2, key=lambda commit: self._version_of(commit) is None)
 
     def append(self, rows: DataFrame, commit: int) -> None:
         """Store ``rows`` as commit number ``commit``, unless that commit is already there."""
-        publish_once(self.spark, self._folder_of(commit), rows.write.parquet)
+
+        def write(version: str) -> None:
+            manifest = self._manifest(before=commit)
+            self._add_runs(rows, version, 0, manifest)
+            for level in count():
+                full = [runs for runs in manifest.values() if sum(own == level for _, own in runs) >= self.fan_in]
+                if not full:
+                    break
+                merged = self._read_runs([runs.pop() for runs in full for _ in range(self.fan_in)])
+                self._add_runs(self._compacted(merged), version, level + 1, manifest)
+            write_json(self.spark, f"{version}/manifest.json", manifest)
+
+        publish_once(self.spark, self._folder_of(commit), write)
 
     def read(self) -> DataFrame:
-        return self.read_paths(map(self.path_of, range(self.next_commit())))
+        return self._read_runs(run for runs in self._manifest().values() for run in runs)
+
+    def _compacted(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _in_buckets(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", F.lit(0))
+
+    def _add_runs(self, rows: DataFrame, version: str, level: int, manifest: Manifest) -> None:
+        path = f"{version}/level{level}"
+        self._in_buckets(rows).write.partitionBy("bucket").parquet(path)
+        for written in glob(self.spark, f"{path}/bucket=*"):
+            bucket = written.rpartition("=")[2]
+            manifest.setdefault(bucket, []).append((f"{path.removeprefix(self.folder)}/bucket={bucket}", level))
 
-    def read_paths(self, paths: Iterable[str | None]) -> DataFrame:
-        if complete := list(filter(None, paths)):
-            return self.spark.read.schema(self.schema).parquet(*complete)
+    def _read_runs(self, runs: Iterable[tuple[str, int]]) -> DataFrame:
+        if paths := [self.folder + path for path, _ in runs]:
+            return self.spark.read.schema(self.schema).parquet(*paths)
         # The limit tells the optimizer that the table is empty, so joins with it disappear.
         return self.spark.createDataFrame([], self.schema).limit(0)
 
+    def _manifest(self, before: int | None = None) -> Manifest:
+        before = self.next_commit() if before is None else before
+        if before == 0:
+            return {}
+        if (version := self._version_of(before - 1)) is None:
+            raise ValueError(f"{self.folder} lacks commit {before - 1}")
+        return read_json(self.spark, f"{version}/manifest.json")
+
+    def _version_of(self, commit: int) -> str | None:
+        return current_version(self.spark, self._folder_of(commit))
+
     def _folder_of(self, commit: int) -> str:
         return f"{self.folder}/{commit:09d}"
 
 
-class KeyedTable:
+class KeyedTable(AppendTable):
     """A table with one current row per key: the one from the latest commit that has that key.
 
-    An upsert writes only the changed rows. Every ``snapshot_every`` commits the current rows are written out
-    whole, which bounds the number of commits that a read has to combine.
+    Rows lie in buckets by key. An upsert writes only the changed rows, and a lookup reads, as a commit compacts,
+    only the buckets that its keys touch.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], snapshot_every: int = 16):
-        self.keys, self.snapshot_every = list(keys), snapshot_every
-        self.columns = StructType.fromDDL(schema).fieldNames()
-        self._changes = AppendTable(spark, f"{folder}/changes", f"{schema}, commit_no bigint")
-        self._snapshots = AppendTable(spark, f"{folder}/snapshots", self._changes.schema)
-
-    def next_commit(self) -> int:
-        return self._changes.next_commit()
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        keys: Sequence[str],
+        fan_in: int = FAN_IN,
+        n_buckets: int = N_BUCKETS,
+    ):
+        super().__init__(spark, f"{folder}/changes", f"{schema}, commit_no bigint", fan_in)
+        resumable_folder(spark, folder, keys=list(keys), n_buckets=n_buckets)
+        fields = StructType.fromDDL(schema)
+        self.keys, self.columns = list(keys), fields.fieldNames()
+        self._bucket = _bucket_of(StructType([fields[key] for key in keys]), n_buckets)
 
     def read(self, matching: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """Return the current rows or those ``before`` a commit, optionally only with a key in ``matching``."""
-        paths = []
-        for commit in reversed(range(self.next_commit() if before is None else before)):
-            if snapshot := self._snapshots.path_of(commit):
-                paths.append(snapshot)
-                break
-            paths.append(self._changes.path_of(commit))
-        rows = self._changes.read_paths(paths)
+        manifest = self._manifest(before)
+        if matching is not None and len(manifest) > 1:
+            touched = {str(bucket) for (bucket,) in matching.select(self._bucket).distinct().collect()}
+            manifest = {bucket: runs for bucket, runs in manifest.items() if bucket in touched}
+        rows = self._read_runs(run for runs in manifest.values() for run in runs)
         if matching is not None:
             rows = rows.join(matching.select(self.keys).distinct(), self.keys, "left_semi")
-        if len(paths) > 1:
-            rows = keep_latest(rows, self.keys, "commit_no")
+        if any(len(runs) > 1 for runs in manifest.values()):
+            rows = self._compacted(rows)
         return rows.select(self.columns)
 
     def upsert(self, rows: DataFrame, commit: int) -> None:
         """Insert or replace ``rows``, which hold each key at most once."""
-        number = F.lit(commit).cast("bigint")
-        self._changes.append(rows.withColumn("commit_no", number), commit)
-        if (commit + 1) % self.snapshot_every == 0:
-            self._snapshots.append(self.read(before=commit + 1).withColumn("commit_no", number), commit)
+        self.append(rows.select(*self.columns, F.lit(commit).cast("bigint").alias("commit_no")), commit)
 
     def add(self, amounts: DataFrame, commit: int) -> None:
         """Add ``amounts`` to a table of counters. Only the keys that occur in them are written."""
@@ -90,6 +142,11 @@ class KeyedTable:
         stored = self.read(matching=arrived, before=commit)
         self.upsert(arrived.unionByName(stored).groupBy(self.keys).agg(*sums), commit)
 
+    def unseen_rows(self, delivery: DataFrame, before: int) -> DataFrame:
+        """Return one row of ``delivery`` for each key that is not stored. Repeats collapse before the shuffle."""
+        stored = self.read(matching=delivery, before=before)
+        return delivery.dropDuplicates(self.keys).join(stored, self.keys, "left_anti")
+
     def newer_rows(self, delivery: DataFrame, revision: str, before: int) -> DataFrame:
         """Return the rows of ``delivery`` that are new or have a higher ``revision`` than the stored row.
 
@@ -106,4 +163,19 @@ class KeyedTable:
     def merge(self, delivery: DataFrame, revision: str) -> None:
         """Keep the highest ``revision`` of each key, whatever the order of deliveries and their repeats."""
         commit = self.next_commit()
-        self.upsert(self.newer_rows(delivery, revision, before=commit).drop("replaced"), commit)
+        self.upsert(self.newer_rows(delivery, revision, before=commit), commit)
+
+    def _compacted(self, rows: DataFrame) -> DataFrame:
+        return keep_latest(rows, self.keys, "commit_no")
+
+    def _in_buckets(self, rows: DataFrame) -> DataFrame:
+        # Rebalancing makes few files per bucket, and still splits a bucket that is too large for one task.
+        return rows.withColumn("bucket", self._bucket).hint("rebalance", "bucket")
+
+
+def _bucket_of(keys: StructType, n_buckets: int) -> Column:
+    """A hash of the text keys and of the neighbourhood of the integer keys. Other keys play no part."""
+    texts = [key.name for key in keys if isinstance(key.dataType, StringType)]
+    integers = [F.col(key.name).cast("bigint") for key in keys if isinstance(key.dataType, IntegralType)]
+    neighbourhoods = (F.shiftright(key, _NEIGHBOUR_BITS) for key in integers)
+    return F.pmod(F.xxhash64(F.lit(0), *texts, *neighbourhoods), F.lit(n_buckets))

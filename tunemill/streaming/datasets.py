@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemill.functions.messages import first_index
-from tunemill.operators.chats import assemble_messages
+from tunemill.operators.chats import assemble_numbered, split_numbered
 from tunemill.operators.prompts import prepare_math_prompts
-from tunemill.sources.commits import KeyedTable
 from tunemill.sources.json_lines import LAYOUTS, LINE_KEY, filled_lines, parse_lines
 from tunemill.sources.shards import read_shards
+from tunemill.sources.storage import make_folder, move_files
 from tunemill.sources.tables import MESSAGES
-from tunemill.streaming.runner import StreamJob, first_arrivals
+from tunemill.sources.versions import publish_once
+from tunemill.streaming.runner import StreamJob
 
 
 def stream_prepare_prompts(
@@ -26,17 +27,25 @@ def stream_prepare_prompts(
     """Turn downloaded math lines into prompts as their files arrive.
 
     Prompts are appended under ``lines/status=ok``, one folder per split. Bad lines are quarantined with their
-    text under the other statuses, in the same commit.
+    text under the other statuses. A batch is first written whole to a staging folder and then moved there, so
+    each line appears once even if the job is stopped in between.
     """
-    job = StreamJob(spark, data_dir, output_dir, files_per_batch, poll_seconds)
+    job = StreamJob(spark, data_dir, output_dir, files_per_batch, poll_seconds, job="prepare_prompts", config=config)
     path, is_ok = f"{job.folder}/lines", F.col("status") == "ok"
-    lines = job.read("dataset_lines").where((F.col("dataset") == "math") & (F.col("config") == config))
-    parsed = parse_lines(first_arrivals(filled_lines(lines), LINE_KEY), LAYOUTS["math"])
-    prepared = prepare_math_prompts(parsed).withColumns(
-        {"prompt": F.when(is_ok, F.col("prompt")), "line": F.when(~is_ok, F.col("line"))}
-    )
-    job.run(prepared.writeStream.format("parquet").partitionBy("status", "split").option("path", path))
-    stored = read_shards(spark, path, prepared.schema)
+    make_folder(spark, path)
+
+    def prepared(lines: DataFrame) -> DataFrame:
+        prompts = prepare_math_prompts(parse_lines(lines, LAYOUTS["math"]))
+        return prompts.withColumns({"prompt": F.when(is_ok, F.col("prompt")), "line": F.when(~is_ok, F.col("line"))})
+
+    def store(lines: DataFrame, batch: int) -> None:
+        write = prepared(lines).write.partitionBy("status", "split").parquet
+        move_files(spark, publish_once(spark, f"{job.folder}/staged/{batch:09d}", write), "status=*/*/part-*", path)
+
+    wanted = job.read("dataset_lines").where((F.col("dataset") == "math") & (F.col("config") == config))
+    arriving = filled_lines(wanted)
+    job.for_first_arrivals(arriving, job.keyed_table("seen", "file_name string, line_no bigint", LINE_KEY), store)
+    stored = read_shards(spark, path, prepared(arriving).schema)
     return stored.where(is_ok).select(*LINE_KEY, "split", "prompt", "ground_truth")
 
 
@@ -48,7 +57,13 @@ def stream_assemble_chats(
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep a table of whole chats current while turns arrive in any order. Only changed chats are written."""
-    job = StreamJob(spark, data_dir, output_dir, files_per_batch, poll_seconds)
-    chats = KeyedTable(spark, f"{job.folder}/chats", f"example_id bigint, messages {MESSAGES}", ["example_id"])
-    job.for_each_batch(assemble_messages(job.read("conversations")), chats.upsert)
-    return chats.read().withColumn("has_reply", first_index(F.col("messages"), "assistant").isNotNull())
+    job = StreamJob(spark, data_dir, output_dir, files_per_batch, poll_seconds, job="assemble_chats")
+    chats = job.keyed_table("chats", f"example_id bigint, messages {MESSAGES}, turns array<bigint>", ["example_id"])
+
+    def store(turns: DataFrame, batch: int) -> None:
+        begun = chats.read(matching=turns.withColumnRenamed("conv_id", "example_id"), before=batch)
+        chats.upsert(assemble_numbered(turns.unionByName(split_numbered(begun))), batch)
+
+    job.for_each_batch(job.read("conversations"), store)
+    has_reply = first_index(F.col("messages"), "assistant").isNotNull()
+    return chats.read().select("example_id", "messages", has_reply.alias("has_reply"))

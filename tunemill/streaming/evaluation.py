@@ -10,13 +10,12 @@ from tunemill.functions.answers import first_box
 from tunemill.functions.messages import build_prompt
 from tunemill.models.ngram import NgramModel
 from tunemill.operators.inference import generate
-from tunemill.operators.prompts import ground_truths
 from tunemill.operators.rewards import score_completions
 from tunemill.operators.tables import keep_latest
-from tunemill.sources.commits import AppendTable, KeyedTable
+from tunemill.sources.commits import AppendTable
 from tunemill.sources.logs import RESPONSE_KEY
 from tunemill.sources.storage import cached
-from tunemill.sources.tables import read_table
+from tunemill.sources.versions import identify
 from tunemill.streaming.runner import StreamJob
 
 ATTEMPT_SCHEMA = "run_id bigint, phase string, example_id bigint, response_id bigint, reward double"
@@ -32,16 +31,15 @@ def stream_eval_accuracy(
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep each run's accuracy per phase current. A retry takes back what the earlier attempt counted."""
-    job = StreamJob(spark, data_dir, output_dir, files_per_batch, poll_seconds)
-    attempts = KeyedTable(spark, f"{job.folder}/attempts", ATTEMPT_SCHEMA, RESPONSE_KEY)
-    summary = KeyedTable(spark, f"{job.folder}/summary", SUMMARY_SCHEMA, ["run_id", "phase"])
-    truths = ground_truths(read_table(spark, data_dir, "math_problems"))
+    job = StreamJob(spark, data_dir, output_dir, files_per_batch, poll_seconds, job="eval_accuracy")
+    attempts = job.keyed_table("attempts", ATTEMPT_SCHEMA, RESPONSE_KEY)
+    summary = job.keyed_table("summary", SUMMARY_SCHEMA, ["run_id", "phase"])
 
     def store(responses: DataFrame, batch: int) -> None:
         latest = keep_latest(responses, RESPONSE_KEY, "response_id")
-        scored = score_completions(latest, truths).select(*RESPONSE_KEY, "response_id", "reward")
+        scored = score_completions(latest, truths.read(matching=responses)).select(attempts.columns)
         with cached(attempts.newer_rows(scored, "response_id", before=batch)) as newer:
-            attempts.upsert(newer.drop("replaced"), batch)
+            attempts.upsert(newer, batch)
             changes = {
                 "n_total": F.col("replaced").isNull().cast("int"),
                 "n_correct": (F.col("reward") - F.zeroifnull("replaced.reward")).cast("int"),
@@ -49,7 +47,8 @@ def stream_eval_accuracy(
             summary.add(newer.withColumns(changes), batch)
 
     arriving = job.read("eval_responses").select(*RESPONSE_KEY, "response_id", first_box("response").alias("box"))
-    job.for_each_batch(arriving, store)
+    with job.truths() as truths:
+        job.for_each_batch(arriving, store)
     return summary.read().withColumn("accuracy", F.col("n_correct") / F.col("n_total"))
 
 
@@ -64,9 +63,11 @@ def stream_generate_answers(
     max_new_tokens: int = MAX_NEW_TOKENS["dpo"],
 ) -> DataFrame:
     """Answer probe questions as they arrive, and store each answer exactly once."""
-    job = StreamJob(spark, data_dir, output_dir, files_per_batch, poll_seconds)
+    model_dir = identify(spark, model_dir or data_dir)
+    settings = {"model": model, "model_dir": model_dir, "max_new_tokens": max_new_tokens}
+    job = StreamJob(spark, data_dir, output_dir, files_per_batch, poll_seconds, job="generate_answers", **settings)
     answers = AppendTable(spark, f"{job.folder}/answers", ANSWER_SCHEMA)
-    answerer = NgramModel.load(spark, model_dir or data_dir, model)
+    answerer = NgramModel.load(spark, model_dir, model)
 
     def store(prompts: DataFrame, batch: int) -> None:
         replies = generate(prompts, answerer, max_new_tokens).select(

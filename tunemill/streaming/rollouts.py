@@ -1,6 +1,6 @@
 """Rewards, advantages and hourly totals for rollouts as they arrive.
 
-State holds only keys and boxed answers. Problems are looked up after the stateful step, batch by batch.
+Repeats are dropped first, and only keys and boxed answers go further. Problems are looked up batch by batch.
 """
 
 from __future__ import annotations
@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemill.defaults import GROUP_SIZE
-from tunemill.operators.prompts import ground_truths
-from tunemill.operators.rewards import group_advantage, score_completions
+from tunemill.functions.answers import box_reward
+from tunemill.functions.numbers import scaled_advantages
+from tunemill.operators.rewards import score_completions
 from tunemill.sources.commits import AppendTable, KeyedTable
 from tunemill.sources.logs import ROLLOUT_KEY, completion_box
-from tunemill.sources.tables import read_table
-from tunemill.streaming.runner import StreamJob, first_arrivals
+from tunemill.streaming.runner import StreamJob
 
-ROLLOUT_SCHEMA = "group_id bigint, gen_idx int, run_id bigint, step bigint, example_id bigint"
-ADVANTAGE_SCHEMA = "group_id bigint, gen_idx int, reward double, advantage double"
+KEY_SCHEMA = "group_id bigint, gen_idx int"
+ROLLOUT_SCHEMA = f"{KEY_SCHEMA}, run_id bigint, step bigint, example_id bigint"
+ADVANTAGE_SCHEMA = f"{KEY_SCHEMA}, reward double, advantage double"
 HOUR_SCHEMA = "run_id bigint, hour_start timestamp_ntz, n_rollouts bigint, n_correct bigint"
 
 
@@ -29,17 +30,20 @@ def stream_rollout_rewards(
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Store each rollout's reward exactly once. Rollouts of unknown problems are set aside."""
-    job = StreamJob(spark, data_dir, output_dir, files_per_batch, poll_seconds)
+    job = StreamJob(spark, data_dir, output_dir, files_per_batch, poll_seconds, job="rollout_rewards")
     rewards = AppendTable(spark, f"{job.folder}/rewards", f"{ROLLOUT_SCHEMA}, reward double")
     set_aside = AppendTable(spark, f"{job.folder}/unknown_problems", f"{ROLLOUT_SCHEMA}, box string")
-    truths = _truths(job)
     columns = [*ROLLOUT_KEY, "run_id", "step", "example_id"]
+    reward = box_reward(F.col("box"), F.col("ground_truth")).alias("reward")
 
     def store(rollouts: DataFrame, batch: int) -> None:
-        set_aside.append(rollouts.join(truths, "example_id", "left_anti"), batch)
-        rewards.append(score_completions(rollouts, truths).select(*columns, "reward"), batch)
+        known = truths.read(matching=rollouts).withColumn("is_known", F.lit(True))
+        with cached(rollouts.join(known, "example_id", "left")) as matched:
+            set_aside.append(matched.where(F.isnull("is_known")).select(*columns, "box"), batch)
+            rewards.append(matched.where("is_known").select(*columns, reward), batch)
 
-    job.for_each_batch(_new_rollouts(job, "run_id", "step"), store)
+    with job.truths() as truths:
+        job.for_first_arrivals(_arriving(job, "run_id", "step"), _seen(job), store)
     return rewards.read()
 
 
@@ -52,26 +56,24 @@ def stream_group_advantages(
     group_size: int = GROUP_SIZE,
 ) -> DataFrame:
     """Store a group's advantages once, in the batch that brings its last completion."""
-    job = StreamJob(spark, data_dir, output_dir, files_per_batch, poll_seconds)
+    job = StreamJob(spark, data_dir, output_dir, files_per_batch, poll_seconds, job="advantages", group_size=group_size)
     advantages = AppendTable(spark, f"{job.folder}/advantages", ADVANTAGE_SCHEMA)
-    truths = _truths(job)
-
-    # Repeats never reach the aggregation, so a complete group is not updated, and not passed on, again.
-    completed = (
-        _new_rollouts(job)
-        .where(F.col("gen_idx").between(0, group_size - 1))
-        .groupBy("group_id")
-        .agg(F.collect_list(F.struct("gen_idx", "example_id", "box")).alias("members"))
-        .where(F.array_size("members") == group_size)
-        .select("group_id", F.inline("members"))
-    )
+    members = job.keyed_table("members", f"{KEY_SCHEMA}, example_id bigint, box string", ROLLOUT_KEY)
+    every_member = F.explode(F.sequence(F.lit(0), F.lit(group_size - 1))).alias("gen_idx")
+    rewards = F.sort_array(F.collect_list(F.struct("gen_idx", "reward")))["reward"].alias("reward")
 
     def store(rollouts: DataFrame, batch: int) -> None:
-        whole = group_advantage(score_completions(rollouts, truths)).where(F.col("group_size") == group_size)
-        advantage = F.col("scaled_advantage").alias("advantage")
-        advantages.append(whole.select(*ROLLOUT_KEY, "reward", advantage), batch)
-
-    job.for_each_batch(completed, store)
+        """Repeats never get here, so a complete group is not looked at, and not stored, again."""
+        touched = rollouts.select("group_id").distinct().select("group_id", every_member)
+        with cached(members.read(matching=touched, before=batch + 1)) as arrived:
+            groups = score_completions(arrived, truths.read(matching=arrived)).groupBy("group_id").agg(rewards)
+            whole = groups.where(F.array_size("reward") == group_size)
+            scored = F.arrays_zip("reward", scaled_advantages(F.col("reward")).alias("advantage"))
+            rows = whole.select("group_id", F.posexplode(scored).alias("gen_idx", "scored"))
+            advantages.append(rows.select(*ROLLOUT_KEY, "scored.*"), batch)
+
+    with job.truths() as truths:
+        job.for_first_arrivals(_arriving(job).where(F.col("gen_idx").between(0, group_size - 1)), members, store)
     return advantages.read()
 
 
@@ -83,26 +85,26 @@ def stream_hourly_reward(
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep each run's rollout count and mean reward per hour current. A late rollout updates its own hour."""
-    job = StreamJob(spark, data_dir, output_dir, files_per_batch, poll_seconds)
-    hours = KeyedTable(spark, f"{job.folder}/hours", HOUR_SCHEMA, ["run_id", "hour_start"])
-    truths = _truths(job)
+    job = StreamJob(spark, data_dir, output_dir, files_per_batch, poll_seconds, job="hourly_reward")
+    hours = job.keyed_table("hours", HOUR_SCHEMA, ["run_id", "hour_start"])
     parts = [part("generated_at") for part in (F.year, F.month, F.day, F.hour)]
     hour_start = F.make_timestamp_ntz(*parts, F.lit(0), F.lit(0)).alias("hour_start")
 
     def store(rollouts: DataFrame, batch: int) -> None:
-        arrived = score_completions(rollouts, truths).select(
+        arrived = score_completions(rollouts, truths.read(matching=rollouts)).select(
             "run_id", hour_start, F.lit(1).alias("n_rollouts"), F.col("reward").cast("int").alias("n_correct")
         )
         hours.add(arrived, batch)
 
-    job.for_each_batch(_new_rollouts(job, "run_id", "generated_at").dropna(subset="generated_at"), store)
+    with job.truths() as truths:
+        timed = _arriving(job, "run_id", "generated_at").dropna(subset="generated_at")
+        job.for_first_arrivals(timed, _seen(job), store)
     return hours.read().withColumn("mean_reward", F.col("n_correct") / F.col("n_rollouts"))
 
 
-def _new_rollouts(job: StreamJob, *columns: str) -> DataFrame:
-    rollouts = job.read("rollouts").select(*ROLLOUT_KEY, *columns, "example_id", completion_box())
-    return first_arrivals(rollouts, ROLLOUT_KEY)
+def _arriving(job: StreamJob, *columns: str) -> DataFrame:
+    return job.read("rollouts").select(*ROLLOUT_KEY, *columns, "example_id", completion_box())
 
 
-def _truths(job: StreamJob) -> DataFrame:
-    return ground_truths(read_table(job.spark, job.data_dir, "math_problems"))
+def _seen(job: StreamJob) -> KeyedTable:
+    return job.keyed_table("seen", KEY_SCHEMA, ROLLOUT_KEY)

@@ -1,46 +1,35 @@
-"""Reading a table as a stream, and running a streaming query from its checkpoint."""
+"""Reading a table as a stream, and running a streaming query from its checkpoint.
+
+Repeats and late rows must be recognized at any distance, so no watermark could ever drop state. What a stream
+remembers is therefore kept in bucketed tables beside its results, of which a batch reads only what it touches.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
-from tunemill.sources.storage import work_folder
-from tunemill.sources.tables import SCHEMAS
+from tunemill.operators.prompts import ground_truths
+from tunemill.sources.commits import KeyedTable
+from tunemill.sources.storage import cached, scratch_folder, scratch_tables
+from tunemill.sources.tables import SCHEMAS, read_table
+from tunemill.sources.versions import identify, resumable_folder
 
 MAX_BYTES_PER_BATCH = 2**38
 
-# Repeats and late rows must be recognized at any distance, so there is no watermark and state only grows.
-# RocksDB keeps it off the heap. These settings apply unless the session has its own.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+# Takes the rows of a batch and its number.
+BatchHandler = Callable[[DataFrame, int], None]
 
 
-def first_arrivals(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Pass on each key's first row and drop its repeats, however late they come.
+class StreamJob:
+    """Where a streaming job reads, the ``folder`` that holds its results and checkpoint, and its pace.
 
-    On a stream, ``dropDuplicates`` sends every copy of a row to the same task. Copies are therefore thinned
-    out before the shuffle, to one per Arrow batch.
+    A folder that was begun with another input or other ``settings`` is refused. The pace may change.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(~batch.select(keys).to_pandas().duplicated().to_numpy())
-
-    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(keys)
-
-
-class StreamJob:
-    """Where a streaming job reads, the ``folder`` that holds its results and checkpoint, and its pace."""
-
     def __init__(
         self,
         spark: SparkSession,
@@ -48,9 +37,10 @@ class StreamJob:
         output_dir: str | None,
         files_per_batch: int | None,
         poll_seconds: int | None,
+        **settings: object,
     ):
-        self.spark, self.data_dir, self.files_per_batch = spark, data_dir, files_per_batch
-        self.folder = output_dir or work_folder(spark, "stream")
+        self.spark, self.data_dir, self.files_per_batch = spark, identify(spark, data_dir), files_per_batch
+        self.folder = resumable_folder(spark, output_dir, data_dir=self.data_dir, **settings)
         self.trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
 
     def read(self, table: str) -> DataFrame:
@@ -63,39 +53,48 @@ class StreamJob:
         # A plain path must be a folder. As a pattern, it may be a single file too.
         return reader.parquet(f"{self.data_dir}/{{{table}.parquet}}")
 
-    def run(self, writer: DataStreamWriter) -> None:
-        """Run a query from its checkpoint until it has caught up or, if it polls, until it is stopped."""
-        conf = self.spark.conf
-        added = {key: value for key, value in _STATE_SETTINGS.items() if conf.get(key, None) is None}
-        try:
-            for key, value in added.items():
-                conf.set(key, value)
-            query = writer.trigger(**self.trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
-        finally:
-            for key in added:
-                conf.unset(key)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+    def keyed_table(self, name: str, schema: str, keys: list[str]) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys)
+
+    @contextmanager
+    def truths(self) -> Iterator[KeyedTable]:
+        """Read the math problems once, and keep their ground truths in buckets while the block runs."""
+        with scratch_tables(self.spark):
+            extracted = ground_truths(read_table(self.spark, self.data_dir, "math_problems"))
+            folder = scratch_folder(self.spark, "truths")
+            table = KeyedTable(self.spark, folder, extracted.schema.toDDL(), ["example_id"])
+            table.upsert(extracted, 0)
+            yield table
 
-    def for_each_batch(self, changes: DataFrame, store: Callable[[DataFrame, int], None]) -> None:
-        """Run a query that passes each batch of new or changed rows, and its number, to ``store``.
+    def for_each_batch(self, rows: DataFrame, store: BatchHandler) -> None:
+        """Pass each batch to ``store``, from the checkpoint on, until caught up or, if polling, until stopped.
 
         After a failure a batch comes again under the same number, so ``store`` must be idempotent.
         """
 
         def process(batch: DataFrame, number: int) -> None:
-            # A stateful stream's own session has adaptive execution switched off. The view carries the batch
-            # over to the caller's session, where joins on a hot key are split.
+            # The view carries the batch over to the caller's session, whose settings split joins on a hot key.
             view = f"batch_{uuid4().hex}"
-            batch.persist().createGlobalTempView(view)
-            try:
-                # State is committed only by reading the whole batch, which a repeated ``store`` may not do.
-                batch.write.format("noop").mode("append").save()
-                store(self.spark.table(f"global_temp.{view}"), number)
-            finally:
-                self.spark.catalog.dropGlobalTempView(view)
-                batch.unpersist()
-
-        self.run(changes.writeStream.outputMode("update").foreachBatch(process))
+            with cached(batch):
+                batch.createGlobalTempView(view)
+                try:
+                    store(self.spark.table(f"global_temp.{view}"), number)
+                finally:
+                    self.spark.catalog.dropGlobalTempView(view)
+
+        writer = rows.writeStream.foreachBatch(process).trigger(**self.trigger)
+        query = writer.start(checkpointLocation=f"{self.folder}/checkpoint")
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+    def for_first_arrivals(self, rows: DataFrame, seen: KeyedTable, store: BatchHandler) -> None:
+        """Like ``for_each_batch``, but pass on each key of ``seen`` only once. It is in that table by then."""
+
+        def store_unseen(batch: DataFrame, number: int) -> None:
+            with cached(seen.unseen_rows(batch, before=number)) as unseen:
+                seen.upsert(unseen, number)
+                store(unseen, number)
+
+        self.for_each_batch(rows, store_unseen)
