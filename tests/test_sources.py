@@ -12,13 +12,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.awkward_tables import DAMAGED_LINES
-from tests.helpers import assert_same_rows, rows_of, say, session_settings, stopped_before_publishing
+from tests.helpers import assert_same_rows, rows_of, say, session_settings, stopped_before_publishing, stored_rows
 from tunemill.plans import datasets, ingest, reports, shaping
 from tunemill.plans.eval_logs import merge_eval_responses
-from tunemill.sources.commits import KeyedTable
+from tunemill.sources.commits import AppendTable, KeyedTable
 from tunemill.sources.json_lines import LAYOUTS, parse_lines
 from tunemill.sources.reports import read_run_report, write_run_report
-from tunemill.sources.storage import work_folder
+from tunemill.sources.storage import exists, materialize, scratch_tables, work_folder
 from tunemill.sources.tables import SCHEMAS, read_table
 
 
@@ -30,10 +30,27 @@ def test_a_rerun_replaces_the_output_and_a_stopped_one_does_not(spark, awkward_d
     with stopped_before_publishing("v000002"):
         shaping.build_identity_pairs(spark, awkward_dir, str(tmp_path), new_name="Vega")
     assert_same_rows(stored_pairs(), first)
+    assert (tmp_path / "CURRENT").read_text() == "v000001\n"
 
     second = rows_of(shaping.build_identity_pairs(spark, awkward_dir, str(tmp_path), "I am", "Call me"))
     assert {row["chosen"][-1]["content"] for row in second} == {"Call me Nova.", "Call me Deep Nova."}
     assert_same_rows(stored_pairs(), second)
+    assert (tmp_path / "CURRENT").read_text() == "v000003\n"
+
+
+def test_a_mistyped_configuration_is_refused_and_the_output_stays(spark, awkward_dir, tmp_path):
+    ingest.load_math_files(spark, awkward_dir, str(tmp_path))
+    with pytest.raises(ValueError, match=r"unknown configuration 'mian'; the download has \[.*'main'"):
+        ingest.load_math_files(spark, awkward_dir, str(tmp_path), config="mian")
+    assert read_table(spark, str(tmp_path), "math_problems").count() > 0
+
+
+def test_scratch_tables_are_removed_and_nothing_else(spark, tmp_path):
+    outside = materialize(spark.range(1))
+    with pytest.raises(KeyError), scratch_tables(spark):
+        inside, named = materialize(spark.range(2)), materialize(spark.range(3), f"{tmp_path}/named")
+        raise KeyError
+    assert [exists(spark, table.inputFiles()[0]) for table in (outside, inside, named)] == [True, False, True]
 
 
 def test_work_folders_lie_in_the_shared_folder(spark, tmp_path):
@@ -55,9 +72,9 @@ def test_missing_and_mistyped_columns_are_named(spark, awkward_dir, tmp_path):
         datasets.validate_examples(spark, str(tmp_path))
 
 
-def test_keyed_table_keeps_the_highest_revision_through_snapshots_and_stops(spark, tmp_path):
+def test_keyed_table_keeps_the_highest_revision_through_compactions_and_stops(spark, tmp_path):
     schema = "key int, revision int, text string"
-    table = KeyedTable(spark, str(tmp_path), schema, ["key"], snapshot_every=2)
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], fan_in=2)
 
     def merge(*rows):
         table.merge(spark.createDataFrame(rows, schema), "revision")
@@ -72,7 +89,39 @@ def test_keyed_table_keeps_the_highest_revision_through_snapshots_and_stops(spar
     for _ in range(3):
         assert merge((1, 6, "d"), (3, 1, "e")) == [(1, 6, "d"), (2, 2, None), (3, 1, "e")]
     assert sorted(table.read(before=1).collect()) == [(1, 5, "a"), (2, 1, "c")]
-    assert {path.split("/")[-3] for path in table.read().inputFiles()} <= {"000000003", "000000004"}
+    assert {path.split("/")[-5] for path in table.read().inputFiles()} <= {"000000001", "000000002"}
+
+
+def test_a_keyed_table_reads_and_compacts_only_the_buckets_that_are_touched(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value int", ["id"], fan_in=2, n_buckets=16)
+    table.upsert(spark.range(0, 4_000_000, 1_000).withColumn("value", F.lit(0)), 0)
+    all_files, neighbours = set(table.read().inputFiles()), spark.range(0, 50_000, 1_000)
+    assert len(all_files) > 10 and len(table.read(matching=neighbours).inputFiles()) == 1
+
+    table.upsert(neighbours.withColumn("value", F.lit(1)), 1)
+    assert len(all_files - set(table.read().inputFiles())) == 1
+    assert sorted(table.read().groupBy("value").count().collect()) == [(0, 3_950), (1, 50)]
+
+
+def test_an_append_table_merges_its_runs_and_ignores_a_repeated_commit(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "id bigint", fan_in=2)
+    for commit in range(5):
+        assert table.next_commit() == commit
+        table.append(spark.range(commit, commit + 1), commit)
+    table.append(spark.range(99), 3)
+    assert sorted(row.id for row in table.read().collect()) == [0, 1, 2, 3, 4]
+    assert {path.split("/")[-3] for path in table.read().inputFiles()} == {"level2", "level0"}
+    with pytest.raises(ValueError, match="lacks commit 5"):
+        table.append(spark.range(1), 6)
+
+
+def test_deliveries_in_any_order_and_with_a_repeat_leave_the_latest_attempts(spark, awkward_dir, tmp_path):
+    responses = read_table(spark, awkward_dir, "eval_responses")
+    for delivery in (2, 0, 1, 2):
+        stored = merge_eval_responses(responses.where(F.pmod("response_id", F.lit(3)) == delivery), str(tmp_path))
+    attempts = stored_rows(awkward_dir, "eval_responses")
+    latest = {(row["run_id"], row["phase"], row["example_id"]): row for row in attempts}
+    assert_same_rows(stored.select(responses.columns), list(latest.values()))
 
 
 def test_a_retry_replaces_a_stored_response_and_a_late_attempt_does_not(spark, tmp_path):
@@ -154,6 +203,21 @@ def test_a_very_long_text_is_parsed_whole(spark):
     assert parsed.select("status", F.length("question")).first() == ("ok", 21_000_000)
 
 
+def test_the_size_of_extra_keys_and_values_does_not_matter(spark):
+    start, deep, name = '{"question": "q", "answer": "a"', "[" * 50_000 + "]" * 50_000, "k\\n" * 60_000
+    cases = {
+        f'{start}, "n": {"7" * 1_200}, "x": 0.{"1" * 5_000}}}': "ok",
+        f'{start}, "n": {deep}}}': "ok",
+        f'{start}, "{name}": {{"{name}" : "{name}"}}}}': "ok",
+        f'{start}, "{name}\\x": 1}}': "malformed",
+        f'{start}, "n": [{deep}}}': "malformed",
+        f'{{"question": {deep}, "answer": "a"}}': "bad_schema",
+        f'{{"question": {"7" * 1_200}, "answer": "a"}}': "bad_schema",
+    }
+    parsed = parse_lines(spark.createDataFrame([(line,) for line in cases], "line string"), LAYOUTS["math"])
+    assert [row.status for row in parsed.collect()] == list(cases.values())
+
+
 def test_real_files_are_numbered_across_blocks_and_feed_other_jobs(spark, tmp_path):
     files, output = tmp_path / "files", str(tmp_path / "loaded")
     files.mkdir()

@@ -13,6 +13,9 @@ from tunemill.sources.storage import cached, materialize
 from tunemill.sources.tables import DATASET_TABLES, read_table, table_path
 from tunemill.sources.versions import publish
 
+# Each split becomes a folder, and the names of all are fixed in the plan.
+MAX_SPLITS = 10_000
+
 
 def load_lines(lines: DataFrame, dataset: str, output_dir: str | None = None) -> DataFrame:
     """Parse the lines of a ``chats``, ``pairs`` or ``math`` dataset and return each with its ``status``.
@@ -27,7 +30,10 @@ def load_lines(lines: DataFrame, dataset: str, output_dir: str | None = None) ->
     layout, is_ok = LAYOUTS[dataset], F.col("status") == "ok"
     distinct = filled_lines(lines).dropDuplicates(LINE_KEY)
     parsed = parse_lines(distinct, layout).withColumn("line", F.when(~is_ok, F.col("line")))
-    splits = F.lit(sorted(lines.agg(F.collect_set("split")).first()[0])).cast("array<string>")
+    names = sorted(row.split for row in lines.select("split").dropna().distinct().take(MAX_SPLITS + 1))
+    if len(names) > MAX_SPLITS:
+        raise ValueError(f"a dataset may have at most {MAX_SPLITS} splits")
+    splits = F.lit(names).cast("array<string>")
     example_id = F.col("position") * F.array_size(splits) + F.array_position(splits, F.col("split"))
     with publish(lines.sparkSession, output_dir) as version, cached(parsed):
         numbered = number_rows(parsed.where(is_ok).drop("line", "status"), LINE_KEY, by=["split"])
@@ -56,8 +62,15 @@ def load_pair_files(spark: SparkSession, data_dir: str, output_dir: str | None =
 def load_math_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, config: str = "main"
 ) -> DataFrame:
-    """Load one configuration of the downloaded math problems by split, and quarantine bad lines."""
-    return load_lines(_lines_of(spark, data_dir, "math").where(F.col("config") == config), "math", output_dir)
+    """Load one configuration of the downloaded math problems by split, and quarantine bad lines.
+
+    A name that is not among the downloaded configurations is refused, and earlier output stays current.
+    """
+    lines = _lines_of(spark, data_dir, "math")
+    chosen = lines.where(F.col("config") == config)
+    if chosen.isEmpty() and (others := lines.select("config").dropna().distinct().orderBy("config").take(20)):
+        raise ValueError(f"unknown configuration {config!r}; the download has {[row.config for row in others]}")
+    return load_lines(chosen, "math", output_dir)
 
 
 def _lines_of(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:

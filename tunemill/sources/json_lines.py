@@ -20,7 +20,20 @@ _STANDARD_JSON = ANY_STRING_LENGTH | {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_mismatch",
+    "maxNumLen": str(2**31 - 1),
 }
+_ANY_DEPTH = _STANDARD_JSON | {"maxNestingDepth": str(2**31 - 1)}
+
+# The parser's own limit on nesting. It skips unwanted values in a loop, but recurses into wanted ones.
+_SAFE_DEPTH = 1_000
+
+# No option lifts the parser's limit on the length of a key. The first alternative is a valid key that may exceed
+# it, and the second any other string.
+_LONG_KEY_CHARS = 10_000
+_STRINGS = (
+    rf'(")(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{{4}}){{{_LONG_KEY_CHARS},}}+(")(?=[ \t\r\n]*:)'
+    r'|("(?:[^"\\]++|\\.)*+"?)'
+)
 
 
 @dataclass(frozen=True)
@@ -87,15 +100,32 @@ def parse_lines(lines: DataFrame, layout: RecordLayout) -> DataFrame:
     for name in layout.message_lists:
         fits &= F.forall(record[name], lambda item: _is_text(item["role"]) & _is_text(item["content"]))
         values[name] = record[name].cast("array<struct<role:string,content:string>>")
-    status = F.when(~_is_one_object(F.col("line")), "malformed").when(fits, "ok").otherwise("bad_schema")
+    status = F.when(~_is_one_object(F.col("_json")), "malformed").when(fits, "ok").otherwise("bad_schema")
     return (
-        lines.withColumn("_record", F.from_json("line", layout.schema, _STANDARD_JSON))
+        lines.withColumn("_json", _without_long_keys(F.col("line")))
+        .withColumn("_record", _parsed(F.col("_json"), layout))
         .withColumn("status", status)
         .withColumns({name: F.when(F.col("status") == "ok", value) for name, value in values.items()})
-        .drop("_record")
+        .drop("_json", "_record")
     )
 
 
+def _without_long_keys(line: Column) -> Column:
+    """Empty the names of very long keys. No layout wants them, and the line stays as valid or invalid as it was."""
+    return F.when(F.octet_length(line) > _LONG_KEY_CHARS, F.regexp_replace(line, _STRINGS, "$1$2$3")).otherwise(line)
+
+
+def _parsed(line: Column, layout: RecordLayout) -> Column:
+    """Parse to any depth, unless the wanted values themselves might nest deeply enough to overflow the stack."""
+
+    def may_be_deep(text: Column) -> Column:
+        return (F.octet_length(text) > _SAFE_DEPTH) & (F.regexp_count(text, F.lit(r"[\[{]")) >= _SAFE_DEPTH)
+
+    wanted = F.to_json(F.from_json(line, layout.schema.replace("variant", "string"), _ANY_DEPTH))
+    unlimited = F.when(may_be_deep(line) & ~may_be_deep(wanted), F.from_json(line, layout.schema, _ANY_DEPTH))
+    return unlimited.otherwise(F.from_json(line, layout.schema, _STANDARD_JSON))
+
+
 def _is_text(value: Column) -> Column:
     return value.isNull() | F.schema_of_variant(value).isin("STRING", "VOID")
 
@@ -107,5 +137,5 @@ def _is_one_object(line: Column) -> Column:
     """
     seal = F.xxhash64(line).cast("string")
     wrapped = F.concat(F.lit("["), line, F.lit(',{"seal":"'), seal, F.lit('"}]'))
-    seals = F.from_json(wrapped, "array<struct<seal:string>>", _STANDARD_JSON)["seal"]
+    seals = F.from_json(wrapped, "array<struct<seal:string>>", _ANY_DEPTH)["seal"]
     return line.rlike(r"^[ \t\r\n]*\{") & F.get(seals, 1).eqNullSafe(seal)
