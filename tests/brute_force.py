@@ -134,13 +134,13 @@ def token_loss(model: Model, chats: list[dict]) -> float | None:
     return -statistics.fmean(logps) if logps else None
 
 
-def whole_pair_loss(model: Model, frozen: Model, pairs: list[dict]) -> float | None:
+def whole_pair_loss(model: Model, frozen: Model, pairs: list[dict], beta: float = 0.2) -> float | None:
     def log_ratio(side: list) -> float:
         ids = model.tokens(side)
         return sum(model.logps(ids, 0)) - sum(frozen.logps(ids, 0))
 
     usable = [pair for pair in pairs if pair["chosen"] and pair["rejected"]]
-    margins = [0.2 * (log_ratio(pair["chosen"]) - log_ratio(pair["rejected"])) for pair in usable]
+    margins = [beta * (log_ratio(pair["chosen"]) - log_ratio(pair["rejected"])) for pair in usable]
     return statistics.fmean(map(pair_loss, margins)) if margins else None
 
 

@@ -1,6 +1,7 @@
 """Tokens, batches and steps: what a trainer will see, and what it will cost.
 
 ``tokenizer_file`` names a ``tokenizer.json``; without it, the public vocabulary ``byte_bpe_50k`` is used.
+``eos_token`` names its end token, which closes each reply and pads batches.
 """
 
 from __future__ import annotations
@@ -10,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunemill.defaults import END_OF_TEXT
 from tunemill.functions.numbers import whole_divide
-from tunemill.functions.templates import render_chat
+from tunemill.functions.templates import fallback_template, render_chat
 from tunemill.models.tokenizers import SubwordTokenizer, VocabularyTokenizer
 from tunemill.operators import batching
 from tunemill.operators.chats import explode_messages
@@ -24,10 +26,12 @@ from tunemill.sources.tables import read_split, read_table
 SCHEDULES = {"default": batching.Schedule(), "long": batching.Schedule(batch_size=4, epochs=3)}
 
 
-def tokenize_messages(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+def tokenize_messages(
+    spark: SparkSession, data_dir: str, tokenizer_file: str | None = None, eos_token: str = END_OF_TEXT
+) -> DataFrame:
     """Tokenize the content of every chat message with a subword vocabulary."""
     messages = explode_messages(read_table(spark, data_dir, "chat_examples", spread=True))
-    return tokenize(messages, "content", SubwordTokenizer.load(spark, tokenizer_file)).drop("content")
+    return tokenize(messages, "content", SubwordTokenizer.load(spark, tokenizer_file, eos_token)).drop("content")
 
 
 def decode_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +51,11 @@ def decode_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_length_quantiles(
-    spark: SparkSession, data_dir: str, levels: Sequence[int] = (50, 90, 99), tokenizer_file: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    levels: Sequence[int] = (50, 90, 99),
+    tokenizer_file: str | None = None,
+    eos_token: str = END_OF_TEXT,
 ) -> DataFrame:
     """Estimate percentiles of the token length of chats and of pair sides, to size memory and limits."""
     chats = read_table(spark, data_dir, "chat_examples", spread=True)
@@ -55,7 +63,7 @@ def token_length_quantiles(
     sequences = pairs.unpivot("split", list(SIDES), "source", "messages").union(
         chats.select("split", F.lit("chats"), "messages")
     )
-    lengths = tokenize(sequences, render_chat("messages"), SubwordTokenizer.load(spark, tokenizer_file))
+    lengths = _tokenized(sequences, SubwordTokenizer.load(spark, tokenizer_file, eos_token))
     return percentiles(lengths, "n_tokens", ["source", "split"], levels).select(
         "source",
         "split",
@@ -84,9 +92,10 @@ def pad_batches(
     pad_id: int | None = None,
     side: str = "right",
     tokenizer_file: str | None = None,
+    eos_token: str = END_OF_TEXT,
 ) -> DataFrame:
     """Batch the train chats in dataset order, pad each batch to its longest chat and add attention masks."""
-    tokenizer = SubwordTokenizer.load(spark, tokenizer_file)
+    tokenizer = SubwordTokenizer.load(spark, tokenizer_file, eos_token)
     chats = _tokenized_train_chats(spark, data_dir, tokenizer)
     batched = chats.select("example_id", whole_divide("position", batch_size).alias("batch"), "input_ids")
     return batching.pad_batch(batched, "batch", tokenizer.eos_id, pad_id, side)
@@ -97,12 +106,16 @@ def padding_overhead(
     data_dir: str,
     batch_sizes: Sequence[int] = (1, 8, 32, 128),
     tokenizer_file: str | None = None,
+    eos_token: str = END_OF_TEXT,
 ) -> DataFrame:
     """Show the share of token slots that padding the train chats would waste at each batch size."""
-    chats = _tokenized_train_chats(spark, data_dir, SubwordTokenizer.load(spark, tokenizer_file))
+    chats = _tokenized_train_chats(spark, data_dir, SubwordTokenizer.load(spark, tokenizer_file, eos_token))
     return batching.padding_by_batch_size(chats, batch_sizes)
 
 
 def _tokenized_train_chats(spark: SparkSession, data_dir: str, tokenizer: SubwordTokenizer) -> DataFrame:
-    numbered = number_rows(read_split(spark, data_dir, "chat_examples", "train"))
-    return tokenize(numbered, render_chat("messages"), tokenizer)
+    return _tokenized(number_rows(read_split(spark, data_dir, "chat_examples", "train")), tokenizer)
+
+
+def _tokenized(chats: DataFrame, tokenizer: SubwordTokenizer) -> DataFrame:
+    return tokenize(chats, render_chat("messages", fallback_template(tokenizer.eos_token)), tokenizer)

@@ -3,27 +3,33 @@
 Rows are put in order first and tokenized afterwards, so the only shuffle carries text and each text is
 tokenized once. Every job writes ``shards`` in a new version of its output folder and returns the rows as
 read back from there.
+
+Shards hold each example once, with its ``step`` in the first epoch. ``schedule.json`` tells the trainer how many
+epochs to make, and how many steps each of them adds. ``eos_token`` names the end token of a caller's tokenizer.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemill.defaults import ACCUMULATION, GROUP_SIZE
+from tunemill.defaults import ACCUMULATION, END_OF_TEXT, GROUP_SIZE
 from tunemill.functions.numbers import whole_divide
-from tunemill.functions.templates import ChatTemplate, render_chat, renders_empty
+from tunemill.functions.templates import ChatTemplate, fallback_template, render_chat, renders_empty
 from tunemill.models.base import Tokenizer
 from tunemill.models.ngram import NgramModel
 from tunemill.models.tokenizers import SubwordTokenizer
+from tunemill.operators.batching import Schedule
 from tunemill.operators.chats import assemble_messages
 from tunemill.operators.inference import rewarded_rollouts
 from tunemill.operators.ordering import number_rows
 from tunemill.operators.pairs import SIDES, pair_defect, split_preference_prompt
 from tunemill.operators.prompts import prepare_math_prompts
+from tunemill.operators.rewards import RewardFunction
 from tunemill.operators.tables import split_counts
 from tunemill.operators.tokens import tokenize
 from tunemill.sources.shards import ROWS_PER_SHARD, export_training_set, shard_tasks, write_shards
@@ -42,15 +48,17 @@ def write_sft_shards(
     tokenizer: Tokenizer,
     template: ChatTemplate | None = None,
     rows_per_shard: int = ROWS_PER_SHARD,
+    schedule: Schedule = Schedule(),
 ) -> DataFrame:
     """Render and tokenize chats into shards. Chats that render to nothing are quarantined."""
+    template = template or fallback_template(tokenizer.eos_token)
     text = render_chat("messages", template).alias("text")
 
     def encode(numbered: DataFrame) -> DataFrame:
         return tokenize(numbered.select(*_PLACEMENT, text), "text", tokenizer)
 
     defect = F.when(renders_empty(F.col("messages"), template), "empty_text")
-    return _write_training_set(chats, defect, encode, output_dir, rows_per_shard)
+    return _write_training_set(chats, defect, encode, output_dir, rows_per_shard, schedule)
 
 
 def write_dpo_shards(
@@ -59,14 +67,16 @@ def write_dpo_shards(
     tokenizer: Tokenizer,
     template: ChatTemplate | None = None,
     rows_per_shard: int = ROWS_PER_SHARD,
+    schedule: Schedule = Schedule(),
 ) -> DataFrame:
     """Tokenize each pair's prompt and continuations into shards. Pairs with an empty side are quarantined."""
+    template = template or fallback_template(tokenizer.eos_token)
     parts = {f"{part}_ids": tokenizer.encode(render_chat(part, template)) for part in ("prompt", *SIDES)}
 
     def encode(numbered: DataFrame) -> DataFrame:
         return split_preference_prompt(numbered).withColumns(parts).select(*_PLACEMENT, *parts)
 
-    return _write_training_set(pairs, pair_defect(), encode, output_dir, rows_per_shard)
+    return _write_training_set(pairs, pair_defect(), encode, output_dir, rows_per_shard, schedule)
 
 
 def sft_training_set(
@@ -76,11 +86,16 @@ def sft_training_set(
     tokenizer_file: str | None = None,
     template: ChatTemplate | None = None,
     rows_per_shard: int = ROWS_PER_SHARD,
+    eos_token: str = END_OF_TEXT,
+    batch_size: int = 1,
+    accumulation: int = ACCUMULATION,
+    epochs: int = 1,
 ) -> DataFrame:
     """Turn the train chats into tokenized, ordered shards with their optimizer steps."""
     chats = read_split(spark, data_dir, "chat_examples", "train")
-    tokenizer = SubwordTokenizer.load(spark, tokenizer_file)
-    return write_sft_shards(chats, output_dir, tokenizer, template, rows_per_shard)
+    schedule = Schedule(batch_size, accumulation, epochs)
+    tokenizer = SubwordTokenizer.load(spark, tokenizer_file, eos_token)
+    return write_sft_shards(chats, output_dir, tokenizer, template, rows_per_shard, schedule)
 
 
 def dpo_training_set(
@@ -90,11 +105,16 @@ def dpo_training_set(
     tokenizer_file: str | None = None,
     template: ChatTemplate | None = None,
     rows_per_shard: int = ROWS_PER_SHARD,
+    eos_token: str = END_OF_TEXT,
+    batch_size: int = 1,
+    accumulation: int = ACCUMULATION,
+    epochs: int = 1,
 ) -> DataFrame:
     """Turn the train pairs into tokenized, ordered shards with their optimizer steps."""
     pairs = read_split(spark, data_dir, "preference_pairs", "train")
-    tokenizer = SubwordTokenizer.load(spark, tokenizer_file)
-    return write_dpo_shards(pairs, output_dir, tokenizer, template, rows_per_shard)
+    schedule = Schedule(batch_size, accumulation, epochs)
+    tokenizer = SubwordTokenizer.load(spark, tokenizer_file, eos_token)
+    return write_dpo_shards(pairs, output_dir, tokenizer, template, rows_per_shard, schedule)
 
 
 def grpo_prompt_set(
@@ -120,14 +140,16 @@ def grpo_rollout_round(
     model_dir: str | None = None,
     seed: int = 0,
     groups_per_shard: int = ROWS_PER_SHARD // GROUP_SIZE,
+    group_size: int = GROUP_SIZE,
+    reward_fn: RewardFunction | None = None,
 ) -> DataFrame:
     """Sample and score a group of completions for each train problem, as shards that keep groups whole."""
     policy = NgramModel.load(spark, model_dir or data_dir, model)
     problems = read_split(spark, data_dir, "math_problems", "train").drop("split")
     numbered = number_rows(problems, ranges=shard_tasks(spark, problems.count(), groups_per_shard))
-    rollouts = rewarded_rollouts(prepare_math_prompts(numbered), policy, seed=seed)
+    rollouts = rewarded_rollouts(prepare_math_prompts(numbered), policy, group_size, seed, reward_fn=reward_fn)
     with publish(spark, output_dir) as version:
-        stored = write_shards(rollouts, f"{version}/shards", rows_per_file=groups_per_shard * GROUP_SIZE)
+        stored = write_shards(rollouts, f"{version}/shards", rows_per_file=groups_per_shard * group_size)
     return stored.select("example_id", "gen_idx", "ground_truth", "response", "reward", "advantage")
 
 
@@ -137,10 +159,15 @@ def turns_to_training_steps(
     output_dir: str | None = None,
     tokenizer_file: str | None = None,
     template: ChatTemplate | None = None,
+    eos_token: str = END_OF_TEXT,
+    batch_size: int = 1,
+    accumulation: int = ACCUMULATION,
 ) -> DataFrame:
     """Turn raw conversation turns into tokenized shards, and return the token load of each optimizer step."""
-    chats = _with_steps(number_rows(assemble_messages(read_table(spark, data_dir, "conversations"))))
-    encoded = tokenize(chats, render_chat("messages", template), SubwordTokenizer.load(spark, tokenizer_file))
+    numbered = number_rows(assemble_messages(read_table(spark, data_dir, "conversations")))
+    chats = _with_steps(numbered, Schedule(batch_size, accumulation))
+    text = render_chat("messages", template or fallback_template(eos_token))
+    encoded = tokenize(chats, text, SubwordTokenizer.load(spark, tokenizer_file, eos_token))
     with publish(spark, output_dir) as version:
         stored = write_shards(encoded.drop("messages"), f"{version}/shards")
     return stored.groupBy("step").agg(
@@ -151,8 +178,8 @@ def turns_to_training_steps(
     )
 
 
-def _with_steps(numbered: DataFrame) -> DataFrame:
-    return numbered.withColumn("step", whole_divide("position", ACCUMULATION))
+def _with_steps(numbered: DataFrame, schedule: Schedule) -> DataFrame:
+    return numbered.withColumn("step", whole_divide("position", schedule.examples_per_step))
 
 
 def _write_training_set(
@@ -161,6 +188,7 @@ def _write_training_set(
     encode: Callable[[DataFrame], DataFrame],
     output_dir: str | None,
     rows_per_shard: int,
+    schedule: Schedule,
 ) -> DataFrame:
     """Shard the examples without a ``defect`` and quarantine the others with it as their reason.
 
@@ -170,9 +198,11 @@ def _write_training_set(
     kept = number_rows(examples.where(defect.isNull()), ranges=shard_tasks(spark, n_input, rows_per_shard))
     set_aside = examples.where(defect.isNotNull()).withColumn("reason", defect)
     with publish(spark, output_dir) as version:
-        shards = write_shards(encode(_with_steps(kept)), f"{version}/shards", rows_per_file=rows_per_shard)
+        shards = write_shards(encode(_with_steps(kept, schedule)), f"{version}/shards", rows_per_file=rows_per_shard)
         counts = {"kept": shards.count(), "set_aside": materialize(set_aside, f"{version}/quarantine").count()}
         if sum(counts.values()) != n_input:
             raise RuntimeError(f"stored rows {counts} do not add up to the {n_input} that were read")
         write_json(spark, f"{version}/counts.json", {"input": n_input} | counts)
+        steps = {"steps_per_epoch": schedule.steps_per_epoch(counts["kept"])}
+        write_json(spark, f"{version}/schedule.json", asdict(schedule) | steps)
     return shards

@@ -34,6 +34,9 @@ UNLISTED = NO_TOKEN
 DAMPING = 0.2
 MAX_MOVE = 2.0
 
+# The share of its estimated best move that a scaled pass makes.
+DPO_LEARNING_RATE = 1.0
+
 
 @dataclass(frozen=True)
 class PreferenceObjective:
@@ -42,40 +45,57 @@ class PreferenceObjective:
     frozen: NgramModel
     beta: float = DPO_BETA
 
-    def net_uses(self, pairs: DataFrame) -> DataFrame:
-        """Return each usable pair's non-zero ``net`` uses of model rows. A pair lies in one partition."""
-        sides = side_sequences(pairs, self.frozen, whole_sides=True)
+    def encode(self, pairs: DataFrame) -> DataFrame:
+        """Return the tokens of both whole sides of each usable pair."""
+        return side_sequences(pairs, self.frozen, whole_sides=True)
+
+    def net_uses(self, sides: DataFrame) -> DataFrame:
+        """Return each encoded pair's non-zero ``net`` uses of model rows. A pair lies in one partition."""
         sign = F.when(F.col("is_chosen"), 1).otherwise(-1)
         row = F.when(F.col("is_listed"), F.col("next_id")).otherwise(UNLISTED).alias("next_id")
         return (
             self.frozen.partial_uses(sides, first_pos=0, amount=sign, by=["example_id", "split"])
             .where(F.col("amount") != 0)
-            .repartition(shuffle_tasks(pairs.sparkSession), "example_id")
+            .repartition(shuffle_tasks(sides.sparkSession), "example_id")
             .groupBy("example_id", "split", "context", row)
             .agg(F.sum("amount").alias("net"))
             .where(F.col("net") != 0)
         )
 
     def initial_parameters(self) -> DataFrame:
-        """Return the frozen model's rows with their ``mass``, ``t``, ``share`` and ``log_ratio``.
+        """Store and return the frozen model's rows with their ``mass``, ``t``, ``share`` and ``log_ratio``.
 
         The share is the row's probability in its context, and the log ratio compares it with the frozen one.
         """
-        weights, size = self.frozen.weights, self.frozen.tokenizer.size
-        listed = weights.select(*ENTRY, (F.col("weight") + 1).alias("mass"))
-        unlisted = weights.groupBy("context").agg(F.lit(UNLISTED), size - F.count("*"))
-        share = F.col("mass") / F.sum("mass").over(Window.partitionBy("context"))
-        return listed.union(unlisted).withColumns({"t": F.lit(0.0), "share": share, "log_ratio": F.lit(0.0)})
+        context, size = Window.partitionBy("context"), self.frozen.tokenizer.size
+        summed = self.frozen.weights.withColumns(
+            {
+                "total": F.sum("weight").over(context) + size,
+                "n_unlisted": size - F.count("*").over(context),
+                "is_first": F.col("next_id") == F.min("next_id").over(context),
+            }
+        )
+        listed = F.struct("next_id", (F.col("weight") + 1).alias("mass"))
+        unlisted = F.struct(F.lit(UNLISTED).alias("next_id"), F.col("n_unlisted").alias("mass"))
+        rows = F.inline(F.when(F.col("is_first"), F.array(listed, unlisted)).otherwise(F.array(listed)))
+        start = {"t": F.lit(0.0), "share": F.col("mass") / F.col("total"), "log_ratio": F.lit(0.0)}
+        return materialize(summed.select("context", rows, "total").withColumns(start).drop("total"))
 
     def gradient_pass(self, parameters: DataFrame, uses: DataFrame, step_size: float) -> DataFrame:
         """Subtract ``step_size`` times the exact gradient of the pairs' summed loss."""
         return _moved(self._slopes(parameters, uses), step_size * F.col("descent"))
 
-    def scaled_pass(self, parameters: DataFrame, uses: DataFrame) -> DataFrame:
+    def scaled_pass(self, parameters: DataFrame, uses: DataFrame, learning_rate: float) -> DataFrame:
         """Divide each row's gradient by an estimate of its curvature, so that rare rows learn fast too."""
-        move = F.col("descent") / (F.col("curvature") + DAMPING)
+        move = learning_rate * F.col("descent") / (F.col("curvature") + DAMPING)
         return _moved(self._slopes(parameters, uses), F.greatest(F.lit(-MAX_MOVE), F.least(F.lit(MAX_MOVE), move)))
 
+    def model(self, parameters: DataFrame, name: str) -> NgramModel:
+        """Return the model that a table of parameters stands for, rounded to whole weights."""
+        weight = F.greatest(F.rint(F.col("mass") * F.exp("t")) - 1, F.lit(1)).cast("bigint")
+        listed = parameters.where(F.col("next_id") != UNLISTED)
+        return self.frozen.with_weights(name, listed.withColumn("weight", weight))
+
     def curve(self, history: list[DataFrame], pairs: DataFrame, uses: DataFrame) -> DataFrame:
         """Return ``n_pairs``, ``mean_margin`` and ``mean_loss`` per ``split`` under each table of parameters.
 
@@ -134,17 +154,20 @@ class PreferenceObjective:
 
 
 def align(
-    model: NgramModel, pairs: DataFrame, name: str, beta: float = DPO_BETA, passes: int = 2
+    model: NgramModel,
+    pairs: DataFrame,
+    name: str,
+    beta: float = DPO_BETA,
+    passes: int = 2,
+    learning_rate: float = DPO_LEARNING_RATE,
 ) -> NgramModel:
     """Return ``model`` trained to prefer the chosen sides, against its own frozen copy."""
     objective = PreferenceObjective(model, beta)
     parameters = objective.initial_parameters()
-    with cached(objective.net_uses(pairs)) as uses:
+    with cached(objective.net_uses(objective.encode(pairs))) as uses:
         for _ in range(passes):
-            parameters = materialize(objective.scaled_pass(parameters, uses))
-    weight = F.greatest(F.rint(F.col("mass") * F.exp("t")) - 1, F.lit(1)).cast("bigint")
-    listed = parameters.where(F.col("next_id") != UNLISTED)
-    return model.with_weights(name, listed.withColumn("weight", weight))
+            parameters = materialize(objective.scaled_pass(parameters, uses, learning_rate))
+    return objective.model(parameters, name)
 
 
 def _moved(parameters: DataFrame, move: Column) -> DataFrame:

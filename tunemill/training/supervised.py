@@ -13,8 +13,11 @@ from tunemill.models.tokenizers import VocabularyTokenizer
 from tunemill.models.windows import NO_TOKEN
 from tunemill.operators.inference import chat_ids
 
-# The largest total weight of a context. Tokens too rare for a weight of 1 are covered by the smoothing.
-MAX_CONTEXT_TOTAL = 10**8
+# What one observed token counts in its context, where the whole old distribution counts 1.
+SFT_LEARNING_RATE = 1 / 3
+
+# How often a token must have been followed to become a context of its own.
+MIN_SUPPORT = 10
 
 
 def fit_bigrams(chats: DataFrame, tokenizer: VocabularyTokenizer, name: str) -> NgramModel:
@@ -34,29 +37,45 @@ def fit_bigrams(chats: DataFrame, tokenizer: VocabularyTokenizer, name: str) ->
     return NgramModel(name, weights.union(fallback.select(context_of(), "token_id", F.lit(1))), tokenizer)
 
 
-def fine_tune(
-    model: NgramModel, chats: DataFrame, name: str, prior_strength: float = 3.0, min_support: int = 10
-) -> NgramModel:
-    """Return ``model`` adapted to all tokens of the rendered chats.
+def fine_tune(model: NgramModel, chats: DataFrame, name: str, learning_rate: float = SFT_LEARNING_RATE) -> NgramModel:
+    """Return ``model`` adapted to all tokens of the rendered chats."""
+    sequences = chats.select(chat_ids("messages", model).alias("input_ids"))
+    return blend(model, with_candidates(model).uses(sequences, first_pos=0), name, learning_rate)
+
 
-    In each context the old distribution counts as ``prior_strength`` observations, to which the new ones are
-    added. The share left to smoothing grows with the number of tokens that were new there (Witten and Bell
-    1991). Contexts that the chats never reach keep their weights, so what the model knew is not forgotten.
+def with_candidates(model: NgramModel) -> NgramModel:
+    """The model to count tokens under: it also lists every single token as a context.
 
-    A token that had no context gets its own once it was followed ``min_support`` times. No other contexts
-    are added, so the model's size has a bound that does not depend on the amount of text.
+    No other contexts are ever added, so a model's size has a bound that does not depend on the amount of text.
     """
     candidates = model.tokenizer.table.select(context_of(F.col("token_id")), F.lit(NO_TOKEN), F.lit(1))
-    widened = model.with_weights(model.name, model.weights.union(candidates))
-    seen = widened.uses(chats.select(chat_ids("messages", model).alias("input_ids")), first_pos=0)
+    return model.with_weights(model.name, model.weights.union(candidates))
+
+
+def credit_uses(model: NgramModel, seen: DataFrame) -> DataFrame:
+    """Return the old ``weight`` and the ``n_uses`` of each entry, given uses counted ``with_candidates``.
+
+    A candidate with too little support is dropped. Its tokens go to the empty context, which will predict them.
+    """
+    context = Window.partitionBy("context")
+    stays = (F.sum("weight").over(context) > 0) | (F.sum("n_uses").over(context) >= MIN_SUPPORT)
+    merged = merge_entries(model.weights, seen.select(*ENTRY, "n_uses"))
+    credited = merged.withColumn("context", F.when(stays, F.col("context")).otherwise(context_of()))
+    return credited.groupBy(ENTRY).agg(F.sum("weight").alias("weight"), F.sum("n_uses").alias("n_uses"))
+
+
+def blend(model: NgramModel, seen: DataFrame, name: str, learning_rate: float = SFT_LEARNING_RATE) -> NgramModel:
+    """Return ``model`` with the ``seen`` tokens added to it. Every one of them is listed afterwards.
 
+    In each context the old distribution counts as ``1 / learning_rate`` observations. The share left to smoothing
+    is that of the tokens that were new there, plus one (Witten and Bell 1991), so a weight is at most about the
+    vocabulary size times its count. Contexts that were never reached keep their weights.
+    """
+    if learning_rate <= 0:
+        raise ValueError("the learning rate must be positive")
     context, size = Window.partitionBy("context"), model.tokenizer.size
-    old_total, support = F.sum("weight").over(context), F.sum("n_uses").over(context)
-    old_unit = prior_strength / (old_total + size)
-    smoothing = old_unit + F.count_if(F.col("weight") == 0).over(context) / size
-    mass = F.col("n_uses") + old_unit * F.col("weight")
-    weight = F.rint(mass / F.greatest(smoothing, support / MAX_CONTEXT_TOTAL)).cast("bigint")
-    tuned = merge_entries(model.weights, seen.select(*ENTRY, "n_uses")).withColumn(
-        "weight", F.when((old_total > 0) | (support >= min_support), weight)
-    )
-    return model.with_weights(name, tuned.where(F.col("weight") > 0))
+    old_unit = 1 / learning_rate / (F.sum("weight").over(context) + size)
+    smoothing = old_unit + (F.count_if(F.col("weight") == 0).over(context) + 1) / size
+    tuned = F.greatest(F.rint((F.col("n_uses") + old_unit * F.col("weight")) / smoothing), F.lit(1)).cast("bigint")
+    weight = F.when(F.sum("n_uses").over(context) > 0, tuned).otherwise(F.col("weight"))
+    return model.with_weights(name, credit_uses(model, seen).withColumn("weight", weight))
