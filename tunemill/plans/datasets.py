@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tunemill.operators import tables
 from tunemill.operators.ordering import number_rows, take_first
 from tunemill.operators.validation import chat_issues, pair_issues, problem_issues
-from tunemill.sources.shards import FORMATS, export_training_set, list_splits, load_split
-from tunemill.sources.storage import materialize
+from tunemill.sources.shards import FORMATS, in_shard_order, list_splits, load_split, write_shards
+from tunemill.sources.storage import cached, materialize
 from tunemill.sources.tables import DATASET_TABLES, read_checked, read_split, read_table
 from tunemill.sources.versions import publish
 
@@ -70,10 +70,10 @@ def export_ordered_shards(
     """Write the chats as ordered Parquet and JSON Lines shards, and list them as read back by split."""
     chats = read_table(spark, data_dir, "chat_examples")
     listings = []
-    with publish(spark, output_dir) as version:
+    with publish(spark, output_dir) as version, cached(in_shard_order(chats, rows_per_shard)) as ordered:
         for file_format in FORMATS:
             path = f"{version}/{file_format}"
-            export_training_set(chats, path, file_format, rows_per_shard)
+            write_shards(ordered, path, file_format, rows_per_shard, by_split=True)
             stored = load_split(spark, path, list_splits(spark, path), chats.schema, file_format)
             labels = {"format": F.lit(file_format), "shard": F.col("_metadata.file_name")}
             listings.append(stored.withColumns(labels))

@@ -15,6 +15,7 @@ from tunemill.operators.ordering import number_rows
 from tunemill.operators.tokens import decode
 from tunemill.sources.logs import new_tokens, scored_responses
 from tunemill.sources.reports import read_run_report, write_run_report
+from tunemill.sources.storage import materialize, scratch_tables
 from tunemill.sources.tables import read_table
 from tunemill.sources.versions import publish
 
@@ -33,12 +34,14 @@ def dpo_run_report(spark: SparkSession, data_dir: str, output_dir: str | None =
 def grpo_run_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report each reward run's test responses and accuracy before and after training."""
     runs, phase = _runs(spark, data_dir, "grpo"), F.col("phase")
-    scored = scored_responses(spark, data_dir, "question").where(phase.isin(*PHASES))
-    entries = number_rows(scored.join(runs, "run_id", "left_semi"), by=["run_id", "phase"], start=1)
-    accuracies = scored.groupBy("run_id").agg(
-        *(F.avg(F.when(phase == name, F.col("reward"))).alias(f"accuracy_{name}_grpo") for name in PHASES)
-    )
-    stored = _report(entries, runs.join(accuracies, "run_id", "left"), "grpo", output_dir)
+    responses = scored_responses(spark, data_dir, "question").where(phase.isin(*PHASES)).drop("clues")
+    with scratch_tables(spark):
+        scored = materialize(responses.join(runs, "run_id", "left_semi"))
+        entries = number_rows(scored, by=["run_id", "phase"], start=1)
+        accuracies = scored.groupBy("run_id").agg(
+            *(F.avg(F.when(phase == name, F.col("reward"))).alias(f"accuracy_{name}_grpo") for name in PHASES)
+        )
+        stored = _report(entries, runs.join(accuracies, "run_id", "left"), "grpo", output_dir)
     accuracy = F.coalesce(*(F.when(phase == name, F.col(f"accuracy_{name}_grpo")) for name in PHASES))
     return stored.select(
         *("run_id", "phase", "position", "question", "response", "ground_truth"),

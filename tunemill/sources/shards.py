@@ -66,11 +66,16 @@ def export_training_set(
     order_by: str = "example_id",
 ) -> DataFrame:
     """Write ``examples`` as ordered shards, one folder per split, and return them as read back."""
-    tasks = shard_tasks(examples.sparkSession, examples.count(), rows_per_file)
-    ordered = examples.repartitionByRange(tasks, "split", order_by).sortWithinPartitions("split", order_by)
+    ordered = in_shard_order(examples, rows_per_file, order_by)
     return write_shards(ordered, path, file_format, rows_per_file, by_split=True)
 
 
+def in_shard_order(examples: DataFrame, rows_per_file: int, order_by: str = "example_id") -> DataFrame:
+    """Sort examples by split and key, in as many partitions as their shards need."""
+    tasks = shard_tasks(examples.sparkSession, examples.count(), rows_per_file)
+    return examples.repartitionByRange(tasks, "split", order_by).sortWithinPartitions("split", order_by)
+
+
 def read_shards(spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet") -> DataFrame:
     """Read all shards of a folder with a declared schema."""
     shards = spark.read.format(_spark_format(file_format)).schema(schema).options(**ANY_STRING_LENGTH).load(path)
