@@ -29,7 +29,8 @@ def _are_stars(links: DataFrame) -> bool:
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("least"))
+    """The key comes out as an aggregate so that a join shuffles it anew. Only then is a hub's partition split."""
+    return links.groupBy(F.col("node").alias("key")).agg(F.max("node"), F.min("root")).drop("key").toDF("node", "least")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

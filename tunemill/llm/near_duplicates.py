@@ -4,7 +4,7 @@
 2. Documents with equal sets collapse into one, so copies cost nothing further.
 3. Sketches that share a band of registers meet, and are connected if their estimated similarity is plausible.
    What is connected in this way is a family of candidates.
-4. Only the texts of those candidates are shuffled, once each, and links are confirmed on their full sets.
+4. The texts of those candidates are fetched, and links are confirmed on their full sets.
 
 Neither step 3 nor step 4 lists pairs; see ``group_links``.
 """
@@ -26,6 +26,7 @@ from tunemill.llm.batches import cut_bytes, flat_bytes, map_texts, offsets_of, r
 from tunemill.llm.columns import unused_name, whole_text
 from tunemill.llm.components import connected_components
 from tunemill.llm.group_links import BLOCK_MEMBERS, link_within_groups
+from tunemill.llm.sieve_joins import sieve_anti_join, sieve_join
 from tunemill.llm.words import SPACED_LOWER, Words, number_tuples
 from tunemill.sources.storage import materialize, scratch_tables, work_folder
 
@@ -66,15 +67,16 @@ def find_near_duplicates(
     with scratch_tables(spark):
         sketches = materialize(nodes.select("node", sketch.alias("sketch")).select("node", "sketch.*"))
         linkable = sketches.where("node IS NOT NULL AND n_shingles > 0")
-        originals, copies = _collapse_copies(linkable)
-        families = _candidate_families(originals, threshold, block_members)
+        copies = _copies(linkable.select("node", *_SET_KEY))
+        bands = _shared_bands(sieve_anti_join(linkable, copies, "node", *_SET_KEY))
+        families = _candidate_families(linkable, bands, threshold, block_members)
 
-        texts = nodes.join(families, "node").select("group", "node", whole_text("text").alias("text")).distinct()
+        texts = sieve_join(nodes, families, "node").withColumn("text", whole_text("text")).distinct()
         compare_sets = partial(_exact_comparison, shingle_words, Fraction(threshold).limit_denominator(10**6))
         links = link_within_groups(texts.withColumn("n_bytes", F.octet_length("text")), compare_sets, block_members)
 
-        components = connected_components(links.unionByName(copies))
-        result = sketches.join(components, "node", "left").select(
+        components = connected_components(links.union(copies.select("node", "root")))
+        result = sketches.join(components.hint("merge"), "node", "left").select(
             F.col("node").alias("doc_id"),
             "n_shingles",
             F.coalesce("root", "node").alias("component_id"),
@@ -92,41 +94,45 @@ def drop_near_duplicates(
     """
     verdicts = find_near_duplicates(docs, shingle_words, threshold, text_col=text_col).where("doc_id IS NOT NULL")
     affected = materialize(verdicts.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1").drop("count"))
-    single = docs.join(affected.select("doc_id"), "doc_id", "left_anti").select(docs["*"])
+    single = sieve_anti_join(docs, affected, "doc_id")
     repeated_ids = affected.where("kept").select("doc_id")
     if repeated_ids.isEmpty():
         return single
     row = unused_name(docs, "row")
-    repeated = docs.select("doc_id", F.struct("*").alias(row)).join(repeated_ids, "doc_id")
+    repeated = sieve_join(docs.select("doc_id", F.struct("*").alias(row)), repeated_ids, "doc_id")
     chosen = repeated.groupBy("doc_id").agg(F.min_by(row, F.xxhash64(F.to_json(row))).alias(row))
     return single.union(chosen.select(f"{row}.*"))
 
 
-def _collapse_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Return the sketch of the first document with each set, and links to it from the others."""
-    classes = sketches.groupBy(_SET_KEY).agg(F.min("node").alias("root"), F.count("*").alias("n_copies"))
-    labelled = sketches.join(materialize(classes.where("n_copies > 1").drop("n_copies")), _SET_KEY, "left")
-    copies = materialize(labelled.where("node != root").select("node", "root"))
-    return labelled.where("root IS NULL OR node = root"), copies
+def _copies(sets: DataFrame) -> DataFrame:
+    """Link each document to the first one that has the same set."""
+    classes = sets.groupBy(_SET_KEY).agg(F.min("node").alias("root"), F.count("*").alias("n_copies"))
+    repeated = materialize(classes.where("n_copies > 1").drop("n_copies"))
+    return materialize(sets.join(repeated.hint("merge"), _SET_KEY).where("node != root"))
 
 
-def _candidate_families(sketches: DataFrame, threshold: float, block_members: int) -> DataFrame:
-    """Return each ``node`` that may have a link, with the ``group`` that holds all its possible partners."""
+def _shared_bands(sketches: DataFrame) -> DataFrame:
+    """Return the ``node`` and ``group`` of each member of a band that has several."""
     entries = sketches.select(F.explode("bands").alias("group"), "node")
-    bands = entries.groupBy("group").agg(
-        F.count("*").alias("n_members"),
+    shared = materialize(entries.groupBy("group").count().where("count > 1").select("group"))
+    members = materialize(sieve_join(entries, shared, "group"))
+    # Near copies share most of their bands. One of the bands with the same members is enough.
+    rosters = members.groupBy("group").agg(
         F.min("node").alias("first"),
         F.max("node").alias("last"),
-        F.sum(F.xxhash64("node").cast("decimal(28, 0)")).alias("member_hash"),
+        F.sum(F.xxhash64("node").cast("decimal(28, 0)")).alias("roster_hash"),
     )
-    # Near copies share most of their bands. One of the bands with the same members is enough.
-    shared = bands.where("first < last").groupBy("n_members", "first", "last", "member_hash")
-    distinct_bands = materialize(shared.agg(F.min("group").alias("group")).select("group"))
-    memberships = materialize(entries.join(distinct_bands, "group").distinct())
+    distinct = rosters.where("first < last").groupBy("first", "last", "roster_hash").agg(F.min("group").alias("group"))
+    return materialize(members.join(distinct.select("group").hint("merge"), "group"))
 
+
+def _candidate_families(sketches: DataFrame, bands: DataFrame, threshold: float, block_members: int) -> DataFrame:
+    """Return each ``node`` that may have a link, with the ``group`` that holds all its possible partners."""
     sized = sketches.select("node", "n_shingles", "registers", F.octet_length("registers").alias("n_bytes"))
+    members = sieve_join(sized, bands.groupBy("node").agg(F.collect_set("group").alias("groups")), "node").distinct()
+    in_bands = members.withColumn("group", F.explode("groups")).drop("groups")
     compare_sketches = partial(_sketch_comparison, hyperminhash.least_plausible_estimate(threshold))
-    links = connected_components(link_within_groups(sized.join(memberships, "node"), compare_sketches, block_members))
+    links = connected_components(link_within_groups(in_bands, compare_sketches, block_members))
     return materialize(links.selectExpr("root AS group", "explode(array(node, root)) AS node").distinct())
 
 
