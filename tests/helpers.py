@@ -98,9 +98,9 @@ def recorded_plans(spark):
         yield plans
 
 
-def n_reads(plans: list[str], table: str) -> int:
+def n_reads(plans: list[str], data_dir: str, table: str) -> int:
     """How many of the ``recorded_plans`` read the files of a table."""
-    return sum(f"/{table}.parquet" in plan.rpartition("Files: ")[2] for plan in plans)
+    return sum(f"{data_dir}/{table}.parquet" in plan.rpartition("Files: ")[2] for plan in plans)
 
 
 @contextmanager
