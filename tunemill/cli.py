@@ -13,6 +13,7 @@ import pkgutil
 import typing
 from collections.abc import Callable, Sequence
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -20,21 +21,26 @@ from tunemill import plans, streaming
 from tunemill.session import build_session
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+def find_jobs(modules: Sequence[ModuleType] | None = None) -> dict[str, Callable[..., DataFrame]]:
+    """Return the jobs that ``modules`` define, by default those of ``plans`` and ``streaming``."""
+    modules = modules or [
+        import_module(found.name)
+        for package in (plans, streaming)
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    ]
     jobs = {}
-    for package in (plans, streaming):
-        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction):
-                is_own = function.__module__ == found.name and not name.startswith("_")
-                if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                    jobs[name] = function
+    for module in modules:
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            is_own = function.__module__ == module.__name__ and not name.startswith("_")
+            if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
+                jobs[name] = function
     return jobs
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tunemill", description="Run one fine-tuning job on Spark.")
+def build_parser(modules: Sequence[ModuleType] | None = None) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tunemill", description="Run one job on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in sorted(find_jobs().items()):
+    for name, job in sorted(find_jobs(modules).items()):
         summary = inspect.getdoc(job)
         command = commands.add_parser(name, help=summary.partition("\n")[0], description=summary)
         command.set_defaults(job=job)
@@ -58,8 +64,8 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable[..., DataFra
             command.add_argument(flag, default=parameter.default, help="default: %(default)s", **options)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] | None = None) -> None:
+    options = vars(build_parser(modules).parse_args(arguments))
     job, save_rows = options.pop("job"), options.pop("save_rows")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tunemill").setLevel(logging.INFO)
