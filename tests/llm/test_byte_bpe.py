@@ -13,7 +13,9 @@ from hypothesis import strategies as st
 
 from tests.helpers import assert_same_rows, stored_rows
 from tests.llm.corpus import ODD_TEXTS, column, documents, prose, sha256
-from tunemill.llm.byte_bpe import SPLIT_PATTERN, BytePairCodec, PairForest, decode_ids, encode_texts
+from tunemill.llm import byte_bpe
+from tunemill.llm.byte_bpe import SPLIT_PATTERN, BytePairCodec, decode_ids, encode_texts
+from tunemill.llm.pair_trees import PairForest, PairTree
 from tunemill.llm.queries import token_round_trips
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -31,7 +33,7 @@ def stored_ranks(name: str = "byte_bpe_50k") -> dict[bytes, int]:
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k", "byte_bpe_multi_50k"])
 def test_odd_and_long_texts_encode_as_in_the_library_and_decode_to_themselves(spark, name):
-    texts = [*ODD_TEXTS, prose(300_000), "a" * 30_001, "ab" * 5_000 + " " * 5_000, prose(3_000).replace(" ", "")]
+    texts = [*ODD_TEXTS, prose(300_000), "a" * 100_001, "ab" * 5_000 + " " * 5_000, prose(3_000).replace(" ", "")]
     codec = BytePairCodec.load(f"{os.environ['TOKENIZER_DIR']}/{name}.tiktoken")
     result = decode_ids(encode_texts(documents(spark, texts), codec), codec).toArrow().sort_by("doc_id")
     assert result["token_ids"].to_pylist() == list(map(library_encoder(stored_ranks(name)), texts))
@@ -44,12 +46,14 @@ def test_old_new_and_unassigned_characters_split_as_in_the_library():
     assert BytePairCodec.load().encode(pa.array(texts)).to_pylist() == list(map(library_encoder(stored_ranks()), texts))
 
 
+@pytest.mark.parametrize("min_forest_trees", [1, 10**9])
 @settings(max_examples=150)
 @given(
     tokens=st.lists(st.text("ab ", min_size=2, max_size=5), unique=True, max_size=25),
     texts=st.lists(st.text("aab \n", max_size=70), min_size=1),
 )
-def test_ties_and_unreachable_tokens_in_any_vocabulary(tokens, texts):
+def test_ties_and_unreachable_tokens_in_any_vocabulary(monkeypatch, min_forest_trees, tokens, texts):
+    monkeypatch.setattr(byte_bpe, "MIN_FOREST_TREES", min_forest_trees)
     ranks = SINGLE_BYTES | {token.encode(): rank for rank, token in enumerate(tokens, start=256)}
     assert BytePairCodec(ranks).encode(pa.array(texts)).to_pylist() == list(map(library_encoder(ranks), texts))
 
@@ -57,11 +61,13 @@ def test_ties_and_unreachable_tokens_in_any_vocabulary(tokens, texts):
 def test_the_root_of_a_tree_is_the_leftmost_lowest_rank():
     random = np.random.default_rng(0)
     ranks, trees = random.integers(5, size=(7, 16)), np.arange(7)
-    forest = PairForest(ranks)
+    forest, tree = PairForest(ranks), PairTree(ranks[0].tolist())
     for _ in range(50):
         positions, new_ranks = random.integers(16, size=7), random.integers(9, size=7)
         forest.update(trees, positions, new_ranks)
+        tree.update(positions[0], new_ranks[0])
         ranks[trees, positions] = new_ranks
+        assert tree.best() == (ranks[0].min(), ranks[0].argmin())
         _, best_ranks, best_positions = forest.best(trees)
         assert (best_ranks == ranks.min(axis=1)).all() and (best_positions == ranks.argmin(axis=1)).all()
 

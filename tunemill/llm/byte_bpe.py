@@ -1,8 +1,7 @@
 """Byte-level byte-pair encoding and decoding, by the ranks of a ``.tiktoken`` file.
 
 A text is split into pieces by a pattern. Within a piece, the adjacent pair of tokens with the lowest rank is
-merged until none has a rank; the leftmost wins a tie. A segment tree over the byte positions holds that pair
-at its root, so a merge costs three logarithmic point updates and a piece of n bytes O(n log n) in all.
+merged until none has a rank; the leftmost wins a tie. A segment tree finds that pair; see ``pair_trees``.
 Nothing is shuffled.
 """
 
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, pre_tokenizers
 
 from tunemill.llm.batches import cut_bytes, distinct_fragments, flat_bytes, map_texts, offsets_of, run_places, slices
+from tunemill.llm.pair_trees import MERGED_AWAY, NO_RANK, merge_piece, merge_pieces
 from tunemill.llm.vocabulary_files import read_vocabulary
 from tunemill.session import ship_package
 
@@ -35,10 +35,10 @@ _STARTS_PIECE[ord("!") : ord("~") + 1, ord(" ")] = True
 
 ENCODE_SLICE_BYTES = 8 * 2**20
 DECODE_SLICE_TOKENS = 2**19
-FOREST_LEAVES = 2**16
 
-_NO_RANK = 2**31 - 1
-_MERGED_AWAY = -1
+# A forest of this size stays in the processor's cache. With fewer trees, array operations do not pay.
+FOREST_LEAVES = 2**16
+MIN_FOREST_TREES = 32
 
 
 def split_pieces(text: str) -> list[str]:
@@ -48,36 +48,6 @@ def split_pieces(text: str) -> list[str]:
     return [piece for piece, _ in _SPLITTER.pre_tokenize_str(text)]
 
 
-class PairForest:
-    """One segment tree per piece, side by side, so that a merge in every piece is a single array operation.
-
-    A leaf holds the rank of the pair that starts at its position, above the position itself. The minimum is
-    therefore the leftmost pair of the lowest rank.
-    """
-
-    def __init__(self, ranks: np.ndarray):
-        n_trees, self.width = ranks.shape
-        nodes = np.empty((n_trees, 2 * self.width), np.int64)
-        nodes[:, self.width :] = ranks << 32 | np.arange(self.width)
-        self.levels = np.arange(self.width.bit_length())[:, None]
-        for first in self.width >> self.levels[1:, 0]:
-            children = nodes[:, 2 * first : 4 * first]
-            nodes[:, first : 2 * first] = np.minimum(children[:, ::2], children[:, 1::2])
-        self.nodes = nodes.ravel()
-
-    def best(self, trees: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Those of ``trees`` that still have a pair to merge, with its rank and position."""
-        roots = self.nodes[trees * 2 * self.width + 1]
-        has_pair = roots >> 32 != _NO_RANK
-        return trees[has_pair], roots[has_pair] >> 32, roots[has_pair] & 0xFFFFFFFF
-
-    def update(self, trees: np.ndarray, positions: np.ndarray, ranks: np.ndarray | int) -> None:
-        """Set one leaf per tree. Each node above it becomes the least of the leaf and the siblings passed."""
-        path = trees * 2 * self.width + (positions + self.width >> self.levels)
-        passed = np.vstack([ranks << 32 | positions, self.nodes[path[:-1] ^ 1]])
-        self.nodes[path] = np.minimum.accumulate(passed)
-
-
 class BytePairCodec:
     """The tokens of a rank file, and the token that each two of them merge into. A token's id is its rank."""
 
@@ -86,16 +56,17 @@ class BytePairCodec:
             raise ValueError("a byte-level vocabulary must rank each of the 256 single bytes")
         spellings = {rank: token for token, rank in ranks.items()}
         self.no_token = max(spellings) + 1
-        self.tokens = pa.array([spellings.get(rank, b"") for rank in range(self.no_token + 1)], pa.large_binary())
+        self.n_ids = self.no_token + 1
+        self.tokens = pa.array([spellings.get(rank, b"") for rank in range(self.n_ids)], pa.large_binary())
         self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
-        merges = {
-            ranks[token[:cut]] * len(self.tokens) + ranks[token[cut:]]: rank
+        self.merges = {
+            ranks[token[:cut]] * self.n_ids + ranks[token[cut:]]: rank
             for token, rank in ranks.items()
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
         }
-        self.pairs = pd.Index(list(merges), np.int64)
-        self.pair_ranks = np.array([*merges.values(), _NO_RANK])
+        self.pairs = pd.Index(list(self.merges), np.int64)
+        self.pair_ranks = np.array([*self.merges.values(), NO_RANK])
 
     @classmethod
     def load(cls, path: str | None = None) -> BytePairCodec:
@@ -114,9 +85,9 @@ class BytePairCodec:
         """A piece that is a token stands for itself. The others are merged in groups of like length."""
         data, offsets = flat_bytes(pieces)
         lengths = np.diff(offsets)
-        ids = np.full(len(data), _MERGED_AWAY, np.int32)
-        ids[offsets[:-1]] = whole = pc.index_in(pieces, self.tokens).fill_null(_MERGED_AWAY).to_numpy()
-        widths = np.where(whole == _MERGED_AWAY, 2 ** np.ceil(np.log2(lengths)).astype(np.int64), 0)
+        ids = np.full(len(data), MERGED_AWAY, np.int32)
+        ids[offsets[:-1]] = whole = pc.index_in(pieces, self.tokens).fill_null(MERGED_AWAY).to_numpy()
+        widths = np.where(whole == MERGED_AWAY, 2 ** np.ceil(np.log2(lengths)).astype(np.int64), 0)
         for width in np.unique(widths[widths > 0]).tolist():
             alike = np.flatnonzero(widths == width)
             n_trees = max(1, FOREST_LEAVES // width)
@@ -125,34 +96,21 @@ class BytePairCodec:
                 sources = offsets[group][rows] + positions
                 grid = np.full((len(group), width + 1), self.no_token)
                 grid[rows, positions] = self.byte_ids[data[sources]]
-                self._merge(grid)
-                ids[sources] = grid[rows, positions]
-        is_live = ids != _MERGED_AWAY
+                ids[sources] = self._merge(grid)[rows, positions]
+        is_live = ids != MERGED_AWAY
         return pa.ListArray.from_arrays(offsets_of(is_live)[offsets], ids[is_live])
 
-    def _merge(self, grid: np.ndarray) -> None:
-        """Merge each row of token ids in place. Rows end in ``no_token``, which pairs with nothing."""
-        forest = PairForest(self._rank(grid[:, :-1], grid[:, 1:]))
-        ids, trees = grid.ravel(), np.arange(len(grid))
-        previous, following = np.arange(len(ids)) - 1, np.arange(len(ids)) + 1
-        while True:
-            trees, merged, positions = forest.best(trees)
-            if not len(trees):
-                return
-            row_starts = trees * grid.shape[1]
-            left = row_starts + positions
-            right = following[left]
-            before, after = previous[left], following[right]
-            ids[left], ids[right] = merged, _MERGED_AWAY
-            following[left], previous[after] = after, left
-            ranks = self._rank(np.stack([ids[before], merged]), np.stack([merged, ids[after]]))
-            has_before = positions > 0
-            forest.update(trees[has_before], (before - row_starts)[has_before], ranks[0, has_before])
-            forest.update(trees, positions, ranks[1])
-            forest.update(trees, right - row_starts, _NO_RANK)
-
-    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return self.pair_ranks[self.pairs.get_indexer((left * len(self.tokens) + right).ravel())].reshape(left.shape)
+    def _merge(self, grid: np.ndarray) -> np.ndarray:
+        """Merge each row of token ids. Rows end in ``no_token``, which pairs with nothing."""
+        if len(grid) >= MIN_FOREST_TREES:
+            return merge_pieces(grid, self._ranks_of)
+        return np.array([merge_piece(ids, self._rank_of) for ids in grid.tolist()])
+
+    def _rank_of(self, left: int, right: int) -> int:
+        return self.merges.get(left * self.n_ids + right, NO_RANK)
+
+    def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return self.pair_ranks[self.pairs.get_indexer((left * self.n_ids + right).ravel())].reshape(left.shape)
 
 
 def _concatenate(lists: pa.ListArray, picks: np.ndarray | pa.Array, offsets: np.ndarray | pa.Array) -> pa.ListArray:
