@@ -29,6 +29,7 @@ MIN_HIT_PERCENT = 5
 # An automaton takes about 600 times the size of its benchmark text in each worker.
 MAX_AUTOMATON_TEXT_BYTES = 2**19
 
+_PASSAGE_WINDOWS = 1_000
 _SPANS_TYPE = "array<struct<start:bigint,end:bigint>>"
 _HITS_TYPE = f"struct<n_words:bigint,item_ids:array<string>,word_ranges:{_SPANS_TYPE},spans:{_SPANS_TYPE}>"
 
@@ -112,7 +113,7 @@ def _with_hits(
         return map_texts(lambda texts: _scan(texts, _automaton(shared.value, window_words)), _HITS_TYPE, text_col)
 
     with scratch_tables(spark):
-        n_parts, parts = _benchmark_parts(benchmark, item_cols, automaton_bytes)
+        n_parts, parts = _in_parts(_passages(benchmark, item_cols, window_words), automaton_bytes)
         found = docs.withColumn(name, hits_of(next(parts)))
         for part_no, items in enumerate(parts, start=2):
             both = found.withColumn(name, F.array(F.col(name), hits_of(items)))
@@ -121,13 +122,27 @@ def _with_hits(
     return found
 
 
-def _benchmark_parts(benchmark: DataFrame, item_cols: Sequence[str], part_bytes: int) -> tuple[int, Iterator[Items]]:
-    """Measure the benchmark, and fetch it in parts of about ``part_bytes``, one at a time."""
-    texts = F.explode(F.array(*map(whole_text, item_cols))).alias("text")
-    items = benchmark.select(F.col("item_id").cast("string"), texts).where(F.col("text") != "")
+def _passages(benchmark: DataFrame, item_cols: Sequence[str], window_words: int) -> DataFrame:
+    """The distinct ``item_id`` and ``text`` of all items, long ones cut so that each window lies in one piece."""
+    words = F.regexp_extract_all("text", F.lit(r"[0-9A-Za-z\P{ASCII}]+"), 0)
+    last_window = F.greatest(F.size("words") - window_words + 1, F.lit(1))
+    pieces = F.transform(
+        F.sequence(F.lit(1), last_window, F.lit(_PASSAGE_WINDOWS)),
+        lambda first: F.array_join(F.slice("words", first, _PASSAGE_WINDOWS + window_words - 1), " "),
+    )
+    return (
+        benchmark.select(F.col("item_id").cast("string"), F.explode(F.array(*map(whole_text, item_cols))).alias("text"))
+        .select("item_id", words.alias("words"))
+        .select("item_id", F.explode_outer(pieces).alias("text"))
+        .distinct()
+    )
+
+
+def _in_parts(items: DataFrame, part_bytes: int) -> tuple[int, Iterator[Items]]:
+    """Measure the items, and fetch them in parts of about ``part_bytes``, one at a time."""
     n_bytes = items.select(F.sum(F.octet_length(F.concat_ws("", "item_id", "text")))).first()[0] or 0
     n_parts = 1 + n_bytes // part_bytes
-    return n_parts, (tuple(map(tuple, part.collect())) for part in deal(items, ["item_id", "text"], n_parts))
+    return n_parts, (tuple(map(tuple, part.collect())) for part in deal(items, items.columns, n_parts))
 
 
 def _united(hits: Column) -> Column:
