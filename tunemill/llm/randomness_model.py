@@ -20,7 +20,7 @@ from tunemill.llm.spans import let
 # The characters that keys and identifiers are written in, by class.
 CHARACTER_CLASSES = [string.ascii_lowercase, string.ascii_uppercase, string.digits, "+=", "/_-"]
 ALPHABET = "".join(CHARACTER_CLASSES)
-ALPHABET_PATTERN = "[A-Za-z0-9+=/_-]"
+ALPHABET_RANGES = "A-Za-z0-9+=/_-"
 
 # How much of each probability comes from the classes of the two characters alone. It keeps a word of a language
 # that the samples lack from looking random.
@@ -38,7 +38,11 @@ class RandomnessModel:
     def log_ratio(self, candidate: Column) -> Column:
         """The log-likelihood ratio of a string: above 0 if it is likelier random. Other characters are skipped."""
         table = F.split(F.lit(" ".join(f"{ratio:.3f}" for ratio in self.log_ratios)), " ").cast("array<double>")
-        return F.aggregate(_transitions(candidate), F.lit(0.0), lambda total, pair: total + table[pair])
+
+        def summed(data: Column) -> Column:
+            return F.aggregate(_pair_places(data), F.lit(0.0), lambda total, at: total + table[_pair_number(data, at)])
+
+        return let(_alphabet_bytes(candidate), summed)
 
 
 def fit_randomness_model(samples: DataFrame) -> RandomnessModel:
@@ -47,7 +51,13 @@ def fit_randomness_model(samples: DataFrame) -> RandomnessModel:
     Null samples and labels are ignored, and repeated samples count each time. Unless both labels occur there is
     nothing to compare, and every ratio is 0.
     """
-    pairs = samples.select("is_random", F.explode_outer(_transitions(F.col("sample"))).alias("pair")).dropna()
+    data = F.col("data")
+    pairs = (
+        samples.select("is_random", _alphabet_bytes(F.col("sample")).alias("data"))
+        .withColumn("place", F.explode_outer(_pair_places(data)))
+        .select("is_random", _pair_number(data, F.col("place")).alias("pair"))
+        .dropna()
+    )
     counts = {True: Counter(), False: Counter()}
     for is_random, pair, count in pairs.groupBy("is_random", "pair").count().collect():
         counts[is_random][ALPHABET[pair // len(ALPHABET)], ALPHABET[pair % len(ALPHABET)]] = count
@@ -57,15 +67,18 @@ def fit_randomness_model(samples: DataFrame) -> RandomnessModel:
     return RandomnessModel(tuple(math.log(random / ordinary) for random, ordinary in ratios))
 
 
-def _transitions(text: Column) -> Column:
-    """The number of each pair of neighbouring characters."""
-    characters = F.regexp_extract_all(text, F.lit(ALPHABET_PATTERN), 0)
-    return let(
-        F.transform(characters, lambda character: F.instr(F.lit(ALPHABET), character) - 1),
-        lambda codes: F.transform(
-            F.slice(codes, 2, F.array_size(codes)), lambda code, place: codes[place] * len(ALPHABET) + code
-        ),
-    )
+def _alphabet_bytes(text: Column) -> Column:
+    """The characters of the alphabet in a text, as bytes, any of which can be reached in constant time."""
+    return F.regexp_replace(text, f"[^{ALPHABET_RANGES}]+", "").cast("binary")
+
+
+def _pair_places(data: Column) -> Column:
+    return F.when(F.length(data) > 1, F.sequence(F.lit(1), F.length(data) - 1)).otherwise(F.array())
+
+
+def _pair_number(data: Column, place: Column) -> Column:
+    first, second = (F.instr(F.lit(ALPHABET), F.substring(data, at, 1).cast("string")) - 1 for at in (place, place + 1))
+    return first * len(ALPHABET) + second
 
 
 def _probabilities(pairs: Counter[tuple[str, str]]) -> list[float]:

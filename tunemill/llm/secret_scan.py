@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunemill.llm.columns import whole_text
-from tunemill.llm.randomness_model import ALPHABET_PATTERN, RandomnessModel
+from tunemill.llm.randomness_model import ALPHABET_RANGES, RandomnessModel
 from tunemill.llm.spans import Measure, find_all, furthest_end_before, let, merge_overlaps, replace_byte_spans
 
 # A value assigned to a telling name, a cloud access key id, and a hexadecimal key.
@@ -19,7 +19,7 @@ ACCESS_KEY = "AKIA[A-Z0-9]{14,}"
 HEX_KEY = "[0-9a-f]{16,}"
 MIN_ASSIGNED_CHARS = 12
 
-CANDIDATE = ALPHABET_PATTERN + "{16,}"
+CANDIDATE = f"[{ALPHABET_RANGES}]{{16,}}"
 
 # The evidence that a candidate needs: in all, and per character, lest a faint bias add up over a long string.
 MIN_LOG_RATIO = 6.0
