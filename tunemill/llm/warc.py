@@ -14,10 +14,8 @@ from collections.abc import Iterator
 from datetime import UTC, datetime
 from itertools import chain, groupby
 from operator import itemgetter
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +24,7 @@ from tunemill.llm.columns import whole_text
 from tunemill.llm.spans import let
 from tunemill.llm.warc_format import read_chunks, write_record
 from tunemill.session import ship_package, shuffle_tasks
-from tunemill.sources.storage import exists, materialize, qualified, scratch_tables
+from tunemill.sources.storage import exists, materialize, open_in_task, qualified, scratch_tables
 
 CHUNK_BYTES = 2**20
 
@@ -177,12 +175,8 @@ def _chunk_rows(records: DataFrame, chunk_bytes: int) -> DataFrame:
     return numbered.select(*headers, "sha1", "record_no", F.posexplode_outer("chunks").alias("chunk_no", "data"))
 
 
-def _open_location(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(uri if uri.startswith("/") else quote(uri, "/:@"))
-
-
 def _write_files(chunks: Iterator[dict], folder: str, date: str, file_bytes: int) -> Iterator[dict]:
-    files, path = _open_location(folder)
+    files, path = open_in_task(folder)
     records = (rows for _, rows in groupby(chunks, itemgetter("record_no")))
     for opening in records:
         files.create_dir(path)
@@ -199,7 +193,7 @@ def _write_files(chunks: Iterator[dict], folder: str, date: str, file_bytes: int
 
 
 def _read_file(uri: str, chunk_bytes: int) -> Iterator[dict]:
-    files, path = _open_location(uri)
+    files, path = open_in_task(uri)
     try:
         with files.open_input_stream(path, compression="detect") as stream:
             for chunk in read_chunks(io.BufferedReader(stream, CHUNK_BYTES), chunk_bytes):
