@@ -32,9 +32,10 @@ def map_texts(
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     @F.arrow_udf(result_type)
-    def over_slices(texts: pa.Array) -> pa.Array:
-        parts = slices(texts, pc.binary_length(texts).to_numpy(), slice_bytes)
-        return pa.concat_arrays([pa.array(compute(part), arrow_type) for part in parts])
+    def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for part in slices(texts, pc.binary_length(texts).to_numpy(), slice_bytes):
+                yield pa.array(compute(part), arrow_type)
 
     # Keeps the optimizer from copying the call into a later filter, which would do the work twice.
     return over_slices.asNondeterministic()(whole_text(text_col))

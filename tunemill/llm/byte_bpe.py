@@ -8,6 +8,7 @@ Nothing is shuffled.
 from __future__ import annotations
 
 from base64 import b64decode
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -33,7 +34,7 @@ _SPLITTER = pre_tokenizers.Split(Regex(SPLIT_PATTERN.pattern), "isolated")
 _STARTS_PIECE = np.zeros((256, 256), bool)
 _STARTS_PIECE[ord("!") : ord("~") + 1, ord(" ")] = True
 
-ENCODE_SLICE_BYTES = 8 * 2**20
+ENCODE_SLICE_BYTES = 4 * 2**20
 DECODE_SLICE_TOKENS = 2**19
 
 # A forest of this size stays in the processor's cache. With fewer trees, array operations do not pay.
@@ -145,8 +146,9 @@ def decode_ids(docs: DataFrame, codec: BytePairCodec, ids_col: str = "token_ids"
         return cut_bytes(data, offsets[offsets_of(_lengths(id_lists))]).cast(pa.binary())
 
     @F.arrow_udf("binary")
-    def decode(id_lists: pa.Array) -> pa.Array:
-        return pa.concat_arrays([spell(part) for part in slices(id_lists, _lengths(id_lists), DECODE_SLICE_TOKENS)])
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for id_lists in batches:
+            yield from map(spell, slices(id_lists, _lengths(id_lists), DECODE_SLICE_TOKENS))
 
     return docs.withColumn("decoded", decode(ids_col))
 
