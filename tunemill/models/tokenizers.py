@@ -87,10 +87,14 @@ class SubwordTokenizer:
             encode_all = partial(_open_tokenizer(shared.value).encode_batch_fast, add_special_tokens=False)
             return _encode(texts, lambda pieces: [one.ids for one in encode_all(pieces)], pa.int32(), by_word)
 
+        def encode_lists(lists: pa.Array) -> pa.Array:
+            return pa.ListArray.from_arrays(lists.offsets, encode_texts(lists.values))
+
         def decode_ids(lists: pa.Array) -> pa.Array:
             return pa.array(_open_tokenizer(shared.value).decode_batch(lists.to_pylist()), pa.string())
 
         self._encode_texts = F.arrow_udf(encode_texts, ArrayType(IntegerType()))
+        self._encode_lists = F.arrow_udf(encode_lists, ArrayType(ArrayType(IntegerType())))
         self._decode_ids = F.arrow_udf(decode_ids, StringType())
         self.decode_batch = decode_ids
 
@@ -111,6 +115,10 @@ class SubwordTokenizer:
     def encode(self, text: Column | str) -> Column:
         return self._encode_texts(text)
 
+    def encode_each(self, texts: Column | str) -> Column:
+        """``encode`` for each item of a list."""
+        return self._encode_lists(texts)
+
     def decode(self, token_ids: Column | str) -> Column:
         in_range = F.filter(token_ids, lambda token_id: token_id.between(0, 2**31 - 1))
         return _decoded(self._decode_ids, in_range)

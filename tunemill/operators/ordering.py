@@ -23,6 +23,8 @@ from tunemill.session import shuffle_tasks, tasks_for
 # Up to this many rows, a top-k that ends in one task is cheaper than numbering every row.
 TOP_K_LIMIT = 100_000
 
+RANGE = "_range"
+
 
 def running_total(
     df: DataFrame,
@@ -36,23 +38,7 @@ def running_total(
     order = [order_by] if isinstance(order_by, str) else list(order_by)
     keys = [*by, *order]
     starts = _range_starts(df.select(*keys, amount.alias("_amount")), list(by), keys, ranges)
-
-    key_type = StructType([df.schema[key] for key in keys])
-    start_type = StructType().add("key", key_type).add("carry", LongType())
-    table = F.from_json(F.lit(json.dumps(starts)), ArrayType(start_type))
-    start = F.get(table, F.col("_range"))
-    continues_group = F.lit(True)
-    for column in by:
-        continues_group &= start["key"][column].eqNullSafe(F.col(column))
-
-    so_far = Window.partitionBy("_range", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        df.withColumn("_range", _last_at_most(table["key"], len(starts), F.struct(*keys)))
-        .repartitionById(max(len(starts), 1), "_range")
-        .withColumn(name, F.sum(amount).over(so_far) + F.when(continues_group, start["carry"]).otherwise(0))
-        .sortWithinPartitions("_range", *keys)
-        .drop("_range")
-    )
+    return _accumulate(df, amount, order, by, name, starts).drop(RANGE)
 
 
 def number_rows(
@@ -68,6 +54,18 @@ def number_rows(
     return counted.withColumn(name, F.col(name) + (start - 1))
 
 
+def number_whole_batches(df: DataFrame, batch_size: int, order_by: str = "example_id") -> DataFrame:
+    """Like ``number_rows``, but every range starts with a batch, and its number stays in the ``RANGE`` column.
+
+    Work by range and batch then needs no further shuffle.
+    """
+    firsts = number_rows(df.select(order_by), order_by).where(F.col("position") % batch_size == 0)
+    per_range = firsts.groupBy(F.spark_partition_id()).agg(F.min(F.struct("position", order_by)).alias("first"))
+    found = sorted(row.first for row in per_range.collect())
+    starts = [{"key": {order_by: key}, "carry": position} for position, key in found]
+    return _accumulate(df, F.lit(1), [order_by], [], "position", starts).withColumn("position", F.col("position") - 1)
+
+
 def take_first(df: DataFrame, n: int, order_by: str = "example_id") -> DataFrame:
     """Return the first ``n`` rows in dataset order, or all if there are fewer, with their ``position``."""
     if n > TOP_K_LIMIT:
@@ -76,6 +74,27 @@ def take_first(df: DataFrame, n: int, order_by: str = "example_id") -> DataFrame
     return df.orderBy(order_by).limit(n).withColumn("position", position)
 
 
+def _accumulate(
+    df: DataFrame, amount: Column, order: Sequence[str], by: Sequence[str], name: str, starts: list[dict]
+) -> DataFrame:
+    keys = [*by, *order]
+    key_type = StructType([df.schema[key] for key in keys])
+    start_type = StructType().add("key", key_type).add("carry", LongType())
+    table = F.from_json(F.lit(json.dumps(starts)), ArrayType(start_type))
+    start = F.get(table, F.col(RANGE))
+    continues_group = F.lit(True)
+    for column in by:
+        continues_group &= start["key"][column].eqNullSafe(F.col(column))
+
+    so_far = Window.partitionBy(RANGE, *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        df.withColumn(RANGE, _last_at_most(table["key"], len(starts), F.struct(*keys)))
+        .repartitionById(max(len(starts), 1), RANGE)
+        .withColumn(name, F.sum(amount).over(so_far) + F.when(continues_group, start["carry"]).otherwise(0))
+        .sortWithinPartitions(RANGE, *keys)
+    )
+
+
 def _range_starts(amounts: DataFrame, by: list[str], keys: list[str], ranges: int | None) -> list[dict]:
     """Return each range's first key and its carry: the total of that key's group in all earlier ranges.
 

@@ -96,8 +96,9 @@ def pad_batches(
 ) -> DataFrame:
     """Batch the train chats in dataset order, pad each batch to its longest chat and add attention masks."""
     tokenizer = SubwordTokenizer.load(spark, tokenizer_file, eos_token)
-    chats = _tokenized_train_chats(spark, data_dir, tokenizer)
-    batched = chats.select("example_id", whole_divide("position", batch_size).alias("batch"), "input_ids")
+    chats = read_split(spark, data_dir, "chat_examples", "train")
+    text = render_chat("messages", fallback_template(eos_token))
+    batched = batching.tokenize_in_batches(chats, text, tokenizer, batch_size)
     return batching.pad_batch(batched, "batch", tokenizer.eos_id, pad_id, side)
 
 
@@ -109,13 +110,10 @@ def padding_overhead(
     eos_token: str = END_OF_TEXT,
 ) -> DataFrame:
     """Show the share of token slots that padding the train chats would waste at each batch size."""
-    chats = _tokenized_train_chats(spark, data_dir, SubwordTokenizer.load(spark, tokenizer_file, eos_token))
+    numbered = number_rows(read_split(spark, data_dir, "chat_examples", "train"))
+    chats = _tokenized(numbered, SubwordTokenizer.load(spark, tokenizer_file, eos_token))
     return batching.padding_by_batch_size(chats, batch_sizes)
 
 
-def _tokenized_train_chats(spark: SparkSession, data_dir: str, tokenizer: SubwordTokenizer) -> DataFrame:
-    return _tokenized(number_rows(read_split(spark, data_dir, "chat_examples", "train")), tokenizer)
-
-
 def _tokenized(chats: DataFrame, tokenizer: SubwordTokenizer) -> DataFrame:
     return tokenize(chats, render_chat("messages", fallback_template(tokenizer.eos_token)), tokenizer)
