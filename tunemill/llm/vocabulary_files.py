@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import os
 from pathlib import Path
 
-FOLDER_VARIABLE = "TOKENIZER_DIR"
+from tunemill.models.tokenizers import public_vocabulary
 
 # A vocabulary is broadcast. The largest published ones take about a tenth of this.
 MAX_VOCABULARY_BYTES = 64 * 2**20
@@ -13,9 +12,7 @@ MAX_VOCABULARY_BYTES = 64 * 2**20
 
 def read_vocabulary(path: str | None, default_name: str) -> bytes:
     """Read a file on the submitting machine: ``path``, or else ``default_name`` in ``$TOKENIZER_DIR``."""
-    if path is None and FOLDER_VARIABLE not in os.environ:
-        raise ValueError(f"name a vocabulary file, or set {FOLDER_VARIABLE} to the folder that holds {default_name}")
-    file = Path(path) if path else Path(os.environ[FOLDER_VARIABLE], default_name)
+    file = Path(path) if path else public_vocabulary(default_name)
     if file.stat().st_size > MAX_VOCABULARY_BYTES:
         raise ValueError(f"{file} has over {MAX_VOCABULARY_BYTES} bytes, too many for a vocabulary")
     return file.read_bytes()
