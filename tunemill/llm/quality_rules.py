@@ -41,7 +41,7 @@ def apply_quality_rules(
     by: Sequence[str] = ("lang", "source"),
     *,
     support: float = 0.75,
-    tail_probability: float = 1e-4,
+    tail_probability: float = 1e-6,
     min_group_size: int = 30,
     text_col: str = "text",
 ) -> DataFrame:
