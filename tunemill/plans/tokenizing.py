@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemill.defaults import END_OF_TEXT
-from tunemill.functions.numbers import whole_divide
 from tunemill.functions.templates import fallback_template, render_chat
 from tunemill.models.tokenizers import SubwordTokenizer, VocabularyTokenizer
 from tunemill.operators import batching
