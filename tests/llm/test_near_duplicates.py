@@ -2,18 +2,21 @@
 
 import random
 import re
+from collections import defaultdict
+from fractions import Fraction
 from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, sql_rows
+from tests.helpers import assert_same_rows, recorded_plans, sql_rows
 from tests.llm.corpus import ASCII_LOWER, ODD_TEXTS, documents, edited, prose
 from tunemill.llm import hyperminhash
 from tunemill.llm.components import connected_components
 from tunemill.llm.group_links import link_within_groups
 from tunemill.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from tunemill.llm.prefix_filter import rare_element_groups
 from tunemill.llm.queries import duplicate_components
 from tunemill.llm.queries_sql import DUPLICATE_COMPONENTS
 
@@ -56,11 +59,27 @@ def hard_corpus() -> list[str | None]:
     return texts
 
 
-@pytest.mark.parametrize(("width", "percent", "block_members"), [(3, 85, 1024), (5, 80, 32)])
+@pytest.mark.parametrize(("width", "percent", "block_members"), [(3, 85, 1024), (5, 80, 16)])
 def test_components_are_those_of_all_pairs(spark, width, percent, block_members):
     texts = hard_corpus()
-    found = find_near_duplicates(documents(spark, texts), width, percent / 100, block_members=block_members)
+    with recorded_plans(spark) as plans:
+        found = find_near_duplicates(documents(spark, texts), width, percent / 100, block_members=block_members)
     assert_same_rows(found, all_pairs_components(texts, width, percent))
+    met_a_crowd = any("dense_rank" in plan for plan in plans)
+    assert met_a_crowd == (block_members < len(texts))
+
+
+def test_rare_elements_bring_all_similar_sets_together_and_disperse_a_crowd(spark):
+    draw = random.Random(0)
+    sets = [{*draw.sample(range(9), draw.randint(1, 9)), *range(100 * n, 100 * n + n % 3)} for n in range(1, 300)]
+    crowd = [{*range(10, 80), *range(100 * n, 100 * n + 30)} for n in range(300, 400)]
+    table = spark.createDataFrame(enumerate(map(list, sets + crowd)), "node bigint, elements array<bigint>")
+    groups = defaultdict(set)
+    for group, node in rare_element_groups(table, Fraction(3, 4)).collect():
+        groups[node].add(group)
+    assert max(groups) < len(sets)
+    similar = [(m, n) for (m, a), (n, b) in combinations(enumerate(sets), 2) if 4 * len(a & b) >= 3 * len(a | b)]
+    assert similar and all(groups[m] & groups[n] for m, n in similar)
 
 
 def test_null_and_repeated_ids(spark):

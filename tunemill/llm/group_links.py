@@ -6,6 +6,9 @@ reaches. Members that are already connected are not compared again, so near copi
 A group too heavy for one task is dealt into blocks, and a few of its members join every block as anchors. Those
 who reach the most popular anchor are connected, whatever their blocks. Only the rest, the loose members, then
 meet all other blocks in turn. No link is lost, and a huge group of near copies still takes linear work.
+
+That would be quadratic for a crowd, a group with many loose members. The caller may therefore deal the members of
+crowds into finer groups, by a rule that keeps similar ones together.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunemill.operators.tables import union_all
 from tunemill.session import ship_package
 from tunemill.sources.storage import materialize
 
@@ -27,12 +31,21 @@ BLOCK_BYTES = 4 * 2**20
 BLOCK_MEMBERS = 1024
 MEMBERS_PER_ANCHOR = 16
 
+# A group with more blocks of loose members is a crowd.
+MAX_LOOSE_BLOCKS = 2
+
 
-def link_within_groups(members: DataFrame, comparer: Comparer, block_members: int = BLOCK_MEMBERS) -> DataFrame:
+def link_within_groups(
+    members: DataFrame,
+    comparer: Comparer,
+    block_members: int = BLOCK_MEMBERS,
+    regroup: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Return links (``node``, ``root``) that connect exactly what all similar pairs within a group would.
 
     ``members`` has a ``group``, a ``node``, its size as ``n_bytes``, and whatever ``comparer`` reads. A block holds
-    about ``block_members`` of them, or ``BLOCK_BYTES`` if that is less, and a task at most two blocks.
+    about ``block_members`` of them, or ``BLOCK_BYTES`` if that is less, and a task at most two blocks. ``regroup``
+    is given each ``node`` of a crowd, and returns them as members of new groups.
     """
     ship_package(members.sparkSession)
     load = F.greatest(F.col("n_bytes"), F.lit(BLOCK_BYTES // block_members))
@@ -45,8 +58,15 @@ def link_within_groups(members: DataFrame, comparer: Comparer, block_members: in
     whole = _search(members.join(heavy, "group", "left_anti"), comparer)
     split = members.join(heavy, "group")
     anchored = materialize(_search_blocks(split, comparer))
-    across = _search_block_pairs(split, anchored, comparer)
-    return whole.unionByName(anchored).unionByName(across).select("node", "root")
+    split = materialize(_with_settled(split, anchored))
+    layouts = materialize(_layouts(split))
+    crowds, found = layouts.where(F.col("n_loose") > MAX_LOOSE_BLOCKS), [whole, anchored]
+    if regroup and not crowds.isEmpty():
+        crowded = materialize(split.join(crowds, "group", "left_semi").select("node").distinct())
+        found.append(link_within_groups(regroup(crowded), comparer, block_members))
+        layouts = layouts.where(F.col("n_loose") <= MAX_LOOSE_BLOCKS)
+    found.append(_search_block_pairs(split.join(layouts, "group"), comparer))
+    return union_all(links.select("node", "root") for links in found)
 
 
 def _n_blocks(load: Column) -> Column:
@@ -64,23 +84,30 @@ def _search_blocks(members: DataFrame, comparer: Comparer) -> DataFrame:
     return _search(members.withColumn("task", F.explode(blocks)), comparer, goes_first=is_anchor)
 
 
-def _search_block_pairs(members: DataFrame, anchored: DataFrame, comparer: Comparer) -> DataFrame:
-    """Deal loose and settled members into separate blocks, the loose first, and pair each loose one with all."""
+def _with_settled(members: DataFrame, anchored: DataFrame) -> DataFrame:
+    """Add ``is_settled``: whether a member reached its group's most popular root."""
     popularity = anchored.groupBy("group", "root").count()
     favourites = popularity.groupBy("group").agg(F.max(F.struct("count", "root"))["root"].alias("root"))
     settled = anchored.join(favourites, ["group", "root"]).select("group", "node", F.lit(True).alias("is_settled"))
-    members = materialize(members.join(settled.distinct(), ["group", "node"], "left").fillna({"is_settled": False}))
+    return members.join(settled.distinct(), ["group", "node"], "left").fillna({"is_settled": False})
 
-    is_settled, n_loose, n_settled = F.col("is_settled"), F.col("n_loose"), F.col("n_settled")
-    layouts = members.groupBy("group").agg(
-        _n_blocks(F.when(~is_settled, F.col("load"))).alias("n_loose"),
-        _n_blocks(F.when(is_settled, F.col("load"))).alias("n_settled"),
+
+def _layouts(members: DataFrame) -> DataFrame:
+    """How many blocks the loose and the settled members fill, for each group that has loose ones."""
+    counts = members.groupBy("group").agg(
+        _n_blocks(F.when(~F.col("is_settled"), F.col("load"))).alias("n_loose"),
+        _n_blocks(F.when(F.col("is_settled"), F.col("load"))).alias("n_settled"),
     )
+    return counts.where("n_loose > 0")
+
+
+def _search_block_pairs(members: DataFrame, comparer: Comparer) -> DataFrame:
+    """Deal loose and settled members into separate blocks, the loose first, and pair each loose one with all."""
+    is_settled, n_loose, n_settled = F.col("is_settled"), F.col("n_loose"), F.col("n_settled")
     block = F.when(is_settled, n_loose + _dealt(n_settled, "block")).otherwise(_dealt(n_loose, "block"))
     partners = F.sequence(F.lit(0), F.when(is_settled, n_loose).otherwise(n_loose + n_settled) - 1)
     paired = (
-        members.join(layouts.where(n_loose > 0), "group")
-        .withColumn("partner", F.explode(partners))
+        members.withColumn("partner", F.explode(partners))
         # A block meets itself within each of its pairs, so it needs a task of its own only if it has none.
         .where((F.col("partner") != block) | (n_loose + n_settled == 1))
         .withColumn("task", F.sort_array(F.array(block, F.col("partner"))))

@@ -3,7 +3,8 @@
 1. One pass over the texts makes a HyperMinHash sketch of each set of word shingles.
 2. Documents with equal sets collapse into one, so copies cost nothing further.
 3. Sketches that share a band of registers meet, and are connected if their estimated similarity is plausible.
-   What is connected in this way is a family of candidates.
+   What is connected in this way is a family of candidates. A band that a crowd of unlike documents shares,
+   as with a common passage, is not searched: its members meet by their rarest shingles, which loses no link.
 4. The texts of those candidates are fetched, and links are confirmed on their full sets.
 
 Neither step 3 nor step 4 lists pairs; see ``group_links``.
@@ -26,6 +27,7 @@ from tunemill.llm.batches import cut_bytes, flat_bytes, map_texts, offsets_of, r
 from tunemill.llm.columns import unused_name, whole_text
 from tunemill.llm.components import connected_components
 from tunemill.llm.group_links import BLOCK_MEMBERS, link_within_groups
+from tunemill.llm.prefix_filter import rare_element_groups
 from tunemill.llm.sieve_joins import sieve_anti_join, sieve_join
 from tunemill.llm.words import SPACED_LOWER, Words, number_tuples
 from tunemill.sources.storage import materialize, scratch_tables, work_folder
@@ -61,18 +63,25 @@ def find_near_duplicates(
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need at least one word, and the threshold must be above 0 and at most 1")
-    spark = docs.sparkSession
+    spark, exact_threshold = docs.sparkSession, Fraction(threshold).limit_denominator(10**6)
     nodes = docs.select(F.col("doc_id").cast("bigint").alias("node"), F.col(text_col).alias("text"))
     sketch = map_texts(partial(_sketch, shingle_words, hyperminhash.band_width(threshold)), _SKETCH_TYPE, "text")
+
+    def by_rare_shingles(crowded: DataFrame) -> DataFrame:
+        shingles = map_texts(partial(_hashed_sets, shingle_words), "array<bigint>", "text").alias("elements")
+        sets = materialize(sieve_join(nodes, crowded, "node").select("node", shingles))
+        return _with_sketches(rare_element_groups(sets, exact_threshold), linkable)
+
     with scratch_tables(spark):
         sketches = materialize(nodes.select("node", sketch.alias("sketch")).select("node", "sketch.*"))
         linkable = sketches.where("node IS NOT NULL AND n_shingles > 0")
         copies = _copies(linkable.select("node", *_SET_KEY))
         bands = _shared_bands(sieve_anti_join(linkable, copies, "node", *_SET_KEY))
-        families = _candidate_families(linkable, bands, threshold, block_members)
+        compare_sketches = partial(_sketch_comparison, hyperminhash.least_plausible_estimate(threshold))
+        likely = link_within_groups(_with_sketches(bands, linkable), compare_sketches, block_members, by_rare_shingles)
 
-        texts = sieve_join(nodes, families, "node").withColumn("text", whole_text("text")).distinct()
-        compare_sets = partial(_exact_comparison, shingle_words, Fraction(threshold).limit_denominator(10**6))
+        texts = sieve_join(nodes, _families(likely), "node").withColumn("text", whole_text("text")).distinct()
+        compare_sets = partial(_exact_comparison, shingle_words, exact_threshold)
         links = link_within_groups(texts.withColumn("n_bytes", F.octet_length("text")), compare_sets, block_members)
 
         components = connected_components(links.union(copies.select("node", "root")))
@@ -115,34 +124,43 @@ def _shared_bands(sketches: DataFrame) -> DataFrame:
     """Return the ``node`` and ``group`` of each member of a band that has several."""
     entries = sketches.select(F.explode("bands").alias("group"), "node")
     shared = materialize(entries.groupBy("group").count().where("count > 1").select("group"))
-    members = materialize(sieve_join(entries, shared, "group"))
-    # Near copies share most of their bands. One of the bands with the same members is enough.
+    return sieve_join(entries, shared, "group")
+
+
+def _with_sketches(members: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Add each member's sketch. Near copies meet in many groups, so of those with the same members only one stays."""
+    members = materialize(members)
     rosters = members.groupBy("group").agg(
         F.min("node").alias("first"),
         F.max("node").alias("last"),
         F.sum(F.xxhash64("node").cast("decimal(28, 0)")).alias("roster_hash"),
     )
     distinct = rosters.where("first < last").groupBy("first", "last", "roster_hash").agg(F.min("group").alias("group"))
-    return materialize(members.join(distinct.select("group").hint("merge"), "group"))
+    needed = members.join(distinct.select("group").hint("merge"), "group")
+    groups = materialize(needed.groupBy("node").agg(F.collect_set("group").alias("groups")))
+    sized = sketches.select("node", "n_shingles", "registers", F.octet_length("registers").alias("n_bytes"))
+    return sieve_join(sized, groups, "node").distinct().withColumn("group", F.explode("groups")).drop("groups")
 
 
-def _candidate_families(sketches: DataFrame, bands: DataFrame, threshold: float, block_members: int) -> DataFrame:
-    """Return each ``node`` that may have a link, with the ``group`` that holds all its possible partners."""
-    sized = sketches.select("node", "n_shingles", "registers", F.octet_length("registers").alias("n_bytes"))
-    members = sieve_join(sized, bands.groupBy("node").agg(F.collect_set("group").alias("groups")), "node").distinct()
-    in_bands = members.withColumn("group", F.explode("groups")).drop("groups")
-    compare_sketches = partial(_sketch_comparison, hyperminhash.least_plausible_estimate(threshold))
-    links = connected_components(link_within_groups(in_bands, compare_sketches, block_members))
-    return materialize(links.selectExpr("root AS group", "explode(array(node, root)) AS node").distinct())
+def _families(links: DataFrame) -> DataFrame:
+    """Return each linked ``node`` with the ``group`` of all that it is connected to."""
+    members = connected_components(links).selectExpr("root AS group", "explode(array(node, root)) AS node")
+    return materialize(members.distinct())
 
 
-def _sketch(shingle_words: int, band_width: int, texts: pa.StringArray) -> pa.StructArray:
+def _hashed_sets(shingle_words: int, texts: pa.StringArray) -> pa.ListArray:
+    """The distinct hashes of each text's shingles."""
     words = Words.of(texts, SPACED_LOWER)
     shingles = words.windows(shingle_words, keep_short=True)
-    hashes = words.hashes(shingles)
-    is_new = ~pd.Index(hashes + shingles.texts.astype(np.uint64)).duplicated()
-    hashes, owners = hashes[is_new], shingles.texts[is_new]
-    sizes = np.bincount(owners, minlength=len(texts))
+    hashes = words.hashes(shingles).view(np.int64)
+    is_new = ~pd.Index(hashes + shingles.texts).duplicated()
+    return pa.ListArray.from_arrays(offsets_of(is_new)[shingles.offsets], hashes[is_new])
+
+
+def _sketch(shingle_words: int, band_width: int, texts: pa.StringArray) -> pa.StructArray:
+    sets = _hashed_sets(shingle_words, texts)
+    hashes, owners = sets.values.to_numpy().view(np.uint64), sets.value_parent_indices().to_numpy()
+    sizes = sets.value_lengths().to_numpy().astype(np.int64)
     registers = hyperminhash.sketch(hashes, owners, len(texts))
     bands = hyperminhash.band_keys(registers, band_width)
     rows = np.arange(len(texts) + 1)
