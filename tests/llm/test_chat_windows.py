@@ -44,7 +44,7 @@ def expected_digests(turns) -> list[dict]:
 def test_windows_keep_the_system_turn_and_repeat_history_without_its_loss(spark, segment_turns):
     system, *chat = [("system", "s"), *((role, f"{role[0]}{n}") for n in (1, 2, 3) for role in ("user", "assistant"))]
     budget = WindowBudget(max_tokens=55, history_tokens=25, history_turns=2, segment_turns=segment_turns)
-    turns = [(1, number, *turn) for number, turn in enumerate([system, *chat])]
+    turns = [(1, 5_000 * number - 1, *turn) for number, turn in enumerate([system, *chat])]
     windows = rows_of(windows_of(spark, turns, budget).orderBy("segment", "window_no"))
     assert [window["text"] for window in windows] == [markup(system, *chat[first : first + 3]) for first in range(4)]
     assert [(one["n_tokens"], one["n_context_turns"]) for one in windows] == [(46, 0), (51, 3), (46, 3), (51, 3)]
@@ -90,7 +90,7 @@ def test_a_huge_conversation_is_shared_among_tasks(spark):
 
 
 def test_an_empty_table_and_clashing_columns(spark):
-    turns = spark.sql("SELECT 1 conv_id, 0 turn, 'user' role, 'hi' text, 'x' segment, 'x' own_segment, 'x' is_new")
+    turns = spark.sql("SELECT 1 conv_id, 0 turn, 'user' role, 'hi' text, 'x' segment, 'x' key, 'x' is_new")
     assert [window.text for window in format_chats(turns, BYTES).collect()] == [markup(("user", "hi"))]
     assert digest_windows(format_chats(turns.limit(0), BYTES)).collect() == []
 

@@ -1,8 +1,8 @@
 """Formatting conversations as training windows that fit a budget of tokens.
 
-Turns are shuffled once, sorted, and streamed through a task that holds one window at a time. A very long
-conversation is cut into segments of turn numbers, which different tasks format. Each segment is sent the system
-turn and the end of the segment before, so its first window has the usual context.
+Turns are shuffled once, sorted, and streamed through a task that holds one window at a time. A conversation of
+over ``segment_turns`` is cut into segments, which different tasks format. Each segment is sent the system turn and
+the end of the segment before, so its first window has the usual context.
 """
 
 from __future__ import annotations
@@ -18,11 +18,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunemill.functions.numbers import whole_divide
 from tunemill.llm import chat_markup
 from tunemill.llm.batches import arrow_schema, batches_of, rows_in, slices
 from tunemill.llm.byte_bpe import ENCODE_SLICE_BYTES, BytePairCodec
 from tunemill.llm.columns import whole_text
+from tunemill.operators.ordering import number_rows
 from tunemill.session import ship_package
+from tunemill.sources.storage import materialize
 
 WINDOWS_SCHEMA = (
     "conv_id bigint, segment bigint, window_no int, text string, n_tokens bigint, n_context_turns int, "
@@ -76,44 +79,40 @@ def format_chats(turns: DataFrame, codec: BytePairCodec, budget: WindowBudget =
     return (
         _segment_rows(turns, budget)
         .repartition("conv_id", "segment")
-        .sortWithinPartitions("conv_id", "segment", "turn", "role", "text", F.desc("is_system"))
+        .sortWithinPartitions("conv_id", "segment", "turn", "role", "text")
         .mapInArrow(make_windows, WINDOWS_SCHEMA)
     )
 
 
 def _segment_rows(turns: DataFrame, budget: WindowBudget) -> DataFrame:
-    """Escape the turns and address each to its own segment, where it ``is_new``, and the last ones to the next too."""
-    turn, own_segment = F.col("turn"), F.col("own_segment")
-    place = F.pmod(turn, F.lit(budget.segment_turns))
+    """Escape the turns and give each its ``segment``, in which it ``is_new``. Most conversations have just one."""
     rows = turns.select(
         F.col("conv_id").cast("bigint"),
-        F.coalesce(turn.cast("bigint"), F.lit(_LAST_TURN)).alias("turn"),
+        F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_TURN)).alias("turn"),
         chat_markup.escape_role(whole_text("role")).alias("role"),
         chat_markup.escape_text(whole_text("text")).alias("text"),
-    ).withColumn("own_segment", F.call_function("div", turn - place, F.lit(budget.segment_turns)))
-    is_recent = place >= budget.segment_turns - budget.history_turns
-    addressed = rows.withColumn("segment", F.explode(F.sequence(own_segment, own_segment + is_recent.cast("int"))))
-    columns = ["conv_id", "segment", "turn", "role", "text"]
-    return addressed.selectExpr(*columns, "segment = own_segment AS is_new", "false AS is_system").union(
-        _system_turns(rows).selectExpr(*columns, "segment = own_segment", "true")
+        whole_text("conv_id").alias("key"),
     )
+    long = materialize(rows.groupBy("key").count().where(F.col("count") > budget.segment_turns).select("key"))
+    whole = rows.withColumns({"segment": F.lit(0).cast("bigint"), "is_new": F.lit(True)})
+    if long.isEmpty():
+        return whole.drop("key")
+    cut = _cut_into_segments(rows.join(long, "key", "left_semi"), budget)
+    return whole.join(long, "key", "left_anti").unionByName(cut).drop("key")
 
 
-def _system_turns(rows: DataFrame) -> DataFrame:
-    """A copy of the opening system turn for each segment of its conversation. No other text is shuffled for this."""
-    rows = rows.withColumn("conversation", F.struct("conv_id"))
-    segments = rows.groupBy("conversation", F.col("own_segment").alias("segment")).agg(
-        F.min(F.struct("turn", "role")).alias("first")
-    )
-    firsts = segments.groupBy("conversation").agg(F.min("first").alias("first")).select("conversation", "first.*")
-    return (
-        rows.where("role = 'system'")
-        .groupBy("conversation")
-        .agg(F.min(F.struct("turn", "role", "text", "conv_id", "own_segment")).alias("earliest"))
-        .select("conversation", "earliest.*")
-        .join(firsts, ["conversation", "turn", "role"], "left_semi")
-        .join(segments, "conversation")
-    )
+def _cut_into_segments(rows: DataFrame, budget: WindowBudget) -> DataFrame:
+    """Renumber turns without gaps and cut them up, with copies of the system turn and of the last turns before."""
+    turn, size = F.col("turn"), budget.segment_turns
+    ranks = materialize(number_rows(rows.select("key", "turn").distinct(), "turn", by=["key"], name="rank"))
+    rows = rows.join(ranks, ["key", "turn"]).withColumn("turn", F.col("rank")).drop("rank")
+
+    own_segment, is_recent = whole_divide(turn, size), turn % size >= size - budget.history_turns
+    addressed = rows.withColumn("segment", F.explode(F.sequence(own_segment, own_segment + is_recent.cast("int"))))
+    openings = rows.where(turn == 0).groupBy("key", "conv_id", "turn").agg(F.min(F.struct("role", "text")).alias("one"))
+    later_segments = ranks.where(f"rank > 0 AND rank % {size} = 0").selectExpr("key", f"rank DIV {size} AS segment")
+    systems = openings.select("*", "one.*").drop("one").where("role = 'system'").join(later_segments, "key")
+    return addressed.unionByName(systems).withColumn("is_new", F.col("segment") == own_segment)
 
 
 def _with_token_counts(batches: Iterable[pa.RecordBatch], codec: BytePairCodec) -> Iterator[pa.RecordBatch]:
@@ -132,12 +131,10 @@ def _windows(rows: Iterator[dict], budget: WindowBudget) -> Iterator[dict]:
     system: list[dict] = []
     held: list[dict] = []
     first_new, total, room = 0, 0, budget.max_tokens
-    for turn in rows:
-        if turn["is_system"]:
+    for place, turn in enumerate(rows):
+        opens_conversation = place == 0 and (turn["segment"] == 0 or turn["turn"] == 0)
+        if opens_conversation and turn["role"] == "system":
             system, room = [turn], room - turn["n_tokens"]
-            if turn["is_new"]:
-                # In its own segment, the copy is followed by the turn that it was made from.
-                next(rows)
             continue
         turn["tokens_before"] = total
         total += turn["n_tokens"]
