@@ -17,10 +17,16 @@ SIEVE_WORDS = 2**19
 
 
 def sieve_join(rows: DataFrame, keyed: DataFrame, *keys: str) -> DataFrame:
-    """The inner join of both tables on integer ``keys``."""
+    """The inner join of both tables on ``keys``."""
     return _sifted(rows, keyed, keys, "left_semi").join(keyed.hint("merge"), list(keys))
 
 
+def sieve_left_join(rows: DataFrame, keyed: DataFrame, *keys: str) -> DataFrame:
+    """The left outer join of both tables on ``keys``."""
+    doubtful = _sifted(rows, keyed, keys, "left_semi").join(keyed.hint("merge"), list(keys), "left")
+    return _sifted(rows, keyed, keys, "left_anti").unionByName(doubtful, allowMissingColumns=True)
+
+
 def sieve_anti_join(rows: DataFrame, keyed: DataFrame, *keys: str) -> DataFrame:
     """The ``rows`` that ``sieve_join`` would find no partner for, with their columns in order."""
     doubtful = _sifted(rows, keyed, keys, "left_semi").join(keyed.select(*keys).hint("merge"), list(keys), "left_anti")
@@ -28,7 +34,7 @@ def sieve_anti_join(rows: DataFrame, keyed: DataFrame, *keys: str) -> DataFrame:
 
 
 def _sifted(rows: DataFrame, keyed: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    hashed = F.xxhash64(*(F.col(key).cast("bigint") for key in keys))
+    hashed = F.xxhash64(*(F.col(key).cast(keyed.schema[key].dataType) for key in keys))
     word = F.shiftrightunsigned(hashed, 6) % SIEVE_WORDS
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
     sieve = F.broadcast(keyed.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tunemill.llm.batches import arrow_schema, batches_of, rows_in
 from tunemill.llm.columns import whole_text
+from tunemill.llm.sieve_joins import sieve_left_join
 from tunemill.llm.spans import let
 from tunemill.llm.warc_format import read_chunks, write_record
 from tunemill.session import ship_package, shuffle_tasks
@@ -108,12 +109,11 @@ def summarize_records(chunks: DataFrame) -> DataFrame:
     """
     records = materialize(chunks.where("is_last").drop("data"))
     payload = F.struct("page_id", "bytes_so_far", "digest_so_far")
-    originals = (
-        records.where("record_type != 'revisit'")
-        .groupBy(F.col("record_id").alias("refers_to"))
-        .agg(F.max(payload).alias("payload"))
-    )
     is_revisit = F.col("record_type").eqNullSafe("revisit")
+    # Stored first, so that the join can split the many revisits of one response.
+    originals = materialize(
+        records.where(~is_revisit).groupBy(F.col("record_id").alias("refers_to")).agg(F.max(payload).alias("payload"))
+    )
     revisits = records.where(is_revisit).join(originals, "refers_to", "left")
     resolved = records.where(~is_revisit).withColumn("payload", payload).unionByName(revisits)
     return resolved.select(
@@ -133,7 +133,7 @@ def _manifest_path(folder: str) -> str:
 
 
 def _records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """Name each record and the one it ``refers_to``. Only digests are aggregated to find equal payloads."""
+    """Name each record and the one it ``refers_to``. Payloads that occur once are mostly not shuffled."""
     records = (
         pages.select(
             F.col("page_id").cast("bigint"),
@@ -149,7 +149,7 @@ def _records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         .agg(F.max(F.struct("page_id", "record_id"))["record_id"].alias("response_id"), F.count("*").alias("n_pages"))
     )
     revisited = materialize(responses.where("n_pages > 1").drop("n_pages"))
-    return records.join(revisited, "sha256", "left").withColumn("refers_to", F.nullif("response_id", "record_id"))
+    return sieve_left_join(records, revisited, "sha256").withColumn("refers_to", F.nullif("response_id", "record_id"))
 
 
 def _name_based_urn(name: Column) -> Column:
