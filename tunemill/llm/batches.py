@@ -17,9 +17,11 @@ from tunemill.llm.columns import whole_text
 from tunemill.session import ship_package
 
 SLICE_BYTES = 2**20
-OUTPUT_BATCH_BYTES = 4 * 2**20
+BATCH_BYTES = 4 * 2**20
 OUTPUT_BATCH_ROWS = 4096
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def map_texts(
     compute: Callable[[pa.StringArray], pa.Array | list],
@@ -27,8 +29,15 @@ def map_texts(
     text_col: str,
     slice_bytes: int = SLICE_BYTES,
 ) -> Column:
-    """The result of ``compute`` for each whole text. It is given about ``slice_bytes`` of texts at a time."""
-    ship_package(SparkSession.active())
+    """The result of ``compute`` for each whole text. It is given about ``slice_bytes`` of texts at a time.
+
+    Unless the session limits the bytes of an Arrow batch itself, this sets that limit. Batches of Spark's default
+    size leave hundreds of megabytes in the buffer pools of the executor and of every worker.
+    """
+    spark = SparkSession.active()
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     @F.arrow_udf(result_type)
@@ -36,6 +45,7 @@ def map_texts(
         for texts in batches:
             for part in slices(texts, pc.binary_length(texts).to_numpy(), slice_bytes):
                 yield pa.array(compute(part), arrow_type)
+            pa.default_memory_pool().release_unused()
 
     # Keeps the optimizer from copying the call into a later filter, which would do the work twice.
     return over_slices.asNondeterministic()(whole_text(text_col))
@@ -110,7 +120,7 @@ def batches_of(rows: Iterable[dict], schema: pa.Schema, bulky: str) -> Iterator[
     for row in rows:
         held.append(row)
         size += len(row[bulky])
-        if size >= OUTPUT_BATCH_BYTES or len(held) == OUTPUT_BATCH_ROWS:
+        if size >= BATCH_BYTES or len(held) == OUTPUT_BATCH_ROWS:
             yield pa.RecordBatch.from_pylist(held, schema)
             held, size = [], 0
     if held:

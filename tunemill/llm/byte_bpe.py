@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, pre_tokenizers
 
 from tunemill.llm.batches import cut_bytes, distinct_fragments, flat_bytes, map_texts, offsets_of, run_places, slices
+from tunemill.llm.columns import with_fields
 from tunemill.llm.pair_trees import MERGED_AWAY, NO_RANK, merge_piece, merge_pieces
 from tunemill.llm.vocabulary_files import read_vocabulary
 from tunemill.session import ship_package
@@ -82,6 +83,11 @@ class BytePairCodec:
         fragment_ids = _concatenate(self._encode_pieces(pieces.dictionary), pieces.indices, split.offsets)
         return _concatenate(fragment_ids, occurrences, offsets)
 
+    def decode(self, id_lists: pa.ListArray) -> pa.BinaryArray:
+        ids = id_lists.flatten().fill_null(self.no_token).to_numpy()
+        data, offsets = flat_bytes(self.tokens.take(np.where((ids >= 0) & (ids < self.no_token), ids, self.no_token)))
+        return cut_bytes(data, offsets[offsets_of(_lengths(id_lists))]).cast(pa.binary())
+
     def _encode_pieces(self, pieces: pa.LargeBinaryArray) -> pa.ListArray:
         """A piece that is a token stands for itself. The others are merged in groups of like length."""
         data, offsets = flat_bytes(pieces)
@@ -138,20 +144,27 @@ def decode_ids(docs: DataFrame, codec: BytePairCodec, ids_col: str = "token_ids"
     in ``encode_texts``.
     """
     ship_package(docs.sparkSession)
-    shared, no_token = docs.sparkSession.sparkContext.broadcast(codec.tokens), codec.no_token
-
-    def spell(id_lists: pa.ListArray) -> pa.BinaryArray:
-        ids = id_lists.flatten().fill_null(no_token).to_numpy()
-        data, offsets = flat_bytes(shared.value.take(np.where((ids >= 0) & (ids < no_token), ids, no_token)))
-        return cut_bytes(data, offsets[offsets_of(_lengths(id_lists))]).cast(pa.binary())
+    shared = docs.sparkSession.sparkContext.broadcast(codec)
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for id_lists in batches:
-            yield from map(spell, slices(id_lists, _lengths(id_lists), DECODE_SLICE_TOKENS))
+            yield from map(shared.value.decode, slices(id_lists, _lengths(id_lists), DECODE_SLICE_TOKENS))
 
     return docs.withColumn("decoded", decode(ids_col))
 
 
+def encode_and_decode(docs: DataFrame, codec: BytePairCodec, text_col: str = "text") -> DataFrame:
+    """``encode_texts`` and then ``decode_ids``, with one Python worker for each task where they would need two."""
+    shared = docs.sparkSession.sparkContext.broadcast(codec)
+
+    def there_and_back(texts: pa.StringArray) -> pa.StructArray:
+        ids = shared.value.encode(texts)
+        return pa.StructArray.from_arrays([ids, shared.value.decode(ids)], ["token_ids", "decoded"])
+
+    both = map_texts(there_and_back, "struct<token_ids:array<int>,decoded:binary>", text_col, ENCODE_SLICE_BYTES)
+    return with_fields(docs, both)
+
+
 def _lengths(lists: pa.ListArray) -> np.ndarray:
     return lists.value_lengths().fill_null(0).to_numpy()

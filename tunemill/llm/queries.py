@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemill.llm.byte_bpe import BytePairCodec, decode_ids, encode_texts
+from tunemill.llm.byte_bpe import BytePairCodec, encode_and_decode
 from tunemill.llm.chat_digests import digest_windows
 from tunemill.llm.chat_windows import format_chats
 from tunemill.llm.decontamination import find_contamination
@@ -47,8 +47,7 @@ def token_round_trips(spark: SparkSession, data_dir: str, ranks_file: str | None
 
 def with_round_trips(docs: DataFrame, ranks_file: str | None = None) -> DataFrame:
     """Return each ``doc_id`` with its ``token_ids``, their number, and digests of them and of what they decode to."""
-    codec = BytePairCodec.load(ranks_file)
-    return decode_ids(encode_texts(docs.select("doc_id", "text"), codec), codec).select(
+    return encode_and_decode(docs.select("doc_id", "text"), BytePairCodec.load(ranks_file)).select(
         "doc_id",
         _count(F.col("token_ids")).alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from tunemill.llm.batches import distinct_fragments, map_texts, run_sums
+from tunemill.llm.batches import BATCH_BYTES, distinct_fragments, map_texts, run_sums
 from tunemill.llm.vocabulary_files import read_vocabulary
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -26,8 +26,6 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
 
-SLICE_BYTES = 16 * 2**20
-
 
 class UnigramCounter:
     """The pieces, scores and normalizer of a SentencePiece model file, applied by the unigram rule."""
@@ -109,5 +107,5 @@ def count_tokens(docs: DataFrame, model_path: str | None = None, text_col: str =
     Other columns pass through, null or not; one named ``n_tokens`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(model_path, DEFAULT_MODEL))
-    counts = map_texts(lambda texts: _counter(shared.value).count(texts), "bigint", text_col, SLICE_BYTES)
+    counts = map_texts(lambda texts: _counter(shared.value).count(texts), "bigint", text_col, BATCH_BYTES)
     return docs.withColumn("n_tokens", counts)
