@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.errors import PythonException
 
 from tests.helpers import assert_same_rows, rows_of, stored_rows
 from tests.llm.corpus import ODD_TEXTS, sha256
@@ -70,7 +71,8 @@ def test_any_conversation_is_read_back_whole_with_each_reply_learned_once(spark,
     ]
     turns += turns[::7]
     windows = windows_of(spark, turns, budget)
-    assert_same_rows(digest_windows(windows).select(DIGESTS), expected_digests(turns))
+    for digests in (digest_windows(windows, as_formatted=True), digest_windows(windows.repartition(3))):
+        assert_same_rows(digests.select(DIGESTS), expected_digests(turns))
     for window in windows.collect():
         n_new = window.text.count("<|im_start|>") - window.n_context_turns
         assert n_new > 0 and window.over_budget == (window.n_tokens > budget.max_tokens)
@@ -89,6 +91,14 @@ def test_a_huge_conversation_is_shared_among_tasks(spark):
     assert sum(len(window.loss_spans) for window in windows) == 19_999
 
 
+def test_windows_are_digested_where_they_were_formatted_and_refused_if_they_have_moved(spark):
+    windows = windows_of(spark, [(1, turn, "assistant", "a") for turn in range(9)], WindowBudget(max_tokens=20))
+    plan = digest_windows(windows, as_formatted=True)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    with pytest.raises(PythonException, match="out of order"):
+        digest_windows(windows.repartition(3), as_formatted=True).collect()
+
+
 def test_an_empty_table_and_clashing_columns(spark):
     turns = spark.sql("SELECT 1 conv_id, 0 turn, 'user' role, 'hi' text, 'x' segment, 'x' key, 'x' is_new")
     assert [window.text for window in format_chats(turns, BYTES).collect()] == [markup(("user", "hi"))]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tunemill.functions.arrays import drop_first
 from tunemill.llm.batches import arrow_schema, batches_of, rows_in
 from tunemill.llm.chat_markup import masked_texts, parse_turns
+from tunemill.operators.tables import union_all
 from tunemill.session import ship_package
 
 DIGESTS_SCHEMA = (
@@ -23,12 +24,15 @@ DIGESTS_SCHEMA = (
 _TOTALS = ["n_turns", "loss_chars", "formatted_chars", "n_windows", "n_tokens"]
 
 
-def digest_windows(windows: DataFrame) -> DataFrame:
+def digest_windows(windows: DataFrame, as_formatted: bool = False) -> DataFrame:
     """Parse the windows of ``format_chats`` and return one row per conversation.
 
     ``turns_sha256`` covers role, line feed, text and line feed of each turn, without those repeated as context.
     ``loss_sha256`` and ``loss_chars`` cover the unescaped text under the loss masks. A digest is sequential by
     nature, so a conversation's windows stream through one task, but are never held together.
+
+    Pass ``as_formatted`` if the windows come straight from ``format_chats``. Then only split conversations are
+    shuffled again, and the job fails if the windows of any other turn out not to lie together.
     """
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     parsed = (
@@ -40,6 +44,7 @@ def digest_windows(windows: DataFrame) -> DataFrame:
         "conv_id",
         "segment",
         "window_no",
+        "is_split",
         "loss",
         "n_tokens",
         F.array_join(lines, "").alias("lines"),
@@ -55,13 +60,17 @@ def digest_windows(windows: DataFrame) -> DataFrame:
         conversations = groupby(rows_in(batches), itemgetter("conv_id"))
         return batches_of((_digest(conv_id, rows) for conv_id, rows in conversations), schema, "turns_sha256")
 
-    ordered = contents.repartition("conv_id").sortWithinPartitions("conv_id", "segment", "window_no")
-    return ordered.mapInArrow(digest_all, DIGESTS_SCHEMA)
+    is_scattered = F.col("is_split") if as_formatted else F.lit(True)
+    gathered = contents.where(is_scattered).repartition("conv_id")
+    ordered = contents.where(~is_scattered), gathered.sortWithinPartitions("conv_id", "segment", "window_no")
+    return union_all(part.mapInArrow(digest_all, DIGESTS_SCHEMA) for part in ordered)
 
 
 def _digest(conv_id: int | None, windows: Iterable[dict]) -> dict:
     turns, loss, totals = hashlib.sha256(), hashlib.sha256(), dict.fromkeys(_TOTALS, 0)
-    for window in windows:
+    for place, window in enumerate(windows):
+        if not window["is_split"] and window["window_no"] != place:
+            raise ValueError(f"the windows of conversation {conv_id} are incomplete or out of order")
         turns.update(window["lines"].encode())
         loss.update(window["loss"].encode())
         for name in _TOTALS:

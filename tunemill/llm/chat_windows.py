@@ -23,6 +23,7 @@ from tunemill.llm import chat_markup
 from tunemill.llm.batches import arrow_schema, batches_of, rows_in, slices
 from tunemill.llm.byte_bpe import ENCODE_SLICE_BYTES, BytePairCodec
 from tunemill.llm.columns import whole_text
+from tunemill.llm.sieve_joins import sieve_anti_join, sieve_join
 from tunemill.operators.ordering import number_rows
 from tunemill.session import ship_package
 from tunemill.sources.storage import materialize
@@ -57,7 +58,7 @@ def format_chats(turns: DataFrame, codec: BytePairCodec, budget: WindowBudget =
     allows. ``loss_spans`` are the assistant texts, in code points with exclusive ends. Repeated turns are not among
     them, so each reply is learned exactly once. ``n_tokens`` counts roles and texts with ``codec``, and each marker
     as one token. No turn is ever cut, however long: one that cannot fit is the only new turn of a window that is
-    marked ``over_budget``.
+    marked ``over_budget``. Unless a conversation ``is_split`` into segments, one task gives all its windows in order.
 
     A null role or text is empty, null turn numbers come last, and rows with a null ``conv_id`` are one
     conversation. Ties in the turn number are ordered by role, then text, and repeated rows are repeated turns. An
@@ -76,29 +77,34 @@ def format_chats(turns: DataFrame, codec: BytePairCodec, budget: WindowBudget =
         )
         return batches_of(windows, schema, "text")
 
-    return (
-        _segment_rows(turns, budget)
-        .repartition("conv_id", "segment")
-        .sortWithinPartitions("conv_id", "segment", "turn", "role", "text")
-        .mapInArrow(make_windows, WINDOWS_SCHEMA)
-    )
+    def formatted(rows: DataFrame, is_split: bool) -> DataFrame:
+        return (
+            rows.drop("key")
+            .repartition("conv_id", "segment")
+            .sortWithinPartitions("conv_id", "segment", "turn", "role", "text")
+            .mapInArrow(make_windows, WINDOWS_SCHEMA)
+            .withColumn("is_split", F.lit(is_split))
+        )
 
+    rows = _escaped(turns)
+    whole = rows.withColumns({"segment": F.lit(0).cast("bigint"), "is_new": F.lit(True)})
+    long = materialize(rows.groupBy("key").count().where(F.col("count") > budget.segment_turns).select("key"))
+    if long.isEmpty():
+        return formatted(whole, False)
+    # With a branch for each kind, a later filter on ``is_split`` formats only the kind that it asks for.
+    cut = _cut_into_segments(sieve_join(rows, long, "key"), budget)
+    return formatted(sieve_anti_join(whole, long, "key"), False).union(formatted(cut, True))
 
-def _segment_rows(turns: DataFrame, budget: WindowBudget) -> DataFrame:
-    """Escape the turns and give each its ``segment``, in which it ``is_new``. Most conversations have just one."""
-    rows = turns.select(
+
+def _escaped(turns: DataFrame) -> DataFrame:
+    """The turns as they will stand in the markup, with a ``key`` for their conversation that is never null."""
+    return turns.select(
         F.col("conv_id").cast("bigint"),
         F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_TURN)).alias("turn"),
         chat_markup.escape_role(whole_text("role")).alias("role"),
         chat_markup.escape_text(whole_text("text")).alias("text"),
         whole_text("conv_id").alias("key"),
     )
-    long = materialize(rows.groupBy("key").count().where(F.col("count") > budget.segment_turns).select("key"))
-    whole = rows.withColumns({"segment": F.lit(0).cast("bigint"), "is_new": F.lit(True)})
-    if long.isEmpty():
-        return whole.drop("key")
-    cut = _cut_into_segments(rows.join(long, "key", "left_semi"), budget)
-    return whole.join(long, "key", "left_anti").unionByName(cut).drop("key")
 
 
 def _cut_into_segments(rows: DataFrame, budget: WindowBudget) -> DataFrame:

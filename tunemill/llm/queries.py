@@ -37,7 +37,7 @@ def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def formatted_chat_digests(turns: DataFrame, ranks_file: str | None = None) -> DataFrame:
     """Format conversations as training windows, and digest the turns and targets read back from them."""
-    return digest_windows(format_chats(turns, BytePairCodec.load(ranks_file)))
+    return digest_windows(format_chats(turns, BytePairCodec.load(ranks_file)), as_formatted=True)
 
 
 def token_round_trips(spark: SparkSession, data_dir: str, ranks_file: str | None = None) -> DataFrame:
