@@ -7,34 +7,35 @@ hits mapped back to the original text. No document is shuffled.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from functools import cached_property
+from itertools import pairwise
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunemill.llm.batches import map_texts, offsets_of
+from tunemill.llm.batches import map_texts
 from tunemill.llm.columns import unused_name, whole_text, with_fields
+from tunemill.llm.sieve_joins import sieve_left_join
 from tunemill.llm.spans import let, merge_overlaps
-from tunemill.llm.words import ALPHANUMERIC_LOWER, split_words, word_spans
+from tunemill.llm.word_automaton import NO_WORD, WordAutomaton
+from tunemill.llm.words import ALPHANUMERIC_LOWER, Words, word_spans
+from tunemill.operators.tables import union_all
 from tunemill.sources.storage import deal, materialize, scratch_tables, work_folder
 
 WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
 
-# An automaton takes about 600 times the size of its benchmark text in each worker.
-MAX_AUTOMATON_TEXT_BYTES = 2**19
+# An automaton takes about 25 times the size of its benchmark text in each worker.
+MAX_AUTOMATON_TEXT_BYTES = 8 * 2**20
 
 _PASSAGE_WINDOWS = 1_000
 _SPANS_TYPE = "array<struct<start:bigint,end:bigint>>"
 _HITS_TYPE = f"struct<n_words:bigint,item_ids:array<string>,word_ranges:{_SPANS_TYPE},spans:{_SPANS_TYPE}>"
 
-Items = tuple[tuple[str | None, str], ...]
-
 
 def find_contamination(
     docs: DataFrame,
@@ -55,7 +56,7 @@ def find_contamination(
     exclusive), and ``contaminated``: whether there are hits and they make up ``min_hit_percent`` of the words.
 
     A benchmark of over ``automaton_bytes`` is dealt into parts of about that size, with one automaton and one
-    scan each, and gives the same result.
+    scan each, and gives the same result. Only hits are stored between the scans, never the documents.
 
     Null and empty texts have no words, on either side. An item without an ``item_id`` hits words but is not
     listed, and repeated items count once. Every document is kept, repeated ones too; an empty table stays empty,
@@ -108,18 +109,31 @@ def _with_hits(
 ) -> DataFrame:
     spark = docs.sparkSession
 
-    def hits_of(items: Items) -> Column:
-        shared = spark.sparkContext.broadcast(items)
-        return map_texts(lambda texts: _scan(texts, _automaton(shared.value, window_words)), _HITS_TYPE, text_col)
+    def hits_of(shared: Broadcast[_Benchmark]) -> Column:
+        return map_texts(lambda texts: shared.value.scan(texts), _HITS_TYPE, text_col)
+
+    def share(items: DataFrame) -> Broadcast[_Benchmark]:
+        return spark.sparkContext.broadcast(_Benchmark(items.toArrow(), window_words))
+
+    key, more = unused_name(docs, "text_digest"), unused_name(docs, "more_hits")
+    keyed = docs.withColumn(key, F.unhex(F.sha2(whole_text(text_col), 256)))
+
+    def stored_hits(items: DataFrame) -> DataFrame:
+        shared = share(items)
+        stored = materialize(keyed.select(key, hits_of(shared).alias(more)).where(F.size(F.col(more)["spans"]) > 0))
+        shared.destroy()
+        return stored
 
     with scratch_tables(spark):
-        n_parts, parts = _in_parts(_passages(benchmark, item_cols, window_words), automaton_bytes)
-        found = docs.withColumn(name, hits_of(next(parts)))
-        for part_no, items in enumerate(parts, start=2):
-            both = found.withColumn(name, F.array(F.col(name), hits_of(items)))
-            path = work_folder(spark, "hits") if part_no == n_parts else None
-            found = materialize(both.withColumn(name, _united(F.col(name))), path)
-    return found
+        first, *others = _in_parts(_passages(benchmark, item_cols, window_words), automaton_bytes)
+        first_hits = hits_of(share(first))
+        if not others:
+            return docs.withColumn(name, first_hits)
+        by_text = union_all(map(stored_hits, others)).groupBy(key).agg(F.collect_set(more).alias(more))
+        by_text = materialize(by_text, work_folder(spark, "hits"))
+    found = sieve_left_join(keyed, by_text, key).withColumn(name, first_hits)
+    all_hits = F.array_prepend(F.coalesce(more, F.array()), F.col(name))
+    return found.withColumn(name, let(all_hits, _united)).drop(key, more)
 
 
 def _passages(benchmark: DataFrame, item_cols: Sequence[str], window_words: int) -> DataFrame:
@@ -138,11 +152,10 @@ def _passages(benchmark: DataFrame, item_cols: Sequence[str], window_words: int)
     )
 
 
-def _in_parts(items: DataFrame, part_bytes: int) -> tuple[int, Iterator[Items]]:
-    """Measure the items, and fetch them in parts of about ``part_bytes``, one at a time."""
+def _in_parts(items: DataFrame, part_bytes: int) -> list[DataFrame]:
+    """Measure the items, and deal them into parts of about ``part_bytes``."""
     n_bytes = items.select(F.sum(F.octet_length(F.concat_ws("", "item_id", "text")))).first()[0] or 0
-    n_parts = 1 + n_bytes // part_bytes
-    return n_parts, (tuple(map(tuple, part.collect())) for part in deal(items, items.columns, n_parts))
+    return deal(items, items.columns, 1 + n_bytes // part_bytes)
 
 
 def _united(hits: Column) -> Column:
@@ -154,43 +167,38 @@ def _united(hits: Column) -> Column:
     )
 
 
-def _normal_form(words: Sequence[bytes]) -> str:
-    """Words between single spaces, so that only whole words match, with one character for each byte."""
-    return b" ".join([b"", *words, b""]).decode("latin-1")
-
-
-@lru_cache(maxsize=1)
-def _automaton(items: Items, window_words: int) -> ahocorasick.Automaton:
-    owners = defaultdict(set)
-    for item_id, text in items:
-        words = split_words(text, ALPHANUMERIC_LOWER)
-        width = min(window_words, len(words))
-        for first in range(len(words) - width + 1 if words else 0):
-            owners[_normal_form(words[first : first + width]), width].add(item_id)
-    automaton = ahocorasick.Automaton()
-    for (window, width), item_ids in owners.items():
-        automaton.add_word(window, (width, frozenset(item_ids - {None})))
-    automaton.make_automaton()
-    return automaton
-
-
-def _scan(texts: pa.StringArray, automaton: ahocorasick.Automaton) -> list[tuple]:
-    return [_hits_in(text, automaton) for text in texts.to_pylist()]
-
-
-def _hits_in(text: str, automaton: ahocorasick.Automaton) -> tuple:
-    words = split_words(text, ALPHANUMERIC_LOWER)
-    matches = list(automaton.iter(_normal_form(words))) if len(automaton) else []
-    if not matches:
-        return len(words), [], [], []
-    # A match ends on the space after its last word, so the number of that space is its exclusive end in words.
-    spaces = offsets_of(np.fromiter(map(len, words), np.int64, len(words)) + 1)
-    ranges: list[tuple[int, int]] = []
-    for end, (_, (width, _)) in zip(np.searchsorted(spaces, [last for last, _ in matches]).tolist(), matches):
-        start = end - width
-        while ranges and ranges[-1][1] > start:
-            start = min(start, ranges.pop()[0])
-        ranges.append((start, end))
-    starts, ends = word_spans(text, ALPHANUMERIC_LOWER)
-    item_ids = sorted(frozenset().union(*{owners for _, (_, owners) in matches}))
-    return len(words), item_ids, ranges, [(starts[start], ends[end - 1]) for start, end in ranges]
+class _Benchmark:
+    """Travels as the bare items. Each worker builds the much larger automaton when it first scans a text."""
+
+    def __init__(self, items: pa.Table, window_words: int):
+        self.item_ids = items["item_id"].combine_chunks()
+        self.words = Words.of(items["text"].combine_chunks(), ALPHANUMERIC_LOWER)
+        self.window_words = window_words
+
+    @cached_property
+    def word_ids(self) -> dict[bytes, int]:
+        return {word: word_id for word_id, word in enumerate(self.words.vocabulary.to_pylist(), start=1)}
+
+    @cached_property
+    def automaton(self) -> WordAutomaton:
+        windows = self.words.windows(self.window_words, keep_short=True)
+        return WordAutomaton(windows.columns, windows.texts, len(self.words.vocabulary))
+
+    def scan(self, texts: pa.StringArray) -> list[tuple]:
+        words, known = Words.of(texts, ALPHANUMERIC_LOWER), self.word_ids
+        own_ids = [NO_WORD, *(known.get(word, NO_WORD) for word in words.vocabulary.to_numpy(zero_copy_only=False))]
+        states = self.automaton.scan(np.array(own_ids, np.int32)[words.ids], words.offsets)
+        return [self._hits(text, states[start:end]) for text, (start, end) in zip(texts, pairwise(words.offsets))]
+
+    def _hits(self, text: pa.StringScalar, states: np.ndarray) -> tuple:
+        widths = self.automaton.widths[states]
+        if not widths.any():
+            return len(states), [], [], []
+        lasts = np.flatnonzero(widths)
+        # Matches come in order of their last words. A run of them ends where no later one reaches back into it.
+        firsts = np.minimum.accumulate((lasts + 1 - widths[lasts])[::-1])[::-1]
+        ends_run = np.append(firsts[1:] > lasts[:-1], True)
+        runs = list(zip(firsts[np.roll(ends_run, 1)].tolist(), (lasts[ends_run] + 1).tolist()))
+        starts, ends = word_spans(text.as_py(), ALPHANUMERIC_LOWER)
+        item_ids = self.item_ids.take(self.automaton.labels_at(states[lasts])).drop_null().unique().to_pylist()
+        return len(states), sorted(item_ids), runs, [(starts[first], ends[end - 1]) for first, end in runs]
