@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, recorded_plans, sql_rows
 from tests.llm.corpus import ASCII_LOWER, ODD_TEXTS, documents, edited, prose
-from tunemill.llm import hyperminhash
+from tunemill.llm import group_links, hyperminhash
 from tunemill.llm.components import connected_components
 from tunemill.llm.group_links import link_within_groups
 from tunemill.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
@@ -69,10 +69,27 @@ def test_components_are_those_of_all_pairs(spark, width, percent, block_members)
     assert met_a_crowd == (block_members < len(texts))
 
 
-def test_rare_elements_bring_all_similar_sets_together_and_disperse_a_crowd(spark):
+def test_pages_from_one_template_that_just_fail_to_link_do_not_all_meet(spark, monkeypatch):
+    template = prose(176, "template")
+    texts = [f"{template} {prose(22 + n % 5, n)}" for n in range(600)]
+    texts += [f"{text} more" for text in texts[::100]]
+    search, n_texts_sent = group_links._search, []
+
+    def counted(members, *arguments, **options):
+        n_texts_sent.append(members.count() if "text" in members.columns else 0)
+        return search(members, *arguments, **options)
+
+    monkeypatch.setattr(group_links, "_search", counted)
+    found = find_near_duplicates(documents(spark, texts), 3, 0.85, block_members=32)
+    assert_same_rows(found, all_pairs_components(texts, 3, 85))
+    assert len(texts) / 2 < sum(n_texts_sent) < 2 * len(texts)
+
+
+@pytest.mark.parametrize("n_own", [30, 12])
+def test_rare_elements_bring_all_similar_sets_together_and_disperse_a_crowd(spark, n_own):
     draw = random.Random(0)
     sets = [{*draw.sample(range(9), draw.randint(1, 9)), *range(100 * n, 100 * n + n % 3)} for n in range(1, 300)]
-    crowd = [{*range(10, 80), *range(100 * n, 100 * n + 30)} for n in range(300, 400)]
+    crowd = [{*range(10, 80), *range(100 * n, 100 * n + n_own)} for n in range(300, 400)]
     table = spark.createDataFrame(enumerate(map(list, sets + crowd)), "node bigint, elements array<bigint>")
     groups = defaultdict(set)
     for group, node in rare_element_groups(table, Fraction(3, 4)).collect():

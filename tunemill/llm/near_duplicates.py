@@ -5,7 +5,8 @@
 3. Sketches that share a band of registers meet, and are connected if their estimated similarity is plausible.
    What is connected in this way is a family of candidates. A band that a crowd of unlike documents shares,
    as with a common passage, is not searched: its members meet by their rarest shingles, which loses no link.
-4. The texts of those candidates are fetched, and links are confirmed on their full sets.
+4. The texts of those candidates are fetched, and links are confirmed on their full sets. A large family whose
+   members fall just short of links, as pages from one template do, is first split by rarest shingles too.
 
 Neither step 3 nor step 4 lists pairs; see ``group_links``.
 """
@@ -70,7 +71,13 @@ def find_near_duplicates(
     def by_rare_shingles(crowded: DataFrame) -> DataFrame:
         shingles = map_texts(partial(_hashed_sets, shingle_words), "array<bigint>", "text").alias("elements")
         sets = materialize(sieve_join(nodes, crowded, "node").select("node", shingles))
-        return _with_sketches(rare_element_groups(sets, exact_threshold), linkable)
+        return rare_element_groups(sets, exact_threshold)
+
+    def split_bands(crowded: DataFrame) -> DataFrame:
+        return _with_sketches(by_rare_shingles(crowded), linkable)
+
+    def split_families(crowded: DataFrame) -> DataFrame:
+        return _with_texts(_subfamilies(families, by_rare_shingles(crowded)), nodes)
 
     with scratch_tables(spark):
         sketches = materialize(nodes.select("node", sketch.alias("sketch")).select("node", "sketch.*"))
@@ -78,11 +85,11 @@ def find_near_duplicates(
         copies = _copies(linkable.select("node", *_SET_KEY))
         bands = _shared_bands(sieve_anti_join(linkable, copies, "node", *_SET_KEY))
         compare_sketches = partial(_sketch_comparison, hyperminhash.least_plausible_estimate(threshold))
-        likely = link_within_groups(_with_sketches(bands, linkable), compare_sketches, block_members, by_rare_shingles)
+        likely = link_within_groups(_with_sketches(bands, linkable), compare_sketches, block_members, split_bands)
 
-        texts = sieve_join(nodes, _families(likely), "node").withColumn("text", whole_text("text")).distinct()
+        families = _families(likely)
         compare_sets = partial(_exact_comparison, shingle_words, exact_threshold)
-        links = link_within_groups(texts.withColumn("n_bytes", F.octet_length("text")), compare_sets, block_members)
+        links = link_within_groups(_with_texts(families, nodes), compare_sets, block_members, split_families)
 
         components = connected_components(links.union(copies.select("node", "root")))
         result = sketches.join(components.hint("merge"), "node", "left").select(
@@ -148,6 +155,18 @@ def _families(links: DataFrame) -> DataFrame:
     return materialize(members.distinct())
 
 
+def _subfamilies(families: DataFrame, groups: DataFrame) -> DataFrame:
+    """Cut families into the parts that shared ``groups`` hold together. A member that shares none is left out."""
+    members = materialize(groups.join(families.withColumnRenamed("group", "family"), "node"))
+    firsts = materialize(members.groupBy("family", "group").agg(F.min("node").alias("root")))
+    return _families(members.join(firsts, ["family", "group"]).select("node", "root"))
+
+
+def _with_texts(members: DataFrame, nodes: DataFrame) -> DataFrame:
+    texts = sieve_join(nodes, members, "node").withColumn("text", whole_text("text")).distinct()
+    return texts.withColumn("n_bytes", F.octet_length("text"))
+
+
 def _hashed_sets(shingle_words: int, texts: pa.StringArray) -> pa.ListArray:
     """The distinct hashes of each text's shingles."""
     words = Words.of(texts, SPACED_LOWER)

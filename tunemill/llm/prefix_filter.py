@@ -3,6 +3,9 @@
 Put all elements in one order. Two sets with a similarity of ``t`` or more then share one of the first
 ``size - ceil(t * size) + 1`` elements of each. With rare elements first, a set that has more than that many of its
 own is no candidate at all, however much else it has in common with others.
+
+Two sets also share no more elements than either has left from their first common one on (Xiao et al. 2008). That
+bounds the size of a partner, and a set leaves the group of an element if no member is small enough.
 """
 
 from __future__ import annotations
@@ -31,5 +34,11 @@ def rare_element_groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
     # Unshared elements are not joined. They would come first, so places are counted from the most frequent end.
     from_end = F.dense_rank().over(Window.partitionBy("node", "set_hash").orderBy(F.desc("count"), F.desc("group")))
     least_overlap = whole_divide(size * threshold.numerator + threshold.denominator - 1, threshold.denominator)
-    ranked = sieve_join(entries, shared, "group").withColumn("is_rare", from_end >= least_overlap)
-    return ranked.where("is_rare").select("group", "node")
+    n_left = F.col("n_left").cast("bigint")
+    rare = sieve_join(entries, shared, "group").withColumn("n_left", from_end).where(n_left >= least_overlap)
+
+    largest_partner = whole_divide(n_left * (threshold.numerator + threshold.denominator), threshold.numerator) - size
+    members = materialize(rare.select("group", "node", size, largest_partner.alias("largest_partner")))
+    bounds = members.groupBy("group").agg(F.min(size).alias("smallest"), F.max("largest_partner").alias("largest"))
+    has_partner = (F.col("smallest") <= F.col("largest_partner")) & (size <= F.col("largest"))
+    return members.join(materialize(bounds), "group").where(has_partner).select("group", "node")
