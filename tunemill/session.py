@@ -25,6 +25,11 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Training repeats the same plans pass after pass. These let it reuse their compiled code: the cache holds
+        # a whole run, equal stages get equal classes, and all queries share one class loader.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.codegen.useIdInClassName": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
         # Recording the Python call site of every column expression makes plans much slower to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Large Arrow batches reach Python workers without loopback TCP, which has been seen to stall on them.
