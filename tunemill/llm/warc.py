@@ -1,7 +1,8 @@
 """Writing pages to web archives and reading archives back, through a table of chunks.
 
 On both ways a payload crosses between Spark and the files as rows of (record id, chunk number, bytes). A record
-of any size is therefore compressed, decompressed and digested in bounded memory.
+of any size is therefore compressed, decompressed and digested in bounded memory. Archives can be filtered, merged
+and written again as such rows alone, so not even Spark ever holds a whole record.
 
 Tasks reach the files through ``pyarrow.fs``, so the folder can be on a shared mount, HDFS or an object store.
 """
@@ -10,10 +11,11 @@ from __future__ import annotations
 
 import io
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 from itertools import chain, groupby
 from operator import itemgetter
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +25,7 @@ from tunemill.llm.batches import arrow_schema, batches_of, rows_in
 from tunemill.llm.columns import whole_text
 from tunemill.llm.sieve_joins import sieve_left_join
 from tunemill.llm.spans import let
-from tunemill.llm.warc_format import read_chunks, write_record
+from tunemill.llm.warc_format import copy_record, read_chunks, write_record
 from tunemill.session import ship_package, shuffle_tasks
 from tunemill.sources.storage import exists, materialize, open_in_task, qualified, scratch_tables
 
@@ -33,11 +35,15 @@ CHUNK_BYTES = 2**20
 FILE_BYTES = 10**9
 
 CHUNKS_SCHEMA = (
-    "path string, record_id string, chunk_no bigint, is_last boolean, data binary, bytes_so_far bigint, "
-    "digest_so_far string, record_type string, page_id bigint, url string, refers_to string, stated_digest string"
+    "path string, record_no bigint, record_id string, chunk_no bigint, is_last boolean, headers binary, data binary, "
+    "bytes_so_far bigint, digest_so_far string, record_type string, page_id bigint, url string, date string, "
+    "http_status int, content_type string, refers_to string, stated_digest string"
 )
 _MANIFEST_SCHEMA = "name string, n_records bigint, n_bytes bigint"
 
+# Appends one record to an open archive, given its rows in order.
+_Appender = Callable[[BinaryIO, Iterator[dict]], None]
+
 
 def write_warc(
     pages: DataFrame,
@@ -61,20 +67,40 @@ def write_warc(
     repeated rows give repeated records. An empty table gives no archives. Other columns are ignored.
     """
     spark = pages.sparkSession
-    ship_package(spark)
-    folder = qualified(spark, folder)
-    if exists(spark, _manifest_path(folder)):
-        raise ValueError(f"{folder} already holds archives; use a new folder")
+    folder = _new_folder(spark, folder)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    schema = arrow_schema(_MANIFEST_SCHEMA)
 
-    def write_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return batches_of(_write_files(rows_in(batches), folder, date, file_bytes), schema, "name")
+    def append(archive: BinaryIO, rows: Iterator[dict]) -> None:
+        first = next(rows)
+        write_record(archive, first, date, (row["data"] for row in chain([first], rows)))
 
     with scratch_tables(spark):
         chunks = _chunk_rows(_records(pages, min_revisit_bytes), chunk_bytes)
-        chunks.mapInArrow(write_archives, _MANIFEST_SCHEMA).write.parquet(_manifest_path(folder))
-    return list_archives(spark, folder)
+        return _write_archives(chunks, ["record_no"], append, folder, file_bytes)
+
+
+def write_warc_chunks(chunks: DataFrame, folder: str, *, file_bytes: int = FILE_BYTES) -> DataFrame:
+    """Write rows of ``read_warc_chunks`` to new archives, each record byte for byte as it was read.
+
+    This filters, merges or re-splits archives whose records may be of any size. The rows may come in any order and
+    partitioning: they are shuffled once, and a record's chunks stream through a task one by one. The running digests
+    prove that each record is whole, and a chunk that is missing, null or altered fails the job with the record's id.
+
+    Repeated rows are written once, and an empty table gives no archives. A revisit is copied even if its response
+    is not. Only ``path``, ``record_no``, ``record_id`` and the columns of the chunk itself are read. Lost executors
+    and used folders are treated as in ``write_warc``.
+    """
+    spark, record = chunks.sparkSession, ["path", "record_no"]
+    ordered = (
+        chunks.select(*record, "record_id", "chunk_no", "is_last", "headers", "data", "digest_so_far")
+        .repartition(*record)
+        .sortWithinPartitions(*record, "chunk_no")
+    )
+
+    def append(archive: BinaryIO, rows: Iterator[dict]) -> None:
+        copy_record(archive, (next(repeats) for _, repeats in groupby(rows, itemgetter("chunk_no"))))
+
+    return _write_archives(ordered, record, append, _new_folder(spark, folder), file_bytes)
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,9 +112,10 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
 def read_warc_chunks(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Stream the archives at each ``path``, gzipped or not and from any writer, into a table of chunks.
 
-    A row has the record's headers, a ``chunk_no`` from 0, up to ``chunk_bytes`` of payload as ``data``, and the
-    length and base32 SHA-1 of the payload through that chunk. The row that ``is_last`` thus describes the whole
-    payload. An empty payload has one empty chunk. A damaged archive fails the job with its name.
+    A row has the record's place in its archive and its main fields, a ``chunk_no`` from 0, up to ``chunk_bytes`` of
+    payload as ``data``, and the length and base32 SHA-1 of the payload through that chunk. The row that ``is_last``
+    thus describes the whole payload, and the first also has the WARC and HTTP ``headers`` as they are stored. An empty
+    payload has one empty chunk. A damaged archive fails the job with its name.
     """
     ship_package(archives.sparkSession)
     schema = arrow_schema(CHUNKS_SCHEMA)
@@ -107,7 +134,7 @@ def summarize_records(chunks: DataFrame) -> DataFrame:
     A revisit gets those of the response that it names, and that response's page id as ``refers_to``; all three
     are null if the response is missing. ``is_intact`` tells whether the digest is the one that the record states.
     """
-    records = materialize(chunks.where("is_last").drop("data"))
+    records = materialize(chunks.where("is_last").drop("headers", "data"))
     payload = F.struct("page_id", "bytes_so_far", "digest_so_far")
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     # Stored first, so that the join can split the many revisits of one response.
@@ -132,6 +159,13 @@ def _manifest_path(folder: str) -> str:
     return f"{folder}/manifest.parquet"
 
 
+def _new_folder(spark: SparkSession, folder: str) -> str:
+    folder = qualified(spark, folder)
+    if exists(spark, _manifest_path(folder)):
+        raise ValueError(f"{folder} already holds archives; use a new folder")
+    return folder
+
+
 def _records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Name each record and the one it ``refers_to``. Payloads that occur once are mostly not shuffled."""
     records = (
@@ -175,16 +209,27 @@ def _chunk_rows(records: DataFrame, chunk_bytes: int) -> DataFrame:
     return numbered.select(*headers, "sha1", "record_no", F.posexplode_outer("chunks").alias("chunk_no", "data"))
 
 
-def _write_files(chunks: Iterator[dict], folder: str, date: str, file_bytes: int) -> Iterator[dict]:
+def _write_archives(chunks: DataFrame, keys: list[str], append: _Appender, folder: str, file_bytes: int) -> DataFrame:
+    """Write each run of rows with equal ``keys`` as a record, and then the manifest."""
+    ship_package(chunks.sparkSession)
+    schema = arrow_schema(_MANIFEST_SCHEMA)
+
+    def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = (rows for _, rows in groupby(rows_in(batches), itemgetter(*keys)))
+        return batches_of(_write_files(records, append, folder, file_bytes), schema, "name")
+
+    chunks.mapInArrow(write_partition, _MANIFEST_SCHEMA).write.parquet(_manifest_path(folder))
+    return list_archives(chunks.sparkSession, folder)
+
+
+def _write_files(records: Iterator[Iterator[dict]], append: _Appender, folder: str, file_bytes: int) -> Iterator[dict]:
     files, path = open_in_task(folder)
-    records = (rows for _, rows in groupby(chunks, itemgetter("record_no")))
     for opening in records:
         files.create_dir(path)
         name, n_records = f"pages-{uuid.uuid4().hex}.warc.gz", 0
         with files.open_output_stream(f"{path}/{name}", compression=None, buffer_size=CHUNK_BYTES) as archive:
             for rows in chain([opening], records):
-                first = next(rows)
-                write_record(archive, first, date, (row["data"] for row in chain([first], rows)))
+                append(archive, rows)
                 n_records += 1
                 if archive.tell() >= file_bytes:
                     break

@@ -6,8 +6,8 @@ import hashlib
 import zlib
 from base64 import b32encode
 from collections.abc import Iterable, Iterator
-from itertools import count
-from typing import BinaryIO
+from itertools import chain, count
+from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -22,6 +22,17 @@ _RECORD_END = b"\r\n\r\n"
 _GZIP = 16 + zlib.MAX_WBITS
 
 
+class _HeaderBlock(NamedTuple):
+    """A first line, the fields by lower-case name, and the bytes that both were read from."""
+
+    first_line: str
+    fields: dict[str, str]
+    raw: bytes
+
+
+_NO_HEADERS = _HeaderBlock("", {}, b"")
+
+
 def write_record(archive: BinaryIO, record: dict, date: str, chunks: Iterable[bytes]) -> None:
     """Append a record as a gzip member of its own. It is a revisit, without a payload, if it ``refers_to`` another."""
     is_revisit = record["refers_to"] is not None
@@ -40,29 +51,50 @@ def write_record(archive: BinaryIO, record: dict, date: str, chunks: Iterable[by
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": len(http) + (0 if is_revisit else record["payload_bytes"]),
     }
-    member = zlib.compressobj(wbits=_GZIP)
-    archive.write(member.compress(_header_block("WARC/1.1", fields) + http))
-    for chunk in chunks:
-        archive.write(member.compress(chunk))
-    archive.write(member.compress(_RECORD_END) + member.flush())
+    _write_member(archive, _header_block("WARC/1.1", fields) + http, chunks)
+
+
+def copy_record(archive: BinaryIO, rows: Iterator[dict]) -> None:
+    """Append a record from the rows that ``read_chunks`` gave for it, holding each against its running digest."""
+    first = next(rows)
+
+    def verified() -> Iterator[bytes]:
+        digest = hashlib.sha1()
+        for chunk_no, row in enumerate(chain([first], rows)):
+            data = row["data"] or b""
+            digest.update(data)
+            if (row["chunk_no"], row["digest_so_far"]) != (chunk_no, b32encode(digest.digest()).decode()):
+                raise ValueError(f"chunk {chunk_no} of record {first['record_id']} is missing or altered")
+            yield data
+        if not row["is_last"] or not first["headers"]:
+            raise ValueError(f"record {first['record_id']} lacks its headers or its last chunk")
+
+    _write_member(archive, first["headers"] or b"", verified())
 
 
 def read_chunks(archive: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
     """Yield each record's payload in chunks, at least one, with the length and digest of the payload so far."""
-    while header := _read_header_block(archive, MAX_HEADER_BYTES):
-        version, fields, _ = header
+    for record_no in count():
+        version, fields, raw = _read_header_block(archive, MAX_HEADER_BYTES)
+        if not raw:
+            return
         if not version.startswith("WARC/") or not fields.get("content-length", "").isdecimal():
             raise ValueError(f"expected a WARC record with a length, found {version[:40]!r}")
-        remaining = int(fields["content-length"])
+        remaining, http = int(fields["content-length"]), _NO_HEADERS
         if remaining and fields.get("content-type", "").startswith("application/http"):
             http = _read_header_block(archive, min(remaining, MAX_HEADER_BYTES))
-            remaining -= http[2] if http else 0
+            remaining -= len(http.raw)
+        status = http.first_line.partition(" ")[2][:3]
         algorithm, _, stated_digest = fields.get("warc-payload-digest", "").partition(":")
         record = {
+            "record_no": record_no,
             "record_id": fields.get("warc-record-id"),
             "record_type": fields.get("warc-type"),
             "page_id": int(fields["page-id"]) if "page-id" in fields else None,
             "url": fields.get("warc-target-uri"),
+            "date": fields.get("warc-date"),
+            "http_status": int(status) if status.isdecimal() else None,
+            "content_type": (http.fields if http.raw else fields).get("content-type"),
             "refers_to": fields.get("warc-refers-to"),
             "stated_digest": stated_digest if algorithm.lower() == "sha1" else None,
         }
@@ -76,24 +108,30 @@ def read_chunks(archive: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
             if len(data) < wanted or is_last and archive.read(len(_RECORD_END)) != _RECORD_END:
                 raise ValueError(f"record {record['record_id']} does not have its stated length")
             progress = {"bytes_so_far": n_bytes, "digest_so_far": b32encode(digest.digest()).decode()}
-            yield record | {"chunk_no": chunk_no, "is_last": is_last, "data": data} | progress
+            headers = None if chunk_no else raw + http.raw
+            yield record | {"chunk_no": chunk_no, "is_last": is_last, "headers": headers, "data": data} | progress
             if is_last:
                 break
 
 
+def _write_member(archive: BinaryIO, headers: bytes, chunks: Iterable[bytes]) -> None:
+    member = zlib.compressobj(wbits=_GZIP)
+    for data in chain([headers], chunks, [_RECORD_END]):
+        archive.write(member.compress(data))
+    archive.write(member.flush())
+
+
 def _header_block(first_line: str, fields: dict[str, object]) -> bytes:
     lines = [first_line, *(f"{name}: {value}" for name, value in fields.items() if value is not None)]
     return "\r\n".join([*lines, "", ""]).encode()
 
 
-def _read_header_block(archive: BinaryIO, limit: int) -> tuple[str, dict[str, str], int] | None:
-    """Return the first line, the fields by lower-case name and the number of bytes read; None at the end."""
+def _read_header_block(archive: BinaryIO, limit: int) -> _HeaderBlock:
+    """Read through the next blank line. At the end of the archive the block is empty."""
     first_line = archive.readline(limit)
-    if not first_line:
-        return None
-    fields, name, n_bytes = {}, None, len(first_line)
-    while line := archive.readline(limit - n_bytes):
-        n_bytes += len(line)
+    fields, name, raw = {}, None, bytearray(first_line)
+    while line := archive.readline(limit - len(raw)):
+        raw += line
         text = line.decode(errors="replace").rstrip("\r\n")
         if not text:
             break
@@ -103,4 +141,4 @@ def _read_header_block(archive: BinaryIO, limit: int) -> tuple[str, dict[str, st
             name, _, value = text.partition(":")
             name = name.lower()
             fields[name] = value.strip()
-    return first_line.decode(errors="replace").strip(), fields, n_bytes
+    return _HeaderBlock(first_line.decode(errors="replace").strip(), fields, bytes(raw))
