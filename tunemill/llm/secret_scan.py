@@ -6,11 +6,13 @@ random strings explains it better than one of ordinary identifiers. No text is s
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunemill.llm.columns import whole_text
-from tunemill.llm.randomness_model import ALPHABET_RANGES, RandomnessModel
+from tunemill.llm.randomness_model import ALPHABET, RandomnessModel
 from tunemill.llm.spans import Measure, find_all, furthest_end_before, let, merge_overlaps, replace_byte_spans
 
 # A value assigned to a telling name, a cloud access key id, and a hexadecimal key.
@@ -19,7 +21,12 @@ ACCESS_KEY = "AKIA[A-Z0-9]{14,}"
 HEX_KEY = "[0-9a-f]{16,}"
 MIN_ASSIGNED_CHARS = 12
 
-CANDIDATE = f"[{ALPHABET_RANGES}]{{16,}}"
+# Every assignment that counts ends in this, which is far quicker to rule out than the names are.
+LONG_VALUE = rf"""[:=]\x20*["']?[A-Za-z0-9+/_.=-]{{{MIN_ASSIGNED_CHARS}}}"""
+
+# Every access key and hexadecimal key lies within a candidate. The alphabet is spelled out because Java looks up
+# single characters in a table, but tries ranges one by one.
+CANDIDATE = f"[{re.escape(ALPHABET)}]{{16,}}"
 
 # The evidence that a candidate needs: in all, and per character, lest a faint bias add up over a long string.
 MIN_LOG_RATIO = 6.0
@@ -104,14 +111,19 @@ def _secret_spans(text: Column, model: RandomnessModel, measure: Measure) -> Col
         kept = F.filter(ordered, lambda span, place: (span["kind"] != "random") | (span["end"] > reached[place]))
         return F.transform(kept, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
 
-    found = F.concat(
-        of_kind("assign", F.filter(find_all(text, ASSIGNMENT, measure), has_long_value)),
-        of_kind("access", find_all(text, ACCESS_KEY, measure)),
-        of_kind("hex", find_all(text, HEX_KEY, measure)),
-        of_kind("random", F.filter(find_all(text, CANDIDATE, measure), looks_random)),
-    )
+    def find_if(can_match: Column, pattern: str) -> Column:
+        return F.when(can_match, find_all(text, pattern, measure)).otherwise(F.array())
+
+    def of_all_kinds(candidates: Column) -> Column:
+        return F.concat(
+            of_kind("assign", F.filter(find_if(text.rlike(LONG_VALUE), ASSIGNMENT), has_long_value)),
+            of_kind("access", find_if(F.size(candidates) > 0, ACCESS_KEY)),
+            of_kind("hex", find_if(F.size(candidates) > 0, HEX_KEY)),
+            of_kind("random", F.filter(candidates, looks_random)),
+        )
+
     return let(
-        F.sort_array(found),
+        F.sort_array(let(find_all(text, CANDIDATE, measure), of_all_kinds)),
         lambda ordered: let(furthest_end_before(ordered), lambda reached: without_covered(ordered, reached)),
     )
 
