@@ -16,8 +16,8 @@ from tunemill.llm.quality_classifier import drop_low_quality, fit_quality_classi
 from tunemill.llm.queries import with_round_trips
 from tunemill.llm.randomness_model import fit_randomness_model
 from tunemill.llm.secret_scan import label_samples, redact_secrets
+from tunemill.llm.stage_runs import run_stages
 from tunemill.llm.tables import read_corpus_table
-from tunemill.sources.storage import materialize, scratch_tables, work_folder
 from tunemill.sources.tables import spread_if_small
 
 
@@ -63,11 +63,9 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to shared storage and read back for the next."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    *earlier, (last_name, last_stage) = STAGES
-    with scratch_tables(spark):
-        for _, stage in earlier:
-            docs = materialize(stage(spark, docs, sf_dir))
-        return materialize(last_stage(spark, docs, sf_dir), work_folder(spark, last_name))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written to shared storage and read back for the next.
+
+    Name an ``output_dir`` to keep every stage's rows and counts, and to resume a run that has stopped.
+    """
+    return run_stages(spark, sf_dir, STAGES, output_dir)
