@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, recorded_plans, sql_rows
-from tests.llm.corpus import ASCII_LOWER, ODD_TEXTS, documents, edited, prose
+from tests.llm.corpus import ASCII_LOWER, ODD_TEXTS, documents, edited, prose, roots_of
 from tunemill.llm import group_links, hyperminhash
 from tunemill.llm.components import connected_components
 from tunemill.llm.group_links import link_within_groups
@@ -21,16 +21,6 @@ from tunemill.llm.queries import duplicate_components
 from tunemill.llm.queries_sql import DUPLICATE_COMPONENTS
 
 
-def roots_of(links) -> dict[int, int]:
-    """The least id that each linked id reaches, unless that is itself."""
-    groups = {}
-    for one, other in links:
-        if other not in groups.get(one, ()):
-            joined = groups.get(one, {one}) | groups.get(other, {other})
-            groups |= dict.fromkeys(joined, joined)
-    return {node: min(group) for node, group in groups.items() if node != min(group)}
-
-
 def all_pairs_components(texts, width: int, percent: int) -> list[dict]:
     sets = []
     for text in texts:

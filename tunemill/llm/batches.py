@@ -114,6 +114,21 @@ def rows_in(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             yield from batch.slice(start, 256).to_pylist()
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Recut batches that are sorted by ``key``, which is never null, so that no two tables share a value of it."""
+    held = []
+    for batch in filter(len, batches):
+        if last_group := pc.index(batch[key], batch[key][-1]).as_py():
+            yield pa.Table.from_batches([*held, batch[:last_group]])
+            held = []
+        elif held and held[-1][key][-1] != batch[key][0]:
+            yield pa.Table.from_batches(held)
+            held = []
+        held.append(batch[last_group:])
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def batches_of(rows: Iterable[dict], schema: pa.Schema, bulky: str) -> Iterator[pa.RecordBatch]:
     """Gather rows into Arrow batches, bounded in rows and in the total length of the ``bulky`` column."""
     held, size = [], 0

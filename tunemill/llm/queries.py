@@ -11,11 +11,15 @@ from tunemill.llm.chat_windows import format_chats
 from tunemill.llm.decontamination import find_contamination
 from tunemill.llm.licenses import scan_licenses
 from tunemill.llm.near_duplicates import find_near_duplicates
+from tunemill.llm.prefix_trie import build_prefix_trie, digest_ends
 from tunemill.llm.quality_classifier import fit_quality_classifier, is_held_out, score_quality
 from tunemill.llm.quality_rules import STATISTICS, apply_quality_rules
 from tunemill.llm.randomness_model import fit_randomness_model
 from tunemill.llm.secret_scan import RULE_KINDS, label_samples, scan_secrets
+from tunemill.llm.simhash import find_simhash_duplicates
+from tunemill.llm.spelled_tokenizers import DEFAULT_BYTE_LEVEL, DEFAULT_PIECES, load_tokenizer
 from tunemill.llm.tables import read_corpus_table, read_documents
+from tunemill.llm.token_alignment import align_tokens, score_links
 from tunemill.llm.token_counts import count_tokens
 from tunemill.llm.warc import read_warc_chunks, summarize_records, write_warc
 from tunemill.sources.storage import work_folder
@@ -120,6 +124,32 @@ def duplicate_components(
     return find_near_duplicates(read_documents(spark, data_dir), shingle_words, threshold)
 
 
+def simhash_components(
+    spark: SparkSession, data_dir: str, shingle_words: int = 4, max_differing_bits: int = 4
+) -> DataFrame:
+    """Group the documents whose fingerprints differ in few bits, and mark the one of each group to keep."""
+    found = find_simhash_duplicates(read_documents(spark, data_dir), shingle_words, max_differing_bits)
+    return found.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def prefix_trie_digests(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Describe each node of the trie of openings, with a digest of the conversations that end there."""
+    trie = build_prefix_trie(turns, conversations)
+    digested = trie.nodes.join(digest_ends(trie.ends).hint("merge"), "node", "left").drop("node", "parent")
+    return digested.withColumn("ends_sha256", F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)))
+
+
+def tokenizer_agreement(
+    spark: SparkSession, data_dir: str, a_file: str | None = None, b_file: str | None = None
+) -> DataFrame:
+    """Align each document's tokens under two tokenizers, and tell how usual its pairs of tokens are."""
+    a, b = load_tokenizer(a_file, DEFAULT_BYTE_LEVEL), load_tokenizer(b_file, DEFAULT_PIECES)
+    sizes, docs = ["n_a", "n_b", "n_groups"], read_documents(spark, data_dir)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("listing", 256)).otherwise("").alias("groups_sha256")
+    aligned = align_tokens(docs, a, b, [*sizes, "links", "listing"]).select("doc_id", *sizes, "links", digest)
+    return score_links(aligned).select("doc_id", *sizes, "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def _count(items: Column) -> Column:
     return F.size(items).cast("bigint")
 
