@@ -1,5 +1,7 @@
 """The command line."""
 
+import logging
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -14,6 +16,7 @@ def test_a_job_runs_with_typed_options(spark, awkward_dir, tmp_path):
 def test_rows_are_shown_unless_they_are_saved(spark, awkward_dir, capsys):
     cli.main(["split_counts", awkward_dir])
     assert "n_examples" in capsys.readouterr().out
+    assert logging.getLogger("tunemill").level == logging.NOTSET
 
 
 def test_help_lists_every_job(capsys):

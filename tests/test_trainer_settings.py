@@ -152,7 +152,7 @@ def test_an_exact_match_callback_changes_nothing_and_a_lenient_one_does(spark, s
 
 
 def test_a_preference_run_trains_measures_and_reports_with_its_beta(spark, awkward_dir, tmp_path):
-    test_loss = runs.dpo_run(spark, awkward_dir, str(tmp_path), passes=1, beta=0.5, learning_rate=0.3).first().test_loss
+    test_loss = runs.dpo_run(spark, awkward_dir, str(tmp_path), updates=1, beta=0.5, learning_rate=0.3).first()[-1]
     before, after = brute.Model(awkward_dir, "instruct"), brute.Model(tmp_path / "v000001", "dpo")
     pairs = stored_rows(awkward_dir, "preference_pairs", split="test")
     assert test_loss == pytest.approx(brute.whole_pair_loss(after, before, pairs, beta=0.5))
@@ -160,6 +160,13 @@ def test_a_preference_run_trains_measures_and_reports_with_its_beta(spark, awkwa
     assert json.loads(page.read_text())["dpo_beta"] == 0.5
 
 
+def test_a_supervised_run_follows_the_callers_schedule(spark, awkward_dir, tmp_path):
+    runs.sft_run(spark, awkward_dir, str(tmp_path), max_train=14, epochs=2, batch_size=2, accumulation=3, updates=1)
+    ids = values(stored_rows(awkward_dir, "chat_examples", split="train"), "example_id")[:14]
+    logged = {(row["step"], row["example_id"]) for row in stored_rows(tmp_path / "v000001", "token_scores")}
+    assert logged == {(step, one) for step, own in enumerate(2 * list(batched(ids, 6))) for one in own}
+
+
 def test_a_saved_model_keeps_and_uses_its_template_and_end_token(spark, small_dir, tmp_path):
     template = ChatTemplate({"user": ("", "<|sep|>"), "assistant": ("Answer: ", "<|sep|>")}, cue="Answer:")
     tokenizer = VocabularyTokenizer.load(spark, small_dir, "<|sep|>")

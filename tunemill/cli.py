@@ -1,7 +1,7 @@
 """The command line: ``tunemill JOB DATA_DIR [options]``.
 
 A job is any function of the ``plans`` and ``streaming`` packages that takes a session and a data folder. Its
-further parameters become options.
+further parameters become options. A function is named as ``package.module:function`` or ``file.py:function``.
 """
 
 from __future__ import annotations
@@ -13,11 +13,12 @@ import pkgutil
 import typing
 from collections.abc import Callable, Sequence
 from importlib import import_module
-from types import ModuleType
+from types import ModuleType, UnionType
 
 from pyspark.sql import DataFrame
 
 from tunemill import plans, streaming
+from tunemill.operators.callbacks import load_callback
 from tunemill.session import build_session
 
 
@@ -50,27 +51,54 @@ def build_parser(modules: Sequence[ModuleType] | None = None) -> argparse.Argume
 
 
 def _add_parameters(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
-    """Offer the job's parameters that are texts, numbers or lists of those. The others are for Python."""
     hints = typing.get_type_hints(job)
     for name, parameter in inspect.signature(job).parameters.items():
-        item_type, *_ = typing.get_args(hints[name]) or [hints[name]]
-        if item_type not in (str, int, float) or typing.get_origin(hints[name]) is dict:
+        if (options := _options_for(hints[name])) is None:
             continue
-        options = {"type": item_type, "nargs": "+" if typing.get_origin(hints[name]) is Sequence else None}
         if parameter.default is parameter.empty:
             command.add_argument(name, **options)
         else:
-            flag = f"--{name.replace('_', '-')}"
-            command.add_argument(flag, default=parameter.default, help="default: %(default)s", **options)
+            flag, shown = f"--{name.replace('_', '-')}", getattr(parameter.default, "__name__", "%(default)s")
+            command.add_argument(flag, default=parameter.default, help=f"default: {shown}", **options)
+
+
+def _options_for(hint: object) -> dict | None:
+    """How to read a text, a number, a list of those, a function or named functions. Other types are for Python."""
+    origin, arguments = typing.get_origin(hint), typing.get_args(hint)
+    if origin in (UnionType, typing.Union):
+        return _options_for(arguments[0])
+    if origin is Sequence and (item := _options_for(arguments[0])):
+        return item | {"nargs": "+"}
+    if origin is Callable:
+        return {"type": _function, "metavar": "SOURCE:FUNCTION"}
+    if origin is dict and typing.get_origin(arguments[1]) is Callable:
+        return {"type": _named_functions, "metavar": "NAME=SOURCE:FUNCTION,..."}
+    return {"type": hint} if hint in (str, int, float) else None
+
+
+def _function(name: str) -> Callable:
+    try:
+        return load_callback(name)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(error) from error
+
+
+def _named_functions(listed: str) -> dict[str, Callable]:
+    return {name: _function(source) for name, _, source in (item.partition("=") for item in listed.split(","))}
 
 
 def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] | None = None) -> None:
     options = vars(build_parser(modules).parse_args(arguments))
     job, save_rows = options.pop("job"), options.pop("save_rows")
     logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("tunemill").setLevel(logging.INFO)
-    rows = job(build_session(), **options)
-    if save_rows:
-        rows.write.parquet(save_rows)
-    else:
-        rows.show(truncate=60)
+    log = logging.getLogger("tunemill")
+    earlier_level = log.level
+    log.setLevel(logging.INFO)
+    try:
+        rows = job(build_session(), **options)
+        if save_rows:
+            rows.write.parquet(save_rows)
+        else:
+            rows.show(truncate=60)
+    finally:
+        log.setLevel(earlier_level)

@@ -41,6 +41,9 @@ class LanguageModel(Protocol):
     def sibling(self, folder: str, name: str) -> Self:
         """Read another model that has this one's tokenizer and settings."""
 
+    def release(self) -> None:
+        """Free what the executors hold of the model. Its results so far are stored; it may be used again."""
+
     def continue_tokens(self, prompts: DataFrame, max_new_tokens: int, seeds: Column) -> DataFrame:
         """Add ``continuations`` of ``input_ids``: for each seed, the ``new_ids`` and their unstripped ``text``.
 

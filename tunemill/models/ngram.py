@@ -3,13 +3,14 @@
 A token is predicted from the longest listed context that ends the text so far. Its probability is
 ``(w + 1) / (W + V)``: ``w`` is its weight there, ``W`` the context's total and ``V`` the vocabulary size.
 
-A model that fits in ``broadcast_bytes`` is broadcast. A larger one scores by joins and generates from
-memory-mapped shards, which is slower and gives the same results, sampled tokens included.
+A model that fits in ``broadcast_bytes`` is broadcast. A larger one scores by joins, and generates from shards
+of which a worker caches at most that many bytes. That is slower and gives the same results, sampled tokens included.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import asdict, dataclass, replace
 from functools import cache, cached_property, reduce
 
@@ -26,13 +27,19 @@ from tunemill.models.ngram_layout import CONTEXT, ENTRY, context_of
 from tunemill.models.ngram_shards import ShardedWeights
 from tunemill.models.tokenizers import VocabularyTokenizer
 from tunemill.sources.storage import exists, materialize, read_json, write_json
-from tunemill.sources.tables import read_table, table_path
+from tunemill.sources.tables import find_table, read_table, table_path
 from tunemill.sources.versions import resolve
 
 # What one model, or one group of ``in_groups``, may take in each worker, and about what one of its rows takes.
 BROADCAST_BYTES = 512 * 2**20
 ROW_BYTES = 128
 
+# The session setting that replaces BROADCAST_BYTES for the models that a job loads.
+BUDGET_SETTING = "spark.tunemill.modelBytesPerWorker"
+
+# A model of up to so many rows is fetched without being counted first.
+FETCH_UNCOUNTED_ROWS = 2**17
+
 MAX_STORED_MODELS = 1_000
 
 # Holds the template and end token of each model in a folder. Without it, models have neither of their own.
@@ -41,7 +48,10 @@ SETTINGS_FILE = "model_settings.json"
 
 @dataclass(frozen=True, eq=False)
 class NgramModel:
-    """A named model. ``weights`` has a ``context`` struct, a ``next_id`` and a positive ``weight``."""
+    """A named model. ``weights`` has a ``context`` struct, a ``next_id`` and a positive ``weight``.
+
+    Used as a context manager, it is released at the end of the block.
+    """
 
     name: str
     weights: DataFrame
@@ -65,9 +75,19 @@ class NgramModel:
         return self.sibling(folder, self.name)
 
     def release(self) -> None:
-        """Free the executors' copies of the model. Results that are computed later fetch it again."""
-        if broadcast := vars(self).pop("_broadcast", None):
-            broadcast.release()
+        """Free the executors' copies of the model, and remove the shards and totals that were written for it.
+
+        Store whatever was generated or scored with it first. The model itself can be used again.
+        """
+        for form in ("_broadcast", "_shards", "_joined"):
+            if prepared := vars(self).pop(form, None):
+                prepared.release()
+
+    def __enter__(self) -> NgramModel:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.release()
 
     def continue_tokens(self, prompts: DataFrame, max_new_tokens: int, seeds: Column) -> DataFrame:
         return (self._broadcast or self._shards).continue_tokens(prompts, max_new_tokens, seeds)
@@ -78,7 +98,7 @@ class NgramModel:
             return explode_scores(sequences, logps, first_pos)
         tokens = token_windows(sequences, first_pos)
         for column, model in models.items():
-            tokens = model._joined().with_logp(tokens, column)
+            tokens = model._joined.with_logp(tokens, column)
         return tokens.drop(*CONTEXT).withColumnRenamed("next_id", "token_id")
 
     @staticmethod
@@ -97,7 +117,7 @@ class NgramModel:
         """
         amounts = F.lit(amount).cast("double").alias("amount")
         inputs = sequences.select(*by, "input_ids", F.lit(first_pos).alias("first_pos"), amounts)
-        return (self._broadcast or self._joined()).uses(inputs, by)
+        return (self._broadcast or self._joined).uses(inputs, by)
 
     def uses(self, sequences: DataFrame, first_pos: Column | int, amount: Column | int = 1) -> DataFrame:
         """Return ``partial_uses`` added up over all sequences."""
@@ -119,21 +139,35 @@ class NgramModel:
         """The model on every executor, or None if it is too large. Every use asks this first, so it also validates."""
         most_rows = self.broadcast_bytes // ROW_BYTES
         flat = self.weights.select("context.*", "next_id", "weight", (F.col("context") == context_of()).alias("empty"))
-        rows = flat.limit(most_rows + 1).toArrow()
-        if not rows["empty"].to_numpy().any() and flat.where("empty").isEmpty():
+        n_probed = min(most_rows, FETCH_UNCOUNTED_ROWS)
+        rows = flat.limit(n_probed + 1).toArrow()
+        n_rows, has_empty = rows.num_rows, rows["empty"].to_numpy().any()
+        if n_rows > n_probed:
+            n_rows, has_empty = flat.agg(F.count("*"), F.bool_or("empty")).first()
+        if not has_empty:
             raise ValueError(f"model {self.name!r} is not stored or does not list the empty context")
-        return BroadcastWeights(self.weights.sparkSession, rows, self.tokenizer) if rows.num_rows <= most_rows else None
+        if n_rows > most_rows:
+            return None
+        return BroadcastWeights(flat.sparkSession, rows if n_rows == rows.num_rows else flat.toArrow(), self.tokenizer)
 
     @cached_property
     def _shards(self) -> ShardedWeights:
-        return ShardedWeights(self.weights, self.tokenizer, max(self.broadcast_bytes // ROW_BYTES, 1))
+        return ShardedWeights(self.weights, self.tokenizer, cache_bytes=self.broadcast_bytes)
 
+    @cached_property
     def _joined(self) -> JoinedWeights:
         return JoinedWeights(self.weights, self.tokenizer)
 
 
+def model_paths(spark: SparkSession, folder: str) -> list[str]:
+    """Where everything is that the models of a folder are read from."""
+    tables = [find_table(spark, folder, name) for name in ("model_weights", "tokenizer_vocab")]
+    return [*tables, f"{resolve(spark, folder)}/{SETTINGS_FILE}"]
+
+
 def load_models(spark: SparkSession, folder: str, names: Sequence[str]) -> list[NgramModel]:
     """Read the named models of a folder, each with its own template and end token if it has them."""
+    budget = int(spark.conf.get(BUDGET_SETTING, None) or BROADCAST_BYTES)
     settings_path = f"{resolve(spark, folder)}/{SETTINGS_FILE}"
     settings = read_json(spark, settings_path) if exists(spark, settings_path) else {}
 
@@ -143,7 +177,7 @@ def load_models(spark: SparkSession, folder: str, names: Sequence[str]) -> list[
 
     def load(name: str, template: dict | None = None, eos_token: str = END_OF_TEXT) -> NgramModel:
         own_template = template and ChatTemplate.from_dict(template)
-        return NgramModel(name, _read_weights(spark, folder, name), tokenizer(eos_token), own_template)
+        return NgramModel(name, _read_weights(spark, folder, name), tokenizer(eos_token), own_template, budget)
 
     return [load(name, **settings.get(name, {})) for name in names]
 
@@ -161,7 +195,7 @@ def save_models(models: Sequence[NgramModel], folder: str) -> None:
     write_json(vocabulary.sparkSession, f"{folder}/{SETTINGS_FILE}", settings)
 
 
-def in_groups(spark: SparkSession, folder: str, broadcast_bytes: int = BROADCAST_BYTES) -> Iterator[list[NgramModel]]:
+def in_groups(spark: SparkSession, folder: str, broadcast_bytes: int | None = None) -> Iterator[list[NgramModel]]:
     """Yield all models of a folder by name, in groups that read text alike and fit the budget together.
 
     A group is released when the next is asked for, so its results must be stored by then. A model that exceeds
@@ -172,7 +206,7 @@ def in_groups(spark: SparkSession, folder: str, broadcast_bytes: int = BROADCAST
         raise ValueError(f"{folder} must hold from 1 to {MAX_STORED_MODELS} models")
     groups: list[list[NgramModel]] = []
     for model in load_models(spark, folder, sorted(sizes)):
-        joined = [*groups[-1], model] if groups else []
+        joined, broadcast_bytes = [*groups[-1], model] if groups else [], broadcast_bytes or model.broadcast_bytes
         fits = sum(sizes[one.name] for one in joined) * ROW_BYTES <= broadcast_bytes
         if not joined or not fits or not read_alike(joined[0], model):
             groups.append([])
@@ -185,6 +219,11 @@ def in_groups(spark: SparkSession, folder: str, broadcast_bytes: int = BROADCAST
                 model.release()
 
 
+def until_replaced(policy: NgramModel, start: NgramModel) -> AbstractContextManager:
+    """A block after which ``policy`` is released, unless it is the ``start``, which its owner still needs."""
+    return nullcontext() if policy is start else policy
+
+
 def merge_entries(left: DataFrame, right: DataFrame) -> DataFrame:
     """Put two tables of numbers per entry side by side, with zeros where one lacks the entry.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tunemill.models.ngram_layout import CONTEXT, ENTRY, after_empty_context, context_of
 from tunemill.models.tokenizers import VocabularyTokenizer
 from tunemill.models.windows import NO_TOKEN
-from tunemill.sources.storage import materialize
+from tunemill.sources.storage import OwnFolder, materialize
 
 
 def token_windows(sequences: DataFrame, first_pos: Column) -> DataFrame:
@@ -46,11 +46,15 @@ class JoinedWeights:
         self._weights, self._tokenizer = weights, tokenizer
         length = F.array_size(F.array_remove(F.array("context.*"), NO_TOKEN)).alias("length")
         totals = weights.groupBy("context").agg(F.sum("weight").alias("total"))
-        self._totals = materialize(totals.select("context.*", length, "total"))
+        self._folder = OwnFolder(weights.sparkSession, "model-totals")
+        self._totals = materialize(totals.select("context.*", length, "total"), self._folder.path)
         self._lengths, self._empty_total = self._totals.agg(
             F.sort_array(F.collect_set(F.nullifzero("length")), asc=False), F.min_by("total", "length")
         ).first()
 
+    def release(self) -> None:
+        self._folder.remove()
+
     def with_context(self, windows: DataFrame) -> DataFrame:
         """Add each window's longest listed ``context`` and that context's ``total`` weight."""
         matched, contexts, totals = windows, [], []

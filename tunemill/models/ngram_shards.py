@@ -1,128 +1,157 @@
 """Generating from a next-token table of any size, inside the tasks that hold the prompts.
 
-One shuffle writes the table as sorted shards of bounded size to the shared folder. Spark hands these files to
-each executor once, where all workers map them into memory, so only the pages of contexts in use are loaded.
-Generating then takes no shuffle and no further job, however many tokens it makes.
+One shuffle writes the table to the shared folder as sorted shards; see ``ngram_pages``. Executors are sent only the
+list of the shards. A worker fetches the pages that its prompts lead to, when they do, into a cache with a limit of
+bytes, and keeps nothing on its disk. Generating takes no shuffle and no further job, however many tokens it makes.
 """
 
 from __future__ import annotations
 
 import uuid
-from functools import lru_cache
+import weakref
+from collections.abc import Callable, Iterator
+from functools import cached_property
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tunemill.models.base import continuations
 from tunemill.models.ngram_layout import CONTEXT, last_window
+from tunemill.models.ngram_pages import KEY, PAGE_COLUMNS, Directory, Page, cut_pages, sort_keys, write_shard
+from tunemill.models.page_cache import CONCURRENT_FETCHES, WORKER_PAGES, Extent, PageCache
 from tunemill.models.tokenizers import VocabularyTokenizer
 from tunemill.models.windows import NO_TOKEN, extend_windows, last_windows
-from tunemill.sources.storage import open_in_task, work_folder
-
-# A context's shard is a hash of its ids that Spark and NumPy both compute without overflow.
-_HASH_MODULUS = 2**31 - 1
-_HASH_FACTORS = [2_246_822, 32_664_899, 668_265_263, 374_761_393]
-
-_KEY_BYTES = 8 * len(CONTEXT)
-
-
-class Shard:
-    """The rows of some contexts, sorted by context and token, as arrays over a memory-mapped file."""
-
-    def __init__(self, path: str):
-        rows = pa.ipc.open_file(pa.memory_map(path)).get_batch(0)
-        self.keys = np.frombuffer(rows["key"].buffers()[1], f"S{_KEY_BYTES}", rows.num_rows)
-        self.next_ids, self.favourites, self.totals, self.weight_through = (
-            rows[name].to_numpy() for name in ("next_id", "favourite", "total", "weight_through")
-        )
-
-    def last_rows(self, contexts: np.ndarray) -> np.ndarray:
-        """The last row of each context, or -1 if it is not listed."""
-        keys = _keys(contexts)
-        rows = np.searchsorted(self.keys, keys, side="right") - 1
-        return np.where(self.keys[rows] == keys, rows, -1)
-
-    def choose(self, rows: np.ndarray, bits: np.ndarray | None, token_ids: np.ndarray) -> np.ndarray:
-        """Take the favourite, or draw a ticket: one per unit of weight, then one per vocabulary token."""
-        if bits is None:
-            return self.favourites[rows]
-        totals = self.totals[rows]
-        beyond = bits % (totals + len(token_ids)) - totals
-        drawn = np.searchsorted(self.weight_through, self.weight_through[rows] + np.minimum(beyond, -1), side="right")
-        return np.where(beyond < 0, self.next_ids[drawn], token_ids[np.maximum(beyond, 0)])
+from tunemill.sources.storage import OwnFolder
+from tunemill.sources.task_files import TaskFiles
+
+# Pages have this size, or less if a cache would not hold so many of them.
+PAGE_BYTES = 2**16
+PAGES_PER_CACHE = 32
+
+# The list of shards is broadcast. With full pages, this many hold about 100 TB of weights.
+MAX_SHARDS = 2**20
+
+_SHARDS_SCHEMA = "name string, first_key binary, offset bigint, n_bytes bigint, largest_page bigint"
+
+
+class ShardSet:
+    """What a worker is told about a sharded model: where its shards are, and the first context of each."""
+
+    def __init__(self, files: TaskFiles, folder: str, shards: list[dict], token_ids: np.ndarray, cache_bytes: int):
+        self.files, self.folder, self.token_ids, self.cache_bytes = files, folder, token_ids, cache_bytes
+        self.keys = np.array([shard["first_key"] for shard in shards], KEY)
+        self.directories = [Extent(folder, shard["name"], shard["offset"], shard["n_bytes"]) for shard in shards]
+        self.concurrent = 1 if files.locate(folder).kind == "LocalFileSystem" else CONCURRENT_FETCHES
+
+    def choose(self, windows: np.ndarray, bits: np.ndarray | None) -> np.ndarray:
+        """The next token of each window, from its longest listed context.
+
+        The context that precedes a window in sorted order either ends the window, and is then the longest that
+        does, or shows how many tokens that one can have at most. The window is cut to those, and asks again.
+        """
+        contexts, chosen = windows[:, ::-1].copy(), np.full(len(windows), NO_TOKEN)
+        while len(waiting := np.flatnonzero(chosen == NO_TOKEN)):
+            keys = sort_keys(contexts[waiting])
+            for page, places in self._pages_of(keys):
+                asking, (numbers, listed) = waiting[places], page.nearest(keys[places])
+                agrees = np.logical_and.accumulate(listed == contexts[asking], axis=1)
+                contexts[asking] = np.where(agrees, listed, NO_TOKEN)
+                is_found = (contexts[asking] == listed).all(axis=1)
+                found = asking[is_found]
+                chosen[found] = page.choose(numbers[is_found], None if bits is None else bits[found], self.token_ids)
+        return chosen
+
+    def _pages_of(self, keys: np.ndarray) -> Iterator[tuple[Page, np.ndarray]]:
+        """Yield each page that some keys fall in, once, with the places of those keys."""
+        shards, extents, askers = _by_range(self.keys, keys), [], []
+        for place, directory in self._visit([self.directories[number] for number, _ in shards], Directory):
+            _, in_shard = shards[place]
+            for number, in_page in _by_range(directory.keys, keys[in_shard]):
+                start, end = directory.offsets[number : number + 2].tolist()
+                extents.append(self.directories[shards[place][0]]._replace(offset=start, n_bytes=end - start))
+                askers.append(in_shard[in_page])
+        return ((page, askers[place]) for place, page in self._visit(extents, Page))
+
+    def _visit[Parsed](self, extents: list[Extent], parse: Callable[[bytes], Parsed]) -> Iterator[tuple[int, Parsed]]:
+        files, path = self._store
+
+        def fetch(extent: Extent) -> Parsed:
+            with files.open_input_file(f"{path}/{extent.name}") as shard:
+                return parse(shard.read_at(extent.n_bytes, extent.offset))
+
+        return self._cache.visit(extents, fetch, self.cache_bytes, self.concurrent)
+
+    @cached_property
+    def _store(self) -> tuple[pa.fs.FileSystem, str]:
+        return self.files.open(self.folder)
+
+    @cached_property
+    def _cache(self) -> PageCache:
+        """Spark takes a broadcast from a worker when it starts a task that does not use it. The pages go with it."""
+        weakref.finalize(self, WORKER_PAGES.drop, self.folder)
+        return WORKER_PAGES
 
 
 class ShardedWeights:
-    """Generating for ``NgramModel``. The files must outlive the application, since new executors fetch them."""
-
-    def __init__(self, weights: DataFrame, tokenizer: VocabularyTokenizer, shard_rows: int):
-        spark = weights.sparkSession
-        folder = work_folder(spark, "model-shards")
-        self._tokenizer, self._n_shards = tokenizer, 1 + weights.count() // shard_rows
-
-        def write_shard(rows: pa.Table) -> pa.Table:
-            name, (files, path), batch = f"{uuid.uuid4().hex}.arrow", open_in_task(folder), _sorted_shard(rows)
-            files.create_dir(path)
-            with files.open_output_stream(f"{path}/{name}") as file, pa.ipc.new_file(file, batch.schema) as writer:
-                writer.write(batch)
-            return pa.table({"shard": rows["shard"][:1], "name": [name]})
-
-        terms = (F.pmod(name, F.lit(_HASH_MODULUS)) * factor for name, factor in zip(CONTEXT, _HASH_FACTORS))
-        rows = weights.select("context.*", "next_id", "weight")
-        shards = rows.withColumn("shard", sum(terms) % _HASH_MODULUS % self._n_shards).groupBy("shard")
-        self._names = dict(shards.applyInArrow(write_shard, "shard bigint, name string").collect())
-        for name in self._names.values():
-            spark.sparkContext.addFile(f"{folder}/{name}")
+    """Generating for ``NgramModel``. The shards stay in the shared folder, for any new executor, until released."""
+
+    def __init__(self, weights: DataFrame, tokenizer: VocabularyTokenizer, cache_bytes: int):
+        spark, self._tokenizer = weights.sparkSession, tokenizer
+        self._folder = OwnFolder(spark, "model-shards")
+        files = TaskFiles.of(spark, self._folder.path)
+        try:
+            shards = _write_shards(weights, files, self._folder.path, cache_bytes)
+        except Exception:
+            self._folder.remove()
+            raise
+        shard_set = ShardSet(files, self._folder.path, shards, tokenizer.token_ids, cache_bytes)
+        self._shared = spark.sparkContext.broadcast(shard_set)
+
+    def release(self) -> None:
+        self._shared.destroy()
+        self._folder.remove()
 
     def continue_tokens(self, prompts: DataFrame, max_new_tokens: int, seeds: Column) -> DataFrame:
-        names, n_shards = self._names, self._n_shards
-        token_ids, eos_id = self._tokenizer.token_ids, self._tokenizer.eos_id
-
-        def choose(windows: np.ndarray, bits: np.ndarray | None) -> np.ndarray:
-            """Shorten each window until some shard lists it, which the empty context always is."""
-            chosen, contexts = np.full(len(windows), NO_TOKEN), windows.copy()
-            for n_dropped in range(len(CONTEXT) + 1):
-                contexts[:, :n_dropped] = NO_TOKEN
-                waiting = np.flatnonzero(chosen == NO_TOKEN)
-                numbers = contexts[waiting] % _HASH_MODULUS @ _HASH_FACTORS % _HASH_MODULUS % n_shards
-                for number in names.keys() & np.unique(numbers).tolist():
-                    shard, asking = _open_shard(names[number]), waiting[numbers == number]
-                    rows = shard.last_rows(contexts[asking])
-                    listed = asking[rows >= 0]
-                    chosen[listed] = shard.choose(rows[rows >= 0], None if bits is None else bits[listed], token_ids)
-            return chosen
+        shared, eos_id = self._shared, self._tokenizer.eos_id
 
         def generate(endings: pa.Array, draws: np.ndarray | None) -> pa.Array:
-            return extend_windows(last_windows(endings, len(CONTEXT)), draws, choose, eos_id, max_new_tokens)
+            windows = last_windows(endings, len(CONTEXT))
+            return extend_windows(windows, draws, shared.value.choose, eos_id, max_new_tokens)
 
         continued = continuations(generate, self._tokenizer, last_window("input_ids"), seeds)
         return prompts.withColumn("continuations", continued)
 
 
-def _keys(contexts: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(contexts, ">i8").view(f"S{_KEY_BYTES}").ravel()
-
-
-def _sorted_shard(rows: pa.Table) -> pa.RecordBatch:
-    keys = _keys(np.column_stack([rows[name].to_numpy() for name in CONTEXT]))
-    order = np.lexsort([rows["next_id"].to_numpy(), keys])
-    keys, next_ids, weights = keys[order], rows["next_id"].to_numpy()[order], rows["weight"].to_numpy()[order]
-    is_first = np.concatenate([[True], keys[1:] != keys[:-1]])
-    numbers, first_rows = np.cumsum(is_first) - 1, np.flatnonzero(is_first)
-    return pa.record_batch(
-        {
-            "key": pa.Array.from_buffers(pa.binary(_KEY_BYTES), len(keys), [None, pa.py_buffer(keys)]),
-            "next_id": next_ids,
-            "favourite": next_ids[np.lexsort([-weights, numbers])[first_rows]][numbers],
-            "total": np.add.reduceat(weights, first_rows)[numbers],
-            "weight_through": np.cumsum(weights),
-        }
-    )
-
-
-@lru_cache(maxsize=512)
-def _open_shard(name: str) -> Shard:
-    return Shard(SparkFiles.get(name))
+def _write_shards(weights: DataFrame, files: TaskFiles, folder: str, cache_bytes: int) -> list[dict]:
+    """Write the shards and return them in order. Each attempt of a task names its files anew."""
+    page_bytes = max(min(PAGE_BYTES, cache_bytes // PAGES_PER_CACHE), 1)
+    pages_per_shard = max(page_bytes // Directory.ENTRY_BYTES, 8)
+    schema = to_arrow_schema(StructType.fromDDL(_SHARDS_SCHEMA))
+
+    def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pages, (store, path) = cut_pages(batches, page_bytes), files.open(folder)
+        for first in pages:
+            name = f"{uuid.uuid4().hex}.pages"
+            store.create_dir(path)
+            with store.open_output_stream(f"{path}/{name}", compression=None) as file:
+                shard = write_shard(file, chain([first], islice(pages, pages_per_shard - 1)))
+            yield pa.RecordBatch.from_pylist([shard | {"name": name}], schema)
+
+    rows = weights.select("context.*", "next_id", "weight")
+    ranges = rows.repartitionByRange(*reversed(CONTEXT)).sortWithinPartitions(PAGE_COLUMNS[:-1])
+    shards = ranges.mapInArrow(write_range, _SHARDS_SCHEMA).orderBy("first_key").take(MAX_SHARDS + 1)
+    if len(shards) > MAX_SHARDS or max(shard.largest_page for shard in shards) > cache_bytes:
+        raise ValueError(f"a cache of {cache_bytes} bytes is too small for this model's contexts or their number")
+    return [shard.asDict() | {"first_key": bytes(shard.first_key)} for shard in shards]
+
+
+def _by_range(first_keys: np.ndarray, keys: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    """The number of each range that some keys fall in, with the places of those keys."""
+    numbers = np.searchsorted(first_keys, keys, side="right") - 1
+    order = np.argsort(numbers)
+    distinct, firsts = np.unique(numbers[order], return_index=True)
+    return list(zip(distinct.tolist(), np.split(order, firsts[1:])))

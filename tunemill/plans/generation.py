@@ -4,20 +4,21 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemill.defaults import GROUP_SIZE, MAX_NEW_TOKENS, PROBE_SYSTEM_PROMPTS
 from tunemill.functions.messages import first_index, messages_before
-from tunemill.models.ngram import BROADCAST_BYTES, NgramModel, in_groups, load_models
+from tunemill.models.ngram import NgramModel, in_groups, load_models, model_paths
 from tunemill.operators import inference
 from tunemill.operators.evaluation import accuracy
 from tunemill.operators.prompts import prepare_math_prompts
 from tunemill.operators.tables import union_all
 from tunemill.sources.commits import AppendTable
 from tunemill.sources.storage import deal, scratch_tables
-from tunemill.sources.tables import read_split, read_table
+from tunemill.sources.tables import find_table, read_split, read_table
 from tunemill.sources.versions import identify, publish, resumable_folder
 
 REPLY_SCHEMA = "example_id bigint, model string, new_ids array<bigint>, response string, ended boolean"
@@ -43,12 +44,13 @@ def generate_answers(
     """Give each model's greedy reply to the opening of every chat, storing replies as the work proceeds.
 
     Called again with the same ``output_dir``, it answers only the chats that have no stored replies. A folder that
-    was begun with other chats, other models or another limit is refused.
+    was begun with other files of chats or models, or with another limit, is refused.
     """
     model_dir = identify(spark, model_dir or data_dir)
     loaded = load_models(spark, model_dir, models)
     inputs = {"data_dir": identify(spark, data_dir), "model_dir": model_dir, "models": list(models)}
-    folder = resumable_folder(spark, output_dir, **inputs, max_new_tokens=max_new_tokens)
+    paths = [find_table(spark, data_dir, "chat_examples"), *model_paths(spark, model_dir)]
+    folder = resumable_folder(spark, output_dir, paths, **inputs, max_new_tokens=max_new_tokens)
     replies = AppendTable(spark, f"{folder}/replies", REPLY_SCHEMA)
 
     messages = F.col("messages")
@@ -58,7 +60,9 @@ def generate_answers(
     eos_ids = F.create_map(*(F.lit(part) for model in loaded for part in (model.name, model.tokenizer.eos_id)))
     ended = F.array_contains("new_ids", eos_ids[F.col("model")])
     n_parts = _n_commits(spark, missing.count(), prompts_per_commit)
-    with scratch_tables(spark):
+    with scratch_tables(spark), ExitStack() as in_use:
+        for model in loaded:
+            in_use.enter_context(model)
         for part in deal(missing, ["example_id"], n_parts) if n_parts else []:
             rows = inference.generate_each(part, loaded, max_new_tokens).select("example_id", inference.each_reply())
             replies.append(rows.withColumn("ended", ended), replies.next_commit())
@@ -95,7 +99,7 @@ def evaluate_models(
     data_dir: str,
     output_dir: str | None = None,
     model_dir: str | None = None,
-    broadcast_bytes: int = BROADCAST_BYTES,
+    broadcast_bytes: int | None = None,
 ) -> DataFrame:
     """Measure every stored model's accuracy on the test problems, and store each scored response.
 

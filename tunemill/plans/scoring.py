@@ -8,16 +8,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunemill.defaults import DPO_BETA
-from tunemill.models.ngram import BROADCAST_BYTES, NgramModel, in_groups, load_models
+from tunemill.models.ngram import NgramModel, in_groups, load_models
+from tunemill.models.ngram_divergence import sequence_divergences
 from tunemill.models.tokenizers import VocabularyTokenizer
 from tunemill.models.windows import NO_TOKEN
-from tunemill.operators.inference import chat_logprobs, pair_margins
-from tunemill.operators.tables import union_all
+from tunemill.operators.inference import chat_ids, chat_logprobs, pair_margins
+from tunemill.operators.tables import choose_stages, union_all
 from tunemill.sources.storage import materialize
 from tunemill.sources.tables import read_split, read_table
 from tunemill.sources.versions import publish
 from tunemill.training.supervised import fit_bigrams
 
+# The stored model that each stage ended with, and the one that it started from.
+CHECKPOINTS = {"sft": ("instruct", "base"), "dpo": ("dpo", "instruct"), "grpo": ("grpo", "instruct")}
+
 
 def token_logprobs(
     spark: SparkSession, data_dir: str, model: str = "instruct", model_dir: str | None = None
@@ -29,7 +33,7 @@ def token_logprobs(
 
 
 def model_perplexity(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, broadcast_bytes: int = BROADCAST_BYTES
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, broadcast_bytes: int | None = None
 ) -> DataFrame:
     """Compare all stored models by token loss and perplexity on each split of the chats.
 
@@ -71,6 +75,24 @@ def model_pair_margins(
     return pair_margins(read_table(spark, data_dir, "preference_pairs", spread=True), tuned, frozen, beta)
 
 
+def checkpoint_divergence(
+    spark: SparkSession, data_dir: str, stage: str = "all", model_dir: str | None = None
+) -> DataFrame:
+    """Show on which chats each stage changed the model, by its whole next-token distributions before and after.
+
+    A row has the mean and the largest divergence over a chat's tokens, and how often the likeliest token changed.
+    """
+    stages = {name: CHECKPOINTS[name] for name in choose_stages(CHECKPOINTS, stage)}
+    names = sorted({name for pair in stages.values() for name in pair})
+    models = dict(zip(names, load_models(spark, model_dir or data_dir, names)))
+    chats = read_table(spark, data_dir, "chat_examples", spread=True)
+    sequences = chats.select("example_id", chat_ids("messages", models[names[0]]).alias("input_ids"))
+    comparisons = {name: (models[trained], models[start]) for name, (trained, start) in stages.items()}
+    return sequence_divergences(sequences, comparisons).select(
+        F.col("comparison").alias("stage"), "example_id", "n_positions", "n_changed", "mean_kl", "max_kl"
+    )
+
+
 def fit_next_token_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn and save the model ``bigram`` from the train chats, as a baseline for fine-tuned models."""
     tokenizer = VocabularyTokenizer.load(spark, data_dir)

@@ -12,7 +12,7 @@ from functools import cache
 from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -21,7 +21,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 ANY_STRING_LENGTH = {"maxStringLen": str(2**31 - 1)}
 
 # The intermediate tables made so far within the innermost ``scratch_tables`` block.
-_scratch_paths: ContextVar[list[str] | None] = ContextVar("scratch_paths", default=None)
+_scratch_paths: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_paths", default=None)
 
 
 def _locate(spark: SparkSession, path: str):
@@ -59,6 +59,18 @@ def file_sizes(spark: SparkSession, path: str) -> Iterator[int]:
         yield listing.next().getLen()
 
 
+def files_digest(spark: SparkSession, paths: Sequence[str]) -> str:
+    """Describe the data files at or below ``paths`` by their names, sizes and times, without reading any.
+
+    Spark lists and sums them, so their number does not matter. A path that does not exist has no files.
+    """
+    present = [path for path in dict.fromkeys(paths) if exists(spark, path)]
+    files = spark.read.format("binaryFile").load(present, recursiveFileLookup=True)
+    hashes = F.xxhash64("path", "length", "modificationTime").cast("decimal(28, 0)")
+    n_files, n_bytes, hash_sum = files.agg(F.count("*"), F.sum("length"), F.sum(hashes)).first()
+    return f"{n_files} files, {n_bytes or 0} bytes, digest {int(hash_sum or 0) % 2**64:016x}"
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes, overwrite: bool = False) -> None:
     """Create a file. By default that fails if it exists."""
     files, location = _locate(spark, path)
@@ -120,12 +132,27 @@ def _local_work_area() -> str:
     return tempfile.mkdtemp(prefix="tunemill-")
 
 
+class OwnFolder:
+    """A new ``work_folder`` that lasts until its maker removes it, whatever ``scratch_tables`` blocks end before."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark, self._path = spark, work_folder(spark, purpose)
+
+    @property
+    def path(self) -> str:
+        return self._path
+
+    def remove(self) -> None:
+        files, location = _locate(self._spark, self._path)
+        files.delete(location, True)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Return a new ``work_folder`` that the enclosing ``scratch_tables`` block, if any, will remove."""
-    path = work_folder(spark, purpose)
+    folder = OwnFolder(spark, purpose)
     if (made := _scratch_paths.get()) is not None:
-        made.append(path)
-    return path
+        made.append(folder)
+    return folder.path
 
 
 @contextmanager
@@ -135,15 +162,14 @@ def scratch_tables(spark: SparkSession) -> Iterator[None]:
     Only folders that ``scratch_folder`` named are removed. Write whatever must outlive the block to a path of
     its own.
     """
-    made: list[str] = []
+    made: list[OwnFolder] = []
     outer = _scratch_paths.set(made)
     try:
         yield
     finally:
         _scratch_paths.reset(outer)
-        for path in made:
-            files, location = _locate(spark, path)
-            files.delete(location, True)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(df: DataFrame, path: str | None = None) -> DataFrame:

@@ -9,13 +9,22 @@ For programs outside this library, a text file ``CURRENT`` beside the versions n
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from posixpath import basename, dirname
 
 from pyspark.sql import SparkSession
 
-from tunemill.sources.storage import glob, qualified, read_json, scratch_tables, work_folder, write_bytes, write_json
+from tunemill.sources.storage import (
+    files_digest,
+    glob,
+    qualified,
+    read_json,
+    scratch_tables,
+    work_folder,
+    write_bytes,
+    write_json,
+)
 
 VERSION_PATTERN = "v" + "[0-9]" * 6
 COMPLETE_MARKER = "_COMPLETE"
@@ -73,13 +82,22 @@ def _new_version(spark: SparkSession, folder: str) -> Iterator[str]:
     write_bytes(spark, f"{version}/{COMPLETE_MARKER}", b"")
 
 
-def resumable_folder(spark: SparkSession, folder: str | None, **settings: object) -> str:
-    """Return the folder for a job that can be resumed, refusing one that was begun with other settings."""
+def resumable_folder(
+    spark: SparkSession, folder: str | None, input_paths: Sequence[str] = (), **settings: object
+) -> str:
+    """Return the folder for a job that can be resumed, or a new one in the shared work area.
+
+    A folder is refused if it was begun with other settings, or if since then a file at or below ``input_paths``
+    was added, removed or written again.
+    """
+    if folder and input_paths:
+        settings["input_files"] = files_digest(spark, input_paths)
     folder = folder or work_folder(spark, "output")
     version = publish_once(
         spark, f"{folder}/settings", lambda path: write_json(spark, f"{path}/settings.json", settings)
     )
     stored = read_json(spark, f"{version}/settings.json")
-    if stored != settings:
-        raise ValueError(f"{folder} was begun with {stored}, not {settings}; use a new output folder")
+    if changed := [name for name in stored | settings if stored.get(name) != settings.get(name)]:
+        earlier, now = ({name: values.get(name) for name in changed} for values in (stored, settings))
+        raise ValueError(f"{folder} was begun with {earlier}, not {now}; use a new output folder")
     return folder

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tunemill.defaults import MAX_NEW_TOKENS
 from tunemill.functions.answers import first_box
 from tunemill.functions.messages import build_prompt
-from tunemill.models.ngram import NgramModel
+from tunemill.models.ngram import NgramModel, model_paths
 from tunemill.operators.inference import generate
 from tunemill.operators.rewards import score_completions
 from tunemill.operators.tables import keep_latest
@@ -64,8 +64,9 @@ def stream_generate_answers(
 ) -> DataFrame:
     """Answer probe questions as they arrive, and store each answer exactly once."""
     model_dir = identify(spark, model_dir or data_dir)
-    settings = {"model": model, "model_dir": model_dir, "max_new_tokens": max_new_tokens}
-    job = StreamJob(spark, data_dir, output_dir, files_per_batch, poll_seconds, job="generate_answers", **settings)
+    settings = {"job": "generate_answers", "model": model, "model_dir": model_dir, "max_new_tokens": max_new_tokens}
+    paths = model_paths(spark, model_dir)
+    job = StreamJob(spark, data_dir, output_dir, files_per_batch, poll_seconds, paths, **settings)
     answers = AppendTable(spark, f"{job.folder}/answers", ANSWER_SCHEMA)
     answerer = NgramModel.load(spark, model_dir, model)
 
@@ -77,5 +78,6 @@ def stream_generate_answers(
 
     prompt = build_prompt(F.col("question"), F.col("system_prompt")).alias("prompt")
     prompts = job.read("probe_questions").select("question_id", prompt)
-    job.for_each_batch(prompts.repartition(spark.sparkContext.defaultParallelism, "question_id"), store)
+    with answerer:
+        job.for_each_batch(prompts.repartition(spark.sparkContext.defaultParallelism, "question_id"), store)
     return answers.read()

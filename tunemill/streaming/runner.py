@@ -6,7 +6,7 @@ remembers is therefore kept in bucketed tables beside its results, of which a ba
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -27,7 +27,8 @@ BatchHandler = Callable[[DataFrame, int], None]
 class StreamJob:
     """Where a streaming job reads, the ``folder`` that holds its results and checkpoint, and its pace.
 
-    A folder that was begun with another input or other ``settings`` is refused. The pace may change.
+    A folder that was begun with another input, other ``settings`` or other files at ``fixed_paths`` is refused.
+    The pace may change.
     """
 
     def __init__(
@@ -37,10 +38,11 @@ class StreamJob:
         output_dir: str | None,
         files_per_batch: int | None,
         poll_seconds: int | None,
+        fixed_paths: Sequence[str] = (),
         **settings: object,
     ):
         self.spark, self.data_dir, self.files_per_batch = spark, identify(spark, data_dir), files_per_batch
-        self.folder = resumable_folder(spark, output_dir, data_dir=self.data_dir, **settings)
+        self.folder = resumable_folder(spark, output_dir, fixed_paths, data_dir=self.data_dir, **settings)
         self.trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
 
     def read(self, table: str) -> DataFrame:
