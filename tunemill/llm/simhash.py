@@ -88,7 +88,7 @@ def _fingerprints(shingle_words: int, texts: pa.StringArray) -> np.ndarray:
     owners, places = run_places(n_shingles)
     firsts = offsets_of(n_words)[owners] + places
     starts, ends = word_starts[firsts], word_starts[firsts + np.minimum(n_words, shingle_words)[owners]] - 1
-    shingles = map(spaced.__getitem__, map(slice, starts.tolist(), ends.tolist()))
+    shingles = map(spaced.__getitem__, map(slice, starts.data, ends.data))
     hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8", len(owners))
 
     # Counting the values of each byte takes an eighth of the work of counting each bit.

@@ -9,7 +9,8 @@ The upper levels of a tree are Spark joins, which end in shards of bounded size.
 below each shard, and returns one link per fingerprint instead of pairs.
 
 Unrelated fingerprints are all about equally far apart, so the work in one tree grows as its size to the power
-1.75. A large table is therefore planted as a forest of trees of bounded average size; see ``tree_masks``.
+1.75. A table is therefore planted as a forest of trees of one average size, which keeps the work in proportion to
+the table and loses no pair; see ``tree_masks``.
 """
 
 from __future__ import annotations
@@ -38,9 +39,9 @@ PAIRS_PER_MERGE = 2**18
 class TreeSizes:
     """The fingerprints in an average tree, and the most members and the average visitors that a task is given."""
 
-    tree_members: int = 2**20
-    shard_members: int = 2**13
-    task_visitors: int = 2**16
+    tree_members: int = 6_000
+    shard_members: int = 4_000
+    task_visitors: int = 16_000
 
     def __post_init__(self):
         if min(self.tree_members, self.shard_members, self.task_visitors) < 1:
@@ -56,8 +57,11 @@ def link_close_fingerprints(points: DataFrame, radius: int, sizes: TreeSizes = T
         raise ValueError(f"the radius must be from 0 to {BITS - 1} bits")
     spark = points.sparkSession
     ship_package(spark)
-    masks = np.array(tree_masks(points.count(), radius, sizes.tree_members), np.uint64).view(np.int64).tolist()
-    trees = F.array(*(F.xxhash64(F.lit(n), F.col("fingerprint").bitwiseAND(mask)) for n, mask in enumerate(masks)))
+    n_points = points.count()
+    n_trees = F.lit(max(-(-n_points // sizes.tree_members), 1))
+    masks = np.array(tree_masks(n_points, radius, sizes.tree_members), np.uint64).view(np.int64).tolist()
+    under_masks = (F.pmod(F.xxhash64(F.col("fingerprint").bitwiseAND(mask)), n_trees) for mask in masks)
+    trees = F.array(*(tree * len(masks) + number for number, tree in enumerate(under_masks)))
     rows = points.select(F.explode(trees).alias("shard"), "fingerprint", F.lit(False).alias("is_visitor"))
 
     def search(task: pa.Table) -> pa.Table:
@@ -71,10 +75,10 @@ def link_close_fingerprints(points: DataFrame, radius: int, sizes: TreeSizes = T
 
 
 def tree_masks(n_points: int, radius: int, tree_members: int) -> list[int]:
-    """Masks such that close fingerprints agree under at least one. Each value under each mask is a tree.
+    """Masks such that close fingerprints agree under at least one. The value under each mask picks a tree.
 
     Cut the bits into ``radius + k`` blocks: close fingerprints then agree in some ``k`` of them (Manku et al. 2007).
-    The least ``k`` is taken that makes the trees small enough. If it is 0, there is one empty mask and one tree.
+    The least ``k`` is taken that has a value for each tree. If it is 0, there is one empty mask and one tree.
     """
     for n_agreeing in range(BITS - radius + 1):
         edges = np.linspace(0, BITS, radius + n_agreeing + 1, dtype=int).tolist()
