@@ -2,7 +2,8 @@
 
 The keys are never broadcast. What is broadcast is a sieve of fixed size, with one bit set for the hash of each
 key. Only rows whose bit is set can match, so only those are shuffled into the exact join. With very many keys
-the sieve fills up and lets all rows through, which costs time and changes no result.
+the sieve fills up and lets all rows through, which costs time and changes no result. For rows as wide as texts,
+use ``wide_joins``, which then takes another way.
 """
 
 from __future__ import annotations
