@@ -2,7 +2,7 @@
 
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations, pairwise
 
@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, recorded_plans, sql_rows
 from tests.llm.corpus import ASCII_LOWER, ODD_TEXTS, documents, edited, prose, roots_of
-from tunemill.llm import group_links, hyperminhash
+from tunemill.llm import group_links, hyperminhash, near_duplicates
 from tunemill.llm.components import connected_components
 from tunemill.llm.group_links import link_within_groups
 from tunemill.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from tunemill.llm.prefix_filter import rare_element_groups
 from tunemill.llm.queries import duplicate_components
 from tunemill.llm.queries_sql import DUPLICATE_COMPONENTS
+from tunemill.llm.set_changes import as_changes, change_comparison
 
 
 def all_pairs_components(texts, width: int, percent: int) -> list[dict]:
@@ -59,20 +60,75 @@ def test_components_are_those_of_all_pairs(spark, width, percent, block_members)
     assert met_a_crowd == (block_members < len(texts))
 
 
-def test_pages_from_one_template_that_just_fail_to_link_do_not_all_meet(spark, monkeypatch):
-    template = prose(176, "template")
-    texts = [f"{template} {prose(22 + n % 5, n)}" for n in range(600)]
-    texts += [f"{text} more" for text in texts[::100]]
-    search, n_texts_sent = group_links._search, []
+@pytest.fixture
+def rows_sent(monkeypatch) -> Counter:
+    """Counts the rows that are sent to searches, by the column that they are compared on."""
+    search, counts = group_links._search, Counter()
 
     def counted(members, *arguments, **options):
-        n_texts_sent.append(members.count() if "text" in members.columns else 0)
+        counts.update(dict.fromkeys({"registers", "text", "changes", "value"} & {*members.columns}, members.count()))
         return search(members, *arguments, **options)
 
     monkeypatch.setattr(group_links, "_search", counted)
+    return counts
+
+
+def test_pages_from_one_template_that_just_fail_to_link_do_not_all_meet(spark, rows_sent):
+    template = prose(176, "template")
+    texts = [f"{template} {prose(22 + n % 5, n)}" for n in range(600)]
+    texts += [f"{text} more" for text in texts[::100]]
     found = find_near_duplicates(documents(spark, texts), 3, 0.85, block_members=32)
     assert_same_rows(found, all_pairs_components(texts, 3, 85))
-    assert len(texts) / 2 < sum(n_texts_sent) < 2 * len(texts)
+    assert len(texts) / 2 < rows_sent["text"] + rows_sent["changes"] < 2 * len(texts)
+
+
+def test_four_times_the_edited_copies_cost_at_most_five_times_the_rows(spark, rows_sent, record_property):
+    sent = []
+    for n_copies in (400, 1_600):
+        texts = [edited(prose(200, "page"), 4, n) for n in range(n_copies)]
+        expected = all_pairs_components(texts, 3, 85)
+        assert_same_rows(find_near_duplicates(documents(spark, texts), 3, 0.85, block_members=64), expected)
+        assert not all(row["kept"] for row in expected) and rows_sent["text"] < 1.2 * n_copies
+        sent.append(rows_sent.copy())
+        rows_sent.clear()
+    record_property("rows_sent", sent)
+    assert all(sent[1][kind] <= 5 * sent[0][kind] for kind in ("registers", "text", "changes"))
+
+
+def test_sets_whose_hashes_collide_are_not_linked(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_SET_KEY", ["n_shingles"])
+    a, b = prose(100, "a"), prose(100, "b")
+    texts = [a, b, b, a.upper(), prose(100, "c"), edited(b, 1), "x y z x y z", "y z x y z x y"]
+    assert_same_rows(find_near_duplicates(documents(spark, texts), 3, 0.85), all_pairs_components(texts, 3, 85))
+
+
+def test_changes_decide_every_pair_as_whole_sets_do(spark):
+    draw = random.Random(0)
+    sets = [{*draw.sample(range(12), draw.randint(1, 12 if n % 2 else 3)), 100 + n % 70} for n in range(120)]
+    rows = [(n % 2, n, list(own)) for n, own in enumerate(sets)]
+    changes = as_changes(spark.createDataFrame(rows, "group bigint, node bigint, elements array<bigint>")).toArrow()
+    for group, threshold in [(0, Fraction(1, 3)), (1, Fraction(3, 4))]:
+        members = changes.filter(changes["group"].to_numpy() == group)
+        own, are_linked = [sets[n] for n in members["node"].to_pylist()], change_comparison(threshold, members)
+        expected = [[len(a & b) >= threshold * len(a | b) for b in own] for a in own]
+        found = [are_linked(one, np.arange(len(own))) for one in range(len(own))]
+        assert np.triu(expected, 1).any() and (np.triu(found, 1) == np.triu(expected, 1)).all()
+
+
+def test_a_sparsely_linked_crowd_merges_between_rounds_instead_of_pairing_all_blocks(spark, rows_sent):
+    n_members, block = 2_400, 40
+
+    def is_linked(ones, others):
+        return (ones * others * 2_654_435_761 + ones + others) % 1_000_003 % 60 == 0
+
+    def by_lot(members):
+        values = members["value"].to_numpy()
+        return lambda one, others: is_linked(values[one], values[others])
+
+    members = spark.range(n_members).selectExpr("1L AS group", "id AS node", "1 AS n_bytes", "id AS value")
+    links, values = link_within_groups(members, by_lot, block).collect(), np.arange(n_members)
+    assert roots_of(links) == roots_of(np.argwhere(is_linked(values[:, None], values)).tolist())
+    assert rows_sent["value"] < n_members * (n_members / block) / 4
 
 
 @pytest.mark.parametrize("n_own", [30, 12])

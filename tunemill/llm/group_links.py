@@ -7,19 +7,22 @@ A group too heavy for one task is dealt into blocks, and a few of its members jo
 who reach the most popular anchor are connected, whatever their blocks. Only the rest, the loose members, then
 meet all other blocks in turn. No link is lost, and a huge group of near copies still takes linear work.
 
-That would be quadratic for a crowd, a group with many loose members. The caller may therefore deal the members of
-crowds into finer groups, by a rule that keeps similar ones together.
+That would be quadratic for a crowd, a group with many loose members. There, they first meet only two blocks, then
+four, and so on. After each such round all links so far are merged, and the members of the largest component are no
+longer loose. If a share ``p`` of the pairs is similar, a member is connected after about ``1 / p`` meetings, however
+large the crowd. Only those who stay apart meet everyone. The caller may also search crowds in a way of its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunemill.llm.components import connected_components
 from tunemill.operators.tables import union_all
 from tunemill.session import ship_package
 from tunemill.sources.storage import materialize
@@ -28,24 +31,24 @@ from tunemill.sources.storage import materialize
 Comparer = Callable[[pa.Table], Callable[[int, np.ndarray], np.ndarray]]
 
 BLOCK_BYTES = 4 * 2**20
-BLOCK_MEMBERS = 1024
+BLOCK_MEMBERS = 128
 MEMBERS_PER_ANCHOR = 16
 
 # A group with more blocks of loose members is a crowd.
-MAX_LOOSE_BLOCKS = 2
+MAX_LOOSE_BLOCKS = 4
 
 
 def link_within_groups(
     members: DataFrame,
     comparer: Comparer,
     block_members: int = BLOCK_MEMBERS,
-    regroup: Callable[[DataFrame], DataFrame] | None = None,
+    search_crowds: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Return links (``node``, ``root``) that connect exactly what all similar pairs within a group would.
 
     ``members`` has a ``group``, a ``node``, its size as ``n_bytes``, and whatever ``comparer`` reads. A block holds
-    about ``block_members`` of them, or ``BLOCK_BYTES`` if that is less, and a task at most two blocks. ``regroup``
-    is given each ``node`` of a crowd, and returns them as members of new groups.
+    about ``block_members`` of them, or ``BLOCK_BYTES`` if that is less, and a task at most two blocks.
+    ``search_crowds`` is given each ``node`` of a crowd, and returns their links instead.
     """
     ship_package(members.sparkSession)
     load = F.greatest(F.col("n_bytes"), F.lit(BLOCK_BYTES // block_members))
@@ -59,16 +62,35 @@ def link_within_groups(
     split = members.join(heavy, "group")
     anchored = materialize(_search_blocks(split, comparer))
     split = materialize(_with_settled(split, anchored))
-    layouts = materialize(_layouts(split))
-    crowds, found = layouts.where(F.col("n_loose") > MAX_LOOSE_BLOCKS), [whole, anchored]
-    if regroup and not crowds.isEmpty():
-        crowded = materialize(split.join(crowds, "group", "left_semi").select("node").distinct())
-        found.append(link_within_groups(regroup(crowded), comparer, block_members))
-        layouts = layouts.where(F.col("n_loose") <= MAX_LOOSE_BLOCKS)
-    found.append(_search_block_pairs(split.join(layouts, "group"), comparer))
+    layouts, found = materialize(_layouts(split)), [whole]
+    is_crowd = F.col("n_loose") > MAX_LOOSE_BLOCKS
+    if search_crowds and not layouts.where(is_crowd).isEmpty():
+        crowded = split.join(layouts.where(is_crowd), "group", "left_semi")
+        found.append(search_crowds(materialize(crowded.select("node").distinct())))
+        layouts = layouts.where(~is_crowd)
+    found += _search_in_rounds(split, layouts, anchored.select("node", "root"), comparer)
     return union_all(links.select("node", "root") for links in found)
 
 
+def _search_in_rounds(
+    members: DataFrame, layouts: DataFrame, links: DataFrame, comparer: Comparer
+) -> Iterator[DataFrame]:
+    """Yield the links of each round. In a group's last round, its loose members meet all others."""
+    n_blocks, n_hosts = F.col("n_loose") + F.col("n_settled"), 2
+    while True:
+        goes_on = (F.col("n_loose") > MAX_LOOSE_BLOCKS) & (n_blocks > 2 * n_hosts)
+        yield _search_block_pairs(members.join(layouts.where(~goes_on), "group"), n_blocks, comparer)
+        if layouts.where(goes_on).isEmpty():
+            yield links
+            return
+        members = members.join(layouts.where(goes_on), "group")
+        found = _search_block_pairs(members, F.lit(n_hosts), comparer)
+        links = connected_components(links.union(found.select("node", "root")))
+        rooted = members.join(links, "node", "left").select("group", "node", F.coalesce("root", "node").alias("root"))
+        members = materialize(_with_settled(members.drop("is_settled", "n_loose", "n_settled"), rooted))
+        layouts, n_hosts = materialize(_layouts(members)), 2 * n_hosts
+
+
 def _n_blocks(load: Column) -> Column:
     return F.ceil(F.zeroifnull(F.sum(load)) / BLOCK_BYTES).cast("int")
 
@@ -101,11 +123,12 @@ def _layouts(members: DataFrame) -> DataFrame:
     return counts.where("n_loose > 0")
 
 
-def _search_block_pairs(members: DataFrame, comparer: Comparer) -> DataFrame:
-    """Deal loose and settled members into separate blocks, the loose first, and pair each loose one with all."""
+def _search_block_pairs(members: DataFrame, n_hosts: Column, comparer: Comparer) -> DataFrame:
+    """Deal settled and then loose members into separate blocks, and pair each loose one with the first ``n_hosts``."""
     is_settled, n_loose, n_settled = F.col("is_settled"), F.col("n_loose"), F.col("n_settled")
-    block = F.when(is_settled, n_loose + _dealt(n_settled, "block")).otherwise(_dealt(n_loose, "block"))
-    partners = F.sequence(F.lit(0), F.when(is_settled, n_loose).otherwise(n_loose + n_settled) - 1)
+    block = F.when(is_settled, _dealt(n_settled, "pair")).otherwise(n_settled + _dealt(n_loose, "pair"))
+    first_partner = F.when(is_settled, F.when(block < n_hosts, n_settled)).otherwise(0)
+    partners = F.sequence(first_partner, F.when(block < n_hosts, n_loose + n_settled).otherwise(n_hosts) - 1)
     paired = (
         members.withColumn("partner", F.explode(partners))
         # A block meets itself within each of its pairs, so it needs a task of its own only if it has none.

@@ -1,12 +1,13 @@
 """Grouping documents that are copies or near copies of one another.
 
 1. One pass over the texts makes a HyperMinHash sketch of each set of word shingles.
-2. Documents with equal sets collapse into one, so copies cost nothing further.
+2. Documents whose sets hash alike are compared once with the first of them, and then cost nothing further.
 3. Sketches that share a band of registers meet, and are connected if their estimated similarity is plausible.
    What is connected in this way is a family of candidates. A band that a crowd of unlike documents shares,
    as with a common passage, is not searched: its members meet by their rarest shingles, which loses no link.
 4. The texts of those candidates are fetched, and links are confirmed on their full sets. A large family whose
    members fall just short of links, as pages from one template do, is first split by rarest shingles too.
+   What still holds together, as edited copies of one page do, is compared by its changes; see ``set_changes``.
 
 Neither step 3 nor step 4 lists pairs; see ``group_links``.
 """
@@ -20,7 +21,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunemill.llm import hyperminhash
@@ -29,16 +30,21 @@ from tunemill.llm.columns import unused_name, whole_text
 from tunemill.llm.components import connected_components
 from tunemill.llm.group_links import BLOCK_MEMBERS, link_within_groups
 from tunemill.llm.prefix_filter import rare_element_groups
+from tunemill.llm.set_changes import as_changes, change_comparison
 from tunemill.llm.sieve_joins import sieve_anti_join, sieve_join
-from tunemill.llm.words import SPACED_LOWER, Words, number_tuples
+from tunemill.llm.wide_joins import drop_rows, pick_rows
+from tunemill.llm.words import SPACED_LOWER, Words, number_tuples, split_words
 from tunemill.sources.storage import materialize, scratch_tables, work_folder
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 
+# Changes are so much smaller than texts, and quicker to compare, that a block may hold so many times more of them.
+CHANGES_PER_TEXT = 32
+
 _SKETCH_TYPE = "struct<n_shingles:bigint,hash_sum:bigint,square_sum:bigint,registers:binary,bands:array<bigint>>"
 
-# Tells sets apart: their size, and two sums over the hashes of their members.
+# Equal for equal sets: their size, and two sums over the hashes of their members.
 _SET_KEY = ["n_shingles", "hash_sum", "square_sum"]
 
 
@@ -70,26 +76,28 @@ def find_near_duplicates(
 
     def by_rare_shingles(crowded: DataFrame) -> DataFrame:
         shingles = map_texts(partial(_hashed_sets, shingle_words), "array<bigint>", "text").alias("elements")
-        sets = materialize(sieve_join(nodes, crowded, "node").select("node", shingles))
+        sets = materialize(pick_rows(nodes, crowded, "node").select("node", shingles))
         return rare_element_groups(sets, exact_threshold)
 
-    def split_bands(crowded: DataFrame) -> DataFrame:
-        return _with_sketches(by_rare_shingles(crowded), linkable)
+    def search_crowded_bands(crowded: DataFrame) -> DataFrame:
+        return link_within_groups(_with_sketches(by_rare_shingles(crowded), linkable), compare_sketches, block_members)
 
-    def split_families(crowded: DataFrame) -> DataFrame:
-        return _with_texts(_subfamilies(families, by_rare_shingles(crowded)), nodes)
+    def search_crowded_families(crowded: DataFrame) -> DataFrame:
+        members = _with_texts(_subfamilies(families, by_rare_shingles(crowded)), nodes)
+        changes = as_changes(members.select("group", "node", _spelled_set(shingle_words, "text").alias("elements")))
+        compare_changes = partial(change_comparison, exact_threshold)
+        return link_within_groups(changes, compare_changes, CHANGES_PER_TEXT * block_members)
 
     with scratch_tables(spark):
         sketches = materialize(nodes.select("node", sketch.alias("sketch")).select("node", "sketch.*"))
         linkable = sketches.where("node IS NOT NULL AND n_shingles > 0")
-        copies = _copies(linkable.select("node", *_SET_KEY))
-        bands = _shared_bands(sieve_anti_join(linkable, copies, "node", *_SET_KEY))
+        copies = _copies(linkable.select("node", *_SET_KEY), nodes, shingle_words)
+        bands = _with_sketches(_shared_bands(sieve_anti_join(linkable, copies, "node", *_SET_KEY)), linkable)
         compare_sketches = partial(_sketch_comparison, hyperminhash.least_plausible_estimate(threshold))
-        likely = link_within_groups(_with_sketches(bands, linkable), compare_sketches, block_members, split_bands)
+        families = _families(link_within_groups(bands, compare_sketches, block_members, search_crowded_bands))
 
-        families = _families(likely)
         compare_sets = partial(_exact_comparison, shingle_words, exact_threshold)
-        links = link_within_groups(_with_texts(families, nodes), compare_sets, block_members, split_families)
+        links = link_within_groups(_with_texts(families, nodes), compare_sets, block_members, search_crowded_families)
 
         components = connected_components(links.union(copies.select("node", "root")))
         result = sketches.join(components.hint("merge"), "node", "left").select(
@@ -110,7 +118,7 @@ def drop_near_duplicates(
     """
     verdicts = find_near_duplicates(docs, shingle_words, threshold, text_col=text_col).where("doc_id IS NOT NULL")
     affected = materialize(verdicts.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1").drop("count"))
-    single = sieve_anti_join(docs, affected, "doc_id")
+    single = drop_rows(docs, affected, "doc_id")
     repeated_ids = affected.where("kept").select("doc_id")
     if repeated_ids.isEmpty():
         return single
@@ -120,11 +128,17 @@ def drop_near_duplicates(
     return single.union(chosen.select(f"{row}.*"))
 
 
-def _copies(sets: DataFrame) -> DataFrame:
-    """Link each document to the first one that has the same set."""
-    classes = sets.groupBy(_SET_KEY).agg(F.min("node").alias("root"), F.count("*").alias("n_copies"))
-    repeated = materialize(classes.where("n_copies > 1").drop("n_copies"))
-    return materialize(sets.join(repeated.hint("merge"), _SET_KEY).where("node != root"))
+def _copies(sets: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
+    """Link each document to the first one with the same key, if their texts or else their full sets are equal."""
+    classes = sets.groupBy(_SET_KEY).agg(F.min("node").alias("root"), F.max("node").alias("last"))
+    repeated = materialize(classes.where("root < last").drop("last"))
+    suspects = materialize(sets.join(repeated.hint("merge"), _SET_KEY).distinct())
+    texts = materialize(pick_rows(nodes, suspects, "node").distinct())
+    firsts = texts.where("node = root").select(*_SET_KEY, F.col("text").alias("first_text"))
+    pairs = texts.where("node != root").join(firsts.hint("merge"), _SET_KEY)
+    differing = {name: F.when(F.col("text") != F.col("first_text"), F.col(name)) for name in ("text", "first_text")}
+    is_equal = _spelled_set(shingle_words, "text") == _spelled_set(shingle_words, "first_text")
+    return materialize(pairs.withColumns(differing).where(is_equal).select("node", "root", *_SET_KEY))
 
 
 def _shared_bands(sketches: DataFrame) -> DataFrame:
@@ -163,10 +177,21 @@ def _subfamilies(families: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _with_texts(members: DataFrame, nodes: DataFrame) -> DataFrame:
-    texts = sieve_join(nodes, members, "node").withColumn("text", whole_text("text")).distinct()
+    texts = pick_rows(nodes, members, "node").withColumn("text", whole_text("text")).distinct()
     return texts.withColumn("n_bytes", F.octet_length("text"))
 
 
+def _spelled_set(shingle_words: int, text_col: str) -> Column:
+    """The distinct shingles themselves, in sorted order."""
+
+    def spell(text: str) -> list[bytes]:
+        words = split_words(text, SPACED_LOWER)
+        firsts = range(max(len(words) - shingle_words + 1, bool(words)))
+        return sorted({b" ".join(words[first : first + shingle_words]) for first in firsts})
+
+    return map_texts(lambda texts: list(map(spell, texts.to_pylist())), "array<binary>", text_col)
+
+
 def _hashed_sets(shingle_words: int, texts: pa.StringArray) -> pa.ListArray:
     """The distinct hashes of each text's shingles."""
     words = Words.of(texts, SPACED_LOWER)
