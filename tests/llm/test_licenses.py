@@ -1,5 +1,9 @@
 """License scans on made-up documents with planted notices."""
 
+import random
+import re
+import string
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -9,10 +13,48 @@ from hypothesis import strategies as st
 from tests.helpers import stored_rows
 from tests.llm.corpus import ODD_TEXTS, column, documents, edited, prose
 from tunemill.llm import licenses
-from tunemill.llm.license_templates import STANDARD_TEMPLATES
+from tunemill.llm.license_templates import standard_templates
 from tunemill.llm.licenses import LicenseIndex, align_in_band, scan_licenses, winnow
 from tunemill.llm.queries import license_matches
 
+STANDARD_TEMPLATES = standard_templates()
+WHOLE_TEXTS = {one.license: one.text for one in sorted(STANDARD_TEMPLATES, key=lambda one: len(one.text))}
+
+GNU_HEADER = (
+    "This library is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public "
+    "License as published by the Free Software Foundation; either version {} of the License, or (at your option) any "
+    "later version. This library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY."
+)
+COMMONS_NOTICE = "This work is licensed under a Creative Commons Attribution{} International License."
+
+# Deliberately altered texts stand for relatives that no template knows.
+RELATIVES = {
+    GNU_HEADER.format("General", 2): ["GPL-2.0"],
+    GNU_HEADER.format("General", 3): ["GPL-3.0"],
+    GNU_HEADER.format("Affero General", 3): ["AGPL-3.0"],
+    GNU_HEADER.format("Lesser General", 3): ["LGPL-3.0"],
+    GNU_HEADER.format("Lesser General", 2.1): ["LGPL-2.1"],
+    GNU_HEADER.format("Simpler General", 3): [],
+    GNU_HEADER.format("General", 2.5): [],
+    COMMONS_NOTICE.format("-NonCommercial 4.0"): ["CC-BY-NC-4.0"],
+    COMMONS_NOTICE.format("-NonCommercial-NoDerivatives 4.0"): ["CC-BY-NC-ND-4.0"],
+    COMMONS_NOTICE.format("-NonCommercial-ShareAlike 4.0"): ["CC-BY-NC-SA-4.0"],
+    COMMONS_NOTICE.format("-NonCommercial 2.5"): [],
+    WHOLE_TEXTS["BSD-3-Clause"].replace("COPYRIGHT HOLDER", "REGENT").replace("copyright holder", "University"): [
+        "BSD-3-Clause"
+    ],
+    WHOLE_TEXTS["Apache-2.0"].partition("APPENDIX:")[0]: ["Apache-2.0"],
+    WHOLE_TEXTS["GPL-3.0"].replace("GNU GENERAL", "GNU AFFERO GENERAL").replace("GNU Gen", "GNU Affero Gen"): [
+        "AGPL-3.0"
+    ],
+    re.sub("(?i)mozilla", "Example", WHOLE_TEXTS["MPL-1.1"]): ["LicenseRef-all-rights-reserved"],
+    f"{WHOLE_TEXTS['LGPL-3.0']} {WHOLE_TEXTS['MIT']} {WHOLE_TEXTS['CC0-1.0']}": ["LGPL-3.0", "MIT", "CC0-1.0"],
+    "SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0"],
+    "SPDX-License-Identifier: BSD-3-Clause-Clear": [],
+    "Released under the GNU General Public License, version 2.0.": ["GPL-2.0"],
+    "Released under the GNU General Public License, version 2.7.": [],
+}
+
 
 def found(text: str, templates=STANDARD_TEMPLATES) -> list[tuple[str, str, float]]:
     (matches,) = LicenseIndex(templates, 0.8).scan(pa.array([text]))
@@ -20,10 +62,36 @@ def found(text: str, templates=STANDARD_TEMPLATES) -> list[tuple[str, str, float
 
 
 def test_every_standard_template_is_told_from_all_others():
-    texts = [f"😀 é {prose(20)}\n{text}\n{prose(20, 1)}" for _, text in STANDARD_TEMPLATES]
+    texts = [f"😀 é {prose(20)}\n{one.text}\n{prose(20, 1)}" for one in STANDARD_TEMPLATES]
     scanned = LicenseIndex(STANDARD_TEMPLATES, 0.8).scan(pa.array(texts))
-    for (name, template), text, matches in zip(STANDARD_TEMPLATES, texts, scanned):
-        assert [(one[0], text[one[1] : one[2]], one[4]) for one in matches] == [(name, template.rstrip(".:"), 1.0)]
+    for (name, template, _), text, matches in zip(STANDARD_TEMPLATES, texts, scanned):
+        bare = template.strip(string.whitespace + string.punctuation)
+        assert [(one[0], text[one[1] : one[2]], one[4]) for one in matches] == [(name, bare, 1.0)]
+
+
+def test_relatives_get_their_own_license_or_none():
+    scanned = LicenseIndex(STANDARD_TEMPLATES, 0.8).scan(pa.array(list(RELATIVES)))
+    assert [[one[0] for one in matches] for matches in scanned] == list(RELATIVES.values())
+
+
+def test_the_index_finds_what_aligning_every_template_everywhere_does():
+    index, draw = LicenseIndex(STANDARD_TEMPLATES, 0.8), random.Random(0)
+    chosen = [one.text for one in STANDARD_TEMPLATES if 100 < len(one.text) < 12_000]
+    damaged = [edited(text, len(text.split()) * draw.randrange(25) // 100, n) for n, text in enumerate(chosen * 3)]
+    texts = [f"{prose(30, n)} {text}" for n, text in enumerate(damaged)]
+    texts += [text for text in RELATIVES if len(text) < 20_000]
+    everywhere = [[(n, -len(words), len(text) // 2) for n, words in enumerate(index.words)] for text in texts]
+    expected = list(map(index.confirm, texts, everywhere))
+    assert len(texts) / 3 < sum(map(bool, expected)) < len(texts)
+    assert index.scan(pa.array(texts)) == expected
+
+
+def test_a_short_template_follows_the_coverage_unless_its_words_are_required():
+    text, template = "this is free for any honest use", "this is free for any lawful use"
+    assert found(text, [("own", template)]) == [("own", text, 6 / 7)]
+    assert found(text, [("own", template, ("lawful",))]) == []
+    with pytest.raises(ValueError, match="lacks a phrase"):
+        found(text, [("own", template, ("honest",))])
 
 
 def test_comment_marks_case_and_line_breaks_do_not_matter():

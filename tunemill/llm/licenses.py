@@ -3,11 +3,13 @@
 Each template is reduced to a few fingerprints by winnowing (Schleimer et al. 2003). An inverted index from
 fingerprints to places in templates tells which template may stand where in a text. Only there is the template
 aligned with the text, word by word and within a band around the suggested diagonal (Smith and Waterman 1981).
-Nothing is shuffled.
+Related licenses share almost all their words, so the words that name one must be there unchanged. Nothing is shuffled.
 """
 
 from __future__ import annotations
 
+import re
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
@@ -18,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tunemill.llm.batches import map_texts
-from tunemill.llm.license_templates import STANDARD_TEMPLATES
+from tunemill.llm.license_templates import Template, standard_templates
 from tunemill.llm.words import ALPHANUMERIC_LOWER, Words, split_words, word_spans
 
 # A text that shares GRAM_WORDS + WINNOW_GRAMS - 1 consecutive words with a template always hits a fingerprint.
@@ -29,11 +31,15 @@ WINNOW_GRAMS = 3
 BAND_WORDS = 8
 MATCH, MISMATCH, GAP = 2, -1, -1
 
-# In a template shorter than this, one other word names another license, so all its words must be found.
-MIN_FUZZY_WORDS = 12
-
 # The templates are broadcast. All texts of the SPDX license list together take less than this.
 MAX_TEMPLATE_CHARS = 8 * 2**20
+MAX_TEMPLATE_WORDS = 2**18
+
+# A cell of an alignment is one integer, so that a maximum carries along its equal words and where it began.
+_SCORE, _MATCHED = 2**42, 2**22
+
+# After a name this makes it another, as in "version 2.1" or "BSD-3-Clause-Clear", but not in "GPL-2.0-or-later".
+_NAME_GOES_ON = re.compile(r"(?<=\d)\.(?!0\b)\d|-(?!only\b|or-later\b)[0-9A-Za-z]")
 
 MATCHES_TYPE = "array<struct<license:string,start:bigint,end:bigint,matched_words:bigint,coverage:double>>"
 
@@ -53,73 +59,94 @@ def winnow(hashes: np.ndarray) -> np.ndarray:
     return np.unique(np.arange(len(runs)) + runs.shape[1] - 1 - runs[:, ::-1].argmin(axis=1))
 
 
-def align_in_band(template: Sequence[bytes], words: Sequence[bytes], lowest: int, highest: int) -> Alignment:
-    """The best local alignment in which template word ``i`` only meets words ``i + lowest`` to ``i + highest``."""
-    empty = (0, 0, 0)
-    best = Alignment(0, 0, 0, 0)
-    above = [empty] * (highest - lowest + 2)
+def align_in_band(template: Sequence[int], words: Sequence[int], lowest: int, highest: int) -> Alignment:
+    """The best local alignment in which template word ``i`` only meets words ``i + lowest`` to ``i + highest``.
+
+    Words are ids from 0. A row of the band is computed at once; gaps along it are a running maximum.
+    """
+    lanes, places = np.arange(highest - lowest + 1), np.arange(lowest, highest + len(template))
+    reach = np.full(len(places), -1)
+    reach[(places >= 0) & (places < len(words))] = words[max(lowest, 0) : max(highest + len(template), 0)]
+    best, above, ramp = Alignment(0, 0, 0, 0), np.zeros(len(lanes) + 1, np.int64), -GAP * _SCORE * lanes
     for i, wanted in enumerate(template):
-        row = [empty] * len(above)
-        for j in range(max(i + lowest, 0), min(i + highest + 1, len(words))):
-            lane = j - i - lowest
-            score, matched, first = above[lane]
-            if words[j] == wanted:
-                row[lane] = cell = (score + MATCH, matched + 1, first if score else j)
-                if cell[0] > best.score:
-                    best = Alignment(*cell, j)
-            else:
-                gap_score, *gap_path = max(above[lane + 1], row[lane - 1])
-                cell = max((score + MISMATCH, matched, first), (gap_score + GAP, *gap_path))
-                row[lane] = cell if cell[0] > 0 else empty
-        above = row
+        extended = np.where(above[:-1] > 0, above[:-1], i + lanes) + (MATCH * _SCORE + _MATCHED)
+        row = np.where(reach[i : i + len(lanes)] == wanted, extended, above[:-1] + MISMATCH * _SCORE)
+        row = np.maximum.accumulate(np.maximum(row, above[1:] + GAP * _SCORE) + ramp) - ramp
+        above[:-1] = np.where(row >= _SCORE, row, 0)
+        if row.max() >= (best.score + 1) * _SCORE:
+            lane = int((row // _SCORE).argmax())
+            score, path = divmod(int(row[lane]), _SCORE)
+            best = Alignment(score, path // _MATCHED, lowest + path % _MATCHED, lowest + i + lane)
     return best
 
 
 class LicenseIndex:
     """The words of each template, and for each fingerprint the templates and places that have it."""
 
-    def __init__(self, templates: Iterable[tuple[str, str | None]], min_coverage: float):
-        templates = sorted({(name, text) for name, text in templates if name and text})
-        if sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARS:
+    def __init__(self, templates: Iterable[tuple], min_coverage: float):
+        templates = sorted({Template(*one) for one in templates if one[0] and one[1]})
+        if sum(len(one.text) for one in templates) > MAX_TEMPLATE_CHARS:
             raise ValueError(f"the templates have over {MAX_TEMPLATE_CHARS} characters; scan with fewer at a time")
-        self.min_coverage = min_coverage
-        self.templates = [(name, split_words(text, ALPHANUMERIC_LOWER)) for name, text in templates]
-        if too_short := [name for name, words in self.templates if len(words) < GRAM_WORDS]:
-            raise ValueError(f"templates need at least {GRAM_WORDS} words: {too_short}")
-        words = Words.of(pa.array([text for _, text in templates], pa.string()), ALPHANUMERIC_LOWER)
-        grams = words.windows(GRAM_WORDS)
+        words = Words.of(pa.array([one.text for one in templates], pa.string()), ALPHANUMERIC_LOWER)
+        self.min_coverage, self.names = min_coverage, [one.license for one in templates]
+        self.word_ids = {word: number for number, word in enumerate(words.vocabulary.to_pylist(), start=1)}
+        self.words = [words.ids[start:end] for start, end in zip(words.offsets, words.offsets[1:])]
+        self.required = [[_spaced(split_words(one, ALPHANUMERIC_LOWER)) for one in own.required] for own in templates]
+        wholes = [_spaced(split_words(one.text, ALPHANUMERIC_LOWER)) for one in templates]
+        for name, own, whole, phrases in zip(self.names, self.words, wholes, self.required):
+            if not GRAM_WORDS <= len(own) <= MAX_TEMPLATE_WORDS:
+                raise ValueError(f"templates need at least {GRAM_WORDS} words and at most {MAX_TEMPLATE_WORDS}: {name}")
+            if not all(phrase in whole for phrase in phrases):
+                raise ValueError(f"a template of {name} lacks a phrase that it requires")
+        self.ends_in_name = [whole.endswith(tuple(phrases)) for whole, phrases in zip(wholes, self.required)]
+
+        grams, postings, self.least_hits = words.windows(GRAM_WORDS), defaultdict(list), np.ones(len(templates), int)
         hashes = words.hashes(grams)
-        places = defaultdict(list)
-        for number in range(len(templates)):
+        for number, whole in enumerate(wholes):
             own = hashes[grams.offsets[number] : grams.offsets[number + 1]]
-            for place in winnow(own).tolist():
-                places[own[place]].append((number, place))
-        self.fingerprints, self.places = pd.Index(list(places), np.uint64), list(places.values())
+            chosen = winnow(own).tolist()
+            # A quarter of the fingerprints that survive if a match at the limit has its changes scattered at random.
+            share = 1 if whole in self.required[number] else min_coverage**GRAM_WORDS / 4
+            self.least_hits[number] = max(len(chosen) * share, 1)
+            for place in chosen:
+                postings[own[place]].append((number, place))
+        self.fingerprints = pd.Index(list(postings), np.uint64)
+        self.postings = pa.array(postings.values(), pa.large_list(pa.struct({"number": "int32", "place": "int32"})))
 
     def scan(self, texts: pa.StringArray) -> list[list[tuple]]:
         words = Words.of(texts, ALPHANUMERIC_LOWER)
         grams = words.windows(GRAM_WORDS)
         entries = self.fingerprints.get_indexer(words.hashes(grams))
-        hits = np.flatnonzero(entries >= 0)
-        diagonals = defaultdict(lambda: defaultdict(set))
-        for text_no, text_place, entry in zip(grams.texts[hits].tolist(), grams.places[hits].tolist(), entries[hits]):
-            for number, place in self.places[entry]:
-                diagonals[text_no][number].add(text_place - place)
-        return [self._confirm(texts[n].as_py(), diagonals[n]) if n in diagonals else [] for n in range(len(texts))]
-
-    def _confirm(self, text: str, diagonals: dict[int, set[int]]) -> list[tuple]:
-        """Align all candidates. Where they overlap, the best score wins, then coverage, then the first name."""
-        words, candidates = split_words(text, ALPHANUMERIC_LOWER), []
-        for number, own_diagonals in diagonals.items():
-            name, template = self.templates[number]
-            needed = len(template) * (self.min_coverage if len(template) >= MIN_FUZZY_WORDS else 1)
-            for lowest, highest in _bands(sorted(own_diagonals), len(template)):
-                within_reach = set(words[max(lowest, 0) : highest + len(template)])
-                if sum(word in within_reach for word in template) >= needed:
-                    found = align_in_band(template, words, lowest, highest)
-                    if found.matched >= needed:
-                        candidates.append((found, found.matched / len(template), name))
-        starts, ends = word_spans(text, ALPHANUMERIC_LOWER)
+        postings = self.postings.take(entries[entries >= 0])
+        hits = np.repeat(np.flatnonzero(entries >= 0), postings.value_lengths().to_numpy())
+        numbers, places = (field.to_numpy() for field in postings.flatten().flatten())
+        pairs, _ = pd.factorize(grams.texts[hits] * len(self.names) + numbers)
+        seeds = np.stack([grams.texts[hits], numbers, grams.places[hits] - places, places])
+
+        support = defaultdict(lambda: defaultdict(set))
+        for text_no, number, diagonal, place in seeds.T[np.bincount(pairs)[pairs] >= self.least_hits[numbers]].tolist():
+            support[text_no, number][diagonal].add(place)
+        bands = defaultdict(list)
+        for (text_no, number), diagonals in support.items():
+            bands[text_no] += self._bands(number, diagonals)
+        return [self.confirm(texts[n].as_py(), bands[n]) if bands.get(n) else [] for n in range(len(texts))]
+
+    def confirm(self, text: str, bands: Iterable[tuple[int, int, int]]) -> list[tuple]:
+        """Align templates between diagonals. Where they overlap, the best score wins, then coverage, then the name."""
+        words, (starts, ends) = split_words(text, ALPHANUMERIC_LOWER), word_spans(text, ALPHANUMERIC_LOWER)
+        ids, candidates = np.array([self.word_ids.get(word, 0) for word in words], int), []
+
+        def has_required(number: int, first: int, last: int) -> bool:
+            return all(map(_spaced(words[max(first, 0) : last + 1]).__contains__, self.required[number]))
+
+        for number, lowest, highest in bands:
+            if not has_required(number, lowest, highest + len(self.words[number])):
+                continue
+            found = align_in_band(self.words[number], ids, lowest, highest)
+            coverage = found.matched / len(self.words[number])
+            if coverage >= self.min_coverage and has_required(number, found.first, found.last):
+                if not (self.ends_in_name[number] and _NAME_GOES_ON.match(text, ends[found.last])):
+                    candidates.append((found, coverage, self.names[number]))
         is_taken, matches = np.zeros(len(words), bool), []
         for found, coverage, name in sorted(candidates, key=lambda c: (-c[0].score, -c[1], c[2], c[0].first)):
             if not is_taken[found.first : found.last + 1].any():
@@ -127,35 +154,45 @@ class LicenseIndex:
                 matches.append((name, int(starts[found.first]), int(ends[found.last]), found.matched, coverage))
         return sorted(matches, key=lambda match: match[1])
 
+    def _bands(self, number: int, places: dict[int, set[int]]) -> Iterator[tuple[int, int, int]]:
+        """Gather diagonals around those with most hits, in bands too narrow to hold two copies of the template."""
+        n_words, ordered = len(self.words[number]), sorted(places)
+        drift = min(max(BAND_WORDS, round(n_words * (1 - self.min_coverage))), (n_words - 1) // 2)
+        for middle in sorted(ordered, key=lambda diagonal: -len(places[diagonal])):
+            if middle in places:
+                lowest, highest = middle - drift, middle + drift
+                within = ordered[bisect_left(ordered, lowest) : bisect_right(ordered, highest)]
+                near = [diagonal for diagonal in within if diagonal in places]
+                if len(set().union(*map(places.pop, near))) >= self.least_hits[number]:
+                    yield number, max(near[0] - BAND_WORDS, lowest), min(near[-1] + BAND_WORDS, highest)
+
 
-def _bands(diagonals: list[int], template_words: int) -> Iterator[tuple[int, int]]:
-    """Group nearby diagonals into bands too narrow to hold two copies of the template, so that both are found."""
-    margin = min(BAND_WORDS, (template_words - 1) // 2)
-    lowest = previous = diagonals[0]
-    for diagonal in diagonals[1:]:
-        if diagonal - previous > 2 * margin or diagonal - lowest + margin >= template_words:
-            yield lowest - margin, previous + margin
-            lowest = diagonal
-        previous = diagonal
-    yield lowest - margin, previous + margin
+def _spaced(words: Iterable[bytes]) -> bytes:
+    """Words with a space around each, so that only whole ones are found in it."""
+    return b" ".join([b"", *words, b""])
 
 
 def scan_licenses(
     docs: DataFrame,
-    templates: Iterable[tuple[str, str | None]] = STANDARD_TEMPLATES,
+    templates: Iterable[tuple] | None = None,
     min_coverage: float = 0.8,
     text_col: str = "text",
 ) -> DataFrame:
     """Add ``licenses``: the notices found in each whole text, however long, in order and without overlaps.
 
-    A template is a license name and a text; a license may have several. Words are compared without punctuation
-    or ASCII case. A match has its ``license``, its ``start`` and exclusive ``end`` in code points, its
-    ``matched_words``, and their share of the template's words as ``coverage``, which is ``min_coverage`` or more.
+    A template is a license name, a text and, if wanted, a tuple of required phrases; a license may have several.
+    The default is ``standard_templates()``. Words are compared without punctuation or ASCII case. A match has its
+    ``license``, its ``start`` and exclusive ``end`` in code points, its ``matched_words``, and their share of the
+    template's words as ``coverage``, which is ``min_coverage`` or more. It also holds each required phrase, with no
+    word added or changed, so an unknown relative of a license is not taken for it.
     Of overlapping matches the best alignment stays; ties go to higher coverage, then to the first name.
 
     A null or empty text gives an empty list, and null, empty and repeated templates are ignored. Every row is
     kept, repeated ones too, and an empty table stays empty. Other columns pass through, null or not; one named
     ``licenses`` is replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(LicenseIndex(templates, min_coverage))
+    if not 0 < min_coverage <= 1:
+        raise ValueError("the coverage must be above 0 and at most 1")
+    index = LicenseIndex(standard_templates() if templates is None else templates, min_coverage)
+    shared = docs.sparkSession.sparkContext.broadcast(index)
     return docs.withColumn("licenses", map_texts(lambda texts: shared.value.scan(texts), MATCHES_TYPE, text_col))
