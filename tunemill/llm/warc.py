@@ -4,7 +4,8 @@ On both ways a payload crosses between Spark and the files as rows of (record id
 of any size is therefore compressed, decompressed and digested in bounded memory. Archives can be filtered, merged
 and written again as such rows alone, so not even Spark ever holds a whole record.
 
-Tasks reach the files through ``pyarrow.fs``, so the folder can be on a shared mount, HDFS or an object store.
+Paths are written as for Spark, on a shared mount, HDFS, S3, Azure or Cloud Storage; see ``sources.task_files``. Any
+other scheme is refused before work begins.
 """
 
 from __future__ import annotations
@@ -18,16 +19,17 @@ from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemill.llm.batches import arrow_schema, batches_of, rows_in
 from tunemill.llm.columns import whole_text
-from tunemill.llm.sieve_joins import sieve_left_join
-from tunemill.llm.spans import let
 from tunemill.llm.warc_format import copy_record, read_chunks, write_record
+from tunemill.llm.wide_joins import drop_rows
 from tunemill.session import ship_package, shuffle_tasks
-from tunemill.sources.storage import exists, materialize, open_in_task, qualified, scratch_tables
+from tunemill.sources.storage import exists, materialize, qualified, scratch_tables
+from tunemill.sources.task_files import PATH_PARTS, TaskFiles
 
 CHUNK_BYTES = 2**20
 
@@ -41,6 +43,9 @@ CHUNKS_SCHEMA = (
 )
 _MANIFEST_SCHEMA = "name string, n_records bigint, n_bytes bigint"
 
+# More than there are schemes that tasks can read, so any other is among those checked.
+_SCHEMES_CHECKED = 32
+
 # Appends one record to an open archive, given its rows in order.
 _Appender = Callable[[BinaryIO, Iterator[dict]], None]
 
@@ -116,23 +121,28 @@ def read_warc_chunks(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> Dat
     payload as ``data``, and the length and base32 SHA-1 of the payload through that chunk. The row that ``is_last``
     thus describes the whole payload, and the first also has the WARC and HTTP ``headers`` as they are stored. An empty
     payload has one empty chunk. A damaged archive fails the job with its name.
+
+    Null paths are skipped, a repeated path is read once, and an empty table gives no rows. Other columns are ignored.
     """
-    ship_package(archives.sparkSession)
+    spark, paths = archives.sparkSession, archives.select("path").dropna()
+    ship_package(spark)
+    one_per_scheme = paths.groupBy(F.lower(F.regexp_extract("path", PATH_PARTS, 1))).agg(F.min("path"))
+    files = TaskFiles.of(spark, *(path for _, path in one_per_scheme.take(_SCHEMES_CHECKED)))
     schema = arrow_schema(CHUNKS_SCHEMA)
 
     def read_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = chain.from_iterable(_read_file(row["path"], chunk_bytes) for row in rows_in(batches))
+        chunks = chain.from_iterable(_read_file(files, row["path"], chunk_bytes) for row in rows_in(batches))
         return batches_of(chunks, schema, "data")
 
-    paths = archives.select("path").dropna().repartition(shuffle_tasks(archives.sparkSession), "path")
-    return paths.mapInArrow(read_archives, CHUNKS_SCHEMA)
+    return paths.repartition(shuffle_tasks(spark), "path").distinct().mapInArrow(read_archives, CHUNKS_SCHEMA)
 
 
 def summarize_records(chunks: DataFrame) -> DataFrame:
     """Return one row per record, with the ``payload_bytes`` and ``payload_digest`` that were actually read.
 
     A revisit gets those of the response that it names, and that response's page id as ``refers_to``; all three
-    are null if the response is missing. ``is_intact`` tells whether the digest is the one that the record states.
+    are null if the response is missing. ``is_intact`` tells whether the digest is the one that the record states,
+    and is null if it states none. Repeated chunks give repeated records, and an empty table stays empty.
     """
     records = materialize(chunks.where("is_last").drop("headers", "data"))
     payload = F.struct("page_id", "bytes_so_far", "digest_so_far")
@@ -161,13 +171,14 @@ def _manifest_path(folder: str) -> str:
 
 def _new_folder(spark: SparkSession, folder: str) -> str:
     folder = qualified(spark, folder)
+    TaskFiles.of(spark, folder)
     if exists(spark, _manifest_path(folder)):
         raise ValueError(f"{folder} already holds archives; use a new folder")
     return folder
 
 
 def _records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """Name each record and the one it ``refers_to``. Payloads that occur once are mostly not shuffled."""
+    """Name each record and the one it ``refers_to``. Revisits are made from ids and digests, without a payload."""
     records = (
         pages.select(
             F.col("page_id").cast("bigint"),
@@ -177,13 +188,18 @@ def _records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         .withColumns({"payload_bytes": F.length("payload"), "sha256": F.sha2("payload", 256)})
         .withColumn("record_id", _name_based_urn(F.to_json(F.struct("page_id", "url", "sha256"))))
     )
+    sha1 = F.sha1("payload")
+    described = materialize(records.withColumn("sha1", sha1).drop("payload"))
     responses = (
-        records.where(F.col("payload_bytes") >= min_revisit_bytes)
+        described.where(F.col("payload_bytes") >= min_revisit_bytes)
         .groupBy("sha256")
-        .agg(F.max(F.struct("page_id", "record_id"))["record_id"].alias("response_id"), F.count("*").alias("n_pages"))
+        .agg(F.max(F.struct("page_id", "record_id"))["record_id"].alias("refers_to"), F.count("*").alias("n_pages"))
     )
     revisited = materialize(responses.where("n_pages > 1").drop("n_pages"))
-    return sieve_left_join(records, revisited, "sha256").withColumn("refers_to", F.nullif("response_id", "record_id"))
+    revisits = materialize(described.join(revisited.hint("merge"), "sha256").where("refers_to != record_id"))
+    stored = records if revisits.isEmpty() else drop_rows(records, revisits, "record_id")
+    without_payload = revisits.withColumn("payload", F.lit(b""))
+    return stored.withColumn("sha1", sha1).unionByName(without_payload, allowMissingColumns=True)
 
 
 def _name_based_urn(name: Column) -> Column:
@@ -192,38 +208,32 @@ def _name_based_urn(name: Column) -> Column:
 
 
 def _chunk_rows(records: DataFrame, chunk_bytes: int) -> DataFrame:
-    """One row per chunk. A record's chunks follow each other within a partition and share a ``record_no``."""
-
-    def cut(payload: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.length(payload), F.lit(1)), F.lit(chunk_bytes))
-        return F.transform(starts, lambda start: F.substring(payload, start, F.lit(chunk_bytes)))
-
-    headers = ["record_id", "page_id", "url", "payload_bytes", "refers_to"]
-    stored = F.when(F.col("refers_to").isNull(), F.col("payload")).otherwise(F.lit(b""))
-    numbered = records.select(
-        *headers,
-        F.sha1("payload").alias("sha1"),
-        F.monotonically_increasing_id().alias("record_no"),
-        let(stored, cut).alias("chunks"),
+    """One row per chunk, cut as it is needed. A record's chunks follow each other and share a ``record_no``."""
+    headers = ["record_id", "page_id", "url", "payload_bytes", "refers_to", "sha1", "record_no"]
+    starts = F.sequence(F.lit(1), F.greatest(F.length("payload"), F.lit(1)), F.lit(chunk_bytes))
+    return (
+        records.withColumn("record_no", F.monotonically_increasing_id())
+        .select(*headers, "payload", F.explode_outer(starts).alias("start"))
+        .select(*headers, F.substring("payload", F.col("start"), F.lit(chunk_bytes)).alias("data"))
     )
-    return numbered.select(*headers, "sha1", "record_no", F.posexplode_outer("chunks").alias("chunk_no", "data"))
 
 
 def _write_archives(chunks: DataFrame, keys: list[str], append: _Appender, folder: str, file_bytes: int) -> DataFrame:
     """Write each run of rows with equal ``keys`` as a record, and then the manifest."""
     ship_package(chunks.sparkSession)
-    schema = arrow_schema(_MANIFEST_SCHEMA)
+    files, schema = TaskFiles.of(chunks.sparkSession), arrow_schema(_MANIFEST_SCHEMA)
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (rows for _, rows in groupby(rows_in(batches), itemgetter(*keys)))
-        return batches_of(_write_files(records, append, folder, file_bytes), schema, "name")
+        return batches_of(_write_files(records, append, *files.open(folder), file_bytes), schema, "name")
 
     chunks.mapInArrow(write_partition, _MANIFEST_SCHEMA).write.parquet(_manifest_path(folder))
     return list_archives(chunks.sparkSession, folder)
 
 
-def _write_files(records: Iterator[Iterator[dict]], append: _Appender, folder: str, file_bytes: int) -> Iterator[dict]:
-    files, path = open_in_task(folder)
+def _write_files(
+    records: Iterator[Iterator[dict]], append: _Appender, files: FileSystem, path: str, file_bytes: int
+) -> Iterator[dict]:
     for opening in records:
         files.create_dir(path)
         name, n_records = f"pages-{uuid.uuid4().hex}.warc.gz", 0
@@ -237,10 +247,10 @@ def _write_files(records: Iterator[Iterator[dict]], append: _Appender, folder: s
         yield {"name": name, "n_records": n_records, "n_bytes": n_bytes}
 
 
-def _read_file(uri: str, chunk_bytes: int) -> Iterator[dict]:
-    files, path = open_in_task(uri)
+def _read_file(files: TaskFiles, uri: str, chunk_bytes: int) -> Iterator[dict]:
+    store, path = files.open(uri)
     try:
-        with files.open_input_stream(path, compression="detect") as stream:
+        with store.open_input_stream(path, compression="detect") as stream:
             for chunk in read_chunks(io.BufferedReader(stream, CHUNK_BYTES), chunk_bytes):
                 yield chunk | {"path": uri}
     except (OSError, ValueError) as error:
