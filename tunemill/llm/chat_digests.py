@@ -33,6 +33,9 @@ def digest_windows(windows: DataFrame, as_formatted: bool = False) -> DataFrame:
 
     Pass ``as_formatted`` if the windows come straight from ``format_chats``. Then only split conversations are
     shuffled again, and the job fails if the windows of any other turn out not to lie together.
+
+    Windows with a null ``conv_id`` are one conversation, and an empty table stays empty. A window that is missing,
+    repeated or without its text fails the job, since the digest would prove nothing. Other columns are ignored.
     """
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     parsed = (
@@ -42,7 +45,6 @@ def digest_windows(windows: DataFrame, as_formatted: bool = False) -> DataFrame:
     )
     contents = parsed.select(
         "conv_id",
-        "segment",
         "window_no",
         "is_split",
         "loss",
@@ -62,14 +64,14 @@ def digest_windows(windows: DataFrame, as_formatted: bool = False) -> DataFrame:
 
     is_scattered = F.col("is_split") if as_formatted else F.lit(True)
     gathered = contents.where(is_scattered).repartition("conv_id")
-    ordered = contents.where(~is_scattered), gathered.sortWithinPartitions("conv_id", "segment", "window_no")
+    ordered = contents.where(~is_scattered), gathered.sortWithinPartitions("conv_id", "window_no")
     return union_all(part.mapInArrow(digest_all, DIGESTS_SCHEMA) for part in ordered)
 
 
 def _digest(conv_id: int | None, windows: Iterable[dict]) -> dict:
     turns, loss, totals = hashlib.sha256(), hashlib.sha256(), dict.fromkeys(_TOTALS, 0)
     for place, window in enumerate(windows):
-        if not window["is_split"] and window["window_no"] != place:
+        if window["window_no"] != place or None in (window["lines"], window["loss"], window["n_tokens"]):
             raise ValueError(f"the windows of conversation {conv_id} are incomplete or out of order")
         turns.update(window["lines"].encode())
         loss.update(window["loss"].encode())

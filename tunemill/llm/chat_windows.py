@@ -1,16 +1,15 @@
 """Formatting conversations as training windows that fit a budget of tokens.
 
 Turns are shuffled once, sorted, and streamed through a task that holds one window at a time. A conversation of
-over ``segment_turns`` is cut into segments, which different tasks format. Each segment is sent the system turn and
-the end of the segment before, so its first window has the usual context.
+over ``segment_turns`` is first cut between windows into segments, which different tasks format; see ``window_starts``.
+Each segment is sent the system turn and the last turns before it, so the windows are the same as from one task.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -18,47 +17,36 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemill.functions.numbers import whole_divide
 from tunemill.llm import chat_markup
 from tunemill.llm.batches import arrow_schema, batches_of, rows_in, slices
 from tunemill.llm.byte_bpe import ENCODE_SLICE_BYTES, BytePairCodec
 from tunemill.llm.columns import whole_text
-from tunemill.llm.sieve_joins import sieve_anti_join, sieve_join
-from tunemill.operators.ordering import number_rows
+from tunemill.llm.turn_order import renumber_turns
+from tunemill.llm.wide_joins import drop_rows, pick_rows
+from tunemill.llm.window_starts import WindowBudget, route_turns
 from tunemill.session import ship_package
 from tunemill.sources.storage import materialize
 
 WINDOWS_SCHEMA = (
-    "conv_id bigint, segment bigint, window_no int, text string, n_tokens bigint, n_context_turns int, "
+    "conv_id bigint, window_no bigint, text string, n_tokens bigint, n_context_turns int, "
     "loss_spans array<struct<start:int,end:int>>, over_budget boolean"
 )
 
 _LAST_TURN = 2**63 - 1
 
 
-@dataclass(frozen=True)
-class WindowBudget:
-    """The size of a window, and how much of it may repeat the turns before."""
-
-    max_tokens: int = 2048
-    history_tokens: int = 512
-    history_turns: int = 4
-    segment_turns: int = 1024
-
-    def __post_init__(self):
-        if self.max_tokens < 1 or self.history_tokens < 0 or not 0 <= self.history_turns < self.segment_turns:
-            raise ValueError(f"{self} leaves no room for turns")
-
-
 def format_chats(turns: DataFrame, codec: BytePairCodec, budget: WindowBudget = WindowBudget()) -> DataFrame:
-    """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into windows, in order of ``segment``, ``window_no``.
+    """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into windows, numbered by ``window_no`` from 0.
 
     A window holds as many whole turns as fit. It begins with ``n_context_turns`` that are repeated from earlier
     windows: the system turn, if the conversation opens with one, and then as much recent history as the budget
     allows. ``loss_spans`` are the assistant texts, in code points with exclusive ends. Repeated turns are not among
     them, so each reply is learned exactly once. ``n_tokens`` counts roles and texts with ``codec``, and each marker
-    as one token. No turn is ever cut, however long: one that cannot fit is the only new turn of a window that is
-    marked ``over_budget``. Unless a conversation ``is_split`` into segments, one task gives all its windows in order.
+    as one token. Unless a conversation ``is_split`` into segments, one task gives all its windows in order.
+
+    No turn is ever cut, however long: one that cannot fit is the only new turn of a window that is marked
+    ``over_budget``. A system turn of more than the budget's ``system_share`` would crowd the others out of every
+    window, so it counts as an ordinary turn and is not repeated.
 
     A null role or text is empty, null turn numbers come last, and rows with a null ``conv_id`` are one
     conversation. Ties in the turn number are ordered by role, then text, and repeated rows are repeated turns. An
@@ -68,16 +56,15 @@ def format_chats(turns: DataFrame, codec: BytePairCodec, budget: WindowBudget =
     ship_package(spark)
     shared, schema = spark.sparkContext.broadcast(codec), arrow_schema(WINDOWS_SCHEMA)
 
-    def make_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segments = groupby(rows_in(_with_token_counts(batches, shared.value)), itemgetter("conv_id", "segment"))
-        windows = (
-            {"conv_id": conv_id, "segment": segment, "window_no": window_no} | window
-            for (conv_id, segment), rows in segments
-            for window_no, window in enumerate(_windows(rows, budget))
-        )
-        return batches_of(windows, schema, "text")
+    def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _with_token_counts(batches, shared.value)
 
     def formatted(rows: DataFrame, is_split: bool) -> DataFrame:
+        def make_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            counted = batches if is_split else count_tokens(batches)
+            segments = groupby(rows_in(counted), itemgetter("conv_id", "segment"))
+            return batches_of(chain.from_iterable(_numbered(own, budget) for _, own in segments), schema, "text")
+
         return (
             rows.drop("key")
             .repartition("conv_id", "segment")
@@ -87,13 +74,15 @@ def format_chats(turns: DataFrame, codec: BytePairCodec, budget: WindowBudget =
         )
 
     rows = _escaped(turns)
-    whole = rows.withColumns({"segment": F.lit(0).cast("bigint"), "is_new": F.lit(True)})
+    in_one_piece = {"segment": F.lit(0), "is_new": F.lit(True), "first_window": F.lit(0)}
     long = materialize(rows.groupBy("key").count().where(F.col("count") > budget.segment_turns).select("key"))
     if long.isEmpty():
-        return formatted(whole, False)
+        return formatted(rows.withColumns(in_one_piece), False)
+    numbered = renumber_turns(pick_rows(rows, long, "key"), "key")
+    counted = materialize(numbered.mapInArrow(count_tokens, f"{numbered.schema.toDDL()}, n_tokens bigint"))
+    cut = counted.join(route_turns(counted, budget).hint("merge"), ["key", "turn"])
     # With a branch for each kind, a later filter on ``is_split`` formats only the kind that it asks for.
-    cut = _cut_into_segments(sieve_join(rows, long, "key"), budget)
-    return formatted(sieve_anti_join(whole, long, "key"), False).union(formatted(cut, True))
+    return formatted(drop_rows(rows, long, "key").withColumns(in_one_piece), False).union(formatted(cut, True))
 
 
 def _escaped(turns: DataFrame) -> DataFrame:
@@ -107,25 +96,17 @@ def _escaped(turns: DataFrame) -> DataFrame:
     )
 
 
-def _cut_into_segments(rows: DataFrame, budget: WindowBudget) -> DataFrame:
-    """Renumber turns without gaps and cut them up, with copies of the system turn and of the last turns before."""
-    turn, size = F.col("turn"), budget.segment_turns
-    ranks = materialize(number_rows(rows.select("key", "turn").distinct(), "turn", by=["key"], name="rank"))
-    rows = rows.join(ranks, ["key", "turn"]).withColumn("turn", F.col("rank")).drop("rank")
-
-    own_segment, is_recent = whole_divide(turn, size), turn % size >= size - budget.history_turns
-    addressed = rows.withColumn("segment", F.explode(F.sequence(own_segment, own_segment + is_recent.cast("int"))))
-    openings = rows.where(turn == 0).groupBy("key", "conv_id", "turn").agg(F.min(F.struct("role", "text")).alias("one"))
-    later_segments = ranks.where(f"rank > 0 AND rank % {size} = 0").selectExpr("key", f"rank DIV {size} AS segment")
-    systems = openings.select("*", "one.*").drop("one").where("role = 'system'").join(later_segments, "key")
-    return addressed.unionByName(systems).withColumn("is_new", F.col("segment") == own_segment)
-
-
 def _with_token_counts(batches: Iterable[pa.RecordBatch], codec: BytePairCodec) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, pc.binary_length(batch["text"]).to_numpy(), ENCODE_SLICE_BYTES):
             counts = sum(codec.encode(part[name]).value_lengths().to_numpy() for name in ("role", "text"))
-            yield part.append_column("n_tokens", pa.array(counts + chat_markup.MARKUP_TOKENS))
+            yield part.append_column("n_tokens", pa.array(counts + chat_markup.MARKUP_TOKENS, pa.int64()))
+
+
+def _numbered(rows: Iterator[dict], budget: WindowBudget) -> Iterator[dict]:
+    first = next(rows)
+    for window_no, window in enumerate(_windows(chain([first], rows), budget), first["first_window"]):
+        yield {"conv_id": first["conv_id"], "window_no": window_no} | window
 
 
 def _windows(rows: Iterator[dict], budget: WindowBudget) -> Iterator[dict]:
@@ -139,7 +120,7 @@ def _windows(rows: Iterator[dict], budget: WindowBudget) -> Iterator[dict]:
     first_new, total, room = 0, 0, budget.max_tokens
     for place, turn in enumerate(rows):
         opens_conversation = place == 0 and (turn["segment"] == 0 or turn["turn"] == 0)
-        if opens_conversation and turn["role"] == "system":
+        if opens_conversation and turn["role"] == "system" and turn["n_tokens"] <= budget.system_tokens:
             system, room = [turn], room - turn["n_tokens"]
             continue
         turn["tokens_before"] = total
