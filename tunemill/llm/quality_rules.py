@@ -35,6 +35,9 @@ COORDINATES = {
     "sqrt(n_repeat_words / n_words)": 0.15,
 }
 
+# The name of the group of all documents. Those of the others are JSON lists.
+_POOLED = "all"
+
 
 def apply_quality_rules(
     docs: DataFrame,
@@ -53,9 +56,10 @@ def apply_quality_rules(
     mostly repeats.
 
     All other documents of a group give it a minimum-covariance-determinant estimate. A group with fewer than
-    ``min_group_size`` of them takes the estimate for its first ``by`` column, the language, alone. ``distance``
-    is the Mahalanobis distance under that estimate; it is null without one, or if ``base_failed``. A document is
-    ``kept`` unless it is ``base_failed``, or further out than all but ``tail_probability`` of normal points.
+    ``min_group_size`` of them takes the estimate for its first ``by`` column, the language, alone. If that has too
+    few as well, it takes the pooled estimate of all documents, however few. ``distance`` is the Mahalanobis distance
+    under that estimate, and is null only if ``base_failed``. A document is ``kept`` unless it is ``base_failed``, or
+    further out than all but ``tail_probability`` of normal points.
 
     A null or empty text has no words and fails. A null language or source is a value like any other, and
     ``doc_id`` is only carried along. Repeated rows each count and get the same verdict, and an empty table stays
@@ -71,9 +75,10 @@ def apply_quality_rules(
         .withColumn("point", F.when(~F.col("base_failed"), point))
     )
 
-    groups = [_group_name(by[:depth]) for depth in dict.fromkeys([len(by), 1])]
+    groups = [*(_group_name(by[:depth]) for depth in dict.fromkeys([len(by), 1])), F.lit(_POOLED)]
     points = rows.where("not base_failed").select(F.explode(F.array(*groups)).alias("group"), "point")
-    estimates = fit_mcd(points, list(COORDINATES.values()), support, min_group_size)
+    min_points = F.when(F.col("group") == _POOLED, 1).otherwise(min_group_size)
+    estimates = fit_mcd(points, list(COORDINATES.values()), support, min_points)
 
     rows = rows.withColumn("distance", F.lit(None).cast("double"))
     distance = F.coalesce("distance", F.sqrt(squared_distance(len(COORDINATES))))
@@ -81,7 +86,7 @@ def apply_quality_rules(
         joined = rows.withColumn("group", group).join(estimates, "group", "left")
         rows = joined.withColumn("distance", distance).select(rows.columns)
     limit = chi_square_quantile(1 - tail_probability, len(COORDINATES)) ** 0.5
-    kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= limit, F.lit(True))
+    kept = ~F.col("base_failed") & (F.col("distance") <= limit)
     return rows.select("doc_id", "by.*", *STATISTICS, "base_failed", "distance", kept.alias("kept"))
 
 

@@ -49,7 +49,7 @@ def squared_distance(n_dimensions: int) -> Column:
     return F.expr(" + ".join(f"pow({row}, 2)" for row in rows))
 
 
-def fit_mcd(points: DataFrame, min_spreads: Sequence[float], support: float, min_points: int) -> DataFrame:
+def fit_mcd(points: DataFrame, min_spreads: Sequence[float], support: float, min_points: Column | int) -> DataFrame:
     """Estimate each ``group`` that has ``min_points`` or more rows. A ``point`` is a list of ``on_grid`` values.
 
     The squares of ``min_spreads`` are added to the variances (Boudt et al. 2020), so that a group is not
