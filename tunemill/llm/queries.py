@@ -73,10 +73,14 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
 
 
-def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the secrets of each document, and count and digest those that the rules alone find."""
+def secret_spans(spark: SparkSession, data_dir: str, samples_path: str | None = None) -> DataFrame:
+    """List the secrets of each document, and count and digest those that the rules alone find.
+
+    The model learns from a Parquet table of ``sample`` and ``is_random``, or else from the documents' own words.
+    """
     docs = read_corpus_table(spark, data_dir, "documents")
-    scanned = scan_secrets(spread_if_small(docs), fit_randomness_model(label_samples(docs)))
+    samples = spark.read.parquet(samples_path) if samples_path else label_samples(docs)
+    scanned = scan_secrets(spread_if_small(docs), fit_randomness_model(samples))
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))

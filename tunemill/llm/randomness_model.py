@@ -49,20 +49,20 @@ def fit_randomness_model(samples: DataFrame) -> RandomnessModel:
     """Count the character pairs of every ``sample`` under its label ``is_random``.
 
     Null samples and labels are ignored, and repeated samples count each time. Unless both labels occur there is
-    nothing to compare, and every ratio is 0.
+    nothing to compare, and the samples are refused: such a model would let every random key pass.
     """
     data = F.col("data")
     pairs = (
         samples.select("is_random", _alphabet_bytes(F.col("sample")).alias("data"))
         .withColumn("place", F.explode_outer(_pair_places(data)))
-        .select("is_random", _pair_number(data, F.col("place")).alias("pair"))
+        .select("is_random", F.substring(data, F.col("place"), 2).alias("pair"))
         .dropna()
     )
     counts = {True: Counter(), False: Counter()}
     for is_random, pair, count in pairs.groupBy("is_random", "pair").count().collect():
-        counts[is_random][ALPHABET[pair // len(ALPHABET)], ALPHABET[pair % len(ALPHABET)]] = count
+        counts[is_random][tuple(pair.decode())] = count
     if not all(counts.values()):
-        return RandomnessModel((0.0,) * len(ALPHABET) ** 2)
+        raise ValueError("the samples need both random and ordinary strings of two or more key characters")
     ratios = zip(_probabilities(counts[True]), _probabilities(counts[False]))
     return RandomnessModel(tuple(math.log(random / ordinary) for random, ordinary in ratios))
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tunemill.llm.columns import whole_text
 from tunemill.llm.randomness_model import ALPHABET, RandomnessModel
 from tunemill.llm.spans import Measure, find_all, furthest_end_before, let, merge_overlaps, replace_byte_spans
+from tunemill.session import shuffle_tasks
 
 # A value assigned to a telling name, a cloud access key id, and a hexadecimal key.
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -32,10 +33,22 @@ CANDIDATE = f"[{re.escape(ALPHABET)}]{{16,}}"
 MIN_LOG_RATIO = 6.0
 MIN_LOG_RATIO_PER_CHAR = 0.2
 
-# The most that one text contributes to the derived samples.
-PHRASES_PER_TEXT = 4
+# So many consecutive words make one derived identifier.
 PHRASE_WORDS = 3
 
+# Words that are frequent in identifiers. They are always among the derived samples, so that a corpus in another
+# script, or an empty one, still gives a model.
+IDENTIFIER_WORDS = """
+    get set add remove create delete update insert select find load save read write open close start stop send parse
+    format convert build check handle process return default user account name value key index count size length
+    number string list array table column row field record item element node parent child root path file folder
+    source target input output result error exception message event request response client server host port
+    connection session context config settings options service manager factory provider controller model view page
+    image text content header body title description type class object method function module package version
+    public private static abstract internal current previous next first last maximum minimum total time date timeout
+    buffer stream cache queue thread worker task job status state query database project application example test
+"""
+
 # What ruled lines and table borders repeat.
 LINE_ORNAMENTS = ["-", "=", "_", "/", "+", "+-", "-="]
 
@@ -72,9 +85,12 @@ def redact_secrets(
 def label_samples(docs: DataFrame, max_documents: int = 1_000, text_col: str = "text") -> DataFrame:
     """Derive labelled samples for ``fit_randomness_model`` from a corpus that comes without any.
 
-    They are drawn from the ``max_documents`` texts that come first by hash, at a few places spread over each.
-    The words there, where no rule finds a secret, are joined in the usual styles of identifiers to make ordinary
-    samples. Their digests in the usual encodings of keys are the random ones.
+    They are drawn from the whole of the ``max_documents`` distinct texts that come first by hash, and from
+    ``IDENTIFIER_WORDS``. All ASCII words there, where no rule finds a secret, are joined in the usual styles of
+    identifiers to make ordinary samples. Their digests in the usual encodings of keys are the random ones.
+
+    Null and empty texts are skipped, and a repeated text or phrase counts once. Both labels always occur, even for
+    an empty table. Other columns are ignored.
     """
     texts = docs.select(whole_text(text_col).alias("text")).where(F.col("text") != "")
     hashed = texts.withColumn("hash", F.xxhash64("text"))
@@ -83,8 +99,12 @@ def label_samples(docs: DataFrame, max_documents: int = 1_000, text_col: str = "
     words = F.regexp_extract_all(plain, F.lit("[A-Za-z]+"), 0)
     phrases = (
         hashed.join(F.broadcast(chosen), "hash")
-        .select(F.explode_outer(let(words, _spread_phrases)).alias("phrase"))
+        .select("text")
+        .union(docs.sparkSession.range(1, numPartitions=1).select(F.lit(IDENTIFIER_WORDS)))
+        .distinct()
+        .select(F.explode_outer(let(words, _phrases)).alias("phrase"))
         .where(F.col("phrase") != "")
+        .repartition(shuffle_tasks(docs.sparkSession), "phrase")
         .distinct()
     )
     labelled = [
@@ -128,9 +148,8 @@ def _secret_spans(text: Column, model: RandomnessModel, measure: Measure) -> Col
     )
 
 
-def _spread_phrases(words: Column) -> Column:
-    stride = (F.size(words) / PHRASES_PER_TEXT).cast("int") + 1
-    firsts = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), stride)
+def _phrases(words: Column) -> Column:
+    firsts = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(PHRASE_WORDS))
     return F.transform(firsts, lambda first: F.lower(F.array_join(F.slice(words, first, PHRASE_WORDS), " ")))
 
 
