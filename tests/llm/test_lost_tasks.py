@@ -8,10 +8,12 @@ from pyspark import TaskContext
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpus import edited, prose
 from tunemill.llm.byte_bpe import BytePairCodec
-from tunemill.llm.chat_windows import WindowBudget, format_chats
+from tunemill.llm.chat_windows import format_chats
 from tunemill.llm.near_duplicates import find_near_duplicates
+from tunemill.llm.prefix_trie import build_prefix_trie
 from tunemill.llm.quality_classifier import fit_quality_classifier, score_quality
 from tunemill.llm.quality_rules import apply_quality_rules
+from tunemill.llm.simhash import find_simhash_duplicates
 from tunemill.llm.warc import read_warc_chunks, summarize_records, write_warc
 from tunemill.session import build_session
 from tunemill.sources.storage import materialize, work_folder
@@ -27,9 +29,16 @@ def classified(docs):
     return score_quality(docs, fit_quality_classifier(docs, labels, steps=20))
 
 
+def as_turns(docs):
+    return docs.selectExpr("doc_id % 7 AS conv_id", "doc_id AS turn", "'assistant' AS role", "text")
+
+
 def formatted(docs):
-    turns = docs.selectExpr("doc_id % 7 AS conv_id", "doc_id AS turn", "'assistant' AS role", "text")
-    return format_chats(turns, BytePairCodec({bytes([byte]): byte for byte in range(256)}), WindowBudget())
+    return format_chats(as_turns(docs), BytePairCodec({bytes([byte]): byte for byte in range(256)}))
+
+
+def trie_nodes(docs):
+    return build_prefix_trie(as_turns(docs)).nodes
 
 
 def results_with_and_without_losses(folder: str) -> list[tuple[list[dict], list[dict]]]:
@@ -55,7 +64,8 @@ def results_with_and_without_losses(folder: str) -> list[tuple[list[dict], list[
     with build_session("local[2,2]", settings) as spark:
         docs = materialize(spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string"))
         shaky = docs.mapInArrow(die_in_first_attempt, docs.schema)
-        operators = [archived, classified, formatted, apply_quality_rules, find_near_duplicates]
+        operators = [archived, classified, formatted, trie_nodes, apply_quality_rules]
+        operators += [find_near_duplicates, find_simhash_duplicates]
         return [(rows_of(operator(shaky)), rows_of(operator(docs))) for operator in operators]
 
 

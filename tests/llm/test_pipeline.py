@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import STAGES, run
-from tests.llm.corpus import ODD_TEXTS, edited, prose, sha256
+from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, sha256
 from tunemill.llm.tables import CORPUS_SCHEMAS, read_corpus_table
 from tunemill.sources.storage import materialize
 
@@ -54,3 +54,8 @@ def test_odd_repeated_and_unlabelled_rows_pass_through_once(spark, tmp_path, dis
     result = run(spark, folder).select("doc_id", "decoded_sha256").collect()
     expected = [(doc_id, sha256(text or "")) for doc_id, text in [*enumerate(distinct), *nameless]]
     assert sorted(map(tuple, result), key=repr) == sorted(expected, key=repr)
+
+
+def test_secrets_are_redacted_in_documents_that_have_no_length(spark, tmp_path):
+    redacted = dict(STAGES)["secret_scan"](spark, documents(spark, LEAKING.values()), str(tmp_path))
+    assert redacted.collect() == list(enumerate(REDACTED.values()))

@@ -1,5 +1,6 @@
 """The byte network: its gradient, its coverage of a text, and its accuracy on held-out labels."""
 
+import math
 import zlib
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import stored_rows
 from tests.llm.corpus import ODD_TEXTS, column, documents, prose
-from tunemill.llm.byte_cnn import CHUNK_BYTES, FILTER_BYTES, ByteNetwork, cut_chunks
+from tunemill.llm.byte_cnn import CHUNK_BYTES, CHUNK_STRIDE, FILTER_BYTES, ByteNetwork, cut_chunks
 from tunemill.llm.quality_classifier import drop_low_quality, fit_quality_classifier, is_held_out, score_quality
 from tunemill.llm.queries import quality_scores
 
@@ -39,6 +40,29 @@ def test_every_filter_position_of_a_text_lies_in_a_chunk(length):
     assert all(any(text[first : first + FILTER_BYTES] in chunk for chunk in own) for first in range(length))
 
 
+def plain_probability(network: ByteNetwork, text: str) -> float:
+    """The forward pass, one chunk, filter and position at a time."""
+    data, verdicts = text.encode().ljust(CHUNK_BYTES, b"\xff"), []
+    filters, filter_bias, hidden, hidden_bias, output, (output_bias,) = (weights.tolist() for weights in network)
+    for start in [*range(0, len(data) - CHUNK_BYTES, CHUNK_STRIDE), len(data) - CHUNK_BYTES]:
+        windows = [data[at : at + FILTER_BYTES] for at in range(start, start + CHUNK_BYTES - FILTER_BYTES + 1)]
+        pooled = [
+            bias + max(sum(filters[place][byte][number] for place, byte in enumerate(one)) for one in windows)
+            for number, bias in enumerate(filter_bias)
+        ]
+        units = [max(bias + math.sumprod(pooled, own), 0) for bias, own in zip(hidden_bias, zip(*hidden))]
+        verdicts.append(math.sumprod(units, output))
+    return 1 / (1 + math.exp(-output_bias - sum(verdicts) / len(verdicts)))
+
+
+def test_scores_are_those_of_a_plain_forward_pass(spark):
+    random = np.random.default_rng(0)
+    network = ByteNetwork(*(random.normal(0, 0.2, one.shape) for one in ByteNetwork.untrained(0.5, random)))
+    texts = [*ODD_TEXTS, *(prose(400)[:length] for length in (127, 128, 129, 248, 249, 1_500))]
+    expected = [plain_probability(network, text or "") for text in texts]
+    assert column(score_quality(documents(spark, texts), network), "score") == pytest.approx(expected, rel=1e-9)
+
+
 def test_the_gradient_matches_finite_differences():
     random = np.random.default_rng(0)
     network = ByteNetwork(*(random.normal(0, 0.2, one.shape) for one in ByteNetwork.untrained(0.5, random)))

@@ -49,6 +49,16 @@ def test_a_folder_begun_with_other_input_or_stages_is_refused(spark, corpus_dir,
             run_stages(spark, data_dir, other_stages, str(tmp_path))
 
 
+@pytest.mark.parametrize("table", ["documents", "benchmark"])
+def test_a_run_is_not_resumed_after_files_were_added_to_its_input(spark, tmp_path, table):
+    rows, stages = spark.range(10).selectExpr("id AS doc_id", "'text' AS text"), [("all", keep("true"))]
+    rows.write.parquet(f"{tmp_path}/documents.parquet")
+    assert len(doc_ids(run_stages(spark, str(tmp_path), stages, f"{tmp_path}/run"))) == 10
+    rows.write.parquet(f"{tmp_path}/{table}.parquet", mode="append")
+    with pytest.raises(ValueError, match="was begun with {'input_files'"):
+        run_stages(spark, str(tmp_path), stages, f"{tmp_path}/run")
+
+
 def test_without_an_output_folder_only_the_result_stays(spark, corpus_dir):
     passed_on = []
 

@@ -19,6 +19,9 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 COUNTS_FILE = "counts.json"
 
+# The tables whose files must stay the same for a run to be resumed.
+INPUT_TABLES = ["documents", "labels", "benchmark"]
+
 
 def run_stages(
     spark: SparkSession, data_dir: str, stages: Sequence[tuple[str, Stage]], output_dir: str | None = None
@@ -27,11 +30,12 @@ def run_stages(
 
     With an ``output_dir``, each stage leaves a folder of its name there, with its rows as the table ``documents``
     and how many went in and out as ``counts.json``. Other jobs can take that folder as their ``data_dir``. Called
-    again, the run goes on after the last complete stage; a folder begun with other input or stages is refused.
+    again, the run goes on after the last complete stage; a folder begun with other files or stages is refused.
     Without an ``output_dir``, only the last stage's rows outlive the run.
     """
     data_dir = identify(spark, data_dir)
-    folder = resumable_folder(spark, output_dir, data_dir=data_dir, stages=[name for name, _ in stages])
+    paths = [table_path(data_dir, name) for name in INPUT_TABLES]
+    folder = resumable_folder(spark, output_dir, paths, data_dir=data_dir, stages=[name for name, _ in stages])
     docs = read_corpus_table(spark, data_dir, "documents")
     with scratch_tables(spark):
         for number, (name, stage) in enumerate(stages, start=1):
