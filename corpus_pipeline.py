@@ -44,8 +44,10 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a marker and recount ``n_chars``. Every row stays, and a null text stays null."""
+    """Replace secrets by a marker and recount any ``n_chars``. Every row stays, and a null text stays null."""
     redacted = redact_secrets(spread_if_small(docs), fit_randomness_model(label_samples(docs)))
+    if "n_chars" not in docs.columns:
+        return redacted
     return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("bigint"), F.col("n_chars")))
 
 
