@@ -9,9 +9,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
-from urllib.parse import quote
 
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,11 +33,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toString()
 
 
-def open_in_task(path: str) -> tuple[FileSystem, str]:
-    """Return the file system through which a Python task reaches a ``qualified`` path, and the path within it."""
-    return FileSystem.from_uri(path if path.startswith("/") else quote(path, "/:@"))
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     files, location = _locate(spark, path)
     return files.exists(location)
