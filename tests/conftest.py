@@ -17,10 +17,12 @@ settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "local[4]",
         {
+            # Some tests look at what jobs leave in this folder, so no other session may share it.
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "8g",
             # The tables are so small that the JVM's optimizing compiler would only cost time.

@@ -99,8 +99,9 @@ def recorded_plans(spark):
 
 
 def n_reads(plans: list[str], data_dir: str, table: str) -> int:
-    """How many of the ``recorded_plans`` read the files of a table."""
-    return sum(f"{data_dir}/{table}.parquet" in plan.rpartition("Files: ")[2] for plan in plans)
+    """How many of the ``recorded_plans`` read the files of a table, and do not just list them."""
+    reading = (plan for plan in plans if "FileScan binaryFile" not in plan)
+    return sum(f"{data_dir}/{table}.parquet" in plan.rpartition("Files: ")[2] for plan in reading)
 
 
 @contextmanager

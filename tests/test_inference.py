@@ -258,9 +258,11 @@ def test_model_pair_margins(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    ("data_dir", "budget"), [("small_dir", 10**9), ("awkward_dir", 1_000), ("empty_dir", 10**9)], indirect=["data_dir"]
+    ("data_dir", "choice", "budget"),
+    [("small_dir", "all", 10**9), ("awkward_dir", "sft", 1_000), ("empty_dir", "sft", 10**9)],
+    indirect=["data_dir"],
 )
-def test_checkpoint_divergence_sums_over_the_whole_vocabulary(spark, data_dir, budget):
+def test_checkpoint_divergence_sums_over_the_whole_vocabulary(spark, data_dir, choice, budget):
     models, expected = stored_models(data_dir), []
     token_ids = np.array(sorted(models["base"].vocabulary.ids.values()))
 
@@ -271,7 +273,7 @@ def test_checkpoint_divergence_sums_over_the_whole_vocabulary(spark, data_dir, b
             yield tickets / tickets.sum()
 
     for stage, *names in [("sft", "instruct", "base"), ("dpo", "dpo", "instruct"), ("grpo", "grpo", "instruct")]:
-        for chat in stored_rows(data_dir, "chat_examples"):
+        for chat in stored_rows(data_dir, "chat_examples") if choice in (stage, "all") else []:
             ids = models["base"].tokens(chat["messages"])
             sides = [distributions(models[name], ids) for name in names]
             places = [(float(p @ np.log(p / q)), int(p.argmax() != q.argmax())) for p, q in zip(*sides)]
@@ -282,7 +284,7 @@ def test_checkpoint_divergence_sums_over_the_whole_vocabulary(spark, data_dir, b
                 | {"mean_kl": sum(kls) / len(kls) if kls else None, "max_kl": max(kls, default=None)}
             )
     with session_settings(spark, {BUDGET_SETTING: str(budget)}):
-        assert_same_rows(scoring.checkpoint_divergence(spark, data_dir), expected)
+        assert_same_rows(scoring.checkpoint_divergence(spark, data_dir, choice), expected)
 
 
 @also_on_empty_tables
