@@ -170,7 +170,7 @@ def _manifest_path(folder: str) -> str:
 
 
 def _new_folder(spark: SparkSession, folder: str) -> str:
-    folder = qualified(spark, folder)
+    folder = folder if "://" in folder else qualified(spark, folder)
     TaskFiles.of(spark, folder)
     if exists(spark, _manifest_path(folder)):
         raise ValueError(f"{folder} already holds archives; use a new folder")
