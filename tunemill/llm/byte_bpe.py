@@ -151,7 +151,7 @@ def decode_ids(docs: DataFrame, codec: BytePairCodec, ids_col: str = "token_ids"
         for id_lists in batches:
             yield from map(shared.value.decode, slices(id_lists, _lengths(id_lists), DECODE_SLICE_TOKENS))
 
-    return docs.withColumn("decoded", decode(ids_col))
+    return docs.withColumn("decoded", decode.asNondeterministic()(ids_col))
 
 
 def encode_and_decode(docs: DataFrame, codec: BytePairCodec, text_col: str = "text") -> DataFrame:
