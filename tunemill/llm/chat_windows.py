@@ -78,7 +78,7 @@ def format_chats(turns: DataFrame, codec: BytePairCodec, budget: WindowBudget =
     long = materialize(rows.groupBy("key").count().where(F.col("count") > budget.segment_turns).select("key"))
     if long.isEmpty():
         return formatted(rows.withColumns(in_one_piece), False)
-    numbered = renumber_turns(pick_rows(rows, long, "key"), "key")
+    numbered = renumber_turns(materialize(pick_rows(rows, long, "key")), "key")
     counted = materialize(numbered.mapInArrow(count_tokens, f"{numbered.schema.toDDL()}, n_tokens bigint"))
     cut = counted.join(route_turns(counted, budget).hint("merge"), ["key", "turn"])
     # With a branch for each kind, a later filter on ``is_split`` formats only the kind that it asks for.

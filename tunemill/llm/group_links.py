@@ -150,7 +150,8 @@ def _search(
         return pa.table({"group": table["group"], "node": table["node"], "root": table["node"].take(roots)})
 
     keys = [name for name in ("group", "task") if name in members.columns]
-    grouped = members.withColumn("goes_first", F.lit(goes_first)).groupBy(keys)
+    # After a join by group, Spark would otherwise leave all tasks of a group in one partition.
+    grouped = members.withColumn("goes_first", F.lit(goes_first)).repartition(*keys).groupBy(keys)
     return grouped.applyInArrow(find_roots, "group bigint, node bigint, root bigint")
 
 

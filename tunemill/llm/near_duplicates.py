@@ -132,7 +132,7 @@ def _copies(sets: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
     """Link each document to the first one with the same key, if their texts or else their full sets are equal."""
     classes = sets.groupBy(_SET_KEY).agg(F.min("node").alias("root"), F.max("node").alias("last"))
     repeated = materialize(classes.where("root < last").drop("last"))
-    suspects = materialize(sets.join(repeated.hint("merge"), _SET_KEY).distinct())
+    suspects = materialize(sets.join(repeated.hint("merge"), _SET_KEY).repartition("node").distinct())
     texts = materialize(pick_rows(nodes, suspects, "node").distinct())
     firsts = texts.where("node = root").select(*_SET_KEY, F.col("text").alias("first_text"))
     pairs = texts.where("node != root").join(firsts.hint("merge"), _SET_KEY)

@@ -66,6 +66,7 @@ def route_turns(turns: DataFrame, budget: WindowBudget) -> DataFrame:
         turns.join(materialize(openings), "key")
         .where(place >= 0)
         .withColumn("segment", F.explode(F.sequence(own_segment, own_segment + is_recent.cast("int"))))
+        .repartition("key", "segment")
         .groupBy("key", "segment", "n_pinned", "room")
         .agg(
             F.sort_array(F.collect_list(F.struct("turn", "n_tokens")))["n_tokens"].alias("sizes"),
