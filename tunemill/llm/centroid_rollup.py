@@ -25,7 +25,7 @@ from tunemill.operators.tables import union_all
 from tunemill.session import ship_package
 from tunemill.sources.storage import materialize
 
-COMPONENT_NODES = 2**12
+COMPONENT_NODES = 2**9
 
 
 def sum_subtrees(
@@ -93,7 +93,9 @@ def _split(nodes: DataFrame, large: DataFrame, walks: DataFrame, values: Sequenc
     """Take the centroid out of each large component. It becomes a component of its own, with nothing left to add."""
     is_on_path = 2 * F.col("mass") > F.col("whole_mass")
     deepest = F.max(F.struct("depth", "node", "mass")).alias("centroid")
-    centroids = materialize(nodes.join(large, "top").where(is_on_path).groupBy("top", "whole_mass").agg(deepest))
+    # Grouped by a new key, so that the join before is free to split the partition of a huge component.
+    paths = nodes.join(large, "top").where(is_on_path).groupBy(F.struct("top", "whole_mass").alias("component"))
+    centroids = materialize(paths.agg(deepest).select("component.*", "centroid"))
     children = walks.join(centroids, F.col("parent") == F.col("centroid.node"))
     branches = materialize(children.select("top", "walk", F.col("node").alias("branch")))
 

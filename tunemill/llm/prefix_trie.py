@@ -175,8 +175,7 @@ def _nodes(visits: DataFrame) -> DataFrame:
 def _with_relatives(summed: DataFrame, nodes: DataFrame) -> DataFrame:
     """Add ``n_children`` and ``parent_conv_id``. Both need a lookup only at nodes with several members."""
     shared = nodes.where("n_convs > 1").selectExpr("node AS parent", "walk AS parent_conv_id")
-    children = nodes.select("parent").join(shared, "parent")
-    forks = materialize(children.groupBy("parent", "parent_conv_id").agg(F.count("*").alias("n_children")))
+    forks = materialize(nodes.groupBy("parent").agg(F.count("*").alias("n_children")).join(shared, "parent"))
     return (
         summed.join(forks.selectExpr("parent AS node", "n_children"), "node", "left")
         .join(forks.drop("n_children"), "parent", "left")
