@@ -19,7 +19,9 @@ from tunemill.llm.near_duplicates import drop_near_duplicates, find_near_duplica
 from tunemill.llm.prefix_filter import rare_element_groups
 from tunemill.llm.queries import duplicate_components
 from tunemill.llm.queries_sql import DUPLICATE_COMPONENTS
-from tunemill.llm.set_changes import as_changes, change_comparison
+from tunemill.llm.set_changes import as_changes, change_comparison, link_by_changes
+
+DIFFERENCES = "group bigint, node bigint, size bigint, elements array<bigint>"
 
 
 def all_pairs_components(texts, width: int, percent: int) -> list[dict]:
@@ -44,6 +46,7 @@ def hard_corpus() -> list[str | None]:
     texts += [" ".join(chain[first : first + 150]) for first in range(0, 200, 10)]
     texts += [edited(base, n % 9, n) for n in range(120)]
     texts += [f"{passage} {prose(3 + n % 30, n)}" for n in range(120)]
+    texts += [f"{passage} {prose(36, n)}" for n in range(300)]
     # Prefixes of one text, whose similarities include exactly 17/20 and 16/20.
     texts += [prose(n, seed) for seed, lengths in enumerate([(22, 19), (24, 20), (22, 18)] * 10) for n in lengths]
     random.Random(0).shuffle(texts)
@@ -56,8 +59,8 @@ def test_components_are_those_of_all_pairs(spark, width, percent, block_members)
     with recorded_plans(spark) as plans:
         found = find_near_duplicates(documents(spark, texts), width, percent / 100, block_members=block_members)
     assert_same_rows(found, all_pairs_components(texts, width, percent))
-    met_a_crowd = any("dense_rank" in plan for plan in plans)
-    assert met_a_crowd == (block_members < len(texts))
+    met_crowds = [any(mark in plan for plan in plans) for mark in ("dense_rank", "changes#")]
+    assert met_crowds == [block_members < len(texts)] * 2
 
 
 @pytest.fixture
@@ -105,8 +108,8 @@ def test_sets_whose_hashes_collide_are_not_linked(spark, monkeypatch):
 def test_changes_decide_every_pair_as_whole_sets_do(spark):
     draw = random.Random(0)
     sets = [{*draw.sample(range(12), draw.randint(1, 12 if n % 2 else 3)), 100 + n % 70} for n in range(120)]
-    rows = [(n % 2, n, list(own)) for n, own in enumerate(sets)]
-    changes = as_changes(spark.createDataFrame(rows, "group bigint, node bigint, elements array<bigint>")).toArrow()
+    rows = [(n % 2, n, len(own), list(own ^ sets[n % 2])) for n, own in enumerate(sets)]
+    changes = as_changes(spark.createDataFrame(rows, DIFFERENCES)).toArrow()
     for group, threshold in [(0, Fraction(1, 3)), (1, Fraction(3, 4))]:
         members = changes.filter(changes["group"].to_numpy() == group)
         own, are_linked = [sets[n] for n in members["node"].to_pylist()], change_comparison(threshold, members)
@@ -115,6 +118,17 @@ def test_changes_decide_every_pair_as_whole_sets_do(spark):
         assert np.triu(expected, 1).any() and (np.triu(found, 1) == np.triu(expected, 1)).all()
 
 
+def test_charges_settle_or_rule_out_sets_without_losing_a_link(spark, rows_sent):
+    draw, n_groups = random.Random(0), 150
+    pages = [{*range(20), *range(100 * n, 100 * n + draw.randrange(7))} for n in range(1, 8 * n_groups)]
+    sets = [page ^ {*draw.sample(range(15, 25), draw.choice([0, 1, 4]))} for page in pages]
+    rows = [(n % n_groups, n, len(own), list(own ^ sets[n % n_groups])) for n, own in enumerate(sets)]
+    links = link_by_changes(spark.createDataFrame(rows, DIFFERENCES), Fraction(17, 20), 100).collect()
+    pairs = ((m, n, a, b) for (m, a), (n, b) in combinations(enumerate(sets), 2) if (n - m) % n_groups == 0)
+    assert roots_of(links) == roots_of((m, n) for m, n, a, b in pairs if 20 * len(a & b) >= 17 * len(a | b))
+    assert len(roots_of(links)) > 50 and rows_sent["changes"] < len(sets) / 2
+
+
 def test_a_sparsely_linked_crowd_merges_between_rounds_instead_of_pairing_all_blocks(spark, rows_sent):
     n_members, block = 2_400, 40
 

@@ -48,7 +48,7 @@ def link_within_groups(
 
     ``members`` has a ``group``, a ``node``, its size as ``n_bytes``, and whatever ``comparer`` reads. A block holds
     about ``block_members`` of them, or ``BLOCK_BYTES`` if that is less, and a task at most two blocks.
-    ``search_crowds`` is given each ``node`` of a crowd, and returns their links instead.
+    ``search_crowds`` is given the members of all crowds, and returns their links instead.
     """
     ship_package(members.sparkSession)
     load = F.greatest(F.col("n_bytes"), F.lit(BLOCK_BYTES // block_members))
@@ -65,8 +65,7 @@ def link_within_groups(
     layouts, found = materialize(_layouts(split)), [whole]
     is_crowd = F.col("n_loose") > MAX_LOOSE_BLOCKS
     if search_crowds and not layouts.where(is_crowd).isEmpty():
-        crowded = split.join(layouts.where(is_crowd), "group", "left_semi")
-        found.append(search_crowds(materialize(crowded.select("node").distinct())))
+        found.append(search_crowds(split.join(layouts.where(is_crowd), "group", "left_semi").select(members.columns)))
         layouts = layouts.where(~is_crowd)
     found += _search_in_rounds(split, layouts, anchored.select("node", "root"), comparer)
     return union_all(links.select("node", "root") for links in found)

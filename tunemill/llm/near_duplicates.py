@@ -6,17 +6,17 @@
    What is connected in this way is a family of candidates. A band that a crowd of unlike documents shares,
    as with a common passage, is not searched: its members meet by their rarest shingles, which loses no link.
 4. The texts of those candidates are fetched, and links are confirmed on their full sets. A large family whose
-   members fall just short of links, as pages from one template do, is first split by rarest shingles too.
-   What still holds together, as edited copies of one page do, is compared by its changes; see ``set_changes``.
+   members mostly fall just short of links, as edited copies or pages from one template do, is compared by the
+   members' changes from what they have in common; see ``set_changes``.
 
 Neither step 3 nor step 4 lists pairs; see ``group_links``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from fractions import Fraction
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pandas as pd
@@ -30,7 +30,7 @@ from tunemill.llm.columns import unused_name, whole_text
 from tunemill.llm.components import connected_components
 from tunemill.llm.group_links import BLOCK_MEMBERS, link_within_groups
 from tunemill.llm.prefix_filter import rare_element_groups
-from tunemill.llm.set_changes import as_changes, change_comparison
+from tunemill.llm.set_changes import link_by_changes
 from tunemill.llm.sieve_joins import sieve_anti_join, sieve_join
 from tunemill.llm.wide_joins import drop_rows, pick_rows
 from tunemill.llm.words import SPACED_LOWER, Words, number_tuples, split_words
@@ -74,19 +74,15 @@ def find_near_duplicates(
     nodes = docs.select(F.col("doc_id").cast("bigint").alias("node"), F.col(text_col).alias("text"))
     sketch = map_texts(partial(_sketch, shingle_words, hyperminhash.band_width(threshold)), _SKETCH_TYPE, "text")
 
-    def by_rare_shingles(crowded: DataFrame) -> DataFrame:
+    def search_crowded_bands(members: DataFrame) -> DataFrame:
         shingles = map_texts(partial(_hashed_sets, shingle_words), "array<bigint>", "text").alias("elements")
-        sets = materialize(pick_rows(nodes, crowded, "node").select("node", shingles))
-        return rare_element_groups(sets, exact_threshold)
+        crowded = pick_rows(nodes, materialize(members.select("node").distinct()), "node")
+        groups = rare_element_groups(materialize(crowded.select("node", shingles)), exact_threshold)
+        return link_within_groups(_with_sketches(groups, linkable), compare_sketches, block_members)
 
-    def search_crowded_bands(crowded: DataFrame) -> DataFrame:
-        return link_within_groups(_with_sketches(by_rare_shingles(crowded), linkable), compare_sketches, block_members)
-
-    def search_crowded_families(crowded: DataFrame) -> DataFrame:
-        members = _with_texts(_subfamilies(families, by_rare_shingles(crowded)), nodes)
-        changes = as_changes(members.select("group", "node", _spelled_set(shingle_words, "text").alias("elements")))
-        compare_changes = partial(change_comparison, exact_threshold)
-        return link_within_groups(changes, compare_changes, CHANGES_PER_TEXT * block_members)
+    def search_crowded_families(members: DataFrame) -> DataFrame:
+        differences = _differences_from_one(members, shingle_words)
+        return link_by_changes(differences, exact_threshold, CHANGES_PER_TEXT * block_members)
 
     with scratch_tables(spark):
         sketches = materialize(nodes.select("node", sketch.alias("sketch")).select("node", "sketch.*"))
@@ -169,11 +165,24 @@ def _families(links: DataFrame) -> DataFrame:
     return materialize(members.distinct())
 
 
-def _subfamilies(families: DataFrame, groups: DataFrame) -> DataFrame:
-    """Cut families into the parts that shared ``groups`` hold together. A member that shares none is left out."""
-    members = materialize(groups.join(families.withColumnRenamed("group", "family"), "node"))
-    firsts = materialize(members.groupBy("family", "group").agg(F.min("node").alias("root")))
-    return _families(members.join(firsts, ["family", "group"]).select("node", "root"))
+def _differences_from_one(members: DataFrame, shingle_words: int) -> DataFrame:
+    """The ``size`` of each member's set, and the ``elements`` in which it differs from one member of its group."""
+
+    @F.arrow_udf("struct<size:bigint,elements:array<binary>>")
+    def compare(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        model_set = lru_cache(16)(partial(_shingles, shingle_words))
+        for texts, models in batches:
+            sizes, differences = [], []
+            for text, model in zip(texts, models):
+                own = _shingles(shingle_words, text.as_py())
+                sizes.append(len(own))
+                differences.append(own ^ model_set(model.as_py()))
+            columns = [pa.array(sizes, pa.int64()), pa.array(differences, pa.list_(pa.binary()))]
+            yield pa.StructArray.from_arrays(columns, ["size", "elements"])
+
+    models = materialize(members.groupBy("group").agg(F.min_by("text", F.xxhash64("text")).alias("model")))
+    compared = members.join(models, "group").select("group", "node", compare("text", "model").alias("compared"))
+    return compared.select("group", "node", "compared.*")
 
 
 def _with_texts(members: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -181,15 +190,19 @@ def _with_texts(members: DataFrame, nodes: DataFrame) -> DataFrame:
     return texts.withColumn("n_bytes", F.octet_length("text"))
 
 
+def _shingles(shingle_words: int, text: str) -> set[bytes]:
+    words = split_words(text, SPACED_LOWER)
+    firsts = range(max(len(words) - shingle_words + 1, bool(words)))
+    return {b" ".join(words[first : first + shingle_words]) for first in firsts}
+
+
 def _spelled_set(shingle_words: int, text_col: str) -> Column:
     """The distinct shingles themselves, in sorted order."""
 
-    def spell(text: str) -> list[bytes]:
-        words = split_words(text, SPACED_LOWER)
-        firsts = range(max(len(words) - shingle_words + 1, bool(words)))
-        return sorted({b" ".join(words[first : first + shingle_words]) for first in firsts})
+    def spell(texts: pa.StringArray) -> list[list[bytes]]:
+        return [sorted(_shingles(shingle_words, text)) for text in texts.to_pylist()]
 
-    return map_texts(lambda texts: list(map(spell, texts.to_pylist())), "array<binary>", text_col)
+    return map_texts(spell, "array<binary>", text_col)
 
 
 def _hashed_sets(shingle_words: int, texts: pa.StringArray) -> pa.ListArray:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,16 +17,38 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunemill.llm.batches import offsets_of
+from tunemill.llm.group_links import link_within_groups
 from tunemill.sources.storage import materialize
 
 
+def link_by_changes(sets: DataFrame, threshold: Fraction, block_members: int) -> DataFrame:
+    """Return links that connect what all pairs of a group with a Jaccard similarity of ``threshold`` would.
+
+    Two sets are linked if the elements that only one has are few enough for their sizes. Charge each set for its
+    own elements and its changes, less that allowance. Any two whose charges add up to 0 or less are linked, and
+    both are also linked with the group's cheapest set. Other pairs must make up the rest by sharing changes. So a
+    set without changes, or with too many elements of its own for even the best partner, is never searched.
+    """
+    weight, allowance = threshold.denominator + threshold.numerator, threshold.denominator - threshold.numerator
+    least_charge = F.col("n_own").cast("bigint") * weight - F.col("size").cast("bigint") * allowance
+    charge = least_charge + F.size("changes").cast("bigint") * weight
+    changes = materialize(as_changes(sets))
+    cheapest = F.min(F.struct(charge.alias("charge"), "node")).alias("cheapest")
+    bounds = changes.groupBy("group").agg(cheapest, F.min(least_charge).alias("best"))
+    members = changes.join(materialize(bounds), "group")
+    certain = members.where(charge + F.col("cheapest.charge") <= 0).select("node", F.col("cheapest.node").alias("root"))
+    doubtful = members.where((F.size("changes") > 0) & (least_charge + F.col("best") <= 0)).select(changes.columns)
+    return certain.union(link_within_groups(doubtful, partial(change_comparison, threshold), block_members))
+
+
 def as_changes(sets: DataFrame) -> DataFrame:
-    """Replace the distinct ``elements`` of each ``node`` of a ``group`` by its ``size``, ``n_own`` and ``changes``.
+    """Replace the ``elements`` of each ``node`` of a ``group`` by ``n_own`` and ``changes``, and keep its ``size``.
 
-    Elements are numbered by their values and never hashed. The common ones of a group are numbered from 1, by one
-    task: there are fewer of them than twice its average set has. All others get negative numbers.
+    The elements are those in which the node's set differs from any one set that is fixed for the group, such as a
+    member's. They are numbered by their values and never hashed. The common ones of a group are numbered from 1, by
+    one task: there are fewer of them than twice its average row has. All others get negative numbers.
     """
-    sets = materialize(sets.withColumns({"member": F.monotonically_increasing_id(), "size": F.size("elements")}))
+    sets = materialize(sets.withColumn("member", F.monotonically_increasing_id()))
     entries = sets.select("group", "member", F.explode("elements").alias("element"))
     sizes = materialize(sets.groupBy("group").agg(F.count("*").alias("n_members")))
     counts = entries.groupBy("group", "element").count().where("count > 1").join(sizes, "group")
@@ -44,7 +67,7 @@ def as_changes(sets: DataFrame) -> DataFrame:
     return (
         sets.join(shared, "member", "left")
         .join(n_common, "group", "left")
-        .select("group", "node", "size", (F.col("size") - F.size(has)).alias("n_own"), changes.alias("changes"))
+        .select("group", "node", "size", (F.size("elements") - F.size(has)).alias("n_own"), changes.alias("changes"))
         .withColumn("n_bytes", 8 * F.size("changes"))
     )
 
