@@ -59,6 +59,8 @@ def test_components_are_those_of_all_pairs(spark, width, percent, block_members)
     with recorded_plans(spark) as plans:
         found = find_near_duplicates(documents(spark, texts), width, percent / 100, block_members=block_members)
     assert_same_rows(found, all_pairs_components(texts, width, percent))
+    # Each further Python step in a plan would keep another worker alive beside every task.
+    assert max(plan.count("ArrowEvalPython") for plan in plans) == 1
     met_crowds = [any(mark in plan for plan in plans) for mark in ("dense_rank", "changes#")]
     assert met_crowds == [block_members < len(texts)] * 2
 

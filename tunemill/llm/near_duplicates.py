@@ -133,7 +133,7 @@ def _copies(sets: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
     firsts = texts.where("node = root").select(*_SET_KEY, F.col("text").alias("first_text"))
     pairs = texts.where("node != root").join(firsts.hint("merge"), _SET_KEY)
     differing = {name: F.when(F.col("text") != F.col("first_text"), F.col(name)) for name in ("text", "first_text")}
-    is_equal = _spelled_set(shingle_words, "text") == _spelled_set(shingle_words, "first_text")
+    is_equal = F.size(_difference(shingle_words, "text", "first_text")["elements"]) == 0
     return materialize(pairs.withColumns(differing).where(is_equal).select("node", "root", *_SET_KEY))
 
 
@@ -167,21 +167,8 @@ def _families(links: DataFrame) -> DataFrame:
 
 def _differences_from_one(members: DataFrame, shingle_words: int) -> DataFrame:
     """The ``size`` of each member's set, and the ``elements`` in which it differs from one member of its group."""
-
-    @F.arrow_udf("struct<size:bigint,elements:array<binary>>")
-    def compare(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        model_set = lru_cache(16)(partial(_shingles, shingle_words))
-        for texts, models in batches:
-            sizes, differences = [], []
-            for text, model in zip(texts, models):
-                own = _shingles(shingle_words, text.as_py())
-                sizes.append(len(own))
-                differences.append(own ^ model_set(model.as_py()))
-            columns = [pa.array(sizes, pa.int64()), pa.array(differences, pa.list_(pa.binary()))]
-            yield pa.StructArray.from_arrays(columns, ["size", "elements"])
-
     models = materialize(members.groupBy("group").agg(F.min_by("text", F.xxhash64("text")).alias("model")))
-    compared = members.join(models, "group").select("group", "node", compare("text", "model").alias("compared"))
+    compared = members.join(models, "group").withColumn("compared", _difference(shingle_words, "text", "model"))
     return compared.select("group", "node", "compared.*")
 
 
@@ -196,13 +183,22 @@ def _shingles(shingle_words: int, text: str) -> set[bytes]:
     return {b" ".join(words[first : first + shingle_words]) for first in firsts}
 
 
-def _spelled_set(shingle_words: int, text_col: str) -> Column:
-    """The distinct shingles themselves, in sorted order."""
+def _difference(shingle_words: int, text_col: str, model_col: str) -> Column:
+    """The ``size`` of a text's set, and as ``elements`` the shingles, spelled out, that only it or its model has."""
 
-    def spell(texts: pa.StringArray) -> list[list[bytes]]:
-        return [sorted(_shingles(shingle_words, text)) for text in texts.to_pylist()]
+    @F.arrow_udf("struct<size:bigint,elements:array<binary>>")
+    def compare(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        model_set = lru_cache(16)(partial(_shingles, shingle_words))
+        for texts, models in batches:
+            sizes, differences = [], []
+            for text, model in zip(texts, models):
+                own = _shingles(shingle_words, text.as_py())
+                sizes.append(len(own))
+                differences.append(own ^ model_set(model.as_py()))
+            columns = [pa.array(sizes, pa.int64()), pa.array(differences, pa.list_(pa.binary()))]
+            yield pa.StructArray.from_arrays(columns, ["size", "elements"])
 
-    return map_texts(spell, "array<binary>", text_col)
+    return compare(whole_text(text_col), whole_text(model_col))
 
 
 def _hashed_sets(shingle_words: int, texts: pa.StringArray) -> pa.ListArray:
