@@ -104,8 +104,8 @@ def label_samples(docs: DataFrame, max_documents: int = 1_000, text_col: str = "
         .distinct()
         .select(F.explode_outer(let(words, _phrases)).alias("phrase"))
         .where(F.col("phrase") != "")
-        .repartition(shuffle_tasks(docs.sparkSession), "phrase")
         .distinct()
+        .repartition(shuffle_tasks(docs.sparkSession), F.xxhash64("phrase"))
     )
     labelled = [
         F.struct(sample.alias("sample"), F.lit(is_random).alias("is_random"))
