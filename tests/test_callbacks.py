@@ -7,7 +7,7 @@ import subprocess
 import sys
 import threading
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import cache, partial, partialmethod
 from pathlib import Path
 
 import numpy as np
@@ -54,6 +54,10 @@ class Judge:
         return [1.0] * len(completions)
 
 
+def judge_with(wrap, value):
+    return type("Judge", (), {"__call__": wrap(closed_over(value))})()
+
+
 def callbacks() -> list:
     looped = []
     looped.append(looped)
@@ -68,6 +72,7 @@ def callbacks() -> list:
         *(lambda completions, value=value, **_: [value] for value in (0, 1)),
         *(cache(closed_over(value)) for value in (0, 1)),
         *(Judge(value).leniently for value in (0, 1)),
+        *(judge_with(wrap, value) for wrap in (staticmethod, classmethod, cache, partialmethod) for value in (0, 1)),
         *(bind(value) for bind in (partial(partial, constant), closed_over, Judge) for value in values),
     ]
 
@@ -105,6 +110,47 @@ def test_a_fingerprint_follows_helpers_and_globals_and_ignores_where_code_stands
     assert elsewhere.decode().strip() == original
 
 
+@pytest.mark.parametrize(
+    "body",
+    [
+        "import judging.rules; return judging.rules.bonus()",
+        "import judging.rules as own; return own.bonus()",
+        "from judging import rules; return rules.bonus()",
+        "from .rules import bonus; return bonus()",
+        "def inner():\n        from . import rules\n        return rules.bonus()\n    return inner()",
+    ],
+)
+def test_a_fingerprint_follows_imports_within_a_function(tmp_path, monkeypatch, body):
+    def of(folder: str, rules: str) -> str:
+        package = tmp_path / folder / "judging"
+        package.mkdir(parents=True)
+        for name, source in {"__init__": "", "rules": rules, "rewards": f"def reward():\n    {body}"}.items():
+            (package / f"{name}.py").write_text(source)
+        monkeypatch.syspath_prepend(package.parent)
+        first, again = (fingerprint(load_callback("judging.rewards:reward")) for _ in range(2))
+        for name in ("judging", "judging.rules", "judging.rewards"):
+            del sys.modules[name]
+        assert first == again
+        return first
+
+    rules = "POINTS = 1\ndef bonus(): return POINTS"
+    assert of("original", rules) == of("moved", f"UNUSED = 0\n{rules}") != of("changed", rules.replace("1", "2"))
+
+
+def test_a_library_imported_within_a_function_counts_by_its_version_and_is_not_loaded(monkeypatch):
+    def reward(completions, **_):
+        import numpy.f2py.crackfortran
+        import only_on_executors
+
+        return only_on_executors.judge(numpy, completions)
+
+    monkeypatch.delitem(sys.modules, "numpy.f2py.crackfortran", raising=False)
+    original = fingerprint(reward)
+    assert fingerprint(reward) == original and "numpy.f2py.crackfortran" not in sys.modules
+    monkeypatch.setattr("importlib.metadata.version", lambda distribution: "0.1")
+    assert fingerprint(reward) != original
+
+
 @pytest.mark.parametrize("name", ["no_such_module:reward", "math:nothing", "math:pi", "missing.py:reward"])
 def test_a_name_that_is_no_function_is_reported(name):
     with pytest.raises(ValueError, match=re.escape(name)):

@@ -7,13 +7,16 @@ all lambdas and partial applications share theirs, and neither can pickles, whic
 from __future__ import annotations
 
 import copyreg
+import dis
 import hashlib
 import pkgutil
 import runpy
 import sys
 import sysconfig
 from collections.abc import Callable, Iterator, Mapping
-from functools import cached_property
+from functools import cache, cached_property
+from importlib import metadata
+from importlib.util import find_spec, resolve_name
 from types import CodeType, FunctionType, ModuleType
 
 from pyspark import Accumulator, Broadcast
@@ -22,6 +25,8 @@ _INSTALLED = (*{sysconfig.get_path(name) for name in ("stdlib", "platstdlib", "p
 _PLAIN = (type(None), type(...), bool, int, float, complex, str, bytes, range)
 _CODE_PARTS = ["argcount", "posonlyargcount", "kwonlyargcount", "code", "consts", "names", "varnames", "exceptiontable"]
 
+_distributions = cache(metadata.packages_distributions)
+
 
 def load_callback(name: str) -> Callable:
     """Find ``package.module:function`` or ``path/to/file.py:function``.
@@ -41,13 +46,14 @@ def load_callback(name: str) -> Callable:
 def fingerprint(callback: Callable | None) -> str:
     """A digest of a callback's code and of the values that are bound to it, the same in every process.
 
-    It covers defaults, closures, partial arguments, the state and class of a callable object, and the globals that
-    the code names, and then the same for all that those lead to. An installed library counts by its version. Where
-    the code stands and what it is called do not count, but the version of Python does.
+    It covers defaults, closures, partial arguments, the state and class of a callable object, the globals that the
+    code names and its ``import`` statements, and then the same for all that those lead to. Your own modules are
+    imported for that; an installed library counts by its version. Where the code stands and what it is called do
+    not count, but the version of Python does.
 
-    What a callback reads or imports while it runs is not seen, nor is the state of an object that cannot be
-    pickled. For such cases, and for state that does not matter, give it an attribute ``fingerprint``: a string
-    that you change when its results change. Then only that counts.
+    What a callback reads while it runs is not seen, nor is a module that only executors can import, or the state
+    of an object that cannot be pickled. For such cases, and for state that does not matter, give it an attribute
+    ``fingerprint``: a string that you change when its results change. Then only that counts.
     """
     return _Digester().digest(callback)
 
@@ -97,9 +103,10 @@ def _function_parts(function: FunctionType) -> list:
     parts = ["function", code, function.__defaults__, function.__kwdefaults__, vars(function), cells]
     if code.co_filename.startswith(_INSTALLED):
         return [*parts, *_release(function.__globals__.get("__name__", ""))]
-    names = sorted(set(_names(code)))
-    enclosed = [list(_named(vars(cell), names, (cell,))) for cell in cells if _is_own_module(cell)]
-    return [*parts, *_named(function.__globals__, names), *enclosed]
+    names = sorted({name for block in _blocks(code) for name in block.co_names})
+    imported = [_imported(*statement, function.__globals__.get("__package__")) for statement in _imports(code)]
+    enclosed = [list(_named(vars(one), names, (one,))) for one in (*cells, *imported) if _is_own_module(one)]
+    return [*parts, *_named(function.__globals__, names), *imported, *enclosed]
 
 
 def _class_parts(kind: type) -> list:
@@ -108,7 +115,7 @@ def _class_parts(kind: type) -> list:
     own = {
         name: member
         for name, member in vars(kind).items()
-        if isinstance(member, FunctionType) or not name.startswith(("__", "_abc_"))
+        if callable(member) or name == "__call__" or not name.startswith(("__", "_abc_"))
     }
     return ["class", kind.__bases__, own]
 
@@ -141,11 +148,35 @@ def _contents(cell) -> object:
         return "unbound"
 
 
-def _names(code: CodeType) -> Iterator[str]:
-    yield from code.co_names
+def _blocks(code: CodeType) -> Iterator[CodeType]:
+    """A piece of code, and that of all functions and classes within it."""
+    yield code
     for constant in code.co_consts:
         if isinstance(constant, CodeType):
-            yield from _names(constant)
+            yield from _blocks(constant)
+
+
+def _imports(code: CodeType) -> Iterator[tuple[str, tuple[str, ...]]]:
+    """The module of each ``import`` statement, as it is written, and the items that are taken from it."""
+    for block in _blocks(code):
+        steps = [step for step in dis.get_instructions(block) if step.opname != "EXTENDED_ARG"]
+        for n_dots, items, step in zip(steps, steps[1:], steps[2:]):
+            if step.opname == "IMPORT_NAME":
+                yield "." * n_dots.argval + step.argval, items.argval or ()
+
+
+def _imported(name: str, items: tuple[str, ...], package: str | None) -> ModuleType | list[str]:
+    """The caller's own module that a statement binds. A library, which may be slow to load, is only described."""
+    try:
+        name = resolve_name(name, package)
+        top = name.partition(".")[0]
+        spec = None if top in sys.stdlib_module_names else find_spec(top)
+        places = spec.submodule_search_locations or [spec.origin] if spec else []
+        if any(place and not place.startswith(_INSTALLED) for place in places):
+            return __import__(name, fromlist=items)
+    except (ImportError, ValueError):
+        return [name]
+    return [name, *sorted(map(metadata.version, _distributions().get(top, ()) if spec else ()))]
 
 
 def _named(scope: Mapping[str, object], names: list[str], within: tuple = ()) -> Iterator[tuple[str, object]]:
