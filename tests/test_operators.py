@@ -10,11 +10,13 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, rows_of, say, session_settings
+from tests.helpers import assert_same_rows, executed_plan, rows_of, say, session_settings
 from tunemill.operators import losses, ordering, tables
 from tunemill.operators.evaluation import accuracy
-from tunemill.operators.rewards import apply_reward_fn, group_advantage
+from tunemill.operators.rewards import apply_reward_fn, group_advantage, group_rewards
 from tunemill.plans.datasets import dedup_keep_first, union_stages
+from tunemill.session import ship_package
+from tunemill.sources.storage import materialize
 
 GROUPS = st.sampled_from([None, "", "a", "a", "a", "B", '"\\', "\uffff", "😀"])
 KEYED_AMOUNTS = st.dictionaries(st.tuples(GROUPS, st.integers(-(2**63), 2**63 - 1)), st.integers(-9, 9))
@@ -96,6 +98,30 @@ def test_reward_functions_get_message_lists_and_named_columns(spark):
     assert scored.collect() == [("a", "a", ["x"], 1.0), ("b", None, [], 0.0)]
 
 
+def test_only_the_columns_that_are_named_or_kept_are_read_and_old_rewards_are_replaced(spark):
+    schema = "id int, completion string, bonus double, reward double, transcript string"
+    rows = materialize(spark.createDataFrame([(1, "a", 2.0, 9.0, "long"), (2, None, 3.0, 8.0, None)], schema))
+    functions = {"reward": lambda completions, bonus: bonus, "earlier": lambda completions, *, reward: reward}
+    scored = apply_reward_fn(rows, functions, keep=["id", "reward"])
+    assert_same_rows(scored, [{"id": 1, "reward": 2.0, "earlier": 9.0}, {"id": 2, "reward": 3.0, "earlier": 8.0}])
+    assert "transcript" not in executed_plan(scored)
+    assert sorted(apply_reward_fn(rows, functions, keep=[]).collect()) == [(2.0, 9.0), (3.0, 8.0)]
+
+
+def test_groups_are_rewarded_with_just_the_columns_that_a_function_names(spark):
+    ship_package(spark)
+    groups = spark.createDataFrame([(7, 2.0, ["a", "b"])], "id int, bonus double, texts array<string>")
+    functions = [lambda texts: [1] * len(texts), lambda texts, gen_idx: gen_idx, lambda texts, bonus: bonus]
+    rewards = (group_rewards(function, F.col("texts"), ["id", "bonus"]) for function in functions)
+    assert groups.select(*rewards).collect() == [([1, 1], [0, 1], [2, 2])]
+
+
+def test_a_reward_function_that_needs_a_missing_column_is_refused_before_any_work(spark):
+    rows = spark.createDataFrame([], "completion string, ground_truth string")
+    with pytest.raises(ValueError, match=r"'misspelt' does not fit the columns \['ground_truth'\].*'truth'"):
+        apply_reward_fn(rows, {"misspelt": lambda completions, truth, **_: truth})
+
+
 @pytest.mark.parametrize("returned", [None, [], [1.0, 1.0], ["1"], [None], [float("nan")]])
 def test_reward_functions_must_return_one_number_per_completion(spark, returned):
     rows = spark.createDataFrame([("a",)], "completion string")
