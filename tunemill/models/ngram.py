@@ -74,6 +74,11 @@ class NgramModel:
         save_models([self], folder)
         return self.sibling(folder, self.name)
 
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether the model fits a worker's budget. If not, using it leaves files until it is released."""
+        return self._broadcast is not None
+
     def release(self) -> None:
         """Free the executors' copies of the model, and remove the shards and totals that were written for it.
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from tunemill.operators.evaluation import accuracy
 from tunemill.operators.prompts import prepare_math_prompts
 from tunemill.operators.tables import union_all
 from tunemill.sources.commits import AppendTable
-from tunemill.sources.storage import deal, scratch_tables
+from tunemill.sources.storage import deal, materialize, scratch_tables
 from tunemill.sources.tables import find_table, read_split, read_table
 from tunemill.sources.versions import identify, publish, resumable_folder
 
@@ -76,8 +76,13 @@ def _n_commits(spark: SparkSession, n_prompts: int, prompts_per_commit: int | No
     return max(math.ceil(n_prompts / most_prompts), min(n_prompts, MIN_COMMITS))
 
 
-def probe_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Ask the models from before and after each stage that stage's probe questions."""
+def probe_models(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Ask the models from before and after each stage that stage's probe questions.
+
+    An ``output_dir`` gets the rows as ``results``.
+    """
     names = sorted({name for pair in STAGE_MODELS.values() for name in pair})
     models = dict(zip(names, load_models(spark, model_dir or data_dir, names)))
     questions = read_table(spark, data_dir, "probe_questions")
@@ -91,7 +96,8 @@ def probe_models(spark: SparkSession, data_dir: str, model_dir: str | None = Non
         for stage, (before, after) in STAGE_MODELS.items()
     )
     changed = (F.col("answer_before") != F.col("answer_after")).alias("changed")
-    return answers.select("question_id", "stage", "number", "question", "answer_before", "answer_after", changed)
+    rows = answers.select("question_id", "stage", "number", "question", "answer_before", "answer_after", changed)
+    return _finished(rows, models.values(), output_dir)
 
 
 def evaluate_models(
@@ -122,9 +128,23 @@ def sample_rollouts(
     model_dir: str | None = None,
     group_size: int = GROUP_SIZE,
     seed: int = 0,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Sample a group of completions for every train problem. The same seed gives the same rows."""
+    """Sample a group of completions for every train problem. The same seed gives the same rows.
+
+    An ``output_dir`` gets them as ``results``.
+    """
     policy = NgramModel.load(spark, model_dir or data_dir, model)
     prompts = prepare_math_prompts(read_split(spark, data_dir, "math_problems", "train", spread=True))
     rollouts = inference.sample_rollouts(prompts, policy, group_size, seed)
-    return rollouts.select("example_id", "gen_idx", "new_ids", "response")
+    return _finished(rollouts.select("example_id", "gen_idx", "new_ids", "response"), [policy], output_dir)
+
+
+def _finished(rows: DataFrame, models: Collection[NgramModel], output_dir: str | None) -> DataFrame:
+    """Store generated rows and release their models, unless nobody asks for that and no shards would be left."""
+    if output_dir is None and all(model.is_broadcast for model in models):
+        return rows
+    with ExitStack() as in_use, publish(rows.sparkSession, output_dir) as version:
+        for model in models:
+            in_use.enter_context(model)
+        return materialize(rows, f"{version}/results")
