@@ -14,6 +14,8 @@ from tunemill.llm.prefix_trie import build_prefix_trie
 from tunemill.llm.quality_classifier import fit_quality_classifier, score_quality
 from tunemill.llm.quality_rules import apply_quality_rules
 from tunemill.llm.simhash import find_simhash_duplicates
+from tunemill.llm.spelled_tokenizers import DEFAULT_BYTE_LEVEL, DEFAULT_PIECES, load_tokenizer
+from tunemill.llm.token_alignment import align_tokens, score_links
 from tunemill.llm.warc import read_warc_chunks, summarize_records, write_warc
 from tunemill.session import build_session
 from tunemill.sources.storage import materialize, work_folder
@@ -41,6 +43,11 @@ def trie_nodes(docs):
     return build_prefix_trie(as_turns(docs)).nodes
 
 
+def link_scores(docs):
+    a, b = load_tokenizer(None, DEFAULT_BYTE_LEVEL), load_tokenizer(None, DEFAULT_PIECES)
+    return score_links(align_tokens(docs, a, b, ["links"]).drop("text"))
+
+
 def results_with_and_without_losses(folder: str) -> list[tuple[list[dict], list[dict]]]:
     """Runs in a process of its own, because the shared session allows a task no second attempt."""
     settings = {
@@ -65,7 +72,7 @@ def results_with_and_without_losses(folder: str) -> list[tuple[list[dict], list[
         docs = materialize(spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string"))
         shaky = docs.mapInArrow(die_in_first_attempt, docs.schema)
         operators = [archived, classified, formatted, trie_nodes, apply_quality_rules]
-        operators += [find_near_duplicates, find_simhash_duplicates]
+        operators += [find_near_duplicates, find_simhash_duplicates, link_scores]
         return [(rows_of(operator(shaky)), rows_of(operator(docs))) for operator in operators]
 
 

@@ -13,7 +13,7 @@ from tests.helpers import assert_same_rows, stored_rows
 from tests.llm.corpus import ASCII_LOWER, ODD_TEXTS, documents, edited, prose, roots_of
 from tunemill.llm import vantage_trees
 from tunemill.llm.queries import simhash_components
-from tunemill.llm.simhash import find_simhash_duplicates, simhash
+from tunemill.llm.simhash import drop_simhash_duplicates, find_simhash_duplicates, simhash
 from tunemill.llm.vantage_trees import TreeSizes, close_pairs, link_close_fingerprints, tree_masks
 from tunemill.operators.tables import union_all
 
@@ -115,6 +115,21 @@ def test_odd_rows_copies_and_near_copies(spark):
     assert_same_rows(find_simhash_duplicates(spark.createDataFrame(docs, "doc_id bigint, text string")), expected)
 
 
+def test_dropping_keeps_whole_rows_and_tells_apart_those_with_one_id(spark):
+    a, b, long = prose(1_500, "a"), prose(100, "b"), prose(60_000)
+    staying = [(1, a), (2, b), (2, long), (5, None), (None, a)]
+    going = [(1, a), (2, a.upper()), (3, edited(a, 1)), (3, b), (4, edited(long, 2)), (6, ""), (7, " ")]
+    verdicts = plain_components(staying[:-1] + going[1:], 5, 4)
+    assert [row["kept"] for row in verdicts] == [True] * 4 + [False] * 6
+    clashing = dict.fromkeys(["row", "fingerprint", "kept", "count", "a.b"], F.lit("mine"))
+
+    def table(rows):
+        return spark.createDataFrame(rows, "doc_id bigint, body string").withColumns(clashing)
+
+    assert_same_rows(drop_simhash_duplicates(table(going + staying), text_col="body"), table(staying))
+    assert drop_simhash_duplicates(table([]), text_col="body").collect() == []
+
+
 def test_the_query_over_the_sample_documents(spark, small_dir):
     docs = [(row["doc_id"], row["text"]) for row in stored_rows(small_dir, "documents")]
     expected = [row | {"fingerprint": f"{row['fingerprint'] % 2**64:016x}"} for row in plain_components(docs, 4, 4)]

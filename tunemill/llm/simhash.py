@@ -18,6 +18,7 @@ from xxhash import xxh64_intdigest
 from tunemill.llm.batches import map_texts, offsets_of, run_places
 from tunemill.llm.components import connected_components
 from tunemill.llm.vantage_trees import BITS, TreeSizes, link_close_fingerprints
+from tunemill.llm.wide_joins import drop_rows, pick_rows
 from tunemill.llm.words import SPACE, SPACED_LOWER
 from tunemill.sources.storage import materialize, scratch_tables, work_folder
 
@@ -68,6 +69,33 @@ def find_simhash_duplicates(
         return materialize(labelled.select(*rows.columns, "component_id", kept), work_folder(spark, "components"))
 
 
+def drop_simhash_duplicates(
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    max_differing_bits: int = MAX_DIFFERING_BITS,
+    *,
+    text_col: str = "text",
+) -> DataFrame:
+    """Keep the rows that ``find_simhash_duplicates`` marks as kept, with all their columns as they are.
+
+    Of all texts without words, null ones included, one therefore stays. Rows without an id all stay. Of kept rows
+    with the same id and fingerprint, only the one with the least hash of its values stays; just the rows of such a
+    repeated id are fingerprinted again. An empty table stays empty.
+    """
+    found = find_simhash_duplicates(docs, shingle_words, max_differing_bits, text_col=text_col)
+    ids = found.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.bool_or("kept"), F.count("*"))
+    affected = materialize(ids.toDF("doc_id", "kept", "count").where("NOT kept OR count > 1"))
+    single, repeated_ids = drop_rows(docs, affected, "doc_id"), affected.where("kept").select("doc_id")
+    if repeated_ids.isEmpty():
+        return single
+    rows = docs.select("doc_id", F.col(text_col).alias("text"), F.struct("*").alias("row"))
+    repeated = pick_rows(rows, repeated_ids, "doc_id").withColumn("fingerprint", simhash("text", shingle_words))
+    keys = ["doc_id", "fingerprint"]
+    distinct = repeated.groupBy(keys).agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
+    chosen = distinct.join(found.where("kept").select(keys).distinct().hint("merge"), keys)
+    return single.union(chosen.select("row.*"))
+
+
 def _least_ids(classes: DataFrame, components: DataFrame) -> DataFrame:
     """Give each fingerprint the least ``first_id`` of its component as ``component_id``."""
     members = components.selectExpr("root", "explode(array(node, root)) AS fingerprint").distinct()
