@@ -2,7 +2,7 @@
 
 Questions and answers are normalized and cut into windows of words, which make up one Aho-Corasick automaton.
 A document is normalized in the same way and scanned once, whatever the number of windows; only then are its
-hits mapped back to the original text. No document is shuffled.
+hits mapped back to the original text. No document is shuffled, but for those that a further automaton hits.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from tunemill.llm.batches import map_texts
 from tunemill.llm.columns import unused_name, whole_text, with_fields
-from tunemill.llm.sieve_joins import sieve_left_join
 from tunemill.llm.spans import let, merge_overlaps
+from tunemill.llm.wide_joins import label_rows
 from tunemill.llm.word_automaton import NO_WORD, WordAutomaton
 from tunemill.llm.words import ALPHANUMERIC_LOWER, Words, word_spans
 from tunemill.operators.tables import union_all
@@ -131,7 +131,7 @@ def _with_hits(
             return docs.withColumn(name, first_hits)
         by_text = union_all(map(stored_hits, others)).groupBy(key).agg(F.collect_set(more).alias(more))
         by_text = materialize(by_text, work_folder(spark, "hits"))
-    found = sieve_left_join(keyed, by_text, key).withColumn(name, first_hits)
+    found = label_rows(keyed, by_text, key).withColumn(name, first_hits)
     all_hits = F.array_prepend(F.coalesce(more, F.array()), F.col(name))
     return found.withColumn(name, let(all_hits, _united)).drop(key, more)
 

@@ -119,7 +119,7 @@ def drop_near_duplicates(
     if repeated_ids.isEmpty():
         return single
     row = unused_name(docs, "row")
-    repeated = sieve_join(docs.select("doc_id", F.struct("*").alias(row)), repeated_ids, "doc_id")
+    repeated = pick_rows(docs.select("doc_id", F.struct("*").alias(row)), repeated_ids, "doc_id")
     chosen = repeated.groupBy("doc_id").agg(F.min_by(row, F.xxhash64(F.to_json(row))).alias(row))
     return single.union(chosen.select(f"{row}.*"))
 
@@ -156,7 +156,7 @@ def _with_sketches(members: DataFrame, sketches: DataFrame) -> DataFrame:
     needed = members.join(distinct.select("group").hint("merge"), "group")
     groups = materialize(needed.groupBy("node").agg(F.collect_set("group").alias("groups")))
     sized = sketches.select("node", "n_shingles", "registers", F.octet_length("registers").alias("n_bytes"))
-    return sieve_join(sized, groups, "node").distinct().withColumn("group", F.explode("groups")).drop("groups")
+    return pick_rows(sized, groups, "node").distinct().withColumn("group", F.explode("groups")).drop("groups")
 
 
 def _families(links: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Picking or dropping wide rows, such as documents, by any number of keys, without shuffling the other rows.
+"""Picking, dropping or labelling wide rows, such as documents, by any number of keys, without shuffling the other rows.
 
 While the keys are few enough, a sieve does that; see ``sieve_joins``. Beyond that, keys alone are joined, beside the
 place in a file that each was read from. The keys that matched are stored by stripe of that file, and a task that
@@ -47,6 +47,15 @@ def drop_rows(rows: DataFrame, keyed: DataFrame, key: str) -> DataFrame:
     return rows.where(~matches)
 
 
+def label_rows(rows: DataFrame, keyed: DataFrame, key: str) -> DataFrame:
+    """The rows of ``pick_rows``, and those of ``drop_rows`` with nulls for the columns of ``keyed``."""
+    if _fit_a_sieve(keyed):
+        return sieve_joins.sieve_left_join(rows, keyed, key)
+    rows, matches = _marked(rows, keyed, key)
+    picked = rows.where(matches).join(keyed.hint("merge"), key)
+    return rows.where(~matches).unionByName(picked, allowMissingColumns=True)
+
+
 def _fit_a_sieve(keyed: DataFrame) -> bool:
     return keyed.count() * SIEVE_BITS_PER_KEY <= 64 * sieve_joins.SIEVE_WORDS
 
