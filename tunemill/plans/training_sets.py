@@ -148,7 +148,7 @@ def grpo_rollout_round(
     problems = read_split(spark, data_dir, "math_problems", "train").drop("split")
     numbered = number_rows(problems, ranges=shard_tasks(spark, problems.count(), groups_per_shard))
     rollouts = rewarded_rollouts(prepare_math_prompts(numbered), policy, group_size, seed, reward_fn=reward_fn)
-    with publish(spark, output_dir) as version:
+    with policy, publish(spark, output_dir) as version:
         stored = write_shards(rollouts, f"{version}/shards", rows_per_file=groups_per_shard * group_size)
     return stored.select("example_id", "gen_idx", "ground_truth", "response", "reward", "advantage")
 
