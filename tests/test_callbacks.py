@@ -69,6 +69,8 @@ def callbacks() -> list:
         lenient_reward,
         lambda completions, **_: [0.0] * len(completions),
         lambda completions, **_: [1.0] * len(completions),
+        lambda completions, *rest: [len(rest)] * len(completions),
+        lambda completions, **rest: [len(rest)] * len(completions),
         *(lambda completions, value=value, **_: [value] for value in (0, 1)),
         *(cache(closed_over(value)) for value in (0, 1)),
         *(Judge(value).leniently for value in (0, 1)),

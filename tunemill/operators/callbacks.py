@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterator, Mapping
 from functools import cache, cached_property
 from importlib import metadata
 from importlib.util import find_spec, resolve_name
+from inspect import CO_VARARGS, CO_VARKEYWORDS
 from types import CodeType, FunctionType, ModuleType
 
 from pyspark import Accumulator, Broadcast
@@ -87,7 +88,8 @@ class _Digester:
         if isinstance(value, set | frozenset):
             return [kind, *sorted(map(self.digest, value))]
         if isinstance(value, CodeType):
-            return ["code", *(getattr(value, f"co_{name}") for name in _CODE_PARTS)]
+            starred = value.co_flags & (CO_VARARGS | CO_VARKEYWORDS)
+            return ["code", starred, *(getattr(value, f"co_{name}") for name in _CODE_PARTS)]
         if isinstance(value, FunctionType):
             return _function_parts(value)
         if isinstance(value, type):
