@@ -70,6 +70,10 @@ class NgramModel:
     def with_weights(self, name: str, weights: DataFrame) -> NgramModel:
         return replace(self, name=name, weights=weights.select(*ENTRY, "weight"))
 
+    def stored(self) -> NgramModel:
+        """The model with its weights in an intermediate table, so that no use of it computes them again."""
+        return replace(self, weights=materialize(self.weights))
+
     def save(self, folder: str) -> NgramModel:
         save_models([self], folder)
         return self.sibling(folder, self.name)

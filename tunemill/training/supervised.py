@@ -56,12 +56,14 @@ def credit_uses(model: NgramModel, seen: DataFrame) -> DataFrame:
     """Return the old ``weight`` and the ``n_uses`` of each entry, given uses counted ``with_candidates``.
 
     A candidate with too little support is dropped. Its tokens go to the empty context, which will predict them.
+    They are fewer than ``MIN_SUPPORT`` per vocabulary token, so the result can be partitioned by context.
     """
     context = Window.partitionBy("context")
     stays = (F.sum("weight").over(context) > 0) | (F.sum("n_uses").over(context) >= MIN_SUPPORT)
     merged = merge_entries(model.weights, seen.select(*ENTRY, "n_uses"))
     credited = merged.withColumn("context", F.when(stays, F.col("context")).otherwise(context_of()))
-    return credited.groupBy(ENTRY).agg(F.sum("weight").alias("weight"), F.sum("n_uses").alias("n_uses"))
+    sums = (F.sum(name).alias(name) for name in ("weight", "n_uses"))
+    return credited.repartition("context").groupBy(ENTRY).agg(*sums)
 
 
 def blend(model: NgramModel, seen: DataFrame, name: str, learning_rate: float = SFT_LEARNING_RATE) -> NgramModel:
