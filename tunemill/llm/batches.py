@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +14,11 @@ from pyspark.sql.types import DataType
 
 from tunemill.llm.columns import whole_text
 from tunemill.session import ship_package
+from tunemill.slicing import BATCH_BYTES, limit_batch_bytes, slices
 
 SLICE_BYTES = 2**20
-BATCH_BYTES = 4 * 2**20
 OUTPUT_BATCH_ROWS = 4096
 
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 
 def map_texts(
     compute: Callable[[pa.StringArray], pa.Array | list],
@@ -31,13 +28,11 @@ def map_texts(
 ) -> Column:
     """The result of ``compute`` for each whole text. It is given about ``slice_bytes`` of texts at a time.
 
-    Unless the session limits the bytes of an Arrow batch itself, this sets that limit. Batches of Spark's default
-    size leave hundreds of megabytes in the buffer pools of the executor and of every worker.
+    Unless the session limits the bytes of an Arrow batch itself, this sets that limit.
     """
     spark = SparkSession.active()
     ship_package(spark)
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+    limit_batch_bytes(spark)
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     @F.arrow_udf(result_type)
@@ -51,13 +46,6 @@ def map_texts(
     return over_slices.asNondeterministic()(whole_text(text_col))
 
 
-def slices(values: pa.Array, sizes: np.ndarray, limit: int) -> Iterator[pa.Array]:
-    """Cut an array into runs of whole values. A run exceeds ``limit`` by less than its first value."""
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // limit)) + 1
-    for start, end in pairwise([0, *cuts, len(values)]):
-        yield values[start:end]
-
-
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of consecutive runs with these lengths starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
