@@ -5,6 +5,7 @@ import importlib
 import math
 import tracemalloc
 import uuid
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tests import brute_force as brute
 from tests.helpers import rows_of, session_settings, write_table
 from tunemill.models.ngram import NgramModel
 from tunemill.models.tokenizers import SubwordTokenizer
+from tunemill.operators.inference import sample_rollouts
 from tunemill.operators.tokens import tokenize
 from tunemill.plans.training_sets import turns_to_training_steps
 
@@ -127,3 +129,22 @@ def test_long_sequences_are_tallied_in_little_memory(spark, endless_dir, peak_by
         (3, False, 999_000, 999 * sum(range(1, 2_000, 2))),
     ]
     assert peak_bytes("count_uses") < 32 * MB
+
+
+@pytest.mark.parametrize("budget", [MB, 100], ids=["broadcast", "paged"])
+def test_long_completions_are_sampled_in_little_more_memory_than_their_ids(spark, endless_dir, peak_bytes, budget):
+    prompts = spark.range(5_000, numPartitions=1).selectExpr("id AS example_id", "array(2L) AS input_ids")
+    with replace(NgramModel.load(spark, str(endless_dir), "instruct"), broadcast_bytes=budget) as model:
+        counts = sample_rollouts(prompts, model).groupBy("gen_idx", "response").count().collect()
+    assert sorted(map(tuple, counts)) == [(gen_idx, " ".join("a" * 300), 5_000) for gen_idx in range(4)]
+    assert peak_bytes("generate_ids") < 5_000 * 4 * 300 * 8 + 16 * MB
+
+
+def test_samples_do_not_depend_on_the_slice_that_a_prompt_falls_in(spark, endless_dir):
+    write_table(endless_dir, "model_weights", [("instruct", -1, -1, -1, -1, 2, 5)])
+    prompts = spark.range(2_000, numPartitions=1).selectExpr("id AS example_id", "array(2L) AS input_ids")
+    with NgramModel.load(spark, str(endless_dir), "instruct") as model:
+        sliced = rows_of(sample_rollouts(prompts, model))
+        with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+            assert sliced == rows_of(sample_rollouts(prompts, model))
+    assert len({row["response"] for row in sliced}) > 100
