@@ -11,12 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force as brute
-from tests.helpers import rows_of, session_settings, write_table
+from tests.helpers import rows_of, say, session_settings, write_table
 from tunemill.models.ngram import NgramModel
 from tunemill.models.tokenizers import SubwordTokenizer
 from tunemill.operators.inference import sample_rollouts
 from tunemill.operators.tokens import tokenize
 from tunemill.plans.training_sets import turns_to_training_steps
+from tunemill.sources.tables import read_table
+from tunemill.training.preference import UNLISTED, PreferenceObjective
 
 MB = 2**20
 BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -148,3 +150,14 @@ def test_samples_do_not_depend_on_the_slice_that_a_prompt_falls_in(spark, endles
         with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
             assert sliced == rows_of(sample_rollouts(prompts, model))
     assert len({row["response"] for row in sliced}) > 100
+
+
+def test_shared_prompts_cancel_in_little_memory_though_sides_fall_in_different_slices(spark, endless_dir, peak_bytes):
+    chosen, rejected = ([say("user", " a" * 1_000), say("assistant", reply)] for reply in ("a a", "b"))
+    write_table(endless_dir, "preference_pairs", [(number, "train", chosen, rejected) for number in range(1_000)])
+    with NgramModel.load(spark, str(endless_dir), "instruct") as model:
+        objective = PreferenceObjective(model)
+        uses = objective.net_uses(objective.encode(read_table(spark, str(endless_dir), "preference_pairs")))
+        found = sorted(map(tuple, uses.select("example_id", "next_id", "net").collect()))
+    assert found == [(number, *use) for number in range(1_000) for use in [(UNLISTED, -1), (2, 2)]]
+    assert peak_bytes("count_uses") < 32 * MB
