@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from tests import brute_force as brute
 from tests.helpers import rows_of, say, session_settings, write_table
 from tunemill.models.ngram import NgramModel
-from tunemill.models.tokenizers import SubwordTokenizer
+from tunemill.models.tokenizers import SubwordTokenizer, VocabularyTokenizer
 from tunemill.operators.inference import sample_rollouts
 from tunemill.operators.tokens import tokenize
+from tunemill.plans.generation import generate_answers
 from tunemill.plans.training_sets import turns_to_training_steps
 from tunemill.sources.tables import read_table
 from tunemill.training.preference import UNLISTED, PreferenceObjective
@@ -161,3 +162,26 @@ def test_shared_prompts_cancel_in_little_memory_though_sides_fall_in_different_s
         found = sorted(map(tuple, uses.select("example_id", "next_id", "net").collect()))
     assert found == [(number, *use) for number in range(1_000) for use in [(UNLISTED, -1), (2, 2)]]
     assert peak_bytes("count_uses") < 32 * MB
+
+
+def test_long_answers_are_decoded_a_slice_at_a_time(spark, endless_dir, tmp_path, monkeypatch):
+    load, notes = VocabularyTokenizer.load, tmp_path / "decoded"
+    notes.mkdir()
+
+    def load_watched(*arguments):
+        tokenizer = load(*arguments)
+        decode_batch = tokenizer.decode_batch
+
+        def note_and_decode(id_lists):
+            (notes / uuid.uuid4().hex).write_text(str(len(id_lists.flatten())))
+            return decode_batch(id_lists)
+
+        tokenizer.decode_batch = note_and_decode
+        return tokenizer
+
+    monkeypatch.setattr(VocabularyTokenizer, "load", load_watched)
+    write_table(endless_dir, "chat_examples", [(number, "train", [say("user", "b")]) for number in range(12_000)])
+    settings = {"models": ["instruct"], "max_new_tokens": 500, "prompts_per_commit": 12_000}
+    counts = generate_answers(spark, str(endless_dir), **settings).groupBy("response", "ended").count().collect()
+    assert list(map(tuple, counts)) == [(" ".join("a" * 500), False, 12_000)]
+    assert max(int(path.read_text()) for path in notes.iterdir()) < 600_000
