@@ -2,6 +2,7 @@
 
 import functools
 import importlib
+import inspect
 import math
 import tracemalloc
 import uuid
@@ -52,6 +53,8 @@ def peak_bytes(spark, large_batches, tmp_path, monkeypatch):
     def watched_udf(step, result_type=None):
         if result_type is None:
             return functools.partial(watched_udf, result_type=step)
+        if inspect.isgeneratorfunction(step):
+            return arrow_udf(watched_stream(step), result_type)
 
         @functools.wraps(step)
         def watched(*columns):
@@ -63,7 +66,8 @@ def peak_bytes(spark, large_batches, tmp_path, monkeypatch):
 
         return arrow_udf(watched, result_type)
 
-    def watched_map(frame, step, schema):
+    def watched_stream(step):
+        @functools.wraps(step)
         def watched(batches):
             start_tracing()
             try:
@@ -71,7 +75,10 @@ def peak_bytes(spark, large_batches, tmp_path, monkeypatch):
             finally:
                 note_peak(step)
 
-        return map_in_arrow(frame, watched, schema)
+        return watched
+
+    def watched_map(frame, step, schema):
+        return map_in_arrow(frame, watched_stream(step), schema)
 
     monkeypatch.setattr(F, "arrow_udf", watched_udf)
     monkeypatch.setattr(frame_type, "mapInArrow", watched_map)
@@ -195,3 +202,12 @@ def test_models_that_ramble_are_evaluated_in_little_memory(spark, endless_dir, p
         assert run.measure(model, model, run.examples("test", spread=False)) == [0, 0]
     assert peak_bytes("generate_ids") < 16 * MB
     assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", None) is None
+
+
+@pytest.mark.parametrize(("n_prompts", "group_size"), [(10_000, 4), (1_000, 32)])
+def test_a_worker_does_not_hold_the_samples_of_a_whole_batch(spark, endless_dir, peak_bytes, n_prompts, group_size):
+    prompts = spark.range(n_prompts, numPartitions=1).selectExpr("id AS example_id", "array(2L) AS input_ids")
+    with NgramModel.load(spark, str(endless_dir), "instruct") as model:
+        counts = sample_rollouts(prompts, model, group_size).groupBy("response").count().collect()
+    assert list(map(tuple, counts)) == [(" ".join("a" * 300), n_prompts * group_size)]
+    assert MB < peak_bytes("generate_ids") < 24 * MB
