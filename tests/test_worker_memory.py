@@ -3,9 +3,11 @@
 import functools
 import importlib
 import inspect
+import itertools
 import math
 import tracemalloc
 import uuid
+from collections import Counter
 from dataclasses import replace
 
 import pytest
@@ -211,3 +213,34 @@ def test_a_worker_does_not_hold_the_samples_of_a_whole_batch(spark, endless_dir,
         counts = sample_rollouts(prompts, model, group_size).groupBy("response").count().collect()
     assert list(map(tuple, counts)) == [(" ".join("a" * 300), n_prompts * group_size)]
     assert MB < peak_bytes("generate_ids") < 24 * MB
+
+
+def test_one_very_long_pair_is_tallied_in_little_memory(spark, endless_dir, peak_bytes):
+    pairs = [
+        (number, "train", *([say("user", " a" * length), say("assistant", reply)] for reply in ("a a", "b")))
+        for number, length in enumerate([3, 1_500_000, 5])
+    ]
+    write_table(endless_dir, "preference_pairs", pairs)
+    with NgramModel.load(spark, str(endless_dir), "instruct") as model:
+        objective = PreferenceObjective(model)
+        uses = objective.net_uses(objective.encode(read_table(spark, str(endless_dir), "preference_pairs")))
+        found = sorted(map(tuple, uses.select("example_id", "next_id", "net").collect()))
+    assert found == [(number, *use) for number in range(3) for use in [(UNLISTED, -1), (2, 2)]]
+    assert peak_bytes("count_uses") < 32 * MB
+
+
+def test_tokens_keep_their_contexts_where_a_long_sequence_is_cut(spark, endless_dir):
+    empty, contexts = (-1,) * 4, list(itertools.product([2, 3], repeat=4))
+    write_table(endless_dir, "model_weights", [("instruct", *context, 2, 1) for context in [empty, *contexts]])
+    tokens = [2 + place.bit_count() % 2 for place in range(300_000)]
+    spans = [(0, 9), (0, 300_000), (0, 0), (1, 7), (2, 2**18 + 3), (140_000, 300_000), (200_000, 200_000)]
+    rows = [(number, first, tokens[:end]) for number, (first, end) in enumerate(spans)]
+    sequences = spark.createDataFrame(rows, "id int, first int, input_ids array<bigint>").coalesce(1)
+    with NgramModel.load(spark, str(endless_dir), "instruct") as model:
+        uses = model.partial_uses(sequences, F.col("first"), amount=1, by=["id"])
+        found = uses.groupBy("id", "context", "next_id").sum("n_uses").collect()
+    assert {(number, tuple(context), token): count for number, context, token, count in found} == Counter(
+        (number, tuple(tokens[place - 4 : place]) if place >= 4 else empty, tokens[place])
+        for number, span in enumerate(spans)
+        for place in range(*span)
+    )
