@@ -61,7 +61,7 @@ def generate_answers(
     eos_ids = F.create_map(*(F.lit(part) for model in loaded for part in (model.name, model.tokenizer.eos_id)))
     ended = F.array_contains("new_ids", eos_ids[F.col("model")])
     n_parts = _n_commits(spark, missing.count(), prompts_per_commit)
-    with scratch_tables(spark), short_batches(spark), ExitStack() as in_use:
+    with scratch_tables(spark), short_batches(spark, len(loaded) * max_new_tokens), ExitStack() as in_use:
         for model in loaded:
             in_use.enter_context(model)
         for part in deal(missing, ["example_id"], n_parts) if n_parts else []:
