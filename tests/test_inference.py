@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from dataclasses import replace
+from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -17,8 +18,10 @@ from tests.helpers import (
     session_settings,
     stopped_before_publishing,
     stored_rows,
+    write_table,
 )
-from tunemill.models.ngram import BUDGET_SETTING, ROW_BYTES, NgramModel, in_groups
+from tunemill.models.ngram import BUDGET_SETTING, ROW_BYTES, NgramModel, in_groups, load_models
+from tunemill.models.ngram_divergence import context_divergences, sequence_divergences
 from tunemill.operators import inference
 from tunemill.operators.prompts import prepare_math_prompts
 from tunemill.plans import generation, scoring
@@ -287,6 +290,31 @@ def test_checkpoint_divergence_sums_over_the_whole_vocabulary(spark, data_dir, c
         assert_same_rows(scoring.checkpoint_divergence(spark, data_dir, choice), expected)
 
 
+def test_mean_divergences_are_exact_for_long_empty_and_repeated_sequences(spark, tmp_path):
+    vocabulary = [(0, "<|endoftext|>", True), (1, "<|unk|>", True), (2, "a", False), (3, "b", False)]
+    weights = [("p", -1, 2, 3), ("q", -1, 2, 5), ("p", 2, 2, 10**12), ("q", 2, 3, 10**12)]
+    write_table(tmp_path, "tokenizer_vocab", vocabulary)
+    write_table(tmp_path, "model_weights", [(name, -1, -1, -1, *entry) for name, *entry in weights])
+    comparisons = {"tuned": tuple(load_models(spark, str(tmp_path), ["p", "q"]))}
+    kl_after = {row.context.prev1_id: row.kl0 for row in context_divergences(comparisons).collect()}
+
+    def summary(n_far: int, n_near: int) -> tuple:
+        kls = [kl_after[2]] * n_far + [kl_after[-1]] * n_near
+        total = sum(Decimal(repr(kl)).quantize(Decimal("1e-14"), ROUND_HALF_UP) for kl in kls)
+        return len(kls), n_far, float(total) / len(kls) if kls else None, max(kls, default=None)
+
+    # Counted in units of 1e-14 alone, the total of the first sequence would overflow a bigint.
+    rows = [(1, [2, 2, 3] * 50_000), (2, []), (3, [2]), (4, [2, 3]), (4, [3, 3, 2]), (None, [3, 2]), (None, [])]
+    found = sequence_divergences(spark.createDataFrame(rows, "example_id bigint, input_ids array<bigint>"), comparisons)
+    assert {example_id: tuple(values) for example_id, _, *values in found.collect()} == {
+        1: summary(100_000, 49_999),
+        2: summary(0, 0),
+        3: summary(0, 0),
+        4: summary(1, 2),
+        None: summary(0, 1),
+    }
+
+
 @also_on_empty_tables
 def test_fit_next_token_model(spark, data_dir, tmp_path):
     vocabulary, followers, expected = brute.Vocabulary(data_dir), defaultdict(Counter), []

Add up checkpoint_divergence in integers, not decimals

Symptom: checkpoint_divergence took 2398 CPU seconds per input GB on 100,000 chats, 1978 of them in the JVM.
Evidence: The stage that sums per chat took 25 JVM CPU seconds. For nearly every token and each comparison, it cast a double to a decimal and added it to a 38-digit sum.
Fix: Round each context's divergence once, before the join, to whole numbers of two units. Sum those as bigints and convert back once per chat. The means are exactly the same.
Effect: at 1 GB of input CPU 543 -> 411 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 37 -> 25 s, peak JVM execution memory of a task 283 -> 283 MB; at 6 GB of input CPU 2154 -> 1336 s, shuffle 0.46 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 106 -> 61 s, peak JVM execution memory of a task 283 -> 283 MB; with hot keys, at 1 GB of input CPU 572 -> 403 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 39 -> 20 s, peak JVM execution memory of a task 283 -> 283 MB.

@@ -8,10 +8,12 @@ or the texts. The texts then only count how often they reach each context.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunemill.functions.numbers import whole_divide
 from tunemill.models.base import read_alike
 from tunemill.models.ngram import NgramModel
 from tunemill.models.ngram_layout import CONTEXT, context_of
@@ -22,6 +24,10 @@ from tunemill.sources.storage import materialize
 # Named pairs of a model and the one that it is compared with.
 Comparisons = Mapping[str, tuple[NgramModel, NgramModel]]
 
+# Divergences are added as whole numbers of these units. Such sums are alike in any order, so equal sequences get equal
+# means, and they cost far less than sums of decimals. With two units, not even 2 ** 31 tokens overflow a bigint.
+_COARSE_UNIT, _FINE_UNIT = Decimal("1e-6"), Decimal("1e-14")
+
 
 def sequence_divergences(sequences: DataFrame, comparisons: Comparisons, key: str = "example_id") -> DataFrame:
     """Return a row for each ``comparison`` and each sequence of ``input_ids``, which has a unique ``key``.
@@ -33,17 +39,19 @@ def sequence_divergences(sequences: DataFrame, comparisons: Comparisons, key: st
     table, (model, _) = materialize(context_divergences(comparisons)), next(iter(comparisons.values()))
     listing = table.select("context", F.lit(NO_TOKEN).cast("bigint").alias("next_id"), F.lit(1).alias("weight"))
     finder = model.with_weights("all contexts", listing)
-    uses = finder.partial_uses(sequences, first_pos=1, amount=1, by=[key]).join(finder.as_lookup(table), "context")
+    units = (column for place in range(len(comparisons)) for column in _in_units(f"kl{place}"))
+    lookup = finder.as_lookup(table.select("*", *units))
+    uses = finder.partial_uses(sequences, first_pos=1, amount=1, by=[key]).join(lookup, "context")
     n_uses = F.col("n_uses")
 
     def summary(place: int, name: str) -> Column:
         kl, is_changed = F.col(f"kl{place}"), F.col(f"is_changed{place}")
+        coarse, fine = (F.sum(F.col(f"kl{place}_{unit}") * n_uses) for unit in ("coarse", "fine"))
         return F.struct(
             F.lit(name).alias("comparison"),
             F.zeroifnull(F.sum(n_uses)).alias("n_positions"),
             F.zeroifnull(F.sum(F.when(is_changed, n_uses))).alias("n_changed"),
-            # Decimals add up alike in any order, so equal sequences get equal means.
-            (F.sum(kl.cast("decimal(17, 14)") * n_uses).cast("double") / F.sum(n_uses)).alias("mean_kl"),
+            ((coarse * _COARSE_UNIT + fine * _FINE_UNIT).cast("double") / F.sum(n_uses)).alias("mean_kl"),
             F.max(kl).alias("max_kl"),
         )
 
@@ -81,6 +89,15 @@ def context_divergences(comparisons: Comparisons) -> DataFrame:
     return keyed.join(_cross_terms(keyed, weights), ["p_key", "q_key"], "left").groupBy("context").agg(*columns)
 
 
+def _in_units(name: str) -> list[Column]:
+    """A divergence, rounded to 14 places, as so many coarse units and a rest of so many fine ones."""
+    rounded = F.col(name).cast("decimal(17, 14)")
+    return [
+        whole_divide(rounded, F.lit(_COARSE_UNIT)).alias(f"{name}_coarse"),
+        whole_divide(rounded % _COARSE_UNIT, F.lit(_FINE_UNIT)).alias(f"{name}_fine"),
+    ]
+
+
 def _own_contexts(weights: DataFrame, n_models: int, vocabulary_size: int) -> DataFrame:
     """For each context of any model, the sums of each model's longest context that ends it: ``own0`` and so on."""
     mass = F.col("weight") + 1
