@@ -1,7 +1,7 @@
 """Losses and training curves rebuilt from the log-probabilities that trainers logged per token.
 
 This is the largest table. Each job reads only the stage, segments and columns it needs, and collapses
-repeated tokens before they are shuffled. From there on, only sums per sequence or interval travel.
+repeated tokens first. From there on, only sums per sequence or interval travel.
 """
 
 from __future__ import annotations
@@ -94,7 +94,7 @@ def log_ratio_quantiles(
 ) -> DataFrame:
     """Estimate percentiles of how far each run's reply tokens have moved from the frozen model."""
     logged = read_table(spark, data_dir, "token_scores")
-    tokens = distinct_tokens(logged, ["reply"], ["logp", "ref_logp"], "run_id")
+    tokens = distinct_tokens(logged, ["reply"], ["logp", "ref_logp"], None, "run_id")
     ratios = tokens.withColumn("log_ratio", F.col("logp") - F.col("ref_logp"))
     estimates = percentiles(ratios, "log_ratio", ["run_id"], levels)
     return estimates.select("run_id", "percentile", F.col("n_values").alias("n_tokens"), "log_ratio")
