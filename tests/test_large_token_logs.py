@@ -45,6 +45,7 @@ def long_log_dir(spark, tmp_path_factory) -> str:
     ("job", "statement"),
     [
         pytest.param(token_logs.grpo_group_loss, token_logs_sql.GROUP_LOSSES, id="grpo_group_loss"),
+        pytest.param(token_logs.policy_drift, token_logs_sql.DRIFT_CURVES, id="policy_drift"),
     ],
 )
 def test_tokens_are_dealt_out_by_their_number_before_any_task_gathers_them(spark, long_log_dir, job, statement):
@@ -56,6 +57,12 @@ def test_tokens_are_dealt_out_by_their_number_before_any_task_gathers_them(spark
     assert_same_rows(result, sql_rows(long_log_dir, statement))
 
 
+def test_the_columns_that_a_sequence_shares_are_shuffled_side_by_side(spark, long_log_dir):
+    plan = executed_plan(token_logs.policy_drift(spark, long_log_dir))
+    (shuffled,) = re.findall(r"REPARTITION_BY_NUM.*\n.*Project \[(.*)\]", plan)
+    assert re.findall(r"(\w+)#", shuffled) == ["group_id", "gen_idx", "run_id", "step", *VALUES, "pos"]
+
+
 @pytest.mark.parametrize(("n_distinct", "n_repeats"), [(100_000, 0), (400_000, 0), (200_000, 200_000)])
 def test_tasks_stay_small_as_a_log_grows_or_repeats_one_token(spark, n_distinct, n_repeats):
     spread = logs.spread_stretches(reply_tokens(spark, n_distinct, n_repeats, 1), 20_000)
